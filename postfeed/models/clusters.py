@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +85,19 @@ def fit(vectors: DataFrame, clusters: int) -> Clusters:
     return model
 
 
+def _share(spark: SparkSession, model: Clusters) -> Broadcast:
+    """Broadcast the model's arrays, which hold at most ``SLOTS`` numbers per cluster."""
+    return spark.sparkContext.broadcast(vars(model))
+
+
 def _cluster_sums(vectors: DataFrame, model: Clusters) -> np.ndarray:
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
+    shared = _share(vectors.sparkSession, model)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shared.value.centres.size, np.int64)
+        current = Clusters(**shared.value)
+        sums = np.zeros(current.centres.size, np.int64)
         for batch in batches:
-            _, cell, weight = shared.value.place(batch)
+            _, cell, weight = current.place(batch)
             np.add.at(sums, cell, np.rint(weight * _FIXED_POINT).astype(np.int64))
         filled = np.flatnonzero(sums)
         yield pa.record_batch({"cell": filled, "part": sums[filled]})
@@ -115,11 +121,11 @@ def _centres(sums: np.ndarray) -> np.ndarray:
 
 def assign(vectors: DataFrame, model: Clusters) -> DataFrame:
     """Each vector's key and total, and the ``cluster`` whose centre is nearest."""
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
+    shared = _share(vectors.sparkSession, model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cluster = pa.array(shared.value.place(batch)[0], pa.int32())
+            cluster = pa.array(Clusters(**shared.value).place(batch)[0], pa.int32())
             yield batch.select(["key", "total"]).append_column("cluster", cluster)
 
     return _with_lot(vectors).mapInArrow(label, "key string, total bigint, cluster int")

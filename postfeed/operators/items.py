@@ -53,18 +53,18 @@ def with_items(posts: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame
         "word": pieces("message"),
         "topic": F.array("topic"),
     }
-    lists = []
-    for kind in rules.sizes:
-        lists += [F.lit(kind), candidates[kind].cast("array<string>")]
-    counts = (
+    lists = [
+        F.struct(F.lit(kind).alias("kind"), candidates[kind].alias("item")) for kind in rules.sizes
+    ]
+    is_counted = (
         F.when(F.expr("kind = 'word'"), is_word("item", rules.min_length))
         .when(F.expr("kind = 'sticker'"), is_hosted("item", rules.prefix))
         .otherwise(True)
     )
     return (
-        posts.select("*", F.stack(F.lit(len(rules.sizes)), *lists).alias("kind", "item"))
+        posts.select("*", F.inline(F.array(*lists)))
         .withColumn("item", F.explode("item"))
-        .where(counts)
+        .where(is_counted)
     )
 
 
