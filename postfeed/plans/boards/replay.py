@@ -123,7 +123,8 @@ def sticker_board_history(
     contenders = most_counted(totals, ["batch_start"], "sticker", size).drop("place")
 
     days = numbered_days(counts)
-    closing = _standings_by_day(count_by(counts, "day", "sticker"), days, [], "sticker", size)
+    daily = counts.groupBy("day", "sticker").agg(F.expr("sum(n) AS n"))
+    closing = _standings_by_day(daily, days, [], "sticker", size)
     opening = closing.selectExpr("day_number + 1 AS day_number", "sticker", "n")
     opening = opening.join(days, "day_number").drop("day_number")
 
