@@ -1,6 +1,6 @@
 """Column expressions. All of them run in the JVM and work on static and streaming DataFrames."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    After ``withColumn``, Spark copies the expression into every filter on the column and pushes
+    those down. It pushes nothing through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))

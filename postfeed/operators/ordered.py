@@ -3,20 +3,23 @@
 A window function sorts each group in one task, which fails when one topic holds a third of the
 data. ``scan`` gives the same answers in three moves:
 
-1. A fixed number of rows are chosen as cuts. They divide the rows, ordered by group and position,
-   into chunks of similar size, however uneven the groups are.
-2. The window runs within each group's part of a chunk.
-3. For the few groups that a cut runs through, each part is reduced to one summary row, and the
-   summaries of the other parts are folded in.
+1. A sample of bounded size shows which groups are too large, and where to cut them into chunks.
+2. The window runs within each chunk, and within each group that was not cut.
+3. Each chunk is reduced to one summary row, and the summaries of a group's other chunks are folded
+   into its rows.
+
+The cuts decide only how the work is shared out. Any choice of them gives the same results.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from postfeed.functions import ColumnOrName, as_column
+from postfeed.functions import ColumnOrName, as_column, with_column_once
 from postfeed.operators.joins import lookup
 from postfeed.session import shuffle_partitions
 
@@ -24,8 +27,10 @@ from postfeed.session import shuffle_partitions
 UNCUT_ROWS_SETTING = "spark.postfeed.scan.uncutRows"
 _UNCUT_ROWS = 100_000
 
-_CHUNKS_PER_PARTITION = 16
-_MAX_CHUNKS = 100_000
+_CHUNKS_PER_PARTITION = 4
+_MAX_CHUNKS = 50_000
+_SAMPLES_PER_CHUNK = 8
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -100,21 +105,20 @@ def scan(
     keys, all rows are one group. ``order`` must tell the rows of a group apart. The rows are read
     several times, so pass a stored table or a cheap view of one.
     """
-    total = rows.count()
-    uncut_rows = int(rows.sparkSession.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS)))
-    if keys and total <= uncut_rows:
+    chunk = _chunk_number(rows, keys, order)
+    if chunk is None:
         for folds in steps:
             rows = _fold(rows, keys, order, folds, carried=lambda _: F.lit(None))
         return rows
 
-    rows = _with_chunks(rows, keys, order, total)
+    rows = with_column_once(rows, "_chunk", chunk)
     part = [*keys, "_chunk"]
     for folds in steps:
-        # At most two rows per cut, whatever the size of the data.
+        # One row per chunk, of which there are about _MAX_CHUNKS at most.
         carries = F.broadcast(_carries(rows, keys, order, folds))
         joined = lookup(rows, carries, part, "left")
         rows = _fold(joined, part, order, folds, carried=F.col("_carry").getField).drop("_carry")
-    return rows.drop("_chunk", "_is_cut")
+    return rows.drop("_chunk")
 
 
 def _over(fold: Fold, value: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
@@ -133,45 +137,44 @@ def _fold(
     return rows.withColumns({name: folds[name].merge(near[name], carried(name)) for name in folds})
 
 
-def _with_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], total: int
-) -> DataFrame:
-    """Add each row's ``_chunk``, and ``_is_cut`` if a cut runs through its group.
-
-    The cuts are picked by hash, so every evaluation finds the same ones. They decide only how the
-    work is shared out: any choice gives the same results.
-    """
-    wanted = min(_CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CHUNKS)
-    bits = wanted.bit_length() + 1
+def _chunk_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """A row's chunk, which is null in a group that is not cut; None if no group needs cutting."""
+    spark, total = rows.sparkSession, rows.count()
+    if total <= (int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS))) if keys else 0):
+        return None
     group = F.xxhash64(*keys) if keys else F.lit(0)
-    placed = rows.withColumn("_at", F.struct(group.alias("_group"), *order))
-    cuts = (
-        placed.where(f"pmod(xxhash64(_at), {total // wanted + 1}) = 0")
-        .select("_at")
-        .orderBy(F.hash("_at"), "_at")
-        .limit(2**bits - 1)
-        .agg(F.expr("sort_array(collect_list(_at))"))
-    )
-    # A binary search for the number of cuts at or before the row, one column per bit of the answer.
-    search = [f"0 AS _found{bits}"] + [
-        f"_found{bit + 1} + if(get(_cuts, _found{bit + 1} + {2**bit - 1}) <= _at, {2**bit}, 0)"
-        f" AS _found{bit}"
-        for bit in reversed(range(bits))
-    ]
-    searched = placed.withColumn("_cuts", cuts.scalar()).selectExpr("*", *search)
-    is_cut = "_at._group IN (get(_cuts, _found0 - 1)._group, get(_cuts, _found0)._group)"
-    # A generator keeps later filters from being pushed down as further copies of the search.
-    found = f"inline(array(struct(_found0, {is_cut}))) AS (_chunk, _is_cut)"
-    return searched.selectExpr(*rows.columns, found)
+    position = F.struct(group.alias("_group"), *order)
+    chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)
+    size = chunks * _SAMPLES_PER_CHUNK
+    sample = rows.select(position.alias("at")).sample(min(size / total, 1.0), seed=0)
+    in_order = sample.orderBy("at").limit(2 * size).select("at._group", F.to_json("at", _EXACT_TIMES))
+    marks = in_order.collect()[::_SAMPLES_PER_CHUNK]
+    # A group that reaches from one mark to the next holds more than a chunk's share of the rows.
+    cuts = {text: owner for (before, _), (owner, text) in pairwise(marks) if owner == before}
+    if not cuts:
+        return None
+    listed = F.lit(f"[{','.join(cuts)}]")
+    bounds = F.sort_array(F.from_json(listed, ArrayType(sample.schema["at"].dataType), _EXACT_TIMES))
+    return F.when(group.isin(set(cuts.values())), _binary_search(bounds, len(cuts), position))
+
+
+def _binary_search(ascending: Column, length: int, value: Column) -> Column:
+    """How many entries of a sorted array are at most ``value``."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
+
+    steps = [2**bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _carries(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    """For each part of a cut group, what the group's other parts add to each fold."""
+    """For each chunk, what the other chunks of its group add to each fold."""
     position = F.struct(*order)
     summaries = (
-        rows.where("_is_cut")
+        rows.where("_chunk IS NOT NULL")
         .groupBy(*keys, "_chunk")
         .agg(*[fold.summary(fold.value, position).alias(name) for name, fold in folds.items()])
     )

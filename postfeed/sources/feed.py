@@ -1,10 +1,12 @@
 """The feed's wire format: UTF-8 text with one post per line, as a JSON object."""
 
+import secrets
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postfeed.functions import with_column_once
 from postfeed.sources.tables import POST_FIELDS, SCHEMAS, stream_table
 
 REASONS = ("empty", "malformed", "bad_id")
@@ -12,7 +14,8 @@ QUARANTINE_SCHEMA = f"{SCHEMAS['feed_lines']}, reason string"
 
 # from_json stops after the first JSON value and would accept two spliced posts. Each line is
 # therefore parsed inside a frame whose end mark is reached only if the line is exactly one value.
-_END_MARK = "end of line"
+# The mark is random, so that no line can imitate it.
+_END_MARK = secrets.token_hex(8)
 _FRAME_OPEN = '{"framed_line":['
 _FRAME_CLOSE = ',{"id":"' + _END_MARK + '"}]}'
 # The id is read as text because it comes with and without quotes, and the stickers as a variant
@@ -45,9 +48,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     whose stickers are an array, null or absent. Absent fields are null; unknown ones are ignored.
     """
     framed = F.concat(F.lit(_FRAME_OPEN), "line", F.lit(_FRAME_CLOSE))
-    # A generator keeps later filters from being pushed down as further copies of the parse.
-    frame = F.explode(F.array(F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON)))
-    parsed = lines.withColumn("frame", frame).selectExpr(
+    frame = F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON)
+    parsed = with_column_once(lines, "frame", frame).selectExpr(
         "*",
         f"{_IS_ONE_OBJECT} AS is_one_object",
         "get(frame.framed_line, 0) AS post",

@@ -6,6 +6,7 @@ is ignored, and what is still open ends with the page.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -24,8 +25,10 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 def _attributes(text: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(text)
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {
+        name.lower(): unescape(double or single or bare)
+        for name, double, single, bare in _ATTRIBUTE.findall(text)
+    }
 
 
 def parse(html: str) -> Element:
@@ -33,6 +36,7 @@ def parse(html: str) -> Element:
     tree = TreeBuilder()
     root = tree.start("page", {})
     open_tags: list[str] = []
+    times_open: dict[str, int] = defaultdict(int)
     parts = iter(_MARKUP.split(html))
     tree.data(unescape(next(parts)))
     for _, closing, tag, attributes, finished, text in zip(*[parts] * 6):
@@ -44,9 +48,13 @@ def parse(html: str) -> Element:
                     tree.end(tag)
                 else:
                     open_tags.append(tag)
-            elif tag in open_tags:
-                while tree.end(open_tags.pop()).tag != tag:
-                    pass
+                    times_open[tag] += 1
+            elif times_open[tag]:
+                closed = None
+                while closed != tag:
+                    closed = open_tags.pop()
+                    times_open[closed] -= 1
+                    tree.end(closed)
         if text:
             tree.data(unescape(text))
     tree.end("page")

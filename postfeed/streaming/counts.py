@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postfeed.functions import with_column_once
 from postfeed.functions.clock import HOUR, MINUTE, floor_time, posted_time, seconds
 from postfeed.operators.items import DEFAULT_RULES, BoardRules, with_items, with_words
 from postfeed.sources.feed import REASONS, accepted, decode_lines, stream_feed
@@ -91,10 +92,10 @@ def start_posted_hours(
     """
     schema = "hour_start timestamp_ntz, topic string, on_time bigint, late bigint"
     table = UpsertTable(lines.sparkSession, f"{folder}/counts", schema, ["hour_start", "topic"])
-    # A generator, so that the filters below do not each read the time again.
-    hour_start = F.explode(F.array(floor_time(posted_time("hour"), HOUR)))
-    reason = F.expr("coalesce(reason, if(hour_start IS NULL, 'unreadable_time', NULL))")
-    decoded = decode_lines(lines).withColumn("hour_start", hour_start).withColumn("reason", reason)
+    hour_start = floor_time(posted_time("hour"), HOUR)
+    decoded = with_column_once(decode_lines(lines), "hour_start", hour_start).withColumn(
+        "reason", F.expr("coalesce(reason, if(hour_start IS NULL, 'unreadable_time', NULL))")
+    )
     is_late = F.col("received_at") >= F.col("hour_start") + seconds(HOUR + grace_seconds)
     counts = (
         accepted(decoded)
