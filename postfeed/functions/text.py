@@ -26,7 +26,9 @@ def pieces(message: ColumnOrName) -> Column:
 
 def is_word(piece: ColumnOrName, min_length: int = MIN_WORD_LENGTH) -> Column:
     """Whether a piece of a message is long enough for the word board."""
-    return utf16_length(piece) >= min_length
+    # Bytes bound the units from above and code points from below, which settles most pieces.
+    is_long = (F.length(piece) >= min_length) | (utf16_length(piece) >= min_length)
+    return (F.octet_length(piece) >= min_length) & is_long
 
 
 def tokens(message: ColumnOrName) -> Column:

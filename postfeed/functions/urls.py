@@ -8,6 +8,8 @@ from postfeed.functions import ColumnOrName, as_column
 FORUM_URL = "https://www.forum.example"
 STICKER_PREFIX = "https://image.stickers.example"
 
+_THREAD_AND_PAGE = "/t-([0-9]{1,18})-(?:([0-9]{1,9})-)?"
+
 
 def is_hosted(sticker: ColumnOrName, prefix: str = STICKER_PREFIX) -> Column:
     """Whether an image comes from the sticker host, unlike smileys and pictures from elsewhere."""
@@ -27,4 +29,9 @@ def origin(url: ColumnOrName) -> Column:
 
 def thread_number(url: ColumnOrName) -> Column:
     """The thread of a topic page. Unlike title and slug, it survives a rename. Null if absent."""
-    return F.regexp_extract(url, "/t-([0-9]{1,18})-", 1).try_cast("bigint")
+    return F.regexp_extract(url, _THREAD_AND_PAGE, 1).try_cast("bigint")
+
+
+def page_number(url: ColumnOrName) -> Column:
+    """Which of its thread's pages a topic page is. Null if absent."""
+    return F.regexp_extract(url, _THREAD_AND_PAGE, 2).try_cast("int")

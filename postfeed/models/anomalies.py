@@ -1,8 +1,8 @@
 """Hours in which a topic or an author looks like a raid or like a bot gaming the boards.
 
-Three signals are counted per hour: ``surge`` (posts), ``repetition`` (posts that repeat a message of
-that hour) and ``sticker_spam`` (hosted stickers). What to expect is learned from the same topic's or
-author's other hours, pulled towards the rate of all topics or authors where these are few.
+Three signals are counted per hour: ``surge`` (posts), ``repetition`` (posts that repeat a message
+of that hour) and ``sticker_spam`` (hosted stickers). What to expect is learned from the same
+topic's or author's other hours, pulled towards the rate of all of them where these are few.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -45,7 +45,7 @@ def train(examples: DataFrame, width: int, path: str) -> None:
     anchors = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {width}) AS features", "double(id) AS label", "1e-3 AS weight"
     )
-    rows = examples.selectExpr("features", "double(label)", "1D").union(anchors).toDF(*anchors.columns)
+    rows = anchors.union(examples.selectExpr("features", "double(label)", "1D"))
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
     learner.fit(rows.withColumn("features", array_to_vector("features"))).save(path)
 
@@ -77,8 +77,8 @@ def openings(posts: DataFrame) -> DataFrame:
 
 def topic_takeoff(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Predict from its first five posts whether each topic of the test week reaches twenty."""
-    posts = distinct_posts(read_archive(spark, source)).select("id", "topic", "auteur", "received_at")
-    posts = materialize(posts)
+    posts = distinct_posts(read_archive(spark, source))
+    posts = materialize(posts.select("id", "topic", "auteur", "received_at"))
     test_start = holdout_start(posts, "received_at")
     outcomes = posts.groupBy("topic").agg(
         (F.count("*") >= TAKEOFF_POSTS).alias("took_off"),

@@ -32,7 +32,7 @@ _MIN_HOLDERS = 5
 
 
 def as_vectors(occurrences: DataFrame, key: str, feature: str) -> DataFrame:
-    """One row per ``key`` with its sorted ``slots``, their ``counts`` and the ``total`` of these."""
+    """One row per ``key`` with its sorted ``slots``, their ``counts`` and the ``total`` count."""
     slotted = count_by(occurrences, key, F.expr(f"pmod(hash({feature}), {SLOTS}) AS slot"))
     gathered = slotted.groupBy(key).agg(
         F.expr("sort_array(collect_list(struct(slot, n))) AS held"), F.expr("sum(n) AS total")

@@ -1,6 +1,5 @@
 """What the predictive jobs share: the test period and the model folder."""
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +19,6 @@ def holdout_start(rows: DataFrame, time: str, days: int = TEST_WEEK_DAYS) -> Col
 
 def saved_model(spark: SparkSession, folder: str | None, train: Callable[[str], None]) -> str:
     """Return a folder with a complete model, calling ``train`` to write one if there is none."""
-    folder = str(folder or scratch_path(spark, "model")).rstrip("/")
-    model = f"{folder}/trained"
-    if not files.exists(spark, model):
-        unfinished = f"{folder}/training-{uuid.uuid4().hex}"
-        train(unfinished)
-        files.rename(spark, unfinished, model)
+    model = f"{folder or scratch_path(spark, 'model')}/trained"
+    files.write_once(spark, model, train)
     return model

@@ -31,9 +31,11 @@ def train(posts: DataFrame, path: str, tastes: int = 12) -> None:
 
     per_taste = F.array(*[F.expr(f"count_if(taste = {taste})") for taste in range(tastes)])
     users = lookup(_used(posts), _read_tastes(posts.sparkSession, path), ["auteur"])
-    counts = materialize(users.groupBy("sticker").agg(per_taste.alias("fans"), F.count("*").alias("n")))
+    counts = users.groupBy("sticker").agg(per_taste.alias("fans"), F.count("*").alias("n"))
     # Negated, so that the ascending order puts the most used first.
-    offers = counts.selectExpr("sticker", "-n AS overall", "posexplode(fans) AS (taste, fans)")
+    offers = materialize(counts).selectExpr(
+        "sticker", "-n AS overall", "posexplode(fans) AS (taste, fans)"
+    )
     order = ["fans", "overall", "sticker"]
     rank = {"rank": running_sum(F.lit(1))}
     ranked = scan(offers.withColumn("fans", -F.col("fans")), ["taste"], order, rank)
@@ -51,7 +53,8 @@ def recommend(posts: DataFrame, path: str, size: int = 5) -> DataFrame:
     work follows the uses and not authors times stickers. Unknown authors get the first taste.
     """
     spark = posts.sparkSession
-    rankings = spark.read.schema("taste int, rank bigint, sticker string").parquet(f"{path}/rankings")
+    schema = "taste int, rank bigint, sticker string"
+    rankings = spark.read.schema(schema).parquet(f"{path}/rankings")
     used = _used(posts)
     authors = count_by(used, "auteur").join(_read_tastes(spark, path), "auteur", "left")
     wanted = authors.selectExpr(

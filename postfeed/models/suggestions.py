@@ -45,7 +45,8 @@ def train(posts: DataFrame, path: str) -> None:
             "term_posts * prior AS expected",
             f"(n - expected) / (term_posts + {_SMOOTHING_POSTS}) AS evidence",
         )
-        .where(f"n - expected >= {_MIN_Z_SCORE} * sqrt(expected + 1) AND evidence >= {_MIN_EVIDENCE}")
+        .where(f"n - expected >= {_MIN_Z_SCORE} * sqrt(expected + 1)")
+        .where(f"evidence >= {_MIN_EVIDENCE}")
         .select("term", "sticker", "evidence", "prior")
         .write.parquet(f"{path}/associations")
     )
@@ -80,7 +81,8 @@ def sticker_from_text(
     posts = distinct_posts(read_archive(spark, source))
     is_test = F.col("received_at") >= holdout_start(posts, "received_at")
     stickers = F.array_distinct(hosted("stickers")).alias("stickers")
-    posts = materialize(posts.select("id", "received_at", "message", stickers).where("size(stickers) > 0"))
+    posts = posts.select("id", "received_at", "message", stickers)
+    posts = materialize(posts.where("size(stickers) > 0"))
     path = saved_model(spark, model, lambda to: train(posts.where(~is_test), to))
     test = posts.where(is_test)
     checked = test.join(suggest(test, path, size), "id", "left")

@@ -20,9 +20,14 @@ def themed_topics(
     """
     spark = archive.sparkSession
     words = with_words(distinct_posts(archive).where("topic IS NOT NULL"))
-    vectors = materialize(clusters.as_vectors(words, "topic", "word").where(f"total >= {min_words}"))
-    path = saved_model(spark, model, lambda to: clusters.save(spark, clusters.fit(vectors, themes), to))
-    return clusters.assign(vectors, clusters.load(spark, path)).toDF("topic", "words", "theme")
+    vectors = clusters.as_vectors(words, "topic", "word")
+    vectors = materialize(vectors.where(F.col("total") >= min_words))
+
+    def train(path: str) -> None:
+        clusters.save(spark, clusters.fit(vectors, themes), path)
+
+    learned = clusters.load(spark, saved_model(spark, model, train))
+    return clusters.assign(vectors, learned).toDF("topic", "words", "theme")
 
 
 def topic_themes(

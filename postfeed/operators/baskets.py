@@ -5,9 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postfeed.operators.deliveries import last_per_key
 from postfeed.operators.joins import lookup
-from postfeed.operators.ranking import top_per_group
+from postfeed.operators.ranking import last_per_key, top_per_group
 from postfeed.sources.scratch import Generations, materialize
 
 # No row is ever expanded to more partners than this. Wider baskets are handled in slices.

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postfeed.operators.joins import lookup, with_group_totals
+from postfeed.operators.links import Links
 from postfeed.sources.scratch import Generations, materialize
 
 _SWEEPS = 4
 
 # Each node finds the neighbouring community that it would add most modularity to. If all moved at
 # once, neighbours would swap places for ever, so a third of them sit each sweep out. A node's link
-# to itself brings in its present community. The joins are null-safe so that hubs and large
-# communities can be split; see ``lookup``.
+# to itself brings in its present community.
 _SWEEP = """
     WITH offers AS (
         SELECT target AS node, community, sum(if(source = target, 0, weight)) AS pull,
@@ -37,25 +37,24 @@ _SWEEP = """
 
 
 def louvain(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
-    """Give each ``node`` of the undirected edges (a, b, weight) its ``community`` and ``strength``.
+    """The ``community`` and ``strength`` of each ``node`` of stored undirected (a, b, weight).
 
     Communities are merged into single nodes level by level, until a level adds less than
     ``min_gain`` to the modularity. The original nodes then get a last chance to move. A community
     is named after its lowest node; strength is the weight of a node's edges.
     """
-    finest = links = _links(
-        edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight"),
-    )
-    total = finest.agg(F.sum("weight")).first()[0] or 1
+    finest = links = _links(edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight"))
+    total = finest.rows.agg(F.sum("weight")).first()[0] or 1
     members, modularity = None, 0.0
     while True:
-        alone = links.where("source = target").selectExpr(
+        alone = links.self_links.selectExpr(
             "source AS node", "target_strength AS strength", "source AS community"
         )
         moved = _sweep(links, alone, total)
         members = moved if members is None else _renamed(members, moved, "community")
-        merged = _renamed(_renamed(links, moved, "source"), moved, "target")
-        merged = materialize(merged.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+        between = _renamed(_renamed(links.rows, moved, "source"), moved, "target")
+        weight = F.sum("weight").alias("weight")
+        merged = materialize(between.groupBy("source", "target").agg(weight))
         before, modularity = modularity, _modularity(merged, total)
         if modularity - before < min_gain:
             break
@@ -65,21 +64,20 @@ def louvain(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
     return named.selectExpr("node", "name AS community", "strength")
 
 
-def _links(directed: DataFrame) -> DataFrame:
+def _links(directed: DataFrame) -> Links:
     """Store symmetric links with their target's strength, and one self link for every node."""
     nodes = directed.groupBy("target").agg(
         F.expr("sum(if(source = target, weight, 0)) AS weight"),
         F.expr("sum(weight) AS target_strength"),
     )
     between = lookup(directed.where("source != target"), nodes.drop("weight"), ["target"])
-    return materialize(between.unionByName(nodes.withColumn("source", F.col("target"))))
+    return Links(between.unionByName(nodes.withColumn("source", F.col("target"))))
 
 
-def _sweep(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
+def _sweep(links: Links, state: DataFrame, total: int) -> DataFrame:
     generations = Generations()
     for sweep in range(_SWEEPS):
-        values = {"sweep": sweep, "total": total}
-        state = generations.save(links.sparkSession.sql(_SWEEP, values, links=links, state=state))
+        state = generations.save(links.run(_SWEEP, state, sweep=sweep, total=total))
     return state
 
 

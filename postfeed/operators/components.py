@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     generations = Generations()
     links = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
     while True:
-        links = generations.save(links.mapInArrow(_contract, links.schema).distinct())
+        # A retried task may contract differently, so its rows are stored before any shuffle.
+        links = generations.save(links.mapInArrow(_contract, links.schema)).distinct()
         if _only_stars(links):
             return links
         links = _small_star(generations.save(_large_star(links)))

@@ -1,43 +1,17 @@
 """From deliveries to posts. A post can be delivered many times, edited or under a new title."""
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """Each key's first row in ``order``, with optional aggregates over all of the key's rows.
-
-    This is an aggregation and not a window, so the copies of a much repeated key are reduced in
-    the tasks that read them. Rows that tie in ``order`` must be copies of each other.
-    """
-    return _one_per_key("min_by", rows, keys, order, totals)
-
-
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """Each key's last row in ``order``; see ``first_per_key``."""
-    return _one_per_key("max_by", rows, keys, order, totals)
-
-
-def _one_per_key(
-    choose: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
-) -> DataFrame:
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    # One aggregate per column lets Spark prune the columns that the caller does not use.
-    values = [name for name in rows.columns if name not in keys]
-    chosen = [F.expr(f"{choose}(`{name}`, {position}) AS `{name}`") for name in values]
-    return rows.groupBy(*keys).agg(*chosen, *[total.alias(name) for name, total in totals.items()])
+from postfeed.operators.joins import lookup
+from postfeed.operators.ranking import first_per_key
 
 
 def distinct_posts(archive: DataFrame) -> DataFrame:
     """One row per post: the delivery of its id that was received first."""
     return first_per_key(archive, ["id"], ["received_at"])
+
+
+def repeated_deliveries(archive: DataFrame) -> DataFrame:
+    """The rows whose id occurs more than once, found from the ids alone."""
+    repeated = archive.groupBy("id").count().where("count > 1").select("id")
+    return lookup(archive, repeated, ["id"], "left_semi")

@@ -74,7 +74,7 @@ def with_words(posts: DataFrame, min_length: int = MIN_WORD_LENGTH) -> DataFrame
 
 
 def with_terms(posts: DataFrame) -> DataFrame:
-    """Repeat each post once per ``term`` of its message: a run of letters or digits, lower-cased."""
+    """Repeat each post once per lower-cased ``term`` of its message: a run of letters or digits."""
     raw = posts.withColumn("term", F.explode(raw_terms("message")))
     return raw.withColumn("term", F.lower("term"))
 
@@ -89,12 +89,17 @@ def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n"))
 
 
-def rank_boards(counts: DataFrame, rules: BoardRules, *within: str) -> DataFrame:
-    """Turn counts by ``kind`` and ``item`` into boards, separately for each value of ``within``."""
-    ranked = most_counted(counts, [*within, "kind"], "item", rules.longest)
-    return ranked.where(rules.on_board()).select(*within, "kind", "place", "item", "n")
+def rank_boards(counts: DataFrame, rules: BoardRules) -> DataFrame:
+    """Keep the counts by ``kind`` and ``item`` that are on a board, with their ``place``."""
+    return as_boards(most_counted(counts, ["kind"], "item", rules.longest), rules)
+
+
+def as_boards(ranked: DataFrame, rules: BoardRules) -> DataFrame:
+    """Cut each kind's ranking to the size of its board, and put these few rows in order."""
+    kept = ranked.where(rules.on_board()).selectExpr("kind", "place", "* EXCEPT (kind, place)")
+    return kept.coalesce(1).sortWithinPartitions("kind", "place")
 
 
 def single_board(boards: DataFrame, item_name: str) -> DataFrame:
-    """Boards of one kind as (place, ``item_name``, n), best first."""
-    return boards.selectExpr("place", f"item AS {item_name}", "n").orderBy("place")
+    """Boards of one kind as (place, ``item_name``, n)."""
+    return boards.selectExpr("place", f"item AS {item_name}", "n")

@@ -147,14 +147,16 @@ def _chunk_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)
     size = chunks * _SAMPLES_PER_CHUNK
     sample = rows.select(position.alias("at")).sample(min(size / total, 1.0), seed=0)
-    in_order = sample.orderBy("at").limit(2 * size).select("at._group", F.to_json("at", _EXACT_TIMES))
-    marks = in_order.collect()[::_SAMPLES_PER_CHUNK]
+    in_order = sample.orderBy("at").limit(2 * size)
+    sampled = in_order.select("at._group", F.to_json("at", _EXACT_TIMES)).collect()
+    marks = sampled[::_SAMPLES_PER_CHUNK]
     # A group that reaches from one mark to the next holds more than a chunk's share of the rows.
     cuts = {text: owner for (before, _), (owner, text) in pairwise(marks) if owner == before}
     if not cuts:
         return None
-    listed = F.lit(f"[{','.join(cuts)}]")
-    bounds = F.sort_array(F.from_json(listed, ArrayType(sample.schema["at"].dataType), _EXACT_TIMES))
+    # As one JSON text, any number of cuts become a single constant of the plan.
+    listed, list_type = f"[{','.join(cuts)}]", ArrayType(sample.schema["at"].dataType)
+    bounds = F.sort_array(F.from_json(F.lit(listed), list_type, _EXACT_TIMES))
     return F.when(group.isin(set(cuts.values())), _binary_search(bounds, len(cuts), position))
 
 

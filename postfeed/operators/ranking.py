@@ -20,6 +20,22 @@ def top_per_group(
     return rows.withColumn("place", place).where(f"place <= {int(size)}")
 
 
+def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:
+    """The first ``size`` of all rows in ``order``. Only those meet in one task for a ``place``."""
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return rows.orderBy(*order).limit(size).select(place, "*")
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each key's first row in ``order``. A task sends on one row per key, however many it reads."""
+    return top_per_group(rows, keys, order, 1).drop("place")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row in ``order``."""
+    return first_per_key(rows, keys, [F.desc(name) for name in order])
+
+
 def most_counted(counts: DataFrame, groups: Sequence[str], item: str, size: int) -> DataFrame:
     """Rank by the count ``n`` descending. Ties go to the lowest item by code point, null first."""
     return top_per_group(counts, groups, [F.desc("n"), item], size)

@@ -35,7 +35,7 @@ def sessions(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFra
 def with_session(
     spans: DataFrame, keys: Sequence[str], gap_seconds: int, min_weight: int = 1
 ) -> DataFrame:
-    """Replace each span's start and end by its session's, for sessions of ``min_weight`` or more."""
+    """Give each span its session's start and end, for sessions of ``min_weight`` or more."""
     whole = Window.partitionBy(*keys, "session")
     slots = _chained_slots(spans, keys, gap_seconds).select(
         *keys,

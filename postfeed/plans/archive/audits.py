@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postfeed.functions.clock import MINUTE, posted_time, tick
 from postfeed.operators.bookmarks import POLL_ORDER
-from postfeed.operators.deliveries import distinct_posts, first_per_key
+from postfeed.operators.deliveries import distinct_posts, repeated_deliveries
 from postfeed.operators.items import count_by
 from postfeed.operators.joins import lookup
 from postfeed.operators.ordered import running_sum, scan, versions
@@ -13,15 +13,10 @@ from postfeed.sources.scratch import materialize
 from postfeed.sources.tables import read_archive, read_table
 
 
-def _repeated_deliveries(archive: DataFrame) -> DataFrame:
-    """The rows whose id occurs more than once. They are few, and found from the ids alone."""
-    repeated = count_by(archive, "id").where("n > 1").select("id")
-    return lookup(archive, repeated, ["id"], "left_semi")
-
-
 def duplicates(archive: DataFrame) -> DataFrame:
     """Each post archived more than once: its copies, how they differ, and the likely ``cause``."""
-    compared = _repeated_deliveries(archive).groupBy("id").agg(
+    copies = repeated_deliveries(archive)
+    compared = copies.groupBy("id").agg(
         F.expr("count(*) AS copies"),
         F.expr("count(DISTINCT received_at) AS deliveries"),
         F.expr("min(received_at) AS first_at"),
@@ -48,7 +43,7 @@ def edit_history(archive: DataFrame) -> DataFrame:
     Deliveries without a message are ignored, and exact copies count once.
     """
     texts = archive.where("message IS NOT NULL").select("id", "received_at", "message")
-    resent = materialize(_repeated_deliveries(texts).distinct())
+    resent = materialize(repeated_deliveries(texts).distinct())
     history = versions(resent, "id", ["received_at"], "message")
     return history.where("version > 1 OR valid_to IS NOT NULL").withColumnRenamed("n", "deliveries")
 
@@ -61,10 +56,15 @@ def post_edit_history(spark: SparkSession, source: str) -> DataFrame:
 def missing_posts(polls: DataFrame, archive: DataFrame) -> DataFrame:
     """Each polled id that the archive lacks, with its first poll and its number of ``polls``."""
     ids = "explode(array_distinct(post_ids)) AS id"
-    listed = polls.selectExpr(ids, "topic", "url", *POLL_ORDER).where("id IS NOT NULL")
-    seen = first_per_key(listed, ["id"], POLL_ORDER, polls=F.count("*"))
-    missing = seen.join(archive.select("id").distinct(), "id", "left_anti")
-    return missing.selectExpr("id", "topic", "url", "polled_at AS first_seen_at", "polls")
+    listed = polls.selectExpr(ids, *POLL_ORDER).where("id IS NOT NULL")
+    # Titles and urls are fetched at the end, so that only numbers are shuffled for every entry.
+    missing = (
+        lookup(listed, archive.select("id").distinct(), ["id"], "left_anti")
+        .groupBy("id")
+        .agg(F.min_by("poll_id", F.struct(*POLL_ORDER)).alias("poll_id"), F.count("*").alias("n"))
+    )
+    described = lookup(missing, polls, ["poll_id"])
+    return described.selectExpr("id", "topic", "url", "polled_at AS first_seen_at", "n AS polls")
 
 
 def gap_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -27,9 +27,9 @@ def write_lines(posts: DataFrame, folder: str) -> None:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The posts in a folder of JSON-lines files, each with its ``line``."""
+    """Each ``line`` that ``write_lines`` wrote, with its post. Any 64-bit id reads back."""
     decoded = decode_lines(spark.read.text(folder).selectExpr("value AS line"))
-    return decoded.where("reason IS NULL").select(*POST_FIELDS, "line")
+    return decoded.select(*POST_FIELDS, "line")
 
 
 def posts_export_json(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

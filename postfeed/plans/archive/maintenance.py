@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postfeed.operators.deliveries import last_per_key
 from postfeed.plans.scraper.pages import first_sightings
-from postfeed.sources.feed import QUARANTINE_SCHEMA, accepted, decode_lines, rejected
+from postfeed.sources.feed import (
+    QUARANTINE_SCHEMA,
+    accepted,
+    decode_lines,
+    rejected,
+    without_valid_text,
+)
 from postfeed.sources.scratch import materialize, scratch_path
 from postfeed.sources.sinks import AppendTable, UpsertTable
 from postfeed.sources.tables import POST_FIELDS, SCHEMAS, read_archive, read_table
@@ -31,7 +36,7 @@ class MergedArchive:
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the posts of feed ``lines`` all at once. Lines merged before change nothing."""
-        decoded = materialize(decode_lines(lines))
+        decoded = materialize(without_valid_text(decode_lines(lines)))
         self.quarantine.upsert(rejected(decoded), self.quarantine.next_number())
 
         delivery = f"struct({', '.join(_DELIVERY)})"
@@ -41,10 +46,8 @@ class MergedArchive:
         old = self._posts.read().selectExpr(
             "id", f"{delivery} AS old", "first_received_at AS old_first", "change"
         )
-        compared = new.join(old, "id", "left").selectExpr(
-            "*",
-            "old IS NULL OR (new.received_at, new.line_id) > (old.received_at, old.line_id) AS wins",
-        )
+        is_later = "(new.received_at, new.line_id) > (old.received_at, old.line_id)"
+        compared = new.join(old, "id", "left").selectExpr("*", f"old IS NULL OR {is_later} AS wins")
         changed = compared.where("wins OR new_first < old_first").selectExpr(
             "id",
             *[f"if(wins, new.{name}, old.{name}) AS {name}" for name in _DELIVERY],
@@ -61,7 +64,11 @@ class MergedArchive:
 
 
 def _latest_deliveries(deliveries: DataFrame, *order: str) -> DataFrame:
-    return last_per_key(deliveries, ["id"], order, first_received_at=F.min("received_at"))
+    per_post = deliveries.groupBy("id").agg(
+        F.max_by(F.struct("*"), F.struct(*order)).alias("latest"),
+        F.min("received_at").alias("first_received_at"),
+    )
+    return per_post.select("latest.*", "first_received_at")
 
 
 def archive_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

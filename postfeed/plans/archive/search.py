@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.render import labelled_text, plain_text, sticker_text
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import with_terms
+from postfeed.operators.ranking import top_overall
+from postfeed.sources import files
 from postfeed.sources.scratch import scratch_path, write_table
 from postfeed.sources.tables import SCHEMAS, read_archive
 
@@ -27,10 +29,8 @@ def author_search(spark: SparkSession, source: str, nickname: str = DEFAULT_NICK
 
 def first_matches(matches: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` deliveries by id, with their ``place`` and the ``total`` of all."""
-    order = ["id", "received_at"]
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    total = matches.agg(F.count("*")).scalar().alias("total")
-    return matches.orderBy(*order).limit(limit).select(place, "*", total)
+    total = matches.agg(F.count("*")).scalar()
+    return top_overall(matches, ["id", "received_at"], limit).withColumn("total", total)
 
 
 def author_search_first10(
@@ -43,8 +43,9 @@ def author_search_first10(
 class TermIndex:
     """A written index from every term of every message to the posts that hold it.
 
-    It is sorted by term and id, so a search reads only the row groups of its terms, and a common
-    term is spread over many files.
+    Each file indexes its own share of the posts, so the terms need no shuffle and a common term
+    burdens no single task. A file is sorted by the hash of the term, which lets a search skip all
+    but a few of its pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -54,22 +55,21 @@ class TermIndex:
     def build(self, archive: DataFrame) -> None:
         """Index each post of ``archive`` once. The folder must not hold an index yet."""
         posts = write_table(distinct_posts(archive).drop("hour", "stickers"), self._posts)
-        # The range shuffle also serves the grouping, so the terms are shuffled once.
-        terms = with_terms(posts).select("term", "id").repartitionByRange("term", "id")
-        postings = terms.groupBy("term", "id").agg(F.expr("count(*) AS hits"))
-        postings.sortWithinPartitions("term", "id").write.parquet(self._postings)
+        postings = with_terms(posts).selectExpr("hash(term) AS term_hash", "term", "id")
+        postings.sortWithinPartitions("term_hash").write.parquet(self._postings)
 
     def search(self, terms: Sequence[str]) -> DataFrame:
         """The posts that hold all ``terms`` in any case, with the number of ``hits`` on them."""
         wanted = sorted({term.lower() for term in terms})
         if not wanted:
             raise ValueError("give at least one term to search for")
-        postings = self._spark.read.schema("term string, id bigint, hits bigint")
+        postings = self._spark.read.schema("term_hash int, term string, id bigint")
         found = (
             postings.parquet(self._postings)
+            .where(F.col("term_hash").isin([F.hash(F.lit(term)) for term in wanted]))
             .where(F.col("term").isin(wanted))
             .groupBy("id")
-            .agg(F.expr("count(*) AS terms"), F.expr("sum(hits) AS hits"))
+            .agg(F.expr("count(DISTINCT term) AS terms"), F.expr("count(*) AS hits"))
             .where(f"terms = {len(wanted)}")
         )
         posts = self._spark.read.schema(SCHEMAS["forum_posts"]).parquet(self._posts)
@@ -82,10 +82,17 @@ def message_search(
     output: str | None = None,
     terms: Sequence[str] = DEFAULT_TERMS,
 ) -> DataFrame:
-    """Index all messages by term and find the posts that hold every searched term."""
-    index = TermIndex(spark, output or scratch_path(spark, "index"))
-    index.build(read_archive(spark, source))
-    return index.search(terms)
+    """Index all messages by term and find the posts that hold every searched term.
+
+    If ``output`` holds the index of an earlier run, that one is searched as it is.
+    """
+
+    def build(path: str) -> None:
+        TermIndex(spark, path).build(read_archive(spark, source))
+
+    folder = f"{output or scratch_path(spark, 'search')}/index"
+    files.write_once(spark, folder, build)
+    return TermIndex(spark, folder).search(terms)
 
 
 def rendered(archive: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def daily_boards(archive: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataF
     counts = count_by(with_items(dated, rules), "day", "kind", "item")
     ranked = _standings_by_day(counts, numbered_days(dated), ["kind"], "item", rules.longest)
     history = Window.partitionBy("kind", "item").orderBy("day_number")
-    previous_place = F.max("place").over(history.rangeBetween(-1, -1)).alias("previous_place")
-    return ranked.where(rules.on_board()).select("day", "kind", "place", "item", "n", previous_place)
+    before = F.max("place").over(history.rangeBetween(-1, -1)).alias("previous_place")
+    return ranked.where(rules.on_board()).select("day", "kind", "place", "item", "n", before)
 
 
 def running_leaderboard_daily(spark: SparkSession, source: str) -> DataFrame:

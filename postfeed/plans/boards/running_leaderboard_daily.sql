@@ -9,8 +9,8 @@ WITH daily AS (
     FROM days JOIN daily ON seen_on <= day
     GROUP BY ALL
 ), boards AS (
-    SELECT *,
-           row_number() OVER (PARTITION BY day, kind ORDER BY n DESC, item NULLS FIRST)::int AS place
+    SELECT *, row_number() OVER (PARTITION BY day, kind ORDER BY n DESC, item NULLS FIRST)::int
+                  AS place
     FROM totals
     QUALIFY place <= if(kind IN ('sticker', 'word'), 15, 10)
 )

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from postfeed.functions.text import MIN_WORD_LENGTH
 from postfeed.functions.urls import STICKER_PREFIX
-from postfeed.operators.deliveries import distinct_posts
+from postfeed.operators.deliveries import distinct_posts, repeated_deliveries
 from postfeed.operators.items import (
     BOARD_SIZES,
     DEFAULT_RULES,
     BoardRules,
+    as_boards,
     count_by,
     rank_boards,
     single_board,
     with_items,
 )
-from postfeed.operators.joins import lookup
-from postfeed.sources.scratch import materialize, write_table
+from postfeed.operators.ranking import top_per_group
+from postfeed.sources.scratch import write_table
 from postfeed.sources.tables import read_archive
 
 
@@ -26,13 +27,20 @@ def boards(posts: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
 
 
 def boards_without_resends(archive: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
-    """The boards, with ``n_once``: each item's count if every post had been delivered only once."""
-    # One row per place on a board.
-    ranked = F.broadcast(materialize(boards(archive, rules)))
-    keys = ["kind", "item"]
-    on_board = lookup(with_items(distinct_posts(archive), rules), ranked, keys, "left_semi")
-    once = count_by(on_board, *keys).withColumnRenamed("n", "n_once")
-    return lookup(ranked, once, keys, "left").fillna({"n_once": 0})
+    """The boards, with ``n_once``: each item's count if every post had been delivered only once.
+
+    Only the repeated posts are split into items again: all their deliveries are taken off
+    ``n_once``, and their first ones put back.
+    """
+    repeated = repeated_deliveries(archive.drop("hour"))
+    weighted = (
+        archive.drop("hour")
+        .selectExpr("*", "1 AS n", "1 AS n_once")
+        .unionByName(repeated.selectExpr("*", "0 AS n", "-1 AS n_once"))
+        .unionByName(distinct_posts(repeated).selectExpr("*", "0 AS n", "1 AS n_once"))
+    )
+    totals = [F.sum(name).alias(name) for name in ("n", "n_once")]
+    return rank_boards(with_items(weighted, rules).groupBy("kind", "item").agg(*totals), rules)
 
 
 def archive_boards(
@@ -84,6 +92,33 @@ def top_topics(spark: SparkSession, source: str, size: int = BOARD_SIZES["topic"
     return single_board(boards(read_archive(spark, source), BoardRules({"topic": size})), "topic")
 
 
+def reach_boards(archive: DataFrame) -> DataFrame:
+    """The sticker, word and topic boards ranked by distinct known ``authors``.
+
+    ``n`` counts these authors' uses, and ``top_author_share`` is the heaviest user's part of them.
+    """
+    rules = BoardRules({kind: size for kind, size in BOARD_SIZES.items() if kind != "author"})
+    items = with_items(archive.where("auteur IS NOT NULL"), rules)
+    uses = count_by(items, "kind", "item", "auteur")
+    reach = uses.groupBy("kind", "item").agg(
+        F.count("*").alias("authors"),
+        F.sum("n").alias("n"),
+        (F.max("n") / F.sum("n")).alias("top_author_share"),
+    )
+    ranked = top_per_group(reach, ["kind"], [F.desc("authors"), "item"], rules.longest)
+    return as_boards(ranked, rules)
+
+
+def boards_by_authors(spark: SparkSession, source: str) -> DataFrame:
+    """Rank stickers, words and topics by how many authors use them, which no flood can game."""
+    return reach_boards(read_archive(spark, source))
+
+
+def archive_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the full counts of all four boards as saved counts, for a live job to go on from."""
+    return write_table(count_by(with_items(read_archive(spark, source)), "kind", "item"), output)
+
+
 def author_counts(spark: SparkSession, source: str) -> DataFrame:
     """Every author's deliveries: the full state behind the author board."""
     return count_by(read_archive(spark, source), "auteur")

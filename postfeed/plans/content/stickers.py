@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from postfeed.functions.urls import STICKER_PREFIX, hosted, is_hosted, origin
 from postfeed.operators.baskets import as_baskets, frequent_sets, top_companions
 from postfeed.operators.components import forest_roots
-from postfeed.operators.deliveries import distinct_posts, first_per_key
+from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by, with_stickers
 from postfeed.operators.joins import lookup
 from postfeed.operators.ordered import previous, scan
-from postfeed.operators.ranking import most_counted
+from postfeed.operators.ranking import first_per_key, most_counted
 from postfeed.sources.scratch import materialize
 from postfeed.sources.tables import read_archive
 
 
+def posts_with_stickers(spark: SparkSession, source: str) -> DataFrame:
+    """List the archived deliveries that have any sticker entry."""
+    return read_archive(spark, source).where(F.array_size("stickers") > 0)
+
+
 def image_uses(posts: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """One row per non-null sticker entry, with its ``pos`` and whether it is ``hosted``."""
     entries = posts.selectExpr(

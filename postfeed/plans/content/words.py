@@ -15,8 +15,8 @@ from postfeed.sources.tables import read_archive
 
 def positioned_tokens(archive: DataFrame, min_length: int = MIN_WORD_LENGTH) -> DataFrame:
     """Each token of each delivery, with its UTF-16 length and whether the board counts it."""
-    split = archive.select("id", "received_at", F.posexplode(tokens("message")).alias("pos", "token"))
-    measured = split.withColumn("units", utf16_length("token"))
+    token = F.posexplode(tokens("message")).alias("pos", "token")
+    measured = archive.select("id", "received_at", token).withColumn("units", utf16_length("token"))
     return measured.withColumn("counted", F.col("units") >= min_length)
 
 
@@ -69,7 +69,9 @@ def topic_keywords(spark: SparkSession, source: str, size: int = 5) -> DataFrame
     return keywords(read_archive(spark, source), size)
 
 
-def rising_words(archive: DataFrame, size: int = 15, days: int = 7, min_count: int = 3) -> DataFrame:
+def rising_words(
+    archive: DataFrame, size: int = 15, days: int = 7, min_count: int = 3
+) -> DataFrame:
     """Each day's words whose count most exceeds their daily mean over the ``days`` before.
 
     One is added to both, so that a word never seen before does not score infinitely high.

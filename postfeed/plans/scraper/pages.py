@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.urls import is_hosted
-from postfeed.operators.deliveries import first_per_key
+from postfeed.operators.ranking import first_per_key
 from postfeed.sources.pages import failures, read_blocks
 from postfeed.sources.scratch import write_table
 from postfeed.sources.tables import POST_FIELDS, read_table

@@ -11,9 +11,9 @@ from postfeed.operators.bookmarks import (
     sent_entries,
     with_bookmark,
 )
-from postfeed.operators.deliveries import first_per_key
 from postfeed.operators.joins import lookup
-from postfeed.operators.ordered import min_before
+from postfeed.operators.ordered import min_before, previous
+from postfeed.operators.ranking import first_per_key
 from postfeed.sources.scratch import materialize, scratch_path
 from postfeed.sources.tables import read_table
 
@@ -53,10 +53,11 @@ def lost_posts(polls: DataFrame, bookmarks: DataFrame) -> DataFrame:
     """
     # The least of these is the first poll that reached the highest final id.
     reach = F.expr("if(final_id IS NULL, NULL, struct(~final_id, polled_at, poll_id, url))")
-    marked = with_bookmark(poll_visits(polls), bookmarks, POLL_ORDER, blocker=min_before(reach))
-    entries = marked.selectExpr(
+    folds = {"blocker": min_before(reach), "ids_before": previous("post_ids")}
+    entries = with_bookmark(poll_visits(polls), bookmarks, POLL_ORDER, **folds).selectExpr(
         "topic",
-        "explode(post_ids) AS id",
+        # Most ids were in the poll before, so this one cannot be their first listing.
+        "explode(array_except(post_ids, coalesce(ids_before, array()))) AS id",
         *POLL_ORDER,
         "stored_id",
         "bookmark",

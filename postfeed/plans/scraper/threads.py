@@ -1,15 +1,15 @@
-"""What the poll log shows about threads: renames, shared titles and deleted posts."""
+"""What the poll log shows about threads: renames, shared titles, deleted posts and unread pages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postfeed.functions.urls import thread_number
+from postfeed.functions.urls import page_number, thread_number
 from postfeed.operators.bookmarks import POLL_ORDER
 from postfeed.operators.components import connected_components
-from postfeed.operators.deliveries import last_per_key
-from postfeed.operators.items import count_by
+from postfeed.operators.items import BOARD_SIZES, count_by
 from postfeed.operators.joins import lookup, with_group_totals
-from postfeed.operators.ordered import min_after, scan, versions
+from postfeed.operators.ordered import following, min_after, previous, scan, versions
+from postfeed.operators.ranking import last_per_key, top_overall
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_table
 
@@ -61,9 +61,14 @@ def deletions(polls: DataFrame) -> DataFrame:
 
     Only a poll that read every block of a page with posts proves that a post is gone.
     """
-    complete_at = F.expr("if(size(post_ids) > 0 AND post_ids = array_compact(post_ids), polled_at, NULL)")
-    checked = scan(polls, ["url"], POLL_ORDER, {"gone_at": min_after(complete_at)})
-    listed = checked.selectExpr("url", "explode(post_ids) AS id", "topic", *POLL_ORDER, "gone_at")
+    is_complete = F.expr("size(post_ids) > 0 AND post_ids = array_compact(post_ids)")
+    folds = {
+        "gone_at": min_after(F.when(is_complete, F.col("polled_at"))),
+        "next_ids": following("post_ids"),
+    }
+    # Most ids are in the next poll too, so this one cannot be their last sighting.
+    leaving = "explode(array_except(post_ids, coalesce(next_ids, array()))) AS id"
+    listed = scan(polls, ["url"], POLL_ORDER, folds).selectExpr("*", leaving)
     last_seen = last_per_key(listed.where("id IS NOT NULL"), ["url", "id"], POLL_ORDER)
     gone = last_seen.where("gone_at IS NOT NULL")
     return gone.selectExpr("url", "id", "topic", "polled_at AS last_seen_at", "gone_at")
@@ -72,3 +77,50 @@ def deletions(polls: DataFrame) -> DataFrame:
 def vanished_posts(spark: SparkSession, source: str) -> DataFrame:
     """Detect deleted posts: those seen on a page and missing from it later."""
     return deletions(read_table(spark, source, "topic_polls"))
+
+
+def page_gaps(polls: DataFrame) -> DataFrame:
+    """Each range of a thread's pages, both ends included, that lies unread between two read ones.
+
+    ``left_at`` is the last poll of the page before it, ``resumed_at`` the first of the page after.
+    """
+    paged = _with_thread(polls).withColumn("page", page_number("url")).where("page IS NOT NULL")
+    pages = paged.groupBy("thread", "page").agg(
+        F.expr("min(polled_at) AS first_at"), F.expr("max(polled_at) AS last_at")
+    )
+    before = {"before": previous(F.struct("page", "last_at"))}
+    chained = scan(materialize(pages), ["thread"], ["page"], before)
+    return chained.where("page > before.page + 1").selectExpr(
+        "thread",
+        "before.page + 1 AS from_page",
+        "page - 1 AS to_page",
+        "before.last_at AS left_at",
+        "first_at AS resumed_at",
+    )
+
+
+def skipped_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Find the pages to fetch again: those that a fast thread filled between two polls."""
+    return page_gaps(read_table(spark, source, "topic_polls"))
+
+
+def thread_board(polls: DataFrame, size: int = BOARD_SIZES["topic"]) -> DataFrame:
+    """The threads with the most distinct ``posts``, their latest title and number of ``titles``."""
+    threaded = _with_thread(polls)
+    listed = threaded.selectExpr("thread", "explode(post_ids) AS id").where("id IS NOT NULL")
+    counts = listed.groupBy("thread").agg(F.expr("count(DISTINCT id) AS posts"))
+    board = F.broadcast(top_overall(counts, [F.desc("posts"), "thread"], size))
+    return (
+        threaded.join(board, "thread")
+        .groupBy("place", "thread", "posts")
+        .agg(
+            F.max_by("topic", F.struct(*POLL_ORDER)).alias("topic"),
+            F.count_distinct("topic").alias("titles"),
+        )
+        .select("place", "thread", "topic", "posts", "titles")
+    )
+
+
+def top_threads(spark: SparkSession, source: str, size: int = BOARD_SIZES["topic"]) -> DataFrame:
+    """Rank threads and not titles, so that no rename splits a count and no namesake adds to it."""
+    return thread_board(read_table(spark, source, "topic_polls"), size)

@@ -16,12 +16,12 @@ QUARANTINE_SCHEMA = f"{SCHEMAS['feed_lines']}, reason string"
 # therefore parsed inside a frame whose end mark is reached only if the line is exactly one value.
 # The mark is random, so that no line can imitate it.
 _END_MARK = secrets.token_hex(8)
-_FRAME_OPEN = '{"framed_line":['
+_FRAME_OPEN = '{"framed":['
 _FRAME_CLOSE = ',{"id":"' + _END_MARK + '"}]}'
 # The id is read as text because it comes with and without quotes, and the stickers as a variant
 # because a string in their place must be told apart from null.
 _FRAME_SCHEMA = """
-    framed_line array<struct<
+    framed array<struct<
         id string, hour string, topic string, auteur string, message string, stickers variant>>,
     broken string"""
 _STRICT_JSON = {
@@ -29,16 +29,15 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_IS_ONE_OBJECT = f"""
-    frame.broken IS NULL AND array_size(frame.framed_line) = 2
-    AND get(frame.framed_line, 0) IS NOT NULL AND get(frame.framed_line, 1).id = '{_END_MARK}'"""
-_REASON = r"""
-    CASE WHEN line RLIKE r'\A[ \t]*\z' THEN 'empty'
-         WHEN is_one_object IS NOT TRUE THEN 'malformed'
-         WHEN stickers IS NULL AND post.stickers IS NOT NULL AND NOT is_variant_null(post.stickers)
-             THEN 'malformed'
-         WHEN post.id IS NULL OR post.id NOT RLIKE r'\A[0-9]{1,18}\z' THEN 'bad_id'
-    END"""
+_STICKERS = "try_cast(post.stickers AS array<string>)"
+_REASON = rf"""
+    CASE WHEN frame.broken IS NULL AND post IS NOT NULL
+              AND array_size(frame.framed) = 2 AND get(frame.framed, 1).id = '{_END_MARK}'
+              AND (post.stickers IS NULL OR is_variant_null(post.stickers)
+                   OR {_STICKERS} IS NOT NULL)
+             THEN if(post.id RLIKE r'\A[0-9]{{1,18}}\z', NULL, 'bad_id')
+         WHEN line RLIKE r'\A[ \t]*\z' THEN 'empty'
+         ELSE 'malformed' END"""
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -49,12 +48,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     framed = F.concat(F.lit(_FRAME_OPEN), "line", F.lit(_FRAME_CLOSE))
     frame = F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON)
-    parsed = with_column_once(lines, "frame", frame).selectExpr(
-        "*",
-        f"{_IS_ONE_OBJECT} AS is_one_object",
-        "get(frame.framed_line, 0) AS post",
-        "try_cast(post.stickers AS array<string>) AS stickers",
-    )
+    parsed = with_column_once(lines, "frame", frame).selectExpr("*", "get(frame.framed, 0) AS post")
     return parsed.selectExpr(
         *lines.columns,
         "try_cast(post.id AS bigint) AS id",
@@ -62,11 +56,16 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         "post.topic",
         "post.auteur",
         "post.message",
-        "stickers",
+        f"{_STICKERS} AS stickers",
         f"{_REASON} AS reason",
     )
 
 
+def without_valid_text(decoded: DataFrame) -> DataFrame:
+    """Keep ``line`` only where it is invalid, which halves decoded lines that have to be kept."""
+    return decoded.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The posts among decoded lines, each with its line's id and arrival time."""
     return decoded.where("reason IS NULL").drop("line", "reason")

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +44,19 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
+    """Have ``write`` fill a hidden folder that then becomes ``folder``, whole or not at all.
+
+    Returns False, and calls nothing, if the folder is there already.
+    """
+    if exists(spark, folder):
+        return False
+    hidden = f"{folder.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
+    write(hidden)
+    rename(spark, hidden, folder)
+    return True
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder. Callers pass only folders that they named and wrote in this run."""
     system, location = _resolve(spark, folder)

@@ -43,7 +43,9 @@ def write_table(rows: DataFrame, path: str | None, partition_by: str | None = No
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
+    # Otherwise every task would write a small file into every partition.
+    grouped = rows.hint("rebalance", partition_by) if partition_by else rows
+    grouped.write.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 

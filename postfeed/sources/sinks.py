@@ -6,7 +6,6 @@ the number, a replayed batch changes nothing. A table has one writer at a time,
 must rename atomically, as for Spark's own streaming checkpoints.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +32,12 @@ class _NumberedFolders:
         return [number for number in found if before is None or number < before]
 
     def write(self, rows: DataFrame, number: int) -> None:
-        if files.exists(self._spark, self._folder(number)):
+        save = rows.write.format(self._format).save
+        if files.write_once(self._spark, self._folder(number), save):
+            self._written_here.add(number)
+        else:
             # A replayed batch must still be computed, or Spark would not commit its state.
             rows.write.save(format="noop", mode="append")
-            return
-        hidden = f"{self._path}/_writing-{uuid.uuid4().hex}"
-        rows.write.save(hidden, self._format)
-        files.rename(self._spark, hidden, self._folder(number))
-        self._written_here.add(number)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         schema = f"{self._schema}, {self._label} bigint"

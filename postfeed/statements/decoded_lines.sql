@@ -1,5 +1,5 @@
--- Every feed line with its post's fields, and a reason if it is invalid. DuckDB lets trailing commas
--- and NaN pass and takes the first of a repeated field, so this holds for lines without those.
+-- Every feed line with its post's fields, and a reason if it is invalid. DuckDB accepts trailing
+-- commas and NaN and takes the first of a repeated field, so this holds for lines without those.
 SELECT line_id, received_at, line,
        try_cast(post ->> 'id' AS bigint) AS id,
        post ->> 'hour' AS hour,

@@ -15,6 +15,7 @@ from postfeed.operators.items import (
     BOARD_SIZES,
     DEFAULT_RULES,
     BoardRules,
+    as_boards,
     count_by,
     single_board,
     with_items,
@@ -23,14 +24,7 @@ from postfeed.operators.items import (
 from postfeed.operators.ranking import update_ranking
 from postfeed.sources.feed import accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
-from postfeed.streaming.runner import (
-    Output,
-    RunningJob,
-    console,
-    job_folder,
-    quarantine_output,
-    start_outputs,
-)
+from postfeed.streaming.runner import RunningJob, console, job_folder, start_on_changes
 
 
 def board_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -47,15 +41,14 @@ def start_boards(
     def publish(changed: DataFrame, batch_id: int) -> None:
         last = table.read(before=batch_id)
         ranked = update_ranking(last, changed, ["kind"], "item", rules.longest)
-        table.publish(ranked.where(rules.on_board()).coalesce(1), batch_id)
+        table.publish(as_boards(ranked, rules), batch_id)
         if console.isEnabledFor(logging.INFO):
-            for row in table.read().orderBy("kind", "place").collect():
+            for row in table.read().collect():
                 console.info("batch %d %-7s %2d. %r %d", batch_id, *row)
 
     decoded = decode_lines(lines)
     counts = count_by(with_items(accepted(decoded), rules), "kind", "item")
-    outputs = [quarantine_output(decoded, folder), Output(counts, publish)]
-    return RunningJob([start_outputs(outputs, folder, live)], table.read)
+    return RunningJob([start_on_changes(decoded, counts, publish, folder, live)], table.read)
 
 
 def _run(
@@ -149,8 +142,7 @@ def start_sliding_boards(
     counts = count_by(
         with_stickers(accepted(decoded)), F.window("received_at", window, slide), "sticker"
     ).selectExpr("window.start AS window_start", "sticker", "n")
-    outputs = [quarantine_output(decoded, folder), Output(counts, publish)]
-    return RunningJob([start_outputs(outputs, folder, live)], table.read)
+    return RunningJob([start_on_changes(decoded, counts, publish, folder, live)], table.read)
 
 
 def stream_sliding_top_stickers(

@@ -9,14 +9,7 @@ from postfeed.operators.items import DEFAULT_RULES, BoardRules, with_items, with
 from postfeed.sources.feed import REASONS, accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
 from postfeed.sources.tables import stream_table
-from postfeed.streaming.runner import (
-    Output,
-    RunningJob,
-    job_folder,
-    quarantine_output,
-    start_outputs,
-    start_query,
-)
+from postfeed.streaming.runner import RunningJob, job_folder, start_on_changes, start_query
 
 
 def start_resumed_counts(
@@ -40,8 +33,7 @@ def start_resumed_counts(
         .groupBy("kind", "item")
         .agg(F.expr("sum(added) AS added"), F.expr("sum(n) AS n"))
     )
-    outputs = [quarantine_output(decoded, folder), Output(totals, table.upsert)]
-    return RunningJob([start_outputs(outputs, folder, live)], table.read)
+    return RunningJob([start_on_changes(decoded, totals, table.upsert, folder, live)], table.read)
 
 
 def stream_resume_counts(
@@ -70,7 +62,8 @@ def start_feed_health(lines: DataFrame, folder: str, live: bool = False) -> Runn
         )
         .selectExpr("*", "(n_lines - n_valid) / n_lines AS bad_share")
     )
-    table = UpsertTable(lines.sparkSession, f"{folder}/health", hourly.schema.toDDL(), ["hour_start"])
+    schema = hourly.schema.toDDL()
+    table = UpsertTable(lines.sparkSession, f"{folder}/health", schema, ["hour_start"])
     return RunningJob([start_query(hourly, table.upsert, folder, live)], table.read)
 
 
@@ -102,8 +95,7 @@ def start_posted_hours(
         .groupBy("hour_start", "topic")
         .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
     )
-    outputs = [quarantine_output(decoded, folder), Output(counts, table.upsert)]
-    return RunningJob([start_outputs(outputs, folder, live)], table.read)
+    return RunningJob([start_on_changes(decoded, counts, table.upsert, folder, live)], table.read)
 
 
 def stream_topics_by_posted_hour(
@@ -153,8 +145,7 @@ def start_heavy_words(
             F.expr(f"approx_top_k(word, {2 * one_in}, {8 * one_in}) AS top"),
         )
     )
-    outputs = [quarantine_output(decoded, folder), Output(sketches, publish)]
-    return RunningJob([start_outputs(outputs, folder, live)], table.read)
+    return RunningJob([start_on_changes(decoded, sketches, publish, folder, live)], table.read)
 
 
 def stream_approx_heavy_words(

@@ -1,14 +1,15 @@
-"""Matching queued links with the fetches that serve them.
+"""The live queue of links to fetch, and matching these links with the fetches that serve them.
 
 A stream-stream join would pair every link to a busy page with every fetch of it, and would hold
 back the unserved links at the end. Here links and fetches are merged into one sequence per url, in
 which each link takes the next fetch. Each stream must be in order of time; their pace may differ.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.clock import MINUTE, micros_between, seconds
+from postfeed.functions.urls import FORUM_URL
 from postfeed.operators.ordered import min_after, scan
 from postfeed.plans.scraper.listings import fetch_queue
 from postfeed.sources.sinks import AppendTable, SnapshotTable
@@ -20,8 +21,29 @@ _OUTCOME_SCHEMA = "listing_id bigint, pos int, url string, page_fetch_id bigint,
 _OUTCOME = ("fetch_id AS listing_id", "pos", "url", "page_fetch_id", "wait_us")
 
 
+def start_fetch_queue(
+    listings: DataFrame, folder: str, base_url: str = FORUM_URL, live: bool = False
+) -> RunningJob:
+    """Append the links of each arriving listing to ``queue``, for a fetcher to work off."""
+    links = fetch_queue(listings, base_url)
+    queue = AppendTable(listings.sparkSession, f"{folder}/queue", links.schema.toDDL())
+    return RunningJob([start_query(links, queue.append, folder, live)], queue.read)
+
+
+def stream_fetch_queue(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    base_url: str = FORUM_URL,
+    live: bool = False,
+) -> DataFrame:
+    """Keep filling the queue of topic pages to fetch as new listings are saved."""
+    listings = stream_table(spark, source, "listing_pages")
+    return start_fetch_queue(listings, job_folder(spark, output), base_url, live).wait()
+
+
 def _matched(events: DataFrame, patience_seconds: int) -> DataFrame:
-    """Give each link the first fetch in time, if any, and the moment when that is ``decided_at``."""
+    """Give each link the first fetch in time, if any, and the moment that it is ``decided_at``."""
     fetch = F.expr("if(is_fetch, struct(fetched_at, fetch_id), NULL)")
     order = ["fetched_at", "is_fetch", "fetch_id", "pos"]
     scanned = scan(events, ["url"], order, {"next": min_after(fetch)})
@@ -35,6 +57,15 @@ def _matched(events: DataFrame, patience_seconds: int) -> DataFrame:
     )
 
 
+def _is_done(events: DataFrame) -> Column:
+    """Whether nothing still to come can change a link's outcome, or be served by a fetch."""
+    time = F.col("fetched_at")
+    pages_until = events.where("is_fetch").agg(F.max(time)).scalar()
+    links_until = events.where("NOT is_fetch").agg(F.max(time)).scalar()
+    fetch_is_spent = (time < pages_until) & (time < links_until)
+    return F.when(F.col("is_fetch"), fetch_is_spent).otherwise(F.col("decided_at") < pages_until)
+
+
 def start_link_match(
     listings: DataFrame,
     pages: DataFrame,
@@ -57,15 +88,10 @@ def start_link_match(
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = waiting.read(before=batch_id).select(batch.columns)
         with cached(batch.unionByName(kept)) as events:
-            pages_until = events.where("is_fetch").agg(F.max("fetched_at")).scalar()
-            links_until = events.where("NOT is_fetch").agg(F.max("fetched_at")).scalar()
-            fetch_is_spent = (F.col("fetched_at") < pages_until) & (F.col("fetched_at") < links_until)
-            link_is_decided = F.col("decided_at") < pages_until
-            done = F.when(F.col("is_fetch"), fetch_is_spent).otherwise(link_is_decided)
-            with cached(_matched(events, patience_seconds).withColumn("done", done)) as matched:
-                decided = matched.where("done AND NOT is_fetch")
-                outcomes.append(decided.selectExpr(*_OUTCOME), batch_id)
-                waiting.publish(matched.where("done IS NOT TRUE").drop("decided_at", "done"), batch_id)
+            matched = _matched(events, patience_seconds).withColumn("done", _is_done(events))
+            with cached(matched.drop("decided_at")) as rows:
+                outcomes.append(rows.where("done AND NOT is_fetch").selectExpr(*_OUTCOME), batch_id)
+                waiting.publish(rows.where("done IS NOT TRUE").drop("done"), batch_id)
 
     links = fetch_queue(listings).withColumn("is_fetch", F.lit(False))
     fetches = pages.where("html IS NOT NULL").selectExpr(
@@ -88,4 +114,5 @@ def stream_link_fetch_match(
     """Match queued links with fetched pages, to see which links were not fetched in time."""
     listings = stream_table(spark, source, "listing_pages", ordered=True)
     pages = stream_table(spark, source, "topic_pages", ordered=True)
-    return start_link_match(listings, pages, job_folder(spark, output), patience_seconds, live).wait()
+    folder = job_folder(spark, output)
+    return start_link_match(listings, pages, folder, patience_seconds, live).wait()

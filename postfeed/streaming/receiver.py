@@ -7,20 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.render import plain_text
-from postfeed.operators.deliveries import first_per_key
 from postfeed.plans.archive.search import DEFAULT_NICKNAME, by_author
 from postfeed.sources.feed import accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import AppendTable
 from postfeed.sources.tables import POST_FIELDS, POST_SCHEMA, read_table
-from postfeed.streaming.runner import (
-    Output,
-    RunningJob,
-    console,
-    job_folder,
-    quarantine_output,
-    start_on_posts,
-    start_outputs,
-)
+from postfeed.streaming.runner import RunningJob, console, job_folder, start_on_posts
 
 MATCHES_SHOWN = 10
 
@@ -31,7 +22,7 @@ def start_ingest(lines: DataFrame, folder: str, live: bool = False) -> RunningJo
     """Store every line once: as a typed post in ``posts``, or with a reason in ``quarantine``."""
     schema = f"line_id bigint, received_at timestamp_ntz, {POST_SCHEMA}"
     table = AppendTable(lines.sparkSession, f"{folder}/posts", schema)
-    return RunningJob([start_on_posts(lines, table.append, folder, live)], table.read)
+    return RunningJob([start_on_posts(decode_lines(lines), table.append, folder, live)], table.read)
 
 
 def feed_ingest(
@@ -55,7 +46,7 @@ def start_author_search(
             for match in table.read(batch_id).orderBy("line_id").take(MATCHES_SHOWN):
                 console.info("%s\n", match.rendered)
 
-    return RunningJob([start_on_posts(lines, write, folder, live)], table.read)
+    return RunningJob([start_on_posts(decode_lines(lines), write, folder, live)], table.read)
 
 
 def stream_author_search(
@@ -71,35 +62,34 @@ def stream_author_search(
 
 
 def _start_first_deliveries(
-    decoded: DataFrame, posts: DataFrame, columns: Sequence[str], path: str, folder: str, live: bool
+    decoded: DataFrame, columns: Sequence[str], folder: str, name: str, live: bool
 ) -> RunningJob:
-    """Append the first of ``posts`` with each id to the table at ``path``.
+    """Append ``columns`` of the first valid line with each id to the table ``name``.
 
     ``dropDuplicates`` would keep an arbitrary row of a batch and send all copies of an id to one
     task. Here the state is only a count per id, combined before the shuffle. An id is new if its
     count in all equals its count in the batch, and then the batch's earliest row is taken.
     """
-    posts = posts.select(*columns)
-    table = AppendTable(posts.sparkSession, path, posts.schema.toDDL())
-    ever = posts.groupBy("id").agg(F.expr("count(*) AS deliveries"))
+    schema = decoded.select(*columns).schema.toDDL()
+    table = AppendTable(decoded.sparkSession, f"{folder}/{name}", schema)
+    counts = accepted(decoded).groupBy("id").agg(F.expr("count(*) AS in_all"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("deliveries IS NULL").drop("deliveries")
-        firsts = first_per_key(arrived, ["id"], _LINE_ORDER, deliveries=F.count("*"))
-        new = firsts.join(batch.select("id", "deliveries"), ["id", "deliveries"], "left_semi")
-        table.append(new.select(*columns), batch_id)
+        arrival = F.when(F.col("in_all").isNull(), F.struct(*_LINE_ORDER))
+        per_id = batch.groupBy("id").agg(
+            F.min_by(F.struct(*columns), arrival).alias("first"),
+            (F.count(arrival) == F.max("in_all")).alias("is_new"),
+        )
+        table.append(per_id.where("is_new").select("first.*"), batch_id)
 
-    both = posts.unionByName(ever, allowMissingColumns=True)
-    outputs = [quarantine_output(decoded, folder), Output(both, write)]
-    return RunningJob([start_outputs(outputs, folder, live)], table.read)
+    both = decoded.unionByName(counts, allowMissingColumns=True)
+    return RunningJob([start_on_posts(both, write, folder, live)], table.read)
 
 
 def start_dedup(lines: DataFrame, folder: str, live: bool = False) -> RunningJob:
     """Store each post's first delivery. Ids are never forgotten, however late a resend comes."""
-    decoded = decode_lines(lines)
     columns = [*POST_FIELDS, "line_id", "received_at"]
-    path = f"{folder}/posts"
-    return _start_first_deliveries(decoded, accepted(decoded), columns, path, folder, live)
+    return _start_first_deliveries(decode_lines(lines), columns, folder, "posts", live)
 
 
 def stream_dedup_posts(
@@ -114,11 +104,11 @@ def start_alerts(
     lines: DataFrame, watched: DataFrame, folder: str, live: bool = False
 ) -> RunningJob:
     """Store one alert per post that arrives from a nickname after it was first put on the list."""
-    decoded = decode_lines(lines)
     names = watched.groupBy("auteur").agg(F.expr("min(added_at) AS watched_since"))
-    matches = accepted(decoded).join(names, "auteur").where("received_at >= watched_since")
+    decoded = decode_lines(lines).join(names, "auteur", "left")
+    wanted = decoded.where("reason IS NOT NULL OR received_at >= watched_since")
     columns = ["id", "line_id", "received_at", "auteur", "topic", "message", "watched_since"]
-    return _start_first_deliveries(decoded, matches, columns, f"{folder}/alerts", folder, live)
+    return _start_first_deliveries(wanted, columns, folder, "alerts", live)
 
 
 def stream_watchlist_alerts(

@@ -4,13 +4,11 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postfeed.sources.feed import QUARANTINE_SCHEMA, accepted, decode_lines, rejected
+from postfeed.sources.feed import QUARANTINE_SCHEMA, accepted, rejected, without_valid_text
 from postfeed.sources.scratch import scratch_path
 from postfeed.sources.sinks import AppendTable
 
@@ -51,14 +49,6 @@ class RunningJob:
             query.stop()
 
 
-@dataclass(frozen=True)
-class Output:
-    """A stream, and what to do with the new or changed rows of each of its batches."""
-
-    stream: DataFrame
-    write: BatchWriter
-
-
 def job_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder, or a fresh one in scratch space for a job that will not be resumed."""
     return str(output or scratch_path(spark, "job"))
@@ -93,38 +83,36 @@ def start_query(stream: DataFrame, write: BatchWriter, folder: str, live: bool)
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 
-def start_outputs(outputs: list[Output], folder: str, live: bool) -> StreamingQuery:
-    """Run several streams as one query, so that their tables always reflect the same input."""
-    tagged = [output.stream.withColumn("_output", F.lit(at)) for at, output in enumerate(outputs)]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            for at, output in enumerate(outputs):
-                output.write(rows.where(f"_output = {at}").select(output.stream.columns), batch_id)
-
-    return start_query(together, write, folder, live)
-
-
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     """The invalid lines that the job in ``folder`` has set aside."""
     return AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
 
-def quarantine_output(decoded: DataFrame, folder: str) -> Output:
-    """Set the invalid ones among decoded lines aside."""
-    return Output(rejected(decoded), quarantine_table(decoded.sparkSession, folder).append)
+def start_on_posts(
+    decoded: DataFrame, write: BatchWriter, folder: str, live: bool
+) -> StreamingQuery:
+    """Set each batch's invalid lines aside and call ``write`` with its other rows."""
+    quarantine = quarantine_table(decoded.sparkSession, folder)
 
+    def split(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            quarantine.append(rejected(rows), batch_id)
+            write(accepted(rows), batch_id)
 
-def start_on_posts(lines: DataFrame, write: BatchWriter, folder: str, live: bool) -> StreamingQuery:
-    """Decode each batch of lines, set the invalid ones aside and call ``write`` with the posts."""
-    quarantine = quarantine_table(lines.sparkSession, folder)
+    return start_query(without_valid_text(decoded), split, folder, live)
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
-            quarantine.append(rejected(decoded), batch_id)
-            write(accepted(decoded), batch_id)
 
-    # The text of a valid line is not needed again.
-    decoded = decode_lines(lines).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
-    return start_query(decoded, split, folder, live)
+def start_on_changes(
+    decoded: DataFrame, totals: DataFrame, write: BatchWriter, folder: str, live: bool
+) -> StreamingQuery:
+    """Set the invalid lines aside and call ``write`` with the ``totals`` that each batch changed.
+
+    ``totals`` aggregates the posts of ``decoded``. Both run as one query, so the quarantine and
+    the totals always reflect the same lines.
+    """
+    both = rejected(decoded).unionByName(totals, allowMissingColumns=True)
+
+    def write_totals(changed: DataFrame, batch_id: int) -> None:
+        write(changed.select(totals.columns), batch_id)
+
+    return start_on_posts(both, write_totals, folder, live)

@@ -59,7 +59,7 @@ def start_author_sessions(
             closed.append(_summarize(by_topic.where("is_over")), batch_id)
             still_open.publish(by_topic.where("NOT is_over").drop("is_over"), batch_id)
 
-    query = start_on_posts(lines, write, folder, live)
+    query = start_on_posts(decode_lines(lines), write, folder, live)
     return RunningJob([query], lambda: closed.read().unionByName(_summarize(still_open.read())))
 
 
@@ -92,7 +92,7 @@ def start_expiring_counts(
     def result() -> DataFrame:
         return table.read().selectExpr("word", "n", "started_at AS first_at", "ended_at AS last_at")
 
-    return RunningJob([start_on_posts(lines, write, folder, live)], result)
+    return RunningJob([start_on_posts(decode_lines(lines), write, folder, live)], result)
 
 
 def stream_counts_with_expiry(

@@ -1,6 +1,7 @@
 WITH paused AS (
     SELECT item AS word, received_at,
-           coalesce(received_at > lag(received_at) OVER in_order + INTERVAL 24 HOUR, true) AS is_start
+           coalesce(received_at > lag(received_at) OVER in_order + INTERVAL 24 HOUR, true)
+               AS is_start
     FROM feed_items
     WHERE kind = 'word'
     WINDOW in_order AS (PARTITION BY item ORDER BY received_at)

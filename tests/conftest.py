@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from postfeed.operators.links import BROADCAST_BYTES_SETTING
 from postfeed.operators.ordered import UNCUT_ROWS_SETTING
 from postfeed.session import build_session
 from tests.support.forum import odd_forum
@@ -29,6 +30,7 @@ def large_scale_spark(spark):
     """A session that treats all data as large, in a time zone with daylight saving."""
     session = spark.newSession()
     session.conf.set(UNCUT_ROWS_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Europe/Paris")
     return session

@@ -76,6 +76,9 @@ def listing_to_fetch_queue(folder: str) -> list[dict]:
     return [link for link in page_links(folder) if link["pos"]]
 
 
+stream_fetch_queue = listing_to_fetch_queue
+
+
 def topic_links_distinct(folder: str) -> Iterator[dict]:
     for url, links in grouped(listing_to_fetch_queue(folder), "url").items():
         yield {

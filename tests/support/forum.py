@@ -1,8 +1,8 @@
 """A small forum for the tests. All names, messages, pages and broken lines are made up.
 
-Values come from short lists of awkward ones, so ties, nulls and repeats are the rule. One topic, one
-author and one page hold a third of the rows. Pauses sit exactly on the jobs' limits or a microsecond
-beside them, and the clock runs through the hour that daylight saving skips in Paris.
+Values come from short lists of awkward ones, so ties, nulls and repeats are the rule. One topic,
+one author and one page hold a third of the rows. Pauses sit exactly on the jobs' limits or a
+microsecond beside them, and the clock runs through the hour that daylight saving skips in Paris.
 """
 
 import json
@@ -153,7 +153,7 @@ def _archive(random: Random) -> Iterator[dict]:
         if step % 100 < 20:
             post |= {"auteur": DEFAULT_NICKNAME, "message": "pasted again"}
         if step % 200 == 50:
-            rare = [f"{STICKER_PREFIX}/wall-{step}-{number}.png" for number in range(70 + step // 10)]
+            rare = [f"{STICKER_PREFIX}/wall-{step}-{n}.png" for n in range(70 + step // 10)]
             post["stickers"] = random.sample(_HOSTED, 6) + rare
         row = deliveries.setdefault((post_id, time), {**post, "received_at": time})
         yield from [row] * random.choice([1] * 9 + [3])
@@ -175,7 +175,8 @@ def _feed(random: Random) -> Iterator[dict]:
 
 def _path(random: Random) -> str:
     thread = random.choice([1] * 8 + [*range(2, 16), "9" * 19, "x"])
-    return f"/forums/t-{thread}-{1 if thread == 1 else random.randint(1, 2)}-t-77-slug.htm"
+    page = 1 if thread == 1 else random.choice([1, 1, 1, 2, 5, "x"])
+    return f"/forums/t-{thread}-{page}-t-77-slug.htm"
 
 
 def _entries(random: Random, step: int) -> list[int | None]:
@@ -203,8 +204,9 @@ def _polls(random: Random) -> Iterator[dict]:
 
 def _image(random: Random) -> str:
     url = random.choice(_HOSTED)
-    usual = [f'<img src="/mini.png" alt="{url}">', f"<IMG ALT=':>' SRC='{url}' />", f"<img alt={url}>"]
-    return random.choice(usual * 8 + ['<img alt="" src="">', '<img src="/x.png">', '<img alt=":)">'])
+    usual = ['<img src="/mini.png" alt="{}">', "<IMG ALT=':>' SRC='{}' />", "<img alt={}>"]
+    unusual = ['<img alt="" src="">', '<img src="/x.png">', '<img alt=":)">']
+    return random.choice(usual * 8 + unusual).format(url)
 
 
 def _block(random: Random, post_id: int | None) -> str:
@@ -222,7 +224,7 @@ def _block(random: Random, post_id: int | None) -> str:
     ]
     body = "".join(random.choices(parts, k=random.randint(0, 3)))
     nickname = random.choice(_AUTHORS)
-    avatar = "<img src='/a.png'>" if nickname is None else f'<img alt="{escape(nickname)}" src="/a">'
+    avatar = "<img src='/a'>" if nickname is None else f'<img alt="{escape(nickname)}" src="/a">'
     bad_ids = ["", 'data-id="pub-7"', 'data-id="٣"', f'data-id="{"1" * 19}"']
     data_id = random.choice(bad_ids) if post_id is None else f"data-id='{post_id}'"
     return (
@@ -249,7 +251,8 @@ def _topic_pages(random: Random) -> Iterator[dict]:
         title = f'<h2><span id="bloc-title-forum">{escape(random.choice(_TITLES))}</span></h2>'
         blocks = "".join(_block(random, post_id) for post_id in _entries(random, step))
         html = _document(random, title + blocks, decoy=_block(random, 10**9).replace("-->", ""))
-        yield {"fetch_id": fetch_id, "fetched_at": time, "url": FORUM_URL + _path(random), "html": html}
+        url = FORUM_URL + _path(random)
+        yield {"fetch_id": fetch_id, "fetched_at": time, "url": url, "html": html}
 
 
 def _listings(random: Random) -> Iterator[dict]:
@@ -263,4 +266,4 @@ def _listings(random: Random) -> Iterator[dict]:
         chosen = random.choices(cells, k=random.choice([0, 1, 2, 8, 8]))
         body = "".join(cell.format(_path(random)) for cell in chosen)
         html = _document(random, body, decoy=cells[0].format("/decoy.htm"))
-        yield {"fetch_id": fetch_id, "fetched_at": time, "url": FORUM_URL + "/forums/", "html": html}
+        yield {"fetch_id": fetch_id, "fetched_at": time, "url": FORUM_URL, "html": html}

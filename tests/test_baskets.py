@@ -30,7 +30,8 @@ def test_companions_are_exact_however_baskets_are_sliced(spark, lists, width):
         met = Counter(other for held in lists if item in held for other in set(held) - {item})
         expected += [(item, *entry, place) for place, entry in enumerate(ranked(met, 4), 1)]
     found = top_companions(baskets_of(spark, lists), 4, width)
-    assert sorted(found.select("item", "companion", "together", "place").collect()) == sorted(expected)
+    assert found.columns == ["item", "companion", "together", "place"]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_a_huge_basket_is_not_expanded_into_pairs(spark):
@@ -41,9 +42,9 @@ def test_a_huge_basket_is_not_expanded_into_pairs(spark):
 
 
 def test_frequent_sets_are_all_found(spark, lists):
-    subsets = Counter(
-        subset for held in lists for size in (1, 2, 3) for subset in combinations(sorted(set(held)), size)
-    )
+    subsets = Counter()
+    for size in (1, 2, 3):
+        subsets.update(subset for held in lists for subset in combinations(sorted(set(held)), size))
     found = frequent_sets(baskets_of(spark, lists), min_weight=3, max_size=3)
     assert sorted((tuple(items), weight) for items, weight in found.collect()) == sorted(
         entry for entry in subsets.items() if entry[1] >= 3

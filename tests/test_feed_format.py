@@ -9,7 +9,7 @@ from postfeed.plans.archive.feed import posts_export_json
 from postfeed.sources.feed import decode_lines
 from postfeed.sources.tables import POST_FIELDS
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import read_rows
+from tests.support.tables import NOON, read_rows, write_tables
 
 VALID = {
     '{"id":"7","hour":"h","topic":"t","auteur":"é","message":"m","stickers":["u"]}': {
@@ -115,6 +115,12 @@ def test_an_invalid_line_gives_its_reason(decoded, line):
     assert decoded[line]["reason"] == REASONS[line]
 
 
+def test_the_export_keeps_ids_that_a_receiver_would_refuse(spark, tmp_path):
+    ids = [-1, 2**63 - 1]
+    source = write_tables(tmp_path, forum_posts=[{"id": n, "received_at": NOON} for n in ids])
+    assert sorted(row.id for row in posts_export_json(spark, source).collect()) == ids
+
+
 def test_the_export_reads_back_unchanged(spark, odd_dir, tmp_path):
     result = posts_export_json(spark, odd_dir, str(tmp_path / "export"))
     posts = [{name: row[name] for name in POST_FIELDS} for row in read_rows(odd_dir, "forum_posts")]

@@ -21,13 +21,14 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_islands(spark):
     # Without coalescing, no task sees enough of the chain to contract it alone.
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = connected_components(session.createDataFrame(edges, "a bigint, b bigint").repartition(8))
+    found = connected_components(session.createDataFrame(edges, "a int, b int").repartition(8))
     assert dict(found.collect()) == {node: root for node, root in lowest.items() if node != root}
 
 
 def test_roots_of_a_deep_tree_stay_within_their_forest(spark):
     deep = [("deep", node, node - 1 if node else None) for node in range(40)]
-    parents = spark.createDataFrame([*deep, ("flat", 5, None)], "forest string, node int, parent int")
+    rows = [*deep, ("flat", 5, None)]
+    parents = spark.createDataFrame(rows, "forest string, node int, parent int")
     found = forest_roots(parents, "forest").select("forest", "node", "root", "depth")
     assert sorted(found.collect()) == [*(("deep", n, 0, n) for n in range(40)), ("flat", 5, 5, 0)]
 
@@ -40,7 +41,8 @@ def test_distances_along_a_chain_go_to_the_lowest_of_equally_near_starts(spark):
 
 
 def test_a_long_tail_is_peeled_off_a_clique(spark):
-    edges = spark.createDataFrame([*combinations(range(5), 2), *pairwise(range(4, 20))], "a int, b int")
+    clique, tail = combinations(range(5), 2), pairwise(range(4, 20))
+    edges = spark.createDataFrame([*clique, *tail], "a int, b int")
     cores = dict(core_numbers(edges).select("node", "core").collect())
     assert cores == {node: 4 if node < 5 else 1 for node in range(20)}
 
@@ -62,7 +64,7 @@ def test_pagerank_with_a_dead_end_and_a_closed_pair(spark):
 
 
 def test_cliques_on_a_ring_become_communities(large_scale_spark):
-    cliques = [pair for first in range(0, 36, 6) for pair in combinations(range(first, first + 6), 2)]
+    cliques = [(a, b) for a, b in combinations(range(36), 2) if a // 6 == b // 6]
     bridges = [(first, (first + 7) % 36) for first in range(0, 36, 6)]
     rows = [(a, b, 1) for a, b in cliques + bridges]
     found = louvain(large_scale_spark.createDataFrame(rows, "a int, b int, weight bigint"))

@@ -5,10 +5,12 @@ import time
 from datetime import timedelta
 
 from postfeed.plans.archive.feed import feed_quarantine, read_lines
+from postfeed.plans.boards.standings import archive_counts
 from postfeed.plans.scraper.pages import page_failures
 from postfeed.sources.feed import stream_feed
 from postfeed.sources.tables import POST_FIELDS
 from postfeed.streaming.boards import start_boards, stream_all_boards, stream_top_authors
+from postfeed.streaming.counts import stream_resume_counts
 from postfeed.streaming.receiver import stream_author_search
 from postfeed.streaming.runner import console, quarantine_table
 from postfeed.streaming.scraper import scrape_to_feed
@@ -58,14 +60,24 @@ def test_text_files_give_the_same_boards_and_quarantine(spark, odd_dir, tmp_path
 
 
 def test_the_search_stores_all_matches_and_shows_ten(spark, tmp_path, caplog):
-    lines = [feed_line(n, auteur="ann" if n < 12 else "Ann", message=f"post {n}") for n in range(15)]
+    authors = ["ann"] * 12 + ["Ann", "ann ", None]
+    lines = [feed_line(n, auteur=name, message=f"post {n}") for n, name in enumerate(authors)]
+    source = write_tables(tmp_path, feed_lines=lines)
     with caplog.at_level(logging.INFO, console.name):
-        matches = stream_author_search(spark, write_tables(tmp_path, feed_lines=lines), nickname="ann")
+        matches = stream_author_search(spark, source, nickname="ann")
     assert matches.count() == 12
     shown = [record.getMessage() for record in caplog.records if record.name == console.name]
     assert shown == [f"null\nnull\nann\npost {n}\n" for n in range(10)]
 
 
+def test_the_live_counts_go_on_from_those_of_the_archive(spark, tmp_path):
+    archived = {"id": 1, "auteur": "ann", "topic": "old", "received_at": NOON}
+    source = write_tables(tmp_path, forum_posts=[archived], feed_lines=[feed_line(2, auteur="ann")])
+    archive_counts(spark, source, f"{tmp_path}/counts.parquet")
+    counts = stream_resume_counts(spark, source, saved=f"{tmp_path}/counts.parquet").collect()
+    assert set(counts) == {("author", "ann", 1, 2), ("topic", "old", 0, 1), ("topic", None, 1, 1)}
+
+
 def test_a_word_expires_after_more_than_the_idle_time(spark, tmp_path):
     def run(line_id: int, seconds: float, message: str) -> dict:
         line = feed_line(line_id, NOON + timedelta(seconds=seconds), message=message)
@@ -83,6 +95,7 @@ def test_the_scraper_writes_its_feed_and_its_failures_once(spark, odd_dir, tmp_p
     scrape_to_feed(spark, odd_dir, str(tmp_path))
     sent = scrape_to_feed(spark, odd_dir, str(tmp_path))
     assert_rows(sent, expected_rows(scrape_to_feed, odd_dir))
-    assert_rows(read_lines(spark, f"{tmp_path}/feed").drop("line"), rows_of(sent.select(*POST_FIELDS)))
+    feed = read_lines(spark, f"{tmp_path}/feed")
+    assert_rows(feed.drop("line"), rows_of(sent.select(*POST_FIELDS)))
     failures = spark.read.parquet(f"{tmp_path}/failures").drop("batch")
     assert_rows(failures, expected_rows(page_failures, odd_dir))

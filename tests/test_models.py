@@ -68,7 +68,8 @@ def test_recommendations_are_new_and_beat_the_most_popular(spark, folder, sample
         popular_hits += len(later[auteur].intersection(usual))
         offers = by_author.pop(auteur, [])
         assert sorted(row["place"] for row in offers) == list(range(1, len(usual) + 1))
-        assert len({row["sticker"] for row in offers if row["sticker"] in users} - own) == len(usual)
+        new = {row["sticker"] for row in offers if row["sticker"] in users} - own
+        assert len(new) == len(usual)
         assert all(row["hit"] == (row["sticker"] in later[auteur]) for row in offers)
     assert not by_author
     assert folder != sample or sum(row["hit"] for row in rows) >= 1.2 * popular_hits
@@ -92,7 +93,8 @@ def test_takeoffs_are_told_from_other_topics(spark, folder, sample):
     older = {post["topic"] for post in split_posts(folder)[0]} | {None}
     sizes = Counter(post["topic"] for post in by_hand.posts(folder) if post["topic"] not in older)
     rows = topic_takeoff(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted((t, n >= 20) for t, n in sizes.items() if n >= 5)
+    expected = [(topic, n >= 20) for topic, n in sizes.items() if n >= 5]
+    assert sorted(row[:2] for row in rows) == sorted(expected)
     assert all(0 <= row.score <= 1 for row in rows)
     assert folder != sample or area_under_roc(rows) >= 0.62
 
@@ -124,8 +126,9 @@ def test_the_forecast_beats_repeating_last_week(spark, folder, sample):
 
 
 def test_topics_are_twice_as_alike_within_a_theme(spark, sample):
-    topics = by_hand.grouped(by_hand.posts(sample), "topic")
-    counted = {t: Counter(w for p in posts for w in by_hand.words(p)) for t, posts in topics.items()}
+    counted = defaultdict(Counter)
+    for post in by_hand.posts(sample):
+        counted[post["topic"]].update(by_hand.words(post))
     counted = {t: words for t, words in counted.items() if t is not None and words.total() >= 50}
     holders = Counter(word for words in counted.values() for word in words)
     rows = topic_themes(spark, sample).collect()
@@ -177,11 +180,12 @@ def test_more_posts_at_the_end_change_no_prediction(spark, data_dir, tmp_path, j
 
 def test_a_saved_model_scores_polls_without_looking_at_them(spark, odd_dir, tmp_path):
     model = tmp_path / "model"
-    scores = {row.poll_id: row.score for row in poll_yield_prediction(spark, odd_dir, model).collect()}
+    scores = dict(poll_yield_prediction(spark, odd_dir, model).drop("fresh").collect())
     written = {path: path.stat().st_mtime_ns for path in model.rglob("*")}
 
     polls = read_rows(odd_dir, "topic_polls")
-    last = max((p for p in polls if p["poll_id"] in scores), key=lambda p: (p["polled_at"], p["poll_id"]))
+    scored = (poll for poll in polls if poll["poll_id"] in scores)
+    last = max(scored, key=lambda poll: (poll["polled_at"], poll["poll_id"]))
     changed = [poll | {"post_ids": [2**60]} if poll is last else poll for poll in polls]
     again = poll_yield_prediction(spark, write_tables(tmp_path, topic_polls=changed), model)
     assert {row.poll_id: row.score for row in again.collect()} == scores

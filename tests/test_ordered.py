@@ -9,10 +9,10 @@ from tests.support.compare import assert_rows, rows_of
 
 
 def skewed_rows(spark, count: int):
-    """Rows of which half have one key and a sixth have none. Times tie and values are often null."""
+    """Half the rows have one key and a sixth have none. Times tie and values are often null."""
     return spark.range(count).selectExpr(
         "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 6 != 1 THEN string(id % 101) END AS key",
-        "TIMESTAMP_NTZ '2024-03-31 02:30:00' + INTERVAL '0.000001' SECOND * pmod(hash(id), 5) AS at",
+        "TIMESTAMP_NTZ '2024-03-31 02:30' + INTERVAL '0.000001' SECOND * pmod(hash(id), 5) AS at",
         "id",
         "if(id % 5 < 3, NULL, pmod(hash(id, 1), 1000)) AS value",
     )

@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.joins import with_group_totals
 from postfeed.plans.archive.feed import posts_parse
 from postfeed.plans.archive.search import author_search
 from postfeed.plans.boards import standings
 from postfeed.plans.content.stickers import sticker_hosts
+from postfeed.sources.tables import read_archive
 
 
 def plan_of(result) -> str:
@@ -44,13 +46,19 @@ def test_a_line_is_parsed_once_and_in_the_jvm(spark, odd_dir):
     assert plan.count("from_json") == 1 and "Python" not in plan
 
 
+def test_copies_of_a_post_are_dropped_before_the_shuffle(spark, odd_dir):
+    plan = plan_of(distinct_posts(read_archive(spark, odd_dir)).where("topic IS NOT NULL"))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_a_hot_key_is_split_when_it_meets_its_totals(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
-    rows = session.range(300_000).selectExpr("if(id % 3 = 0, NULL, id % 1000) AS key", "hash(id) AS x")
+    key = "if(id % 3 = 0, NULL, id % 1000) AS key"
+    rows = session.range(300_000).selectExpr(key, "hash(id) AS x")
     joined = with_group_totals(rows, ["key"], n=F.count("*")).agg(F.sum("n"), F.max("x"))
     joined.collect()
     assert "skew=true" in plan_of(joined)

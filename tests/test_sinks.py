@@ -2,18 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from postfeed.sources.scratch import Generations, materialize, write_table
 from postfeed.sources.sinks import AppendTable, SnapshotTable, UpsertTable
+from tests.support.compare import assert_rows
 
 SCHEMA = "key string, n bigint"
 
 
 def counts(spark, *rows: tuple):
-    values = ", ".join(f"({key!r}, {n})".replace("None", "NULL") for key, n in rows)
-    return spark.sql(f"SELECT string(key), bigint(n) FROM VALUES {values} AS rows(key, n)").coalesce(1)
+    keys, numbers = zip(*rows)
+    return spark.createDataFrame(pa.table({"key": keys, "n": numbers}), SCHEMA).coalesce(1)
 
 
 def test_a_batch_is_appended_once(spark, tmp_path):
@@ -29,7 +31,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     table.publish(counts(spark, ("old", 1)), 0)
-    failing = spark.range(4).selectExpr("if(id < 3, 'new', raise_error('made-up')) AS key", "id AS n")
+    key = "if(id < 3, 'new', raise_error('made-up')) AS key"
+    failing = spark.range(4).selectExpr(key, "id AS n")
     with pytest.raises(PySparkException, match="made-up"):
         table.publish(failing, 1)
     assert table.read().collect() == [("old", 1)]
@@ -41,7 +44,7 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, monkeypatch)
     table = SnapshotTable(spark, str(tmp_path), SCHEMA)
     for number in range(1, 5):
         table.publish(counts(spark, ("a", number)), number)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["version=0", "version=3", "version=4"]
+    assert {path.name for path in tmp_path.iterdir()} == {"version=0", "version=3", "version=4"}
     assert table.read(before=4).collect() == [("a", 3)]
 
 
@@ -57,9 +60,7 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
         table.upsert(counts(spark, ("replayed", 0)), number)
         assert dict(table.read(before=number).collect()) == expected
         expected |= changes
-        assert sorted(table.read().collect(), key=lambda row: str(row[0])) == sorted(
-            expected.items(), key=lambda row: str(row[0])
-        )
+        assert_rows(table.read(), [{"key": key, "n": n} for key, n in expected.items()])
 
 
 def test_nothing_is_overwritten(spark, tmp_path):

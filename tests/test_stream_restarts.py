@@ -35,7 +35,9 @@ LOG_ORDER = {
 STORED = ("bookmarks", "saved_counts", "watched_authors")
 
 
-def deliver(whole: str, source: Path, in_order: bool, start: float, end: float, logs=LOG_ORDER) -> str:
+def deliver(
+    whole: str, source: Path, in_order: bool, start: float, end: float, logs=tuple(LOG_ORDER)
+) -> str:
     """Add a share of each log to ``source``. Ordered logs are cut between rows of equal time."""
     tables = {} if source.exists() else {name: read_rows(whole, name) for name in STORED}
     for name in logs:

@@ -5,8 +5,12 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 
 from postfeed.plans.archive.feed import feed_quarantine
-from postfeed.plans.archive.maintenance import MergedArchive, archive_backfill_from_pages, archive_merge
-from postfeed.plans.archive.search import TermIndex
+from postfeed.plans.archive.maintenance import (
+    MergedArchive,
+    archive_backfill_from_pages,
+    archive_merge,
+)
+from postfeed.plans.archive.search import message_search
 from postfeed.plans.boards.replay import running_counts_daily
 from postfeed.plans.boards.standings import archive_boards
 from postfeed.plans.content.words import word_counts
@@ -72,11 +76,15 @@ def test_one_index_answers_many_searches(spark, tmp_path):
     messages = {1: "Été, ÉTÉ et hiver", 2: "ete hiver", 3: None}
     posts = [{"id": n, "message": text, "received_at": NOON} for n, text in messages.items()]
     resent = {"id": 3, "message": "été", "received_at": NOON + timedelta(hours=1)}
-    index = TermIndex(spark, str(tmp_path / "index"))
-    index.build(read_archive(spark, write_tables(tmp_path, forum_posts=[*posts, resent])))
-    assert index.search(["ÉTÉ", "été", "hiver"]).select("id", "hits").collect() == [(1, 3)]
-    assert sorted(row.id for row in index.search(["hiver"]).collect()) == [1, 2]
-    assert index.search(["hive"]).collect() == []
+
+    def hits(source: str, *terms: str) -> dict:
+        found = message_search(spark, source, str(tmp_path / "search"), terms)
+        return dict(found.select("id", "hits").collect())
+
+    source = write_tables(tmp_path, forum_posts=[*posts, resent])
+    assert hits(source, "ÉTÉ", "été", "hiver") == {1: 3}
+    assert hits("no longer needed", "hiver") == {1: 1, 2: 1}
+    assert hits("no longer needed", "hive") == {}
 
 
 def test_the_boards_follow_their_parameters(spark, tmp_path):
