@@ -3,12 +3,16 @@
 import argparse
 import inspect
 import logging
+import signal
 import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
+
 from postfeed.jobs import all_jobs, options_of
 from postfeed.session import build_session
+from postfeed.sources.scratch import write_table
 from postfeed.streaming.runner import console
 
 _SOURCE_HELP = (
@@ -74,10 +78,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = build_session()
-    with _printing_batches():
-        result = job(spark, **options)
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
+    if options.get("live"):
+        # A stream can resume from a stop at any point, so Ctrl-C may simply end the process.
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
+    try:
+        with _printing_batches():
+            result = job(spark, **options)
+        if save:
+            result = write_table(result, save)
+    except (AnalysisException, ValueError) as error:
+        sys.exit(f"postfeed: {error}")
     if show:
         result.show(show, truncate=100)

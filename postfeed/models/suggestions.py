@@ -4,7 +4,7 @@ A sticker's score is its share of all posts, plus for each term of the message h
 posts with that term hold it. Only associations that chance would hardly produce are kept.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.text import raw_terms
@@ -14,6 +14,7 @@ from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by
 from postfeed.operators.joins import lookup
 from postfeed.operators.ranking import top_per_group
+from postfeed.session import shuffle_partitions
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_archive
 
@@ -24,8 +25,8 @@ _MIN_EVIDENCE = 0.001
 _SMOOTHING_POSTS = 50
 
 
-def _terms(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("term", F.explode(F.array_distinct(raw_terms(F.lower("message")))))
+def _distinct_terms() -> Column:
+    return F.array_distinct(raw_terms(F.expr("lower(coalesce(message, ''))")))
 
 
 def train(posts: DataFrame, path: str) -> None:
@@ -35,8 +36,11 @@ def train(posts: DataFrame, path: str) -> None:
     priors = count_by(posts.select(sticker), "sticker").select("sticker", prior)
     priors = write_table(priors, f"{path}/priors")
 
-    together = count_by(_terms(posts).select("term", sticker), "term", "sticker")
-    term_posts = count_by(_terms(posts), "term").toDF("term", "term_posts")
+    # A pasted post is split up once, however often it is repeated.
+    terms = count_by(posts, "message", "stickers").withColumn("term", F.explode(_distinct_terms()))
+    pairs = terms.select("term", sticker, "n")
+    together = pairs.groupBy("term", "sticker").agg(F.sum("n").alias("n"))
+    term_posts = terms.groupBy("term").agg(F.sum("n").alias("term_posts"))
     measured = lookup(together.where(f"n >= {_MIN_TOGETHER}"), term_posts, ["term"])
     (
         lookup(measured, priors, ["sticker"])
@@ -62,13 +66,17 @@ def suggest(messages: DataFrame, path: str, size: int = 5) -> DataFrame:
     associations = read.schema("term string, sticker string, evidence double, prior double")
     associations = associations.parquet(f"{path}/associations")
 
+    # The most common stickers come in through the empty term, which every message gets.
     common = priors.orderBy(F.desc("prior"), "sticker").limit(size)
-    common = common.agg(F.expr("collect_list(struct(sticker, 0D AS evidence, prior))")).scalar()
-    fallback = messages.select("id", common.alias("common")).selectExpr("id", "inline(common)")
-    backed = _terms(messages).join(associations, "term").select(fallback.columns)
+    model = associations.unionByName(common.selectExpr("*", "'' AS term", "0D AS evidence"))
+    terms = F.explode(F.array_append(_distinct_terms(), "")).alias("term")
+    # If the model is small enough to broadcast, a message's candidates never leave their task.
+    # They far outweigh the messages, so the number of tasks is not left to adaptive execution.
+    spread = messages.repartition(shuffle_partitions(messages.sparkSession), "id")
+    candidates = spread.select("id", terms).join(model, "term")
     # Rounding keeps the order of additions from deciding ties.
-    scored = backed.union(fallback).groupBy("id", "sticker")
-    scored = scored.agg(F.expr("round(max(prior) + sum(evidence), 12) AS score"))
+    score = F.expr("rint((max(prior) + sum(evidence)) * 1e12) AS score")
+    scored = candidates.groupBy("id", "sticker").agg(score)
     best = top_per_group(scored, ["id"], [F.desc("score"), "sticker"], size)
     in_order = F.expr("sort_array(collect_list(struct(place, sticker))).sticker AS suggested")
     return best.groupBy("id").agg(in_order)

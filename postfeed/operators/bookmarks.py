@@ -78,9 +78,12 @@ class BookmarkStore:
         """The bookmarks of the visited titles as they stand now."""
         return self.read().join(visits.select("topic").distinct(), "topic", "left_semi")
 
-    def advance(self, visits: DataFrame) -> None:
-        """Move the bookmarks past ``visits``, all at once. Only those that move are written."""
+    def advance(self, visits: DataFrame, current: DataFrame) -> None:
+        """Move the bookmarks past ``visits``, all at once. Only those that move are written.
+
+        ``current`` is what ``read`` or ``read_for`` gave, so that a batch reads the store once.
+        """
         reached = visits.groupBy("topic").agg(F.expr("max(final_id) AS reached"))
-        moved = reached.join(self.read(), "topic", "left").where("reached > coalesce(last_id, 0)")
+        moved = reached.join(current, "topic", "left").where("reached > coalesce(last_id, 0)")
         changes = moved.selectExpr("topic", "reached AS last_id")
         self._table.upsert(changes, self._table.next_number())

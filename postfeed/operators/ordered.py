@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -105,13 +105,16 @@ def scan(
     keys, all rows are one group. ``order`` must tell the rows of a group apart. The rows are read
     several times, so pass a stored table or a cheap view of one.
     """
-    chunk = _chunk_number(rows, keys, order)
-    if chunk is None:
+    total = rows.count()
+    uncut_rows = int(rows.sparkSession.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS)))
+    position = F.struct((F.xxhash64(*keys) if keys else F.lit(0)).alias("_group"), *order)
+    cuts = [] if keys and total <= uncut_rows else _find_cuts(rows, position, total)
+    if not cuts:
         for folds in steps:
             rows = _fold(rows, keys, order, folds, carried=lambda _: F.lit(None))
         return rows
 
-    rows = with_column_once(rows, "_chunk", chunk)
+    rows = _with_chunks(rows, position, cuts)
     part = [*keys, "_chunk"]
     for folds in steps:
         # One row per chunk, of which there are about _MAX_CHUNKS at most.
@@ -137,37 +140,34 @@ def _fold(
     return rows.withColumns({name: folds[name].merge(near[name], carried(name)) for name in folds})
 
 
-def _chunk_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A row's chunk, which is null in a group that is not cut; None if no group needs cutting."""
-    spark, total = rows.sparkSession, rows.count()
-    if total <= (int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS))) if keys else 0):
-        return None
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
-    chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)
+def _find_cuts(rows: DataFrame, position: Column, total: int) -> list[Row]:
+    """The ``_group`` and the position as ``json`` of each cut, in ascending order."""
+    chunks = min(_CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_CHUNKS)
     size = chunks * _SAMPLES_PER_CHUNK
-    sample = rows.select(position.alias("at")).sample(min(size / total, 1.0), seed=0)
-    in_order = sample.orderBy("at").limit(2 * size)
-    sampled = in_order.select("at._group", F.to_json("at", _EXACT_TIMES)).collect()
-    marks = sampled[::_SAMPLES_PER_CHUNK]
+    sample = (
+        rows.select(position.alias("at"))
+        .sample(size / max(total, size), seed=0)
+        .orderBy("at")
+        .limit(2 * size)
+        .select("at._group", F.to_json("at", _EXACT_TIMES).alias("json"))
+    )
+    marks = sample.collect()[::_SAMPLES_PER_CHUNK]
     # A group that reaches from one mark to the next holds more than a chunk's share of the rows.
-    cuts = {text: owner for (before, _), (owner, text) in pairwise(marks) if owner == before}
-    if not cuts:
-        return None
-    # As one JSON text, any number of cuts become a single constant of the plan.
-    listed, list_type = f"[{','.join(cuts)}]", ArrayType(sample.schema["at"].dataType)
-    bounds = F.sort_array(F.from_json(F.lit(listed), list_type, _EXACT_TIMES))
-    return F.when(group.isin(set(cuts.values())), _binary_search(bounds, len(cuts), position))
-
-
-def _binary_search(ascending: Column, length: int, value: Column) -> Column:
-    """How many entries of a sorted array are at most ``value``."""
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    steps = [2**bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return [mark for before, mark in pairwise(marks) if mark["_group"] == before["_group"]]
+
+
+def _with_chunks(rows: DataFrame, position: Column, cuts: list[Row]) -> DataFrame:
+    """Add ``_chunk``: the number of cuts at or before the row, or null if its group is not cut."""
+    is_cut = F.col("_at._group").isin({cut["_group"] for cut in cuts})
+    found = rows.withColumn("_at", position).withColumn("_chunk", F.when(is_cut, 0))
+    list_type, chunk = ArrayType(found.schema["_at"].dataType), F.col("_chunk")
+    # A binary search that finds one bit per step. The cuts that a step can meet enter the plan as
+    # one JSON text, which Spark folds into a constant.
+    for bit in reversed(range(len(cuts).bit_length())):
+        listed = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{listed}]"), list_type, _EXACT_TIMES), chunk)
+        found = found.withColumn("_chunk", 2 * chunk + F.when(cut <= F.col("_at"), 1).otherwise(0))
+    return with_column_once(found.drop("_at"), "_chunk", chunk)
 
 
 def _carries(

@@ -29,8 +29,9 @@ def posts_since_bookmark(spark: SparkSession, source: str) -> DataFrame:
 
 def advance_store(store: BookmarkStore, polls: DataFrame) -> DataFrame:
     """Apply polls to the store. Gives every bookmark with its ``previous_id`` and ``change``."""
-    before = store.read().withColumnRenamed("last_id", "previous_id")
-    store.advance(poll_visits(polls))
+    current = store.read()
+    store.advance(poll_visits(polls), current)
+    before = current.withColumnRenamed("last_id", "previous_id")
     change = """
         CASE WHEN previous_id IS NULL THEN 'inserted'
              WHEN last_id > previous_id THEN 'updated'

@@ -44,29 +44,35 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
+class NewFolder:
+    """A folder that does not exist until this run makes it. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _resolve(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+
+    def remove(self) -> None:
+        """Remove the folder with what was written to it."""
+        self._system.delete(self._location, True)
+
+    def make_temporary(self) -> None:
+        """Create the folder, to be removed when the Spark application exits."""
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+
+def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> NewFolder | None:
     """Have ``write`` fill a hidden folder that then becomes ``folder``, whole or not at all.
 
-    Returns False, and calls nothing, if the folder is there already.
+    Returns None, and calls nothing, if the folder is there already.
     """
-    if exists(spark, folder):
-        return False
+    try:
+        new = NewFolder(spark, folder)
+    except FileExistsError:
+        return None
     hidden = f"{folder.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
     write(hidden)
     rename(spark, hidden, folder)
-    return True
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder. Callers pass only folders that they named and wrote in this run."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
-
-
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the Spark application exits."""
-    system, location = _resolve(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    return new

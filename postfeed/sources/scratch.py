@@ -10,7 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postfeed.sources import files
+from postfeed.session import is_local
+from postfeed.sources.files import NewFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="postfeed-"))
     return context.getCheckpointDir()
@@ -26,9 +27,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(shared: str) -> str:
-    folder = f"{shared.rstrip('/')}/postfeed-{uuid.uuid4().hex}"
-    files.make_temporary(SparkSession.active(), folder)
-    return folder
+    folder = NewFolder(SparkSession.active(), f"{shared.rstrip('/')}/postfeed-{uuid.uuid4().hex}")
+    folder.make_temporary()
+    return folder.path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -59,14 +60,14 @@ class Generations:
     """The successive states of a loop. Only the latest is kept, so disk use stays flat."""
 
     def __init__(self) -> None:
-        self._latest: str | None = None
+        self._latest: NewFolder | None = None
 
     def save(self, state: DataFrame) -> DataFrame:
         """Materialize ``state``, then remove the state that was saved before it."""
         spark = state.sparkSession
-        path = scratch_path(spark, "state")
-        stored = write_table(state, path)
+        folder = NewFolder(spark, scratch_path(spark, "state"))
+        stored = write_table(state, folder.path)
         if self._latest:
-            files.remove(spark, self._latest)
-        self._latest = path
+            self._latest.remove()
+        self._latest = folder
         return stored

@@ -21,7 +21,7 @@ class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str, label: str, schema: str, file_format: str):
         self._spark, self._path, self._label = spark, path, label
         self._schema, self._format = schema, file_format
-        self._written_here: set[int] = set()
+        self._written_here: dict[int, files.NewFolder] = {}
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/{self._label}={number}"
@@ -33,8 +33,8 @@ class _NumberedFolders:
 
     def write(self, rows: DataFrame, number: int) -> None:
         save = rows.write.format(self._format).save
-        if files.write_once(self._spark, self._folder(number), save):
-            self._written_here.add(number)
+        if written := files.write_once(self._spark, self._folder(number), save):
+            self._written_here[number] = written
         else:
             # A replayed batch must still be computed, or Spark would not commit its state.
             rows.write.save(format="noop", mode="append")
@@ -49,8 +49,7 @@ class _NumberedFolders:
     def retire(self, before: int) -> None:
         """Remove superseded folders, but only those that this very object wrote."""
         for number in [number for number in self._written_here if number < before]:
-            files.remove(self._spark, self._folder(number))
-            self._written_here.remove(number)
+            self._written_here.pop(number).remove()
 
 
 class AppendTable:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.render import plain_text
-from postfeed.plans.archive.search import DEFAULT_NICKNAME, by_author
+from postfeed.plans.archive.search import DEFAULT_NICKNAME
 from postfeed.sources.feed import accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import AppendTable
 from postfeed.sources.tables import POST_FIELDS, POST_SCHEMA, read_table
@@ -39,14 +39,14 @@ def start_author_search(
     schema = "line_id bigint, id bigint, rendered string"
     table = AppendTable(lines.sparkSession, f"{folder}/matches", schema)
 
-    def write(posts: DataFrame, batch_id: int) -> None:
-        matches = by_author(posts, nickname)
+    def write(matches: DataFrame, batch_id: int) -> None:
         table.append(matches.select("line_id", "id", plain_text().alias("rendered")), batch_id)
         if console.isEnabledFor(logging.INFO):
             for match in table.read(batch_id).orderBy("line_id").take(MATCHES_SHOWN):
                 console.info("%s\n", match.rendered)
 
-    return RunningJob([start_on_posts(decode_lines(lines), write, folder, live)], table.read)
+    wanted = decode_lines(lines).where(F.col("reason").isNotNull() | (F.col("auteur") == nickname))
+    return RunningJob([start_on_posts(wanted, write, folder, live)], table.read)
 
 
 def stream_author_search(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postfeed.session import is_local
 from postfeed.sources.feed import QUARANTINE_SCHEMA, accepted, rejected, without_valid_text
 from postfeed.sources.scratch import scratch_path
 from postfeed.sources.sinks import AppendTable
@@ -56,7 +57,7 @@ def job_folder(spark: SparkSession, output: str | None) -> str:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for the several writes that use it."""
+    """Keep rows for the several writes of a batch. What an executor loses is computed again."""
     try:
         yield rows.persist()
     finally:
@@ -65,6 +66,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those ``settings`` that the session does not set itself."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -79,7 +81,11 @@ def start_query(stream: DataFrame, write: BatchWriter, folder: str, live: bool)
     """Call ``write`` with the new or changed rows of each batch and the batch's id."""
     trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    spark, settings = stream.sparkSession, dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State is never coalesced, and 200 stores on one machine would take longer than a batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start(checkpointLocation=f"{folder}/checkpoint")
 
 

@@ -36,9 +36,9 @@ def start_poll_filter(
     sent = AppendTable(polls.sparkSession, f"{folder}/sent", schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as arrived:
-            sent.append(sent_entries(arrived, store.read_for(arrived)).drop("bookmark"), batch_id)
-            store.advance(poll_visits(arrived))
+        with cached(batch) as arrived, cached(store.read_for(arrived)) as bookmarks:
+            sent.append(sent_entries(arrived, bookmarks).drop("bookmark"), batch_id)
+            store.advance(poll_visits(arrived), bookmarks)
 
     return RunningJob([start_query(polls.drop("url"), write, folder, live)], sent.read)
 
@@ -71,11 +71,12 @@ def start_scraper(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as blocks:
-            visits = page_visits(blocks)
             unreadable.append(failures(blocks), batch_id)
-            sent.append(sent_posts(blocks, store.read_for(visits)), batch_id)
-            feed.append(sent.read(batch_id).select(encoded_line()), batch_id)
-            store.advance(visits)
+            visits = page_visits(blocks)
+            with cached(store.read_for(visits)) as bookmarks:
+                sent.append(sent_posts(blocks, bookmarks), batch_id)
+                feed.append(sent.read(batch_id).select(encoded_line()), batch_id)
+                store.advance(visits, bookmarks)
 
     return RunningJob([start_query(read_blocks(pages), write, folder, live)], sent.read)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postfeed.functions.clock import DAY, MINUTE, seconds
 from postfeed.operators.items import with_words
 from postfeed.operators.sessions import as_spans, sessions, with_session
-from postfeed.sources.feed import stream_feed
+from postfeed.sources.feed import decode_lines, stream_feed
 from postfeed.sources.sinks import AppendTable, SnapshotTable
 from postfeed.streaming.runner import RunningJob, cached, job_folder, start_on_posts
 
@@ -59,7 +59,8 @@ def start_author_sessions(
             closed.append(_summarize(by_topic.where("is_over")), batch_id)
             still_open.publish(by_topic.where("NOT is_over").drop("is_over"), batch_id)
 
-    query = start_on_posts(decode_lines(lines), write, folder, live)
+    decoded = decode_lines(lines).drop("id", "hour", "message", "stickers")
+    query = start_on_posts(decoded, write, folder, live)
     return RunningJob([query], lambda: closed.read().unionByName(_summarize(still_open.read())))
 
 
@@ -92,7 +93,8 @@ def start_expiring_counts(
     def result() -> DataFrame:
         return table.read().selectExpr("word", "n", "started_at AS first_at", "ended_at AS last_at")
 
-    return RunningJob([start_on_posts(decode_lines(lines), write, folder, live)], result)
+    decoded = decode_lines(lines).drop("id", "hour", "topic", "auteur", "stickers")
+    return RunningJob([start_on_posts(decoded, write, folder, live)], result)
 
 
 def stream_counts_with_expiry(

@@ -21,6 +21,14 @@ def test_an_unknown_option_is_refused(capsys):
     assert "--prefix" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("job", ["top_words", "stream_top_words"])
+def test_bad_input_ends_with_a_message(spark, empty_dir, tmp_path, job):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main([job, str(tmp_path)])
+    with pytest.raises(SystemExit, match="at least one place"):
+        main([job, empty_dir, "--size", "0"])
+
+
 def test_a_batch_job_saves_and_prints_its_result(spark, tmp_path, capsys):
     posts = [{"id": n, "message": text, "received_at": NOON} for n, text in enumerate(["a b", "a"])]
     source = write_tables(tmp_path, forum_posts=posts)

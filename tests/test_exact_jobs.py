@@ -12,7 +12,8 @@ EXACT_BATCH = [name for name in EXACT if "live" not in options_of(JOBS[name])]
 
 @pytest.mark.parametrize("name", EXACT)
 def test_result_on_the_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
+    # Only the largest sample has a thread fast enough to skip a page.
+    folder = str(data_dir / ("sf0.1" if name == "skipped_pages" else "sf0.01"))
     expected = expected_rows(JOBS[name], folder)
     assert expected
     assert_rows(JOBS[name](spark, folder), expected)

@@ -16,7 +16,7 @@ from postfeed.models.forecast import hourly_volume_forecast
 from postfeed.models.recommendations import sticker_recommendations
 from postfeed.models.suggestions import sticker_from_text
 from postfeed.models.themes import topic_themes
-from postfeed.models.word_vectors import word_neighbours
+from postfeed.models.word_vectors import nearest_words, word_neighbours
 from tests.support import by_hand
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import NOON, read_rows, write_tables
@@ -205,6 +205,27 @@ def test_words_used_alike_are_neighbours(spark, tmp_path):
     assert all(row.word[:6] == row.neighbour[:6] and row.word != row.neighbour for row in rows)
 
 
+@pytest.mark.parametrize(("block_rows", "least_recall"), [(2048, 1), (100, 0.9)])
+def test_the_search_in_blocks_finds_the_truly_nearest(spark, block_rows, least_recall):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(40, 16)).repeat(25, axis=0) + random.normal(size=(1000, 16)) / 2
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    fifth_best = np.sort(vectors @ vectors.T)[:, -6]
+    rows = [(str(word), vector) for word, vector in enumerate(vectors.tolist())]
+    table = spark.createDataFrame(rows, "word string, vector array<float>")
+    found = nearest_words(table, block_rows=block_rows).collect()
+    among_best = sum(row.similarity >= fifth_best[int(row.word)] - 2e-5 for row in found)
+    assert len(found) == 5000 and among_best >= least_recall * 5000
+
+
+@pytest.mark.parametrize(
+    ("job", "measure"), [(word_neighbours, "similarity"), (activity_anomalies, "score")]
+)
+def test_odd_rows_give_finite_measures(large_scale_spark, odd_dir, job, measure):
+    values = [row[measure] for row in rows_of(job(large_scale_spark, odd_dir))]
+    assert values and np.isfinite(values).all()
+
+
 def test_a_planted_raid_is_the_strongest_anomaly(spark, data_dir, tmp_path):
     # A made-up bot that pastes one message with three stickers for ten minutes.
     archive = read_rows(str(data_dir / "sf0.01"), "forum_posts")

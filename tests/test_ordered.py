@@ -58,6 +58,14 @@ def test_no_task_gets_the_hot_group(spark):
     assert max(task.n for task in tasks.collect()) < 0.12 * 200_000
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(100_000, numPartitions=2)
+    scanned = ordered.scan(rows, [], ["id"], {"number": ordered.running_sum(F.lit(1))})
+    assert scanned.where("number = id + 1").count() == 100_000
+
+
 def test_the_cuts_are_parsed_once_and_not_per_row(large_scale_spark):
     rows = skewed_rows(large_scale_spark, 1000)
     scanned = ordered.scan(rows, ["key"], ["id"], {"before": ordered.previous("value")})

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from postfeed.sources.files import NewFolder
 from postfeed.sources.scratch import Generations, materialize, write_table
 from postfeed.sources.sinks import AppendTable, SnapshotTable, UpsertTable
 from tests.support.compare import assert_rows
@@ -67,6 +68,8 @@ def test_nothing_is_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(AnalysisException, match="already exists"):
         write_table(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        NewFolder(spark, str(tmp_path))
     assert (tmp_path / "notes.txt").exists()
 
 
