@@ -24,6 +24,7 @@ _OPTION_HELP = {
     "store": "folder of the bookmark store; a new one starts from the source's bookmarks",
     "model": "folder of the model; it is trained only if the folder holds none",
     "saved": "where the saved counts are, if not in the source",
+    "start_from": "saved counts to go on from, as archive_counts writes them to NAME.parquet",
     "watchlist": "where the watched nicknames are, if not in the source",
     "live": "keep running, with a batch every 3 seconds",
 }

@@ -43,7 +43,9 @@ class MergedArchive:
         new = _latest_deliveries(accepted(decoded), "received_at", "line_id").selectExpr(
             "id", f"{delivery} AS new", "first_received_at AS new_first"
         )
-        old = self._posts.read().selectExpr(
+        # A semi join can broadcast a small feed, where the outer join would shuffle the archive.
+        touched = self._posts.read().join(new, "id", "left_semi")
+        old = touched.selectExpr(
             "id", f"{delivery} AS old", "first_received_at AS old_first", "change"
         )
         is_later = "(new.received_at, new.line_id) > (old.received_at, old.line_id)"

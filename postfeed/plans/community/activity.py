@@ -126,7 +126,7 @@ def floods(archive: DataFrame, gap_seconds: int = 10 * MINUTE, min_posts: int =
         )
     )
     texts = archive.selectExpr("id AS first_id", "received_at AS started_at", "message")
-    found = texts.join(materialize(runs), ["first_id", "started_at"])
+    found = lookup(texts, materialize(runs), ["first_id", "started_at"])
     columns = ["first_id", "auteur", "message", "started_at", "ended_at", "posts", "topics"]
     return found.select(columns).distinct()
 

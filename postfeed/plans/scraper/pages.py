@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postfeed.functions.urls import is_hosted
+from postfeed.functions.urls import is_hosted, page_number, thread_number
+from postfeed.operators.ordered import previous, scan
 from postfeed.operators.ranking import first_per_key
 from postfeed.sources.pages import failures, read_blocks
-from postfeed.sources.scratch import write_table
+from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import POST_FIELDS, read_table
 
 
@@ -45,3 +46,31 @@ def quoted_shares(pages: DataFrame) -> DataFrame:
 def quoted_sticker_share(spark: SparkSession, source: str) -> DataFrame:
     """Measure how much of each sticker's count is merely quoted from somebody else."""
     return quoted_shares(read_table(spark, source, "topic_pages"))
+
+
+def page_gaps(pages: DataFrame) -> DataFrame:
+    """Each range of a thread's pages, both ends included, that is missing before a saved page.
+
+    ``left_at`` is the last fetch of the page before the range, null if it begins the thread, and
+    ``resumed_at`` the first fetch of the page after it. A fetch that timed out saved nothing.
+    """
+    saved = (
+        pages.where("html IS NOT NULL")
+        .groupBy(thread_number("url").alias("thread"), page_number("url").alias("page"))
+        .agg(F.expr("min(fetched_at) AS first_at"), F.expr("max(fetched_at) AS last_at"))
+        .where("page IS NOT NULL")
+    )
+    before = {"before": previous(F.struct("page", "last_at"))}
+    ranges = scan(materialize(saved), ["thread"], ["page"], before).selectExpr(
+        "thread",
+        "coalesce(before.page, 0) + 1 AS from_page",
+        "page - 1 AS to_page",
+        "before.last_at AS left_at",
+        "first_at AS resumed_at",
+    )
+    return ranges.where("from_page <= to_page")
+
+
+def skipped_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Find the pages still to fetch, since a listing links only to a thread's last page."""
+    return page_gaps(read_table(spark, source, "topic_pages", parsed=False))

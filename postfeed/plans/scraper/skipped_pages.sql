@@ -1,13 +1,13 @@
-WITH pages AS (
-    SELECT thread,
+WITH saved AS (
+    SELECT try_cast(regexp_extract(url, '/t-([0-9]{1,18})-', 1) AS bigint) AS thread,
            try_cast(regexp_extract(url, '/t-[0-9]{1,18}-(?:([0-9]{1,9})-)?', 1) AS int) AS page,
-           min(polled_at) AS first_at, max(polled_at) AS last_at
-    FROM thread_polls
-    WHERE page IS NOT NULL
+           min(fetched_at) AS first_at, max(fetched_at) AS last_at
+    FROM topic_pages
+    WHERE html IS NOT NULL AND page IS NOT NULL
     GROUP BY ALL
 )
-SELECT thread, lag(page) OVER in_order + 1 AS from_page, page - 1 AS to_page,
+SELECT thread, lag(page, 1, 0) OVER in_order + 1 AS from_page, page - 1 AS to_page,
        lag(last_at) OVER in_order AS left_at, first_at AS resumed_at
-FROM pages
+FROM saved
 WINDOW in_order AS (PARTITION BY thread ORDER BY page)
 QUALIFY from_page <= to_page

@@ -1,14 +1,14 @@
-"""What the poll log shows about threads: renames, shared titles, deleted posts and unread pages."""
+"""What the poll log shows about threads: their sizes, renames, shared titles and deleted posts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postfeed.functions.urls import page_number, thread_number
+from postfeed.functions.urls import thread_number
 from postfeed.operators.bookmarks import POLL_ORDER
 from postfeed.operators.components import connected_components
 from postfeed.operators.items import BOARD_SIZES, count_by
 from postfeed.operators.joins import lookup, with_group_totals
-from postfeed.operators.ordered import following, min_after, previous, scan, versions
+from postfeed.operators.ordered import following, min_after, scan, versions
 from postfeed.operators.ranking import last_per_key, top_overall
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_table
@@ -79,31 +79,6 @@ def vanished_posts(spark: SparkSession, source: str) -> DataFrame:
     return deletions(read_table(spark, source, "topic_polls"))
 
 
-def page_gaps(polls: DataFrame) -> DataFrame:
-    """Each range of a thread's pages, both ends included, that lies unread between two read ones.
-
-    ``left_at`` is the last poll of the page before it, ``resumed_at`` the first of the page after.
-    """
-    paged = _with_thread(polls).withColumn("page", page_number("url")).where("page IS NOT NULL")
-    pages = paged.groupBy("thread", "page").agg(
-        F.expr("min(polled_at) AS first_at"), F.expr("max(polled_at) AS last_at")
-    )
-    before = {"before": previous(F.struct("page", "last_at"))}
-    chained = scan(materialize(pages), ["thread"], ["page"], before)
-    return chained.where("page > before.page + 1").selectExpr(
-        "thread",
-        "before.page + 1 AS from_page",
-        "page - 1 AS to_page",
-        "before.last_at AS left_at",
-        "first_at AS resumed_at",
-    )
-
-
-def skipped_pages(spark: SparkSession, source: str) -> DataFrame:
-    """Find the pages to fetch again: those that a fast thread filled between two polls."""
-    return page_gaps(read_table(spark, source, "topic_polls"))
-
-
 def thread_board(polls: DataFrame, size: int = BOARD_SIZES["topic"]) -> DataFrame:
     """The threads with the most distinct ``posts``, their latest title and number of ``titles``."""
     threaded = _with_thread(polls)

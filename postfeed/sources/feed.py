@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions import with_column_once
-from postfeed.sources.tables import POST_FIELDS, SCHEMAS, stream_table
+from postfeed.sources.tables import POST_FIELDS, SCHEMAS, file_stream, stream_table
 
 REASONS = ("empty", "malformed", "bad_id")
 QUARANTINE_SCHEMA = f"{SCHEMAS['feed_lines']}, reason string"
@@ -92,7 +92,8 @@ def stream_feed(spark: SparkSession, source: str, ordered: bool = False) -> Data
     """
     source = str(source)
     if source.startswith("lines:"):
-        text = spark.readStream.text(source.removeprefix("lines:"), recursiveFileLookup=True)
+        folder = source.removeprefix("lines:")
+        text = file_stream(spark, ordered).text(folder, recursiveFileLookup=True)
         stamped = text.selectExpr("value", "_metadata.file_modification_time AS timestamp")
     elif source.startswith("socket://"):
         address = urlsplit(source)

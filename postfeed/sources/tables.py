@@ -5,6 +5,7 @@ the table itself. A table is one Parquet file or a folder of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from postfeed.sources import files
 
@@ -31,8 +32,13 @@ SCHEMAS = {
 _RAW_TEXT = {"feed_lines": "line_id", "topic_pages": "fetch_id", "listing_pages": "fetch_id"}
 _DEAL_OUT_BYTES_PER_CORE = 16 << 20
 
+# The most that a stream reads in one batch; by default 512 MB per core.
+BATCH_BYTES_SETTING = "spark.postfeed.stream.batchBytes"
 _BATCH_BYTES_PER_CORE = 512 << 20
 
+# "true" promises that a table's files were written in the time order of their rows.
+FILES_IN_ORDER_SETTING = "spark.postfeed.stream.filesInOrder"
+
 
 def table_path(source: str, name: str) -> str:
     """Where the table ``name`` of ``source`` lies."""
@@ -52,18 +58,22 @@ def read_archive(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "forum_posts")
 
 
-def stream_table(spark: SparkSession, source: str, name: str, ordered: bool = False) -> DataFrame:
-    """Read an input table as a stream that also picks up the files added later.
+def file_stream(spark: SparkSession, ordered: bool) -> DataStreamReader:
+    """A reader that works off a backlog of files in batches of bounded size, oldest first.
 
-    A backlog is worked off in batches of bounded size. Its files need not be in time order, so a
-    job that depends on order asks for an ``ordered`` stream, which delivers all waiting files in
-    one batch for the job to sort.
+    A job that depends on time order asks for an ``ordered`` stream. Unless the files are promised
+    to be in that order, it gets all waiting ones in one batch, and sorts that.
     """
+    if ordered and spark.conf.get(FILES_IN_ORDER_SETTING, "false") != "true":
+        return spark.readStream
+    usual = str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, usual))
+
+
+def stream_table(spark: SparkSession, source: str, name: str, ordered: bool = False) -> DataFrame:
+    """Read an input table as a stream that also picks up later files; see ``file_stream``."""
     path = table_path(source, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if not ordered:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    reader = file_stream(spark, ordered).schema(SCHEMAS[name])
     # The file source takes folders and patterns only, so a single file is given as a pattern.
     pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
     return _deal_out(reader.parquet(pattern), path, name)

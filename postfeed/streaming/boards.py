@@ -24,6 +24,7 @@ from postfeed.operators.items import (
 from postfeed.operators.ranking import update_ranking
 from postfeed.sources.feed import accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
+from postfeed.sources.tables import stream_table
 from postfeed.streaming.runner import RunningJob, console, job_folder, start_on_changes
 
 
@@ -33,9 +34,16 @@ def board_table(spark: SparkSession, folder: str) -> SnapshotTable:
 
 
 def start_boards(
-    lines: DataFrame, folder: str, rules: BoardRules = DEFAULT_RULES, live: bool = False
+    lines: DataFrame,
+    folder: str,
+    rules: BoardRules = DEFAULT_RULES,
+    live: bool = False,
+    saved: DataFrame | None = None,
 ) -> RunningJob:
-    """Count the feed's items for ever, and publish all boards of ``rules`` after every batch."""
+    """Count the feed's items for ever, and publish all boards of ``rules`` after every batch.
+
+    ``saved`` is a stream of earlier counts to go on from, such as those of the archive.
+    """
     table = board_table(lines.sparkSession, folder)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -47,7 +55,10 @@ def start_boards(
                 console.info("batch %d %-7s %2d. %r %d", batch_id, *row)
 
     decoded = decode_lines(lines)
-    counts = count_by(with_items(accepted(decoded), rules), "kind", "item")
+    uses = with_items(accepted(decoded), rules).selectExpr("kind", "item", "1L AS n")
+    if saved is not None:
+        uses = uses.unionByName(saved)
+    counts = uses.groupBy("kind", "item").agg(F.expr("sum(n) AS n"))
     return RunningJob([start_on_changes(decoded, counts, publish, folder, live)], table.read)
 
 
@@ -63,10 +74,13 @@ def stream_all_boards(
     output: str | None = None,
     prefix: str = STICKER_PREFIX,
     min_length: int = MIN_WORD_LENGTH,
+    start_from: str | None = None,
     live: bool = False,
 ) -> DataFrame:
     """Serve the sticker, author, word and topic boards together from one stream of the feed."""
-    return _run(spark, source, output, BoardRules(prefix=prefix, min_length=min_length), live)
+    lines, rules = stream_feed(spark, source), BoardRules(prefix=prefix, min_length=min_length)
+    saved = stream_table(spark, start_from, "saved_counts") if start_from else None
+    return start_boards(lines, job_folder(spark, output), rules, live, saved).wait()
 
 
 def stream_top_stickers(

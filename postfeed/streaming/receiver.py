@@ -103,7 +103,10 @@ def stream_dedup_posts(
 def start_alerts(
     lines: DataFrame, watched: DataFrame, folder: str, live: bool = False
 ) -> RunningJob:
-    """Store one alert per post that arrives from a nickname after it was first put on the list."""
+    """Store one alert per post that arrives from a nickname after it was first put on the list.
+
+    A change to the list takes effect when the job is next started.
+    """
     names = watched.groupBy("auteur").agg(F.expr("min(added_at) AS watched_since"))
     decoded = decode_lines(lines).join(names, "auteur", "left")
     wanted = decoded.where("reason IS NOT NULL OR received_at >= watched_since")

@@ -76,6 +76,8 @@ def test_the_live_counts_go_on_from_those_of_the_archive(spark, tmp_path):
     archive_counts(spark, source, f"{tmp_path}/counts.parquet")
     counts = stream_resume_counts(spark, source, saved=f"{tmp_path}/counts.parquet").collect()
     assert set(counts) == {("author", "ann", 1, 2), ("topic", "old", 0, 1), ("topic", None, 1, 1)}
+    boards = stream_all_boards(spark, source, start_from=f"{tmp_path}/counts.parquet").collect()
+    assert boards == [("author", 1, "ann", 2), ("topic", 1, None, 1), ("topic", 2, "old", 1)]
 
 
 def test_a_word_expires_after_more_than_the_idle_time(spark, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postfeed.jobs import all_jobs, options_of
 from postfeed.sources import files
+from postfeed.sources.tables import BATCH_BYTES_SETTING, FILES_IN_ORDER_SETTING
 from tests.support.compare import assert_rows, expected_rows, is_exact
 from tests.support.tables import read_rows, write_tables
 
@@ -108,6 +109,20 @@ def test_a_stop_between_two_tables_of_a_batch(spark, odd_dir, tmp_path, monkeypa
     assert_rows(job(spark, str(source), output), expected_rows(job, odd_dir))
 
 
+@pytest.mark.parametrize(("promised", "batches"), [("true", 3), ("false", 1)])
+def test_an_ordered_backlog_is_split_only_if_its_files_are_in_order(
+    spark, odd_dir, tmp_path, promised, batches
+):
+    session, job = spark.newSession(), JOBS["stream_dedup_posts"]
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    session.conf.set(FILES_IN_ORDER_SETTING, promised)
+    shares = [(0, 0.3), (0.3, 0.6), (0.6, 1)]
+    for start, end in shares if promised == "true" else reversed(shares):
+        source = deliver(odd_dir, tmp_path / "source", True, start, end)
+    assert_rows(job(session, source, str(tmp_path / "job")), expected_rows(job, odd_dir))
+    assert len(list((tmp_path / "job" / "posts").glob("batch=*"))) == batches
+
+
 def test_links_and_fetches_may_overtake_each_other(large_scale_spark, odd_dir, tmp_path):
     job, source = JOBS["stream_link_fetch_match"], tmp_path / "source"
     for log, start, end in [
