@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postfeed.functions.clock import HOUR, floor_time
-from postfeed.functions.urls import hosted
+from postfeed.functions.urls import STICKER_PREFIX, hosted
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.sources.scratch import materialize
 from postfeed.sources.tables import read_archive
@@ -18,12 +18,12 @@ from postfeed.sources.tables import read_archive
 _PRIOR_EXPOSURE = 5
 
 
-def hourly_signals(archive: DataFrame) -> DataFrame:
+def hourly_signals(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Per kind, item, active hour and signal: the count ``observed`` and its ``exposure``."""
     described = archive.withColumns(
         {
             "text": F.expr("if(message != '', xxhash64(message), NULL)"),
-            "uses": F.zeroifnull(F.array_size(hosted("stickers"))),
+            "uses": F.zeroifnull(F.array_size(hosted("stickers", prefix))),
         }
     )
     posts = distinct_posts(described).select(
@@ -53,13 +53,13 @@ def _with_common(rows: DataFrame, measure: str) -> DataFrame:
     return rows.join(F.broadcast(common), ["kind", "signal"])
 
 
-def anomalies(archive: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """The signals that exceed what is ``expected`` by a ``score`` of ``threshold`` or more.
+def anomalies(hourly: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """The hourly signals that exceed what is ``expected`` by a ``score`` of ``threshold`` or more.
 
     The score is the Poisson deviance residual, divided by the residuals' usual spread where people
     are burstier than Poisson, so it reads like a number of standard deviations.
     """
-    signals = _with_common(hourly_signals(archive), "(sum(observed) + 1) / sum(exposure) AS rate")
+    signals = _with_common(hourly, "(sum(observed) + 1) / sum(exposure) AS rate")
     # One row per hour, so even the busiest item's window is bounded by the calendar.
     own = Window.partitionBy("kind", "item", "signal")
     others = {f"other_{c}": F.sum(c).over(own) - F.col(c) for c in ("observed", "exposure")}
@@ -75,6 +75,8 @@ def anomalies(archive: DataFrame, threshold: float = 6.0) -> DataFrame:
     return scored.where(F.col("score").between(threshold, float("inf"))).select(columns)
 
 
-def activity_anomalies(spark: SparkSession, source: str, threshold: float = 6.0) -> DataFrame:
+def activity_anomalies(
+    spark: SparkSession, source: str, threshold: float = 6.0, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """Flag the hours in which a topic or author looks like a raid or a bot."""
-    return anomalies(read_archive(spark, source), threshold)
+    return anomalies(hourly_signals(read_archive(spark, source), prefix), threshold)

@@ -7,6 +7,7 @@ stickers by how many of its authors use them, and an author gets the best that a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.models import clusters
 from postfeed.models.holdout import holdout_start, saved_model
 from postfeed.operators.deliveries import distinct_posts
@@ -18,19 +19,19 @@ from postfeed.sources.scratch import materialize
 from postfeed.sources.tables import read_archive
 
 
-def _used(posts: DataFrame) -> DataFrame:
-    return with_stickers(posts).select("auteur", "sticker").distinct()
+def _used(posts: DataFrame, prefix: str) -> DataFrame:
+    return with_stickers(posts, prefix).select("auteur", "sticker").distinct()
 
 
-def train(posts: DataFrame, path: str, tastes: int = 12) -> None:
+def train(posts: DataFrame, path: str, prefix: str = STICKER_PREFIX, tastes: int = 12) -> None:
     """Write each author's taste, and each taste's ranking of all stickers."""
-    items = with_items(posts, BoardRules({"sticker": 1, "word": 1}))
+    items = with_items(posts, BoardRules({"sticker": 1, "word": 1}, prefix))
     vectors = materialize(clusters.as_vectors(items, "auteur", "item"))
     members = clusters.assign(vectors, clusters.fit(vectors, tastes))
     members.selectExpr("key AS auteur", "cluster AS taste").write.parquet(f"{path}/tastes")
 
     per_taste = F.array(*[F.expr(f"count_if(taste = {taste})") for taste in range(tastes)])
-    users = lookup(_used(posts), _read_tastes(posts.sparkSession, path), ["auteur"])
+    users = lookup(_used(posts, prefix), _read_tastes(posts.sparkSession, path), ["auteur"])
     counts = users.groupBy("sticker").agg(per_taste.alias("fans"), F.count("*").alias("n"))
     # Negated, so that the ascending order puts the most used first.
     offers = materialize(counts).selectExpr(
@@ -46,16 +47,15 @@ def _read_tastes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("auteur string, taste int").parquet(f"{path}/tastes")
 
 
-def recommend(posts: DataFrame, path: str, size: int = 5) -> DataFrame:
-    """For each author with a hosted sticker in ``posts``, the best ``size`` that they lack.
+def recommend(used: DataFrame, path: str, size: int = 5) -> DataFrame:
+    """For each author in the distinct (auteur, sticker) of ``used``, the best ``size`` they lack.
 
     Someone who has used u stickers finds them among the first u + ``size`` of their taste, so the
     work follows the uses and not authors times stickers. Unknown authors get the first taste.
     """
-    spark = posts.sparkSession
+    spark = used.sparkSession
     schema = "taste int, rank bigint, sticker string"
     rankings = spark.read.schema(schema).parquet(f"{path}/rankings")
-    used = _used(posts)
     authors = count_by(used, "auteur").join(_read_tastes(spark, path), "auteur", "left")
     wanted = authors.selectExpr(
         "auteur", "coalesce(taste, 0) AS taste", f"explode(sequence(1, n + {size})) AS rank"
@@ -65,13 +65,18 @@ def recommend(posts: DataFrame, path: str, size: int = 5) -> DataFrame:
 
 
 def sticker_recommendations(
-    spark: SparkSession, source: str, model: str | None = None, size: int = 5
+    spark: SparkSession,
+    source: str,
+    model: str | None = None,
+    size: int = 5,
+    prefix: str = STICKER_PREFIX,
 ) -> DataFrame:
     """Recommend unused stickers to each author, and mark those posted in the test week as hits."""
     posts = materialize(distinct_posts(read_archive(spark, source)).drop("id", "hour", "topic"))
     is_test = F.col("received_at") >= holdout_start(posts, "received_at")
     training = posts.where(~is_test).where("auteur IS NOT NULL")
-    path = saved_model(spark, model, lambda to: train(training, to))
-    later = _used(posts.where(is_test)).withColumn("hit", F.lit(True))
-    checked = recommend(training, path, size).join(later, ["auteur", "sticker"], "left")
+    path = saved_model(spark, model, lambda to: train(training, to, prefix))
+    offers = recommend(_used(training, prefix), path, size)
+    later = _used(posts.where(is_test), prefix).withColumn("hit", F.lit(True))
+    checked = offers.join(later, ["auteur", "sticker"], "left")
     return checked.selectExpr("auteur", "place", "sticker", "hit IS TRUE AS hit")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.text import raw_terms
-from postfeed.functions.urls import hosted
+from postfeed.functions.urls import STICKER_PREFIX, hosted
 from postfeed.models.holdout import holdout_start, saved_model
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by
@@ -83,12 +83,16 @@ def suggest(messages: DataFrame, path: str, size: int = 5) -> DataFrame:
 
 
 def sticker_from_text(
-    spark: SparkSession, source: str, model: str | None = None, size: int = 5
+    spark: SparkSession,
+    source: str,
+    model: str | None = None,
+    size: int = 5,
+    prefix: str = STICKER_PREFIX,
 ) -> DataFrame:
     """Suggest stickers for the test week's messages, and mark the posts that hold one as hits."""
     posts = distinct_posts(read_archive(spark, source))
     is_test = F.col("received_at") >= holdout_start(posts, "received_at")
-    stickers = F.array_distinct(hosted("stickers")).alias("stickers")
+    stickers = F.array_distinct(hosted("stickers", prefix)).alias("stickers")
     posts = posts.select("id", "received_at", "message", stickers)
     posts = materialize(posts.where("size(stickers) > 0"))
     path = saved_model(spark, model, lambda to: train(posts.where(~is_test), to))

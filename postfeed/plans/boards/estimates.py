@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postfeed.operators.items import BOARD_SIZES, count_by, with_items, with_stickers
+from postfeed.functions.urls import STICKER_PREFIX
+from postfeed.operators.items import BOARD_SIZES, BoardRules, count_by, with_items, with_stickers
 from postfeed.sources.scratch import write_table
 from postfeed.sources.tables import read_archive
 
@@ -13,9 +14,10 @@ from postfeed.sources.tables import read_archive
 _SKETCH_BITS = 14
 
 
-def daily_sketches(archive: DataFrame) -> DataFrame:
+def daily_sketches(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """One HyperLogLog ``sketch`` of the distinct items per day and kind, of at most 16 kB."""
-    items = with_items(archive.withColumn("day", F.to_date("received_at")))
+    dated = archive.withColumn("day", F.to_date("received_at"))
+    items = with_items(dated, BoardRules(prefix=prefix))
     # Sketches skip null and empty text, which are items too. Their hashes are not skipped.
     sketch = F.hll_sketch_agg(F.xxhash64("item"), _SKETCH_BITS)
     return items.groupBy("day", "kind").agg(sketch.alias("sketch"))
@@ -40,10 +42,10 @@ def distinct_so_far(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, prefix: str = STICKER_PREFIX
 ) -> DataFrame:
     """Store daily sketches and estimate the distinct items, which size the boards' state."""
-    return distinct_so_far(write_table(daily_sketches(read_archive(spark, source)), output))
+    return distinct_so_far(write_table(daily_sketches(read_archive(spark, source), prefix), output))
 
 
 def length_quantiles(archive: DataFrame) -> DataFrame:
@@ -65,9 +67,11 @@ def approx_message_length_quantiles(spark: SparkSession, source: str) -> DataFra
     return length_quantiles(read_archive(spark, source))
 
 
-def audience_overlap(archive: DataFrame, size: int = BOARD_SIZES["sticker"]) -> DataFrame:
+def audience_overlap(
+    archive: DataFrame, size: int = BOARD_SIZES["sticker"], prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """For each two of the ``size`` top stickers, the authors who used either and who used both."""
-    uses = with_stickers(archive)
+    uses = with_stickers(archive, prefix)
     top = count_by(uses, "sticker").orderBy(F.desc("n"), "sticker").limit(size)
     author = F.when(F.col("auteur").isNotNull(), F.xxhash64("auteur"))
     audiences = (
@@ -90,6 +94,8 @@ def audience_overlap(archive: DataFrame, size: int = BOARD_SIZES["sticker"]) ->
     )
 
 
-def approx_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
+def approx_audience_overlap(
+    spark: SparkSession, source: str, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """Estimate how many authors each two stickers on the board have in common."""
-    return audience_overlap(read_archive(spark, source))
+    return audience_overlap(read_archive(spark, source), prefix=prefix)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postfeed.functions.clock import HOUR, floor_time
+from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.operators.calendar import accumulate, carry_forward, numbered_days
 from postfeed.operators.items import (
     BOARD_SIZES,
@@ -102,13 +103,18 @@ def daily_boards(archive: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataF
     return ranked.where(rules.on_board()).select("day", "kind", "place", "item", "n", before)
 
 
-def running_leaderboard_daily(spark: SparkSession, source: str) -> DataFrame:
+def running_leaderboard_daily(
+    spark: SparkSession, source: str, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """Show the four cumulative boards as they stood at the end of each day."""
-    return daily_boards(read_archive(spark, source))
+    return daily_boards(read_archive(spark, source), BoardRules(prefix=prefix))
 
 
 def sticker_board_history(
-    archive: DataFrame, batch_seconds: int = BATCH_SECONDS, size: int = BOARD_SIZES["sticker"]
+    archive: DataFrame,
+    batch_seconds: int = BATCH_SECONDS,
+    size: int = BOARD_SIZES["sticker"],
+    prefix: str = STICKER_PREFIX,
 ) -> DataFrame:
     """The whole sticker board after each batch that changed its order.
 
@@ -116,7 +122,7 @@ def sticker_board_history(
     brings at most ``size`` contenders, so a task's input is bounded by the batches in a day.
     """
     batched = archive.withColumn("batch_start", floor_time("received_at", batch_seconds))
-    counts = materialize(count_by(with_stickers(batched), "batch_start", "sticker"))
+    counts = materialize(count_by(with_stickers(batched, prefix), "batch_start", "sticker"))
     counts = counts.withColumn("day", F.to_date("batch_start"))
 
     totals = scan(counts, ["sticker"], ["batch_start"], {"n": running_sum("n")})
@@ -154,6 +160,8 @@ def _replay_day(day: pa.Table, size: int) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(history, pa.struct(fields)))
 
 
-def leaderboard_replay_3s(spark: SparkSession, source: str) -> DataFrame:
+def leaderboard_replay_3s(
+    spark: SparkSession, source: str, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """Rebuild the live sticker board's history: every 3-second batch that changed its order."""
-    return sticker_board_history(read_archive(spark, source))
+    return sticker_board_history(read_archive(spark, source), prefix=prefix)

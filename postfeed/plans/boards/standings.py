@@ -92,12 +92,12 @@ def top_topics(spark: SparkSession, source: str, size: int = BOARD_SIZES["topic"
     return single_board(boards(read_archive(spark, source), BoardRules({"topic": size})), "topic")
 
 
-def reach_boards(archive: DataFrame) -> DataFrame:
+def reach_boards(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """The sticker, word and topic boards ranked by distinct known ``authors``.
 
     ``n`` counts these authors' uses, and ``top_author_share`` is the heaviest user's part of them.
     """
-    rules = BoardRules({kind: size for kind, size in BOARD_SIZES.items() if kind != "author"})
+    rules = BoardRules({kind: BOARD_SIZES[kind] for kind in ("sticker", "word", "topic")}, prefix)
     items = with_items(archive.where("auteur IS NOT NULL"), rules)
     uses = count_by(items, "kind", "item", "auteur")
     reach = uses.groupBy("kind", "item").agg(
@@ -109,14 +109,22 @@ def reach_boards(archive: DataFrame) -> DataFrame:
     return as_boards(ranked, rules)
 
 
-def boards_by_authors(spark: SparkSession, source: str) -> DataFrame:
+def boards_by_authors(spark: SparkSession, source: str, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Rank stickers, words and topics by how many authors use them, which no flood can game."""
-    return reach_boards(read_archive(spark, source))
+    return reach_boards(read_archive(spark, source), prefix)
 
 
-def archive_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def archive_counts(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    prefix: str = STICKER_PREFIX,
+    min_length: int = MIN_WORD_LENGTH,
+) -> DataFrame:
     """Write the full counts of all four boards as saved counts, for a live job to go on from."""
-    return write_table(count_by(with_items(read_archive(spark, source)), "kind", "item"), output)
+    rules = BoardRules(prefix=prefix, min_length=min_length)
+    items = with_items(read_archive(spark, source), rules)
+    return write_table(count_by(items, "kind", "item"), output)
 
 
 def author_counts(spark: SparkSession, source: str) -> DataFrame:

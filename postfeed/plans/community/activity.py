@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postfeed.functions.clock import MINUTE, week_start
+from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by, with_stickers
 from postfeed.operators.joins import lookup
@@ -13,7 +14,7 @@ from postfeed.sources.scratch import materialize
 from postfeed.sources.tables import read_archive
 
 
-def profiles(archive: DataFrame) -> DataFrame:
+def profiles(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Each author's activity, mean message length and ``favourite`` hosted sticker."""
     posts = distinct_posts(archive.withColumn("length", F.length("message")))
     activity = posts.groupBy("auteur").agg(
@@ -24,16 +25,16 @@ def profiles(archive: DataFrame) -> DataFrame:
         F.expr("max(received_at) AS last_at"),
         F.expr("avg(length) AS mean_length"),
     )
-    used = count_by(with_stickers(posts), "auteur", "sticker")
+    used = count_by(with_stickers(posts, prefix), "auteur", "sticker")
     tastes = used.groupBy("auteur").agg(
         F.expr("sum(n) AS sticker_uses"), F.expr("min(struct(-n, sticker)).sticker AS favourite")
     )
     return lookup(activity, tastes, ["auteur"], "left").fillna({"sticker_uses": 0})
 
 
-def author_profiles(spark: SparkSession, source: str) -> DataFrame:
+def author_profiles(spark: SparkSession, source: str, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Summarize every author's activity and favourite sticker."""
-    return profiles(read_archive(spark, source))
+    return profiles(read_archive(spark, source), prefix)
 
 
 def summaries(archive: DataFrame) -> DataFrame:

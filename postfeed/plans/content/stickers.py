@@ -70,26 +70,28 @@ def sticker_hosts(spark: SparkSession, source: str, prefix: str = STICKER_PREFIX
     return uses_by_origin(read_archive(spark, source), prefix)
 
 
-def topic_boards(archive: DataFrame, size: int = 3) -> DataFrame:
+def topic_boards(archive: DataFrame, size: int = 3, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Each topic's most used hosted stickers, with their ``share`` of its hosted stickers."""
-    uses = with_stickers(distinct_posts(archive).where("topic IS NOT NULL"))
+    uses = with_stickers(distinct_posts(archive).where("topic IS NOT NULL"), prefix)
     counts = count_by(uses, "topic", "sticker")
     totals = counts.groupBy("topic").agg(F.expr("sum(n) AS total"))
     best = most_counted(counts, ["topic"], "sticker", size).join(totals, "topic")
     return best.selectExpr("topic", "place", "sticker", "n", "n / total AS share")
 
 
-def top_stickers_per_topic(spark: SparkSession, source: str, size: int = 3) -> DataFrame:
+def top_stickers_per_topic(
+    spark: SparkSession, source: str, size: int = 3, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """Give each topic its own sticker board."""
-    return topic_boards(read_archive(spark, source), size)
+    return topic_boards(read_archive(spark, source), size, prefix)
 
 
-def companions(archive: DataFrame, size: int = 5) -> DataFrame:
+def companions(archive: DataFrame, size: int = 5, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Each hosted sticker's most frequent company in distinct posts.
 
     ``lift`` is how many times more often the two meet than they would by chance.
     """
-    baskets = as_baskets(distinct_posts(archive), hosted("stickers"))
+    baskets = as_baskets(distinct_posts(archive), hosted("stickers", prefix))
     holdings = baskets.selectExpr("explode(items) AS item", "weight")
     held = holdings.groupBy("item").agg(F.expr("double(sum(weight)) AS posts"))
     best = lookup(top_companions(baskets, size), held, ["item"])
@@ -103,17 +105,21 @@ def companions(archive: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def sticker_companions(spark: SparkSession, source: str, size: int = 5) -> DataFrame:
+def sticker_companions(
+    spark: SparkSession, source: str, size: int = 5, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """For each sticker, find the stickers most often posted together with it."""
-    return companions(read_archive(spark, source), size)
+    return companions(read_archive(spark, source), size, prefix)
 
 
-def combinations(archive: DataFrame, one_in: int = 5000, max_size: int = 5) -> DataFrame:
+def combinations(
+    archive: DataFrame, one_in: int = 5000, max_size: int = 5, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """The sets of hosted stickers that at least 2 posts, and one in ``one_in``, hold together.
 
     ``support`` is their share of the distinct posts that have a hosted sticker.
     """
-    baskets = as_baskets(distinct_posts(archive), hosted("stickers"))
+    baskets = as_baskets(distinct_posts(archive), hosted("stickers", prefix))
     all_posts = baskets.agg(F.sum("weight")).first()[0] or 0
     found = frequent_sets(baskets, max(2, math.ceil(all_posts / one_in)), max_size)
     return found.where("size(items) > 1").selectExpr(
@@ -125,20 +131,24 @@ def combinations(archive: DataFrame, one_in: int = 5000, max_size: int = 5) -> D
 
 
 def frequent_sticker_sets(
-    spark: SparkSession, source: str, one_in: int = 5000, max_size: int = 5
+    spark: SparkSession,
+    source: str,
+    one_in: int = 5000,
+    max_size: int = 5,
+    prefix: str = STICKER_PREFIX,
 ) -> DataFrame:
     """Find the combinations of stickers that are often posted together."""
-    return combinations(read_archive(spark, source), one_in, max_size)
+    return combinations(read_archive(spark, source), one_in, max_size, prefix)
 
 
-def cascades(archive: DataFrame) -> DataFrame:
+def cascades(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """From whom each author picked up each hosted sticker, and where that chain began.
 
     The ``source`` is whoever last posted the sticker in the topic where the author first used it.
     ``origin`` is the end of the chain of sources, ``depth`` steps away.
     """
     posts = distinct_posts(archive).where("auteur IS NOT NULL")
-    uses = with_stickers(posts.withColumn("stickers", F.array_distinct("stickers")))
+    uses = with_stickers(posts.withColumn("stickers", F.array_distinct("stickers")), prefix)
     uses = materialize(uses.select("sticker", "topic", "id", "auteur"))
     chained = scan(uses, ["sticker", "topic"], ["id"], {"seen_from": previous("auteur")})
     adoptions = first_per_key(chained, ["sticker", "auteur"], ["id"]).selectExpr(
@@ -149,6 +159,6 @@ def cascades(archive: DataFrame) -> DataFrame:
     )
 
 
-def sticker_cascades(spark: SparkSession, source: str) -> DataFrame:
+def sticker_cascades(spark: SparkSession, source: str, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Trace how each sticker spreads from author to author through topics."""
-    return cascades(read_archive(spark, source))
+    return cascades(read_archive(spark, source), prefix)

@@ -59,8 +59,8 @@ def keywords(archive: DataFrame, size: int = 5) -> DataFrame:
     scored = with_group_totals(counts, ["word"], topics=F.count("*")).withColumn(
         "score", F.col("n") * F.ln(all_topics / F.col("topics"))
     )
-    # Rounding keeps the last bits of equal scores from deciding the order.
-    best = top_per_group(scored, ["topic"], [F.round("score", 6).desc(), "word"], size)
+    # Rounding to six decimals keeps the last bits of equal scores from deciding the order.
+    best = top_per_group(scored, ["topic"], [F.rint(F.col("score") * 1e6).desc(), "word"], size)
     return best.select("topic", "place", "word", "n", "topics", "score")
 
 

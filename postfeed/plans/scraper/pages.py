@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postfeed.functions.urls import is_hosted, page_number, thread_number
+from postfeed.functions.urls import STICKER_PREFIX, is_hosted, page_number, thread_number
 from postfeed.operators.ordered import previous, scan
 from postfeed.operators.ranking import first_per_key
 from postfeed.sources.pages import failures, read_blocks
@@ -32,20 +32,22 @@ def page_failures(spark: SparkSession, source: str, output: str | None = None) -
     return write_table(failures(read_blocks(read_table(spark, source, "topic_pages"))), output)
 
 
-def quoted_shares(pages: DataFrame) -> DataFrame:
+def quoted_shares(pages: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Per hosted sticker: its ``uses`` in distinct posts, and how many lie in quoted text."""
     entries = first_sightings(pages).selectExpr("inline(arrays_zip(stickers, quoted))")
     return (
-        entries.where(is_hosted("stickers"))
+        entries.where(is_hosted("stickers", prefix))
         .groupBy(F.expr("stickers AS sticker"))
         .agg(F.expr("count(*) AS uses"), F.expr("count_if(quoted) AS quoted"))
         .selectExpr("*", "quoted / uses AS quoted_share")
     )
 
 
-def quoted_sticker_share(spark: SparkSession, source: str) -> DataFrame:
+def quoted_sticker_share(
+    spark: SparkSession, source: str, prefix: str = STICKER_PREFIX
+) -> DataFrame:
     """Measure how much of each sticker's count is merely quoted from somebody else."""
-    return quoted_shares(read_table(spark, source, "topic_pages"))
+    return quoted_shares(read_table(spark, source, "topic_pages"), prefix)
 
 
 def page_gaps(pages: DataFrame) -> DataFrame:

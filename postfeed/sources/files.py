@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,20 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which must not exist."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist."""
     system, location = _resolve(spark, source)

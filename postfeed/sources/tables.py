@@ -31,6 +31,7 @@ SCHEMAS = {
 # reading them, so one that is too small to give every core a split is dealt out first.
 _RAW_TEXT = {"feed_lines": "line_id", "topic_pages": "fetch_id", "listing_pages": "fetch_id"}
 _DEAL_OUT_BYTES_PER_CORE = 16 << 20
+_MIN_BYTES_PER_TASK = 12 << 10
 
 # The most that a stream reads in one batch; by default 512 MB per core.
 BATCH_BYTES_SETTING = "spark.postfeed.stream.batchBytes"
@@ -74,15 +75,17 @@ def stream_table(spark: SparkSession, source: str, name: str, ordered: bool = Fa
     """Read an input table as a stream that also picks up later files; see ``file_stream``."""
     path = table_path(source, name)
     reader = file_stream(spark, ordered).schema(SCHEMAS[name])
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
     # The file source takes folders and patterns only, so a single file is given as a pattern.
-    pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
-    return _deal_out(reader.parquet(pattern), path, name)
+    return _deal_out(reader.parquet(f"{path[:-1]}[{path[-1]}]"), path, name)
 
 
 def _deal_out(rows: DataFrame, path: str, name: str) -> DataFrame:
     if name not in _RAW_TEXT:
         return rows
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    small = files.size(spark, path) < cores * _DEAL_OUT_BYTES_PER_CORE
-    return rows.repartition(cores, _RAW_TEXT[name]) if small else rows
+    cores, size = spark.sparkContext.defaultParallelism, files.size(spark, path)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    is_worthwhile = tasks > 1 and size < cores * _DEAL_OUT_BYTES_PER_CORE
+    return rows.repartition(tasks, _RAW_TEXT[name]) if is_worthwhile else rows

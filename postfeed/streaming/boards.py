@@ -25,7 +25,13 @@ from postfeed.operators.ranking import update_ranking
 from postfeed.sources.feed import accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
 from postfeed.sources.tables import stream_table
-from postfeed.streaming.runner import RunningJob, console, job_folder, start_on_changes
+from postfeed.streaming.runner import (
+    RunningJob,
+    console,
+    job_folder,
+    pin_settings,
+    start_on_changes,
+)
 
 
 def board_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -44,6 +50,7 @@ def start_boards(
 
     ``saved`` is a stream of earlier counts to go on from, such as those of the archive.
     """
+    pin_settings(lines.sparkSession, folder, **vars(rules))
     table = board_table(lines.sparkSession, folder)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -136,6 +143,7 @@ def start_sliding_boards(
     folder: str,
     window: str = "60 minutes",
     slide: str = "15 minutes",
+    prefix: str = STICKER_PREFIX,
     size: int = BOARD_SIZES["sticker"],
     live: bool = False,
 ) -> RunningJob:
@@ -144,6 +152,7 @@ def start_sliding_boards(
     There is no watermark: a line corrects the boards of its windows however late it comes. Only
     the boards of windows that a batch touches are written again.
     """
+    pin_settings(lines.sparkSession, folder, window=window, slide=slide, prefix=prefix, size=size)
     schema = "window_start timestamp_ntz, place int, sticker string, n bigint"
     table = UpsertTable(lines.sparkSession, f"{folder}/boards", schema, ["window_start", "place"])
 
@@ -154,14 +163,18 @@ def start_sliding_boards(
 
     decoded = decode_lines(lines)
     counts = count_by(
-        with_stickers(accepted(decoded)), F.window("received_at", window, slide), "sticker"
+        with_stickers(accepted(decoded), prefix), F.window("received_at", window, slide), "sticker"
     ).selectExpr("window.start AS window_start", "sticker", "n")
     return RunningJob([start_on_changes(decoded, counts, publish, folder, live)], table.read)
 
 
 def stream_sliding_top_stickers(
-    spark: SparkSession, source: str, output: str | None = None, live: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    prefix: str = STICKER_PREFIX,
+    live: bool = False,
 ) -> DataFrame:
     """Publish the top stickers of the last hour, for every quarter of an hour."""
     lines = stream_feed(spark, source)
-    return start_sliding_boards(lines, job_folder(spark, output), live=live).wait()
+    return start_sliding_boards(lines, job_folder(spark, output), prefix=prefix, live=live).wait()

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from postfeed.functions import with_column_once
 from postfeed.functions.clock import HOUR, MINUTE, floor_time, posted_time, seconds
+from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.operators.items import DEFAULT_RULES, BoardRules, with_items, with_words
 from postfeed.sources.feed import REASONS, accepted, decode_lines, stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
 from postfeed.sources.tables import stream_table
-from postfeed.streaming.runner import RunningJob, job_folder, start_on_changes, start_query
+from postfeed.streaming.runner import (
+    RunningJob,
+    job_folder,
+    pin_settings,
+    start_on_changes,
+    start_query,
+)
 
 
 def start_resumed_counts(
@@ -24,6 +31,7 @@ def start_resumed_counts(
     ``saved`` is a stream too, so the checkpoint sees to it that it is loaded exactly once. Totals
     and not increments are written, so a replayed batch adds nothing.
     """
+    pin_settings(lines.sparkSession, folder, **vars(rules))
     schema = "kind string, item string, added bigint, n bigint"
     table = UpsertTable(lines.sparkSession, f"{folder}/counts", schema, ["kind", "item"])
     decoded = decode_lines(lines)
@@ -41,12 +49,13 @@ def stream_resume_counts(
     source: str,
     output: str | None = None,
     saved: str | None = None,
+    prefix: str = STICKER_PREFIX,
     live: bool = False,
 ) -> DataFrame:
     """Continue an earlier run's saved counts with the live feed."""
     counts = stream_table(spark, saved or source, "saved_counts")
-    lines = stream_feed(spark, source)
-    return start_resumed_counts(lines, counts, job_folder(spark, output), live=live).wait()
+    lines, rules = stream_feed(spark, source), BoardRules(prefix=prefix)
+    return start_resumed_counts(lines, counts, job_folder(spark, output), rules, live).wait()
 
 
 def start_feed_health(lines: DataFrame, folder: str, live: bool = False) -> RunningJob:
@@ -83,6 +92,7 @@ def start_posted_hours(
     not dropped as a watermark would have it. Lines without a readable posting time go to the
     quarantine with the reason ``unreadable_time``.
     """
+    pin_settings(lines.sparkSession, folder, grace_seconds=grace_seconds)
     schema = "hour_start timestamp_ntz, topic string, on_time bigint, late bigint"
     table = UpsertTable(lines.sparkSession, f"{folder}/counts", schema, ["hour_start", "topic"])
     hour_start = floor_time(posted_time("hour"), HOUR)
@@ -120,6 +130,7 @@ def start_heavy_words(
     threshold. Estimates are upper bounds: no word at the threshold is missed, and none below half
     of it is reported.
     """
+    pin_settings(lines.sparkSession, folder, one_in=one_in, shards=shards)
     schema = "word string, estimate bigint, total bigint"
     table = SnapshotTable(lines.sparkSession, f"{folder}/words", schema)
     last_seen = UpsertTable(

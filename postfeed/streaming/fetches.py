@@ -14,7 +14,7 @@ from postfeed.operators.ordered import min_after, scan
 from postfeed.plans.scraper.listings import fetch_queue
 from postfeed.sources.sinks import AppendTable, SnapshotTable
 from postfeed.sources.tables import stream_table
-from postfeed.streaming.runner import RunningJob, cached, job_folder, start_query
+from postfeed.streaming.runner import RunningJob, cached, job_folder, pin_settings, start_query
 
 _EVENT_SCHEMA = "is_fetch boolean, url string, fetched_at timestamp_ntz, fetch_id bigint, pos int"
 _OUTCOME_SCHEMA = "listing_id bigint, pos int, url string, page_fetch_id bigint, wait_us bigint"
@@ -80,6 +80,7 @@ def start_link_match(
     job's result includes the waiting links as they stand.
     """
     spark = listings.sparkSession
+    pin_settings(spark, folder, patience_seconds=patience_seconds)
     outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
     waiting = SnapshotTable(
         spark, f"{folder}/waiting", f"{_EVENT_SCHEMA}, page_fetch_id bigint, wait_us bigint"

@@ -1,5 +1,6 @@
 """Starting and awaiting streaming queries that write to several tables."""
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postfeed.session import is_local
+from postfeed.sources import files
 from postfeed.sources.feed import QUARANTINE_SCHEMA, accepted, rejected, without_valid_text
 from postfeed.sources.scratch import scratch_path
 from postfeed.sources.sinks import AppendTable
@@ -55,6 +57,14 @@ def job_folder(spark: SparkSession, output: str | None) -> str:
     return str(output or scratch_path(spark, "job"))
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Record the settings that a job's state is built with, and refuse to resume with others."""
+    path, text = f"{folder}/settings.json", json.dumps(settings, sort_keys=True)
+    files.write_once(spark, path, lambda hidden: files.write_text(spark, hidden, text))
+    if (pinned := files.read_text(spark, path)) != text:
+        raise ValueError(f"{folder} holds a job with the settings {pinned}; use a new folder")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the several writes of a batch. What an executor loses is computed again."""
@@ -114,7 +124,8 @@ def start_on_changes(
     """Set the invalid lines aside and call ``write`` with the ``totals`` that each batch changed.
 
     ``totals`` aggregates the posts of ``decoded``. Both run as one query, so the quarantine and
-    the totals always reflect the same lines.
+    the totals always reflect the same lines. Each branch decodes the lines for itself, which keeps
+    the invalid ones out of the state.
     """
     both = rejected(decoded).unionByName(totals, allowMissingColumns=True)
 

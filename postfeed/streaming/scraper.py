@@ -7,6 +7,7 @@ sends none twice. Batches must come in order of time; the order within a batch i
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.operators.bookmarks import (
     BookmarkStore,
     page_visits,
@@ -118,10 +119,11 @@ def stream_pages_to_boards(
     source: str,
     output: str | None = None,
     store: str | None = None,
+    prefix: str = STICKER_PREFIX,
     live: bool = False,
 ) -> DataFrame:
     """Run the whole system: arriving topic pages, bookmarks, the JSON feed and the four boards."""
     folder = job_folder(spark, output)
     pages = stream_table(spark, source, "topic_pages", ordered=True)
     bookmarks = _open_store(spark, source, folder, store)
-    return start_pages_to_boards(pages, bookmarks, folder, live=live).wait()
+    return start_pages_to_boards(pages, bookmarks, folder, BoardRules(prefix=prefix), live).wait()

@@ -13,7 +13,7 @@ from postfeed.operators.items import with_words
 from postfeed.operators.sessions import as_spans, sessions, with_session
 from postfeed.sources.feed import decode_lines, stream_feed
 from postfeed.sources.sinks import AppendTable, SnapshotTable
-from postfeed.streaming.runner import RunningJob, cached, job_folder, start_on_posts
+from postfeed.streaming.runner import RunningJob, cached, job_folder, pin_settings, start_on_posts
 
 _SPAN = "started_at timestamp_ntz, ended_at timestamp_ntz"
 
@@ -39,6 +39,7 @@ def start_author_sessions(
     distinct topics can still be counted. The job's result holds both.
     """
     spark = lines.sparkSession
+    pin_settings(spark, folder, gap_seconds=gap_seconds)
     closed = AppendTable(
         spark, f"{folder}/closed", f"auteur string, {_SPAN}, posts bigint, topics bigint"
     )
@@ -83,6 +84,7 @@ def start_expiring_counts(
 
     An idle word leaves the table, so the state holds only the recent vocabulary.
     """
+    pin_settings(lines.sparkSession, folder, idle_seconds=idle_seconds)
     table = SnapshotTable(lines.sparkSession, f"{folder}/counts", f"word string, {_SPAN}, n bigint")
 
     def write(posts: DataFrame, batch_id: int) -> None:

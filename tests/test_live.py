@@ -4,16 +4,19 @@ import logging
 import time
 from datetime import timedelta
 
+import pytest
+
+from postfeed.operators.bookmarks import BookmarkStore
 from postfeed.plans.archive.feed import feed_quarantine, read_lines
 from postfeed.plans.boards.standings import archive_counts
 from postfeed.plans.scraper.pages import page_failures
 from postfeed.sources.feed import stream_feed
-from postfeed.sources.tables import POST_FIELDS
+from postfeed.sources.tables import POST_FIELDS, read_table, stream_table
 from postfeed.streaming.boards import start_boards, stream_all_boards, stream_top_authors
 from postfeed.streaming.counts import stream_resume_counts
 from postfeed.streaming.receiver import stream_author_search
-from postfeed.streaming.runner import console, quarantine_table
-from postfeed.streaming.scraper import scrape_to_feed
+from postfeed.streaming.runner import RunningJob, console, quarantine_table
+from postfeed.streaming.scraper import scrape_to_feed, start_pages_to_boards, stream_pages_to_boards
 from postfeed.streaming.sessions import stream_counts_with_expiry
 from tests.support.compare import assert_rows, expected_rows, rows_of
 from tests.support.tables import NOON, feed_line, read_rows, write_tables
@@ -33,16 +36,39 @@ def test_the_board_follows_every_batch(spark, tmp_path):
         assert stream_top_authors(spark, source, str(tmp_path / "job"), size=2).collect() == board
 
 
+def test_a_board_does_not_resume_with_other_rules(spark, empty_dir, tmp_path):
+    stream_top_authors(spark, empty_dir, str(tmp_path), size=2)
+    with pytest.raises(ValueError, match="use a new folder"):
+        stream_top_authors(spark, empty_dir, str(tmp_path), size=3)
+
+
+def wait_for(job: RunningJob, rows: set[tuple]) -> None:
+    deadline = time.monotonic() + 120
+    while not rows <= set(job.result().collect()):
+        assert time.monotonic() < deadline and all(query.isActive for query in job.queries)
+        time.sleep(0.5)
+
+
 def test_a_live_job_picks_up_new_files(spark, tmp_path):
     source = write_tables(tmp_path / "source")
     job = start_boards(stream_feed(spark, source), str(tmp_path / "job"), live=True)
     try:
         for posts in (1, 2):
             write_tables(source, feed_lines=[feed_line(posts, auteur="ann")])
-            deadline = time.monotonic() + 120
-            while ("author", 1, "ann", posts) not in job.result().collect():
-                assert time.monotonic() < deadline and all(query.isActive for query in job.queries)
-                time.sleep(0.5)
+            wait_for(job, {("author", 1, "ann", posts)})
+    finally:
+        job.stop()
+
+
+def test_the_live_system_starts_before_the_first_page(spark, odd_dir, tmp_path):
+    (tmp_path / "topic_pages.parquet").mkdir()
+    pages = stream_table(spark, str(tmp_path), "topic_pages", ordered=True)
+    store = BookmarkStore(spark, f"{tmp_path}/store", read_table(spark, odd_dir, "bookmarks"))
+    job = start_pages_to_boards(pages, store, f"{tmp_path}/job", live=True)
+    try:
+        write_tables(tmp_path, topic_pages=read_rows(odd_dir, "topic_pages"))
+        boards = expected_rows(stream_pages_to_boards, odd_dir)
+        wait_for(job, {tuple(row.values()) for row in boards})
     finally:
         job.stop()
 
