@@ -23,6 +23,16 @@ def most_frequent(counts: DataFrame, group: str, item: str, size: int) -> DataFr
     return winners.groupBy(group).agg(top.alias("top"))
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows to fit a model on, chosen and ordered by their hashes.
+
+    The choice does not depend on partitioning, and only about twice that many rows are shuffled.
+    """
+    draw = F.xxhash64(*rows.columns)
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count() // (2 * size), 1))) == 0)
+    return thinned.distinct().orderBy(draw).limit(size)
+
+
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Give each ``node`` the ``component_id`` that is the least ``first_id`` it can reach.
 
