@@ -17,15 +17,15 @@ from postfeed.sources.scratch import materialize
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # The classes of characters. Each is removed from the text in turn, the most common first, so that
-# later patterns have little left to read. What remains at the end is one more class.
+# later patterns have little left to read. What remains at the end is one more class. Digits count
+# as plain, so that a few numbers do not condemn a short text; one of numbers alone lacks the words.
 CHARACTER_CLASSES = {
-    "plain letter": r"[\p{Ll}\p{Lo}\p{M}]",
+    "plain": r"[a-z\p{Ll}\p{Lo}\p{M}\p{N}]",
     "space": r"[\x20\x09-\x0D]",
     "capital": r"\p{L}",
     "stop": r"[.,;:]",
     "symbol": r"[#*$%&|<>]",
     "exclamation": r"[!?]",
-    "digit": r"\p{N}",
 }
 
 
@@ -35,7 +35,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.25
+    max_class_distance: float = 0.16
     max_word_distance: float = 0.35
     common_words: int = 24
     """The words of a language that have a bin of their own; all others share one."""
@@ -144,7 +144,7 @@ def _class_counts(work: Workings, text: Column) -> dict[str, Column]:
 
 
 def _letter_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _common_word_counts(work: Workings, text: Column, common: Column) -> Column:
