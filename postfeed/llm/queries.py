@@ -5,14 +5,23 @@ Parquet, and returns a compact report with one row per document, vector, page or
 """
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postfeed.llm import pii_candidates, secret_scan
+from postfeed.llm.embeddings import embedding_groups
+from postfeed.llm.extraction import extract_main_text, learn_wrappers
 from postfeed.llm.language import identify_languages, learn_profiles
+from postfeed.llm.licenses import find_licenses
 from postfeed.llm.packing import pack_pieces
 from postfeed.llm.pieces import decode_pieces, encode_pieces
+from postfeed.llm.pii import find_pii, train_pii_model
+from postfeed.llm.pii_examples import made_up_examples
 from postfeed.llm.quality import judge_quality, learn_references
+from postfeed.llm.secret_examples import labelled_tokens
+from postfeed.llm.secret_scan import find_secrets, train_secret_model
 from postfeed.llm.simhash import simhash_groups
 from postfeed.llm.tokens import cut_into_pieces
 from postfeed.sources.tables import table_path
@@ -74,11 +83,62 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "accepted")
 
 
+def personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the base spans."""
+    found = find_pii(read_documents(spark, source), train_pii_model(made_up_examples(spark)))
+    return _span_report(found, pii_candidates.BASE_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.93, its group, and whether it stays."""
+    return embedding_groups(spark.read.parquet(table_path(source, "embeddings")))
+
+
+def leaked_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Where each document holds a secret, with counts and a digest of the base spans."""
+    docs = read_documents(spark, source)
+    found = find_secrets(docs, train_secret_model(labelled_tokens(docs)))
+    return _span_report(found, secret_scan.BASE_RULES)
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's repetition counts, its distances from its language, and whether it stays."""
     docs = read_documents(spark, source).select("doc_id", "text", "lang")
     return judge_quality(docs, learn_references(docs)).drop("text", "lang")
 
 
+def license_statements(spark: SparkSession, source: str) -> DataFrame:
+    """The licences that each document names, and where its base phrases stand."""
+    return find_licenses(read_documents(spark, source)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def page_articles(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spark.read.parquet(table_path(source, "pages"))
+    extracted = extract_main_text(pages, learn_wrappers(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return found.withColumn("base", F.expr("filter(spans, s -> s.is_base)")).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds],
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def _is_held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 3 <=> 1")
