@@ -1,10 +1,12 @@
 """Running Python over a column in Arrow slices of bounded size."""
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -12,7 +14,7 @@ from pyspark.sql.types import DataType
 
 # Spark sizes its batches by rows. What a task derives from one is bounded by cutting it by bytes.
 _SLICE_BYTES = 1 << 20
-# Within this much text, a word is encoded only once.
+# Within so many bytes of words, a word is encoded only once.
 _SHARED_WORDS_BYTES = 32 << 20
 
 
@@ -52,30 +54,36 @@ def encode_by_word(
 ) -> Iterator[pa.ListArray]:
     """Turn lists of words into lists of their ids, calling ``encode`` on distinct words only."""
     for run in _runs(parts):
-        words = pa.concat_arrays([part.flatten() for part in run]).dictionary_encode()
-        ids, first = encode(words.dictionary), 0
-        for part in run:
-            bounds = part.offsets.to_numpy() - part.offsets[0].as_py()
-            of_words = ids.take(words.indices[first : first + bounds[-1]])
+        distinct = pa.concat_arrays([words.dictionary for _, words in run]).dictionary_encode()
+        ids, first = encode(distinct.dictionary), 0
+        for bounds, words in run:
+            of_words = ids.take(distinct.indices[first:].take(words.indices))
             yield pa.ListArray.from_arrays(of_words.offsets.take(bounds), of_words.values)
-            first += bounds[-1]
+            first += len(words.dictionary)
+        pa.default_memory_pool().release_unused()
 
 
-def id_lists(rows: Iterable[Iterable[int]]) -> pa.ListArray:
-    """An Arrow array of lists of ids, built without holding them all as Python lists."""
-    ids, bounds = [], [0]
+def python_values(values: pa.Array) -> Iterator:
+    """The values of an array, of which only a few thousand are Python objects at a time."""
+    for start in range(0, len(values), 4096):
+        yield from values[start : start + 4096].to_pylist()
+
+
+def id_lists(rows: Iterable[list[int]]) -> pa.ListArray:
+    """An Arrow array of lists of ids, built at four bytes an id."""
+    ids, bounds = array("i"), array("i", [0])
     for row in rows:
-        ids += row
+        ids.fromlist(row)
         bounds.append(len(ids))
-    return pa.ListArray.from_arrays(np.array(bounds, np.int32), np.array(ids, np.int32))
+    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(ids))
 
 
-def _runs(parts: Iterable[pa.Array]) -> Iterator[list[pa.Array]]:
+def _runs(parts: Iterable[pa.ListArray]) -> Iterator[list[tuple[pa.Array, pa.DictionaryArray]]]:
+    """Consecutive parts as (list bounds, words). They wait as numbers, not as text."""
     run, size = [], 0
     for part in parts:
-        run.append(part)
-        # Each word comes with a four-byte offset, and had a space before it.
-        size += part.nbytes - 3 * len(part.flatten())
+        run.append((pc.subtract(part.offsets, part.offsets[0]), part.flatten().dictionary_encode()))
+        size += part.nbytes
         if size >= _SHARED_WORDS_BYTES:
             yield run
             run, size = [], 0

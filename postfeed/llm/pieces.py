@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postfeed.llm.batches import encode_by_word, id_lists, over_slices
+from postfeed.llm.batches import encode_by_word, id_lists, over_slices, python_values
 from postfeed.llm.columns import Workings, text_or_empty
 from postfeed.llm.piece_model import MARK, PieceModel
 
@@ -54,7 +54,7 @@ def _encode(serialized: bytes, parts: Iterator[pa.Array]) -> Iterator[pa.ListArr
 
     def encode_distinct(words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words)
-        ids = id_lists(model.encode_sorted(words.take(order).to_pylist()))
+        ids = id_lists(model.encode_sorted(python_values(words.take(order))))
         return ids.take(pc.sort_indices(order))
 
     return encode_by_word(map(words_of, parts), encode_distinct)

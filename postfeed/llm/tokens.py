@@ -12,7 +12,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postfeed.llm.batches import encode_by_word, id_lists, over_slices
+from postfeed.llm.batches import encode_by_word, id_lists, over_slices, python_values
 from postfeed.llm.columns import text_or_empty
 
 ID_TYPE = np.dtype("<u4")
@@ -95,10 +95,10 @@ class _Encoder:
     def _bare_words(self, words: pa.Array) -> pa.ListArray:
         """Words of letters alone are tokenized many at a time, and told apart by their ends."""
         is_plain = pc.utf8_is_alpha(words)
-        plain, others = (words.filter(mask).to_pylist() for mask in (is_plain, pc.invert(is_plain)))
-        ids = self._whole(map(" ".join, batched(plain, _WORDS_PER_CALL))).values
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        ids = self._whole(map(" ".join, batched(python_values(plain), _WORDS_PER_CALL))).values
         bounds = np.flatnonzero(np.r_[True, self._ends_word[ids.to_numpy()]]).astype(np.int32)
-        told_apart = len(bounds) == len(plain) + 1
-        of_plain = pa.ListArray.from_arrays(bounds, ids) if told_apart else self._whole(plain)
-        places = pc.sort_indices(pc.sort_indices(is_plain))
-        return pa.concat_arrays([self._whole(others), of_plain]).take(places)
+        if len(bounds) != len(plain) + 1:
+            return self._whole(python_values(words))
+        sorted_out = [self._whole(python_values(others)), pa.ListArray.from_arrays(bounds, ids)]
+        return pa.concat_arrays(sorted_out).take(pc.sort_indices(pc.sort_indices(is_plain)))
