@@ -206,4 +206,6 @@ def _context(kind: str, before: str, after: str) -> list[int]:
         before.endswith(tuple(".+-/")),
         # Whether the number goes on outside the candidate: after a space, or without one.
         *(0 if not joint else 1 if joint[1] == " " else 2 for joint in neighbours),
+        # A short group beyond the space is more of the same number, and a long one is another.
+        *map(len, (before[:-1].rpartition(" ")[2], after[1:].partition(" ")[0])),
     ]

@@ -90,17 +90,20 @@ def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
 def made_up_example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
     """A few values between filler words, and the (kind, start, end) of the personal ones."""
     random, text, spans = Random(seed), "", []
-    for _ in range(random.randint(1, 3)):
-        kind = random.choice(list(_PERSONAL)) if random.random() < 0.5 else None
+    # In a record, personal values follow one another with only a space between them.
+    is_record = random.random() < 0.2
+    for _ in range(random.randint(1, 3) + is_record):
+        kind = random.choice(list(_PERSONAL)) if is_record or random.random() < 0.4 else None
         plain, led, leads = (part.split("|") for part in _PERSONAL.get(kind, _HARMLESS))
         form = random.choice([form for form in plain + led if form])
-        text += _filled("~ " * random.choice((0, 1, 2, 4, 6)), random)
-        if form in led or random.random() < 0.4:
+        if not (is_record and text):
+            text += _filled("~ " * random.choice((0, 1, 2, 4, 6)), random)
+        if form in led or (not is_record and random.random() < 0.4):
             text += f"{random.choice(leads)} "
         value = _with_check_digits(kind, _filled(form, random))
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
-        tail = random.choice(_TAILS if kind else _TAILS + _UNIT_TAILS)
+        tail = " " if is_record else random.choice(_TAILS if kind else _TAILS + _UNIT_TAILS)
         text += value + tail
         if not tail:
             return text, spans
