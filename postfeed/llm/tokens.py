@@ -1,5 +1,6 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
@@ -73,6 +74,8 @@ class _Encoder:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = "|".join(re.escape(token.content) for token in added) or "^$"
 
     def encode(self, parts: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of each text, part by part."""
@@ -85,11 +88,13 @@ class _Encoder:
         return id_lists(found.ids for some in batched(texts, 16) for found in encode(some))
 
     def _by_word(self, parts: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
-        words = (pc.ascii_split_whitespace(pc.ascii_lower(part)) for part in parts)
-        return encode_by_word(words, self._words)
+        return encode_by_word(map(pc.ascii_split_whitespace, parts), self._words)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
-        spaced = pc.replace_substring_regex(words, _PUNCTUATION_AT_END, r"\1 \2")
+        spaced = pc.replace_substring_regex(pc.ascii_lower(words), _PUNCTUATION_AT_END, r"\1 \2")
+        # Special tokens are recognized as they are written, so words that may hold one stay whole.
+        may_be_special = pc.match_substring_regex(words, self._special, ignore_case=True)
+        spaced = pc.if_else(may_be_special, words, spaced)
         return next(encode_by_word([pc.split_pattern(spaced, " ")], self._bare_words))
 
     def _bare_words(self, words: pa.Array) -> pa.ListArray:
