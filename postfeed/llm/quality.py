@@ -5,7 +5,7 @@ counts are ever shuffled.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,12 @@ from postfeed.llm.columns import Workings, text_or_empty
 from postfeed.llm.grouping import most_frequent
 from postfeed.sources.scratch import materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
-
-# The classes of characters. Each is removed from the text in turn, the most common first, so that
-# later patterns have little left to read. What remains at the end is one more class. Digits count
-# as plain, so that a few numbers do not condemn a short text; one of numbers alone lacks the words.
+# The classes of characters besides white space. Each is removed from the text in turn, the most
+# common first, so that later patterns have little left to read. What remains at the end is one more
+# class. Digits count as plain, so that a few numbers do not condemn a short text; a text of numbers
+# alone lacks the common words.
 CHARACTER_CLASSES = {
     "plain": r"[a-z\p{Ll}\p{Lo}\p{M}\p{N}]",
-    "space": r"[\x20\x09-\x0D]",
     "capital": r"\p{L}",
     "stop": r"[.,;:]",
     "symbol": r"[#*$%&|<>]",
@@ -80,8 +78,8 @@ def judge_quality(
     work = Workings(docs)
     usual = work.look_up(F.col(lang), references, "lang")
     whole = work.let(text_or_empty(text))
-    words = work.let(F.regexp_extract_all(whole, F.lit(_WORD), 0))
-    classes = _class_counts(work, whole)
+    spaced = work.let(_spaced(whole))
+    words, classes = work.let(_words(spaced)), _class_counts(work, spaced)
     n_words, n_repeat_words = F.size(words).cast("long"), _repeated_words(work, words)
     repeats_too_much = 100 * n_repeat_words > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repeats_too_much
@@ -134,22 +132,33 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _class_counts(work: Workings, text: Column) -> dict[str, Column]:
-    lengths = []
-    for pattern in CHARACTER_CLASSES.values():
-        lengths.append(work.let(F.length(text).cast("long")))
-        text = work.let(F.regexp_replace(text, f"{pattern}+", ""))
-    counts = [more - less for more, less in pairwise([*lengths, F.length(text), F.lit(0)])]
-    return dict(zip([*CHARACTER_CLASSES, "other"], counts))
+def _spaced(text: Column, also: str = "") -> Column:
+    """The text with all ASCII white space as spaces, at which it can be split without a pattern."""
+    return F.regexp_replace(text, f"[\t\n\v\f\r{also}]", " ")
+
+
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _letter_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def _bare_words(text: Column) -> Column:
+    return _words(_spaced(F.lower(text), also=".,;:!?"))
+
+
+def _class_counts(work: Workings, spaced: Column) -> dict[str, Column]:
+    rests = [spaced, work.let(F.replace(spaced, F.lit(" ")))]
+    # Listed letters are looked up in a table, several times faster than Unicode classes are.
+    rest = F.regexp_replace(rests[-1], f"[{ascii_lowercase}]+", "")
+    for pattern in CHARACTER_CLASSES.values():
+        rests.append(rest := work.let(F.regexp_replace(rest, f"{pattern}+", "")))
+    lengths = work.let(F.array(*[F.length(rest).cast("long") for rest in rests], F.lit(0)))
+    names = ["space", *CHARACTER_CLASSES, "other"]
+    return {name: lengths[at] - lengths[at + 1] for at, name in enumerate(names)}
 
 
 def _common_word_counts(work: Workings, text: Column, common: Column) -> Column:
     """How often the text has each of the comma-joined ``common`` words, and then any other."""
-    places = work.let(F.transform(_letter_words(text), lambda word: F.find_in_set(word, common)))
+    places = work.let(F.transform(_bare_words(text), lambda word: F.find_in_set(word, common)))
     hits = work.let(F.array_remove(places, 0))
     counts = F.transform(
         F.split(common, ","), lambda _, at: F.size(hits) - F.size(F.array_remove(hits, at + 1))
@@ -158,7 +167,7 @@ def _common_word_counts(work: Workings, text: Column, common: Column) -> Column:
 
 
 def _repeated_lines(work: Workings, text: Column) -> Column:
-    lines = work.let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
+    lines = work.let(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
@@ -169,18 +178,23 @@ def _repeated_words(work: Workings, words: Column) -> Column:
     numbered = F.arrays_zip(*columns, F.slice(F.sequence(F.lit(0), count), 1, count))
     windows = work.let(F.sort_array(numbered))
 
-    def equals(window: Column, at: Column) -> Column:
-        first, second, third = (window[word] == F.get(windows, at)[word] for word in "012")
-        return third & second & first
+    def place_if_repeated(window: Column, at: Column) -> Column:
+        first, second, third = (window[word] == F.get(windows, at + 1)[word] for word in "012")
+        # Sorted neighbours mostly differ in their last word, which settles them at once.
+        return F.when(third & second & first, at).otherwise(-1)
 
-    repeated = F.filter(windows, lambda window, at: equals(window, at - 1) | equals(window, at + 1))
-    covered = F.transform(repeated, lambda window: F.sequence(window["3"], window["3"] + 2))
-    return work.let(F.size(F.array_distinct(F.flatten(covered))).cast("long"))
+    places = work.let(F.array_remove(F.transform(windows, place_if_repeated), -1))
+    pairs = F.transform(places, lambda at: F.array(windows[at]["3"], windows[at + 1]["3"]))
+    starts = work.let(F.sort_array(F.flatten(pairs)))
+    # A window adds its words up to where the next one starts.
+    added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(3)))
+    return work.let(_total(added).cast("long"))
 
 
 def _usual_classes(rows: DataFrame, rules: QualityRules) -> DataFrame:
     work = Workings(rows.where(F.length("text") >= max(rules.min_observations, 1)))
-    counts, length = _class_counts(work, F.col("text")).values(), work.let(F.length("text"))
+    counts = _class_counts(work, work.let(_spaced(F.col("text")))).values()
+    length = work.let(F.length("text"))
     # An exact median keeps one counter per distinct value, so shares are rounded to 1,001 values.
     medians = F.array(*[F.median(F.rint(1000 * count / length)) for count in counts])
     groups = work.rows.groupBy("lang").agg(medians.alias("medians"), F.count("*").alias("docs"))
@@ -191,12 +205,15 @@ def _usual_classes(rows: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _usual_words(rows: DataFrame, rules: QualityRules) -> DataFrame:
     labelled = rows.where("lang IS NOT NULL")
-    uses = labelled.select("lang", F.explode(_letter_words(F.col("text"))).alias("word"))
+    uses = labelled.select("lang", F.explode(_bare_words(F.col("text"))).alias("word"))
     counts = uses.groupBy("lang", "word").agg(F.count("*").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    # Only letters make a common word. A plain filter would be moved below the count, and Spark would
+    # then count a second time for the totals.
+    eligible = counts.where(F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("n")) > 0)
     bins = F.array_append(F.col("top.n").cast("array<double>"), F.expr("total") - _total("top.n"))
     return (
-        most_frequent(counts, "lang", "word", rules.common_words)
+        most_frequent(eligible, "lang", "word", rules.common_words)
         .join(totals, "lang")
         .select(
             "lang",
