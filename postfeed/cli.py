@@ -15,10 +15,7 @@ from postfeed.session import build_session
 from postfeed.sources.scratch import write_table
 from postfeed.streaming.runner import console
 
-_SOURCE_HELP = (
-    "a data folder or one Parquet table; jobs on the live feed also take lines:FOLDER and "
-    "socket://HOST:PORT"
-)
+_SOURCE_HELP = "a data folder or one Parquet table; jobs on the live feed also take lines:FOLDER"
 _OPTION_HELP = {
     "output": "folder for the job's tables; a stream started again on it resumes",
     "store": "folder of the bookmark store; a new one starts from the source's bookmarks",

@@ -76,7 +76,7 @@ class BookmarkStore:
 
     def read_for(self, visits: DataFrame) -> DataFrame:
         """The bookmarks of the visited titles as they stand now."""
-        return self.read().join(visits.select("topic").distinct(), "topic", "left_semi")
+        return self._table.read_for(visits)
 
     def advance(self, visits: DataFrame, current: DataFrame) -> None:
         """Move the bookmarks past ``visits``, all at once. Only those that move are written.

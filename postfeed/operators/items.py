@@ -12,6 +12,8 @@ from postfeed.operators.ranking import most_counted
 
 # The number of places on each board.
 BOARD_SIZES = {"sticker": 15, "author": 10, "word": 15, "topic": 10}
+# The field of a post that each board reads.
+_FIELDS = {"sticker": "stickers", "author": "auteur", "word": "message", "topic": "topic"}
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class BoardRules:
         cases = " ".join(f"WHEN '{kind}' THEN {int(size)}" for kind, size in self.sizes.items())
         return F.expr(f"place <= CASE kind {cases} END")
 
+    def without_uncounted(self, posts: DataFrame) -> DataFrame:
+        """Drop the fields of a post that none of the boards reads."""
+        return posts.drop("id", "hour", *[_FIELDS[kind] for kind in _FIELDS.keys() - self.sizes])
+
 
 DEFAULT_RULES = BoardRules()
 
@@ -53,12 +59,17 @@ def with_items(posts: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame
         "word": pieces("message"),
         "topic": F.array("topic"),
     }
+    tests = {"word": is_word("item", rules.min_length), "sticker": is_hosted("item", rules.prefix)}
+    if len(rules.sizes) == 1:
+        [kind] = rules.sizes
+        items = posts.select("*", F.lit(kind).alias("kind"), F.explode(candidates[kind]).alias("item"))
+        return items.where(tests.get(kind, F.lit(True)))
     lists = [
         F.struct(F.lit(kind).alias("kind"), candidates[kind].alias("item")) for kind in rules.sizes
     ]
     is_counted = (
-        F.when(F.expr("kind = 'word'"), is_word("item", rules.min_length))
-        .when(F.expr("kind = 'sticker'"), is_hosted("item", rules.prefix))
+        F.when(F.expr("kind = 'word'"), tests["word"])
+        .when(F.expr("kind = 'sticker'"), tests["sticker"])
         .otherwise(True)
     )
     return (

@@ -1,8 +1,10 @@
 """The feed's wire format: UTF-8 text with one post per line, as a JSON object."""
 
 import secrets
-from urllib.parse import urlsplit
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,26 +87,37 @@ def encoded_line() -> Column:
 def stream_feed(spark: SparkSession, source: str, ordered: bool = False) -> DataFrame:
     """Open the raw feed as a stream of (line_id, received_at, line).
 
-    ``source`` is a data folder or Parquet table (see ``stream_table``), ``lines:<folder>`` for
-    text files, or ``socket://<host>:<port>`` for a scraper that serves lines over TCP. Text has no
-    ids or arrival times, so a line gets a hash and the time of its file or of its receipt. A
-    socket cannot be read again: lines sent while the job is down are lost.
+    ``source`` is a data folder or Parquet table (see ``stream_table``), or ``lines:<folder>`` for
+    text files. Text has no ids or arrival times. A line arrives at its file's modification time,
+    and its id is a hash of the file's path plus a position, so ids rise within a file.
     """
     source = str(source)
-    if source.startswith("lines:"):
-        folder = source.removeprefix("lines:")
-        text = file_stream(spark, ordered).text(folder, recursiveFileLookup=True)
-        stamped = text.selectExpr("value", "_metadata.file_modification_time AS timestamp")
-    elif source.startswith("socket://"):
-        address = urlsplit(source)
-        stamped = spark.readStream.load(
-            format="socket", host=address.hostname, port=address.port, includeTimestamp=True
-        )
-    else:
+    if not source.startswith("lines:"):
         return stream_table(spark, source, "feed_lines", ordered)
-    return stamped.selectExpr(
-        "xxhash64(value, timestamp) AS line_id",
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(timestamp)"
-        " AS received_at",
-        "value AS line",
+    text = file_stream(spark, ordered).text(source.removeprefix("lines:"), recursiveFileLookup=True)
+    # A split has no more lines than bytes, and only the first has one that starts at its start.
+    first_id = F.expr(
+        "shiftrightunsigned(xxhash64(_metadata.file_path), 2)"
+        " + _metadata.file_block_start + least(_metadata.file_block_start, 1)"
     )
+    micros = "INTERVAL '0.000001' SECOND * unix_micros(_metadata.file_modification_time)"
+    return text.select(
+        _counted_up(first_id).alias("line_id"),
+        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {micros} AS received_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def _counted_up(first: Column) -> Column:
+    """Add 0, 1, 2 and so on along each run of one value. A stream has no built-in row number."""
+
+    def count_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, seen = None, 0
+        for batch in batches:
+            values = batch.to_numpy()
+            for run in filter(len, np.split(values, np.flatnonzero(np.diff(values)) + 1)):
+                current, seen = run[0], seen * (run[0] == current) + len(run)
+                yield pa.array(run + np.arange(seen - len(run), seen))
+
+    # A filter that Spark moved below the count would change it.
+    return F.arrow_udf(count_up, "bigint").asNondeterministic()(first)

@@ -91,3 +91,9 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -
     write(hidden)
     rename(spark, hidden, folder)
     return new
+
+
+def first_text(spark: SparkSession, path: str, text: str) -> str:
+    """The content of a small file, which becomes ``text`` if there is no such file yet."""
+    write_once(spark, path, lambda hidden: write_text(spark, hidden, text))
+    return read_text(spark, path)

@@ -6,12 +6,15 @@ the number, a replayed batch changes nothing. A table has one writer at a time,
 must rename atomically, as for Spark's own streaming checkpoints.
 """
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Container, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.operators.joins import lookup
+from postfeed.session import estimated_bytes
 from postfeed.sources import files
 
 
@@ -23,7 +26,7 @@ class _NumberedFolders:
         self._schema, self._format = schema, file_format
         self._written_here: dict[int, files.NewFolder] = {}
 
-    def _folder(self, number: int) -> str:
+    def folder(self, number: int) -> str:
         return f"{self._path}/{self._label}={number}"
 
     def numbers(self, before: int | None = None) -> list[int]:
@@ -31,9 +34,9 @@ class _NumberedFolders:
         found = sorted(int(number) for label, _, number in entries if label == self._label)
         return [number for number in found if before is None or number < before]
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        save = rows.write.format(self._format).save
-        if written := files.write_once(self._spark, self._folder(number), save):
+    def write(self, rows: DataFrame, number: int, save: Callable[[str], None] | None = None) -> None:
+        save = save or rows.write.format(self._format).save
+        if written := files.write_once(self._spark, self.folder(number), save):
             self._written_here[number] = written
         else:
             # A replayed batch must still be computed, or Spark would not commit its state.
@@ -43,12 +46,12 @@ class _NumberedFolders:
         schema = f"{self._schema}, {self._label} bigint"
         if not numbers:
             return self._spark.createDataFrame([], schema).limit(0)
-        folders = [self._folder(number) for number in numbers]
+        folders = [self.folder(number) for number in numbers]
         return self._spark.read.load(folders, self._format, schema, basePath=self._path)
 
-    def retire(self, before: int) -> None:
+    def retire(self, superseded: Container[int]) -> None:
         """Remove superseded folders, but only those that this very object wrote."""
-        for number in [number for number in self._written_here if number < before]:
+        for number in [number for number in self._written_here if number in superseded]:
             self._written_here.pop(number).remove()
 
 
@@ -56,7 +59,7 @@ class AppendTable:
     """A table that grows by whole batches. Any Spark reader can read or stream its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self.path = path
+        self._spark, self.path = spark, path
         self._batches = _NumberedFolders(spark, path, "batch", schema, file_format)
 
     def next_number(self) -> int:
@@ -67,10 +70,17 @@ class AppendTable:
         """Add ``rows`` as batch ``number``, unless that batch is there already."""
         self._batches.write(rows, number)
 
+    def append_any(self, rows: DataFrame, number: int) -> None:
+        """Like ``append``, but no rows leave no folder. The rows are computed twice."""
+        if rows.count():
+            self.append(rows, number)
+
     def read(self, number: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        numbers = self._batches.numbers() if number is None else [number]
-        return self._batches.read(numbers).drop("batch")
+        if number is None:
+            return self._batches.read(self._batches.numbers()).drop("batch")
+        is_there = files.exists(self._spark, self._batches.folder(number))
+        return self._batches.read([number] * is_there).drop("batch")
 
 
 class SnapshotTable:
@@ -80,66 +90,177 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._versions = _NumberedFolders(spark, path, "version", schema, "parquet")
+        self._published: deque[int] = deque(maxlen=self.VERSIONS_KEPT)
 
     def publish(self, rows: DataFrame, number: int) -> None:
         """Make ``rows`` version ``number``, unless that version is there already."""
         self._versions.write(rows, number)
-        self._versions.retire(before=number + 1 - self.VERSIONS_KEPT)
+        self._published.append(number)
+        self._versions.retire(range(self._published[0]))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; no rows if there is none."""
         return self._versions.read(self._versions.numbers(before)[-1:]).drop("version")
 
 
+class Handover:
+    """Batches on their way from one streaming query to another, which reads them as ``stream``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._batches = _NumberedFolders(spark, path, "batch", schema, "parquet")
+        self.stream = spark.readStream.schema(schema).parquet(f"{path}/batch=*")
+        self._taken = 0
+
+    def put(self, rows: DataFrame, number: int, wait_until_taken: Callable[[], None]) -> None:
+        """Hand over ``rows`` as batch ``number``, unless that batch is there already."""
+        self._batches.write(rows, number)
+        wait_until_taken()
+        self._taken = number
+
+    def tidy(self) -> None:
+        """Remove batches that cannot be replayed. The reader calls this, so as not to trip on it."""
+        self._batches.retire(range(self._taken))
+
+
+class Intake(NamedTuple):
+    """The newest runs of a ``FoldedTable``, which its write ``number`` has to take in."""
+
+    number: int
+    runs: list[int]
+    rows: DataFrame
+    size: int
+    is_all: bool
+
+
+class FoldedTable:
+    """State whose parts can be combined at any time, so that a write need not touch all of it.
+
+    The table is a few runs, oldest first. A write takes in a run only if that is small, or if newer
+    ones have reached half its size. A row is thus rewritten a logarithmic number of times, and what
+    a batch costs follows the input and not the state. Rows are read with their run as ``batch``.
+    """
+
+    SMALL_BYTES = 512 << 10
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._folders = _NumberedFolders(spark, path, "batch", schema, "parquet")
+        self._first_and_size: dict[int, tuple[int, int]] = {}
+        self._replaced: deque[list[int]] = deque()
+
+    def next_number(self) -> int:
+        """The number after that of the last write; 0 for a table never written."""
+        return max(self._folders.numbers(), default=-1) + 1
+
+    def runs(self, before: int | None = None) -> dict[int, int]:
+        """The bytes of each run that the writes numbered below ``before`` left, newest first."""
+        sizes = {}
+        for number in reversed(self._folders.numbers()):
+            if before is None or number < before:
+                before, sizes[number] = self._describe(number)
+        return sizes
+
+    def read_runs(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of some runs, as they were written."""
+        return self._folders.read(numbers)
+
+    def read(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The table as one run, which takes ``combine`` if it has several."""
+        runs = list(self.runs())
+        rows = self.read_runs(runs).drop("batch")
+        return combine(rows) if len(runs) > 1 else rows
+
+    def intake_of(self, number: int) -> Intake:
+        """What write ``number`` has to combine with its own rows. A replay gets the same."""
+        runs, newer, count, size = self.runs(number), 0, 0, 0
+        for depth, own in enumerate(runs.values(), 1):
+            if own <= 2 * newer + self.SMALL_BYTES:
+                count, size = depth, newer + own
+            newer += own
+        taken = list(runs)[:count]
+        return Intake(number, taken, self.read_runs(taken), size, count == len(runs))
+
+    def write(self, rows: DataFrame, intake: Intake, **options: int) -> None:
+        """Put ``rows`` in place of the runs of ``intake``, unless that write is there already."""
+
+        def save(folder: str) -> None:
+            rows.write.options(**options).parquet(folder)
+            files.write_text(self._spark, f"{folder}/_first", str(first))
+
+        first = self._describe(intake.runs[-1])[0] if intake.runs else intake.number
+        self._folders.write(rows, intake.number, save)
+        self._replaced.append(intake.runs)
+        if len(self._replaced) > SnapshotTable.VERSIONS_KEPT:
+            self._folders.retire(self._replaced.popleft())
+
+    def _describe(self, number: int) -> tuple[int, int]:
+        """The first write that a run holds, and its bytes."""
+        if number not in self._first_and_size:
+            folder = self._folders.folder(number)
+            first = int(files.read_text(self._spark, f"{folder}/_first"))
+            self._first_and_size[number] = first, files.size(self._spark, folder)
+        return self._first_and_size[number]
+
+
 class UpsertTable:
     """A table with one row per key, for which a write costs only the rows that changed.
 
-    It is a full copy, ``base/version=N``, and the changes since, ``changes/batch=N``. Reading lays
-    the changes over the copy; every ``COMPACT_EVERY`` changes they are folded into a new one.
+    Its runs are sorted by key and have small pages, so a few keys are read without the rest.
     """
 
-    COMPACT_EVERY = 30
+    # Up to so many keys are sent to the scan as a filter. With more, few pages could be skipped.
+    LISTED_KEYS = 1000
+    _PAGES = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False}
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._keys = list(keys)
-        self._base = _NumberedFolders(spark, f"{path}/base", "version", schema, "parquet")
-        self._changes = _NumberedFolders(spark, f"{path}/changes", "batch", schema, "parquet")
+        self._table = FoldedTable(spark, path, schema)
 
     def next_number(self) -> int:
         """The number after that of the last write; 0 for a table never written."""
-        return max(self._base.numbers() + self._changes.numbers(), default=-1) + 1
+        return self._table.next_number()
 
     def seed(self, rows: DataFrame) -> None:
         """Start a table never written from ``rows``, as write 0. An existing table stays."""
         if self.next_number() == 0:
-            self._base.write(rows, 0)
+            self._write(rows, self._table.intake_of(0), estimated_bytes(rows))
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         """Insert or replace ``rows``, one per key, unless write ``number`` is there already."""
-        self._changes.write(rows, number)
-        base, changes = self._current()
-        if len(changes) >= self.COMPACT_EVERY:
-            self._base.write(self.read().hint("rebalance"), number)
-            for previous in base:
-                self._base.retire(before=previous)
-                self._changes.retire(before=previous + 1)
+        intake = self._table.intake_of(number)
+        if intake.runs:
+            rows = self._latest(intake.rows.unionByName(rows.withColumn("batch", F.lit(number))))
+        self._write(rows, intake, intake.size)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the writes numbered below ``before`` left."""
-        base, changes = self._current(before)
-        if not changes:
-            return self._base.read(base).drop("version")
-        newer = self._changes.read(changes)
-        columns = newer.columns[:-1]
-        if len(changes) > 1:
-            values = [name for name in columns if name not in self._keys]
-            newer = newer.groupBy(self._keys).agg(*[F.max_by(v, "batch").alias(v) for v in values])
-        newer = newer.select(columns)
-        if not base:
-            return newer
-        older = self._base.read(base).drop("version")
-        return newer.unionByName(lookup(older, newer.select(self._keys), self._keys, "left_anti"))
-
-    def _current(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        base = self._base.numbers(before)[-1:]
-        return base, [n for n in self._changes.numbers(before) if n > max(base, default=-1)]
+        runs = list(self._table.runs(before))
+        oldest = self._table.read_runs(runs[-1:]).drop("batch")
+        if len(runs) < 2:
+            return oldest
+        # The oldest run is most of the table, and is not shuffled if the others are small.
+        newer = self._latest(self._table.read_runs(runs[:-1]))
+        return newer.unionByName(lookup(oldest, newer.select(self._keys), self._keys, "left_anti"))
+
+    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Of the rows of ``read``, those whose first key is a non-null one of ``wanted``."""
+        runs, key = self._table.runs(before), self._keys[0]
+        rows, keys = self._table.read_runs(list(runs)), wanted.select(key).dropna().distinct()
+        is_large = sum(runs.values()) > self._table.SMALL_BYTES
+        listed = keys.selectExpr(f"hex(string({key}))").take(self.LISTED_KEYS + 1) if is_large else []
+        if is_large and len(listed) <= self.LISTED_KEYS:
+            values = [f"CAST(string(X'{text}') AS {keys.dtypes[0][1]})" for (text,) in listed]
+            rows = rows.where(f"{key} IN ({', '.join(values) or 'NULL'})")
+        else:
+            rows = rows.join(keys, key, "left_semi")
+        return self._latest(rows) if len(runs) > 1 else rows.drop("batch")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != "batch"]
+        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self._keys]
+        return rows.groupBy(self._keys).agg(*values).select(columns)
+
+    def _write(self, rows: DataFrame, intake: Intake, size: int) -> None:
+        if size > self._table.SMALL_BYTES:
+            rows = rows.repartitionByRange(*self._keys)
+        self._table.write(rows.sortWithinPartitions(self._keys), intake, **self._PAGES)

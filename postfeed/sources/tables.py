@@ -59,16 +59,26 @@ def read_archive(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "forum_posts")
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a stream should work on at once."""
+    usual = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+
+
+def files_are_in_order(spark: SparkSession) -> bool:
+    """Whether the session promises that files are written in the time order of their rows."""
+    return spark.conf.get(FILES_IN_ORDER_SETTING, "false") == "true"
+
+
 def file_stream(spark: SparkSession, ordered: bool) -> DataStreamReader:
     """A reader that works off a backlog of files in batches of bounded size, oldest first.
 
     A job that depends on time order asks for an ``ordered`` stream. Unless the files are promised
-    to be in that order, it gets all waiting ones in one batch, and sorts that.
+    to be in that order, it gets all waiting ones in one batch; see ``streaming.backlog``.
     """
-    if ordered and spark.conf.get(FILES_IN_ORDER_SETTING, "false") != "true":
+    if ordered and not files_are_in_order(spark):
         return spark.readStream
-    usual = str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, usual))
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def stream_table(spark: SparkSession, source: str, name: str, ordered: bool = False) -> DataFrame:

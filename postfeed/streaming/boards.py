@@ -5,9 +5,12 @@ The new board follows from those and the last board, so a batch never sorts all
 """
 
 import logging
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postfeed.functions.text import MIN_WORD_LENGTH
 from postfeed.functions.urls import STICKER_PREFIX
@@ -22,23 +25,80 @@ from postfeed.operators.items import (
     with_stickers,
 )
 from postfeed.operators.ranking import update_ranking
-from postfeed.sources.feed import accepted, decode_lines, stream_feed
+from postfeed.sources.feed import stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
 from postfeed.sources.tables import stream_table
+from postfeed.streaming.backlog import BatchWriter
 from postfeed.streaming.runner import (
     RunningJob,
+    StatefulStep,
+    cached,
     console,
     job_folder,
     pin_settings,
-    start_on_changes,
+    start_on_posts,
 )
 
+# The boards are printed again after so long without a batch, so that an outage looks like one.
+REPRINT_SECONDS = 3
+
 
 def board_table(spark: SparkSession, folder: str) -> SnapshotTable:
     """The boards that the job in ``folder`` publishes, one version per batch."""
     return SnapshotTable(spark, f"{folder}/boards", "kind string, place int, item string, n bigint")
 
 
+class _BoardPrinter:
+    """Prints the boards after every batch, and the same boards again while none comes."""
+
+    def __init__(self, table: SnapshotTable):
+        self._table, self._rows, self._printed_at = table, None, time.monotonic()
+
+    def show_new(self, batch_id: int) -> None:
+        self._rows = None
+        self._show(f"batch {batch_id}")
+
+    def show_if_idle(self) -> None:
+        if time.monotonic() - self._printed_at >= REPRINT_SECONDS:
+            self._show("idle")
+
+    def _show(self, heading: str) -> None:
+        if console.isEnabledFor(logging.INFO):
+            self._rows = rows = self._rows or self._table.read().collect()
+            self._printed_at = time.monotonic()
+            for row in rows:
+                console.info("%s %-7s %2d. %r %d", heading, *row)
+
+
+def start_boards_on(
+    spark: SparkSession,
+    start_posts: Callable[[BatchWriter], StreamingQuery],
+    folder: str,
+    rules: BoardRules = DEFAULT_RULES,
+    saved: DataFrame | None = None,
+) -> RunningJob:
+    """Keep the boards of any query that ``start_posts`` starts with a writer for its posts."""
+    pin_settings(spark, folder, **vars(rules))
+    table = board_table(spark, folder)
+    printer = _BoardPrinter(table)
+
+    def totals(counts: DataFrame) -> DataFrame:
+        both = counts if saved is None else counts.unionByName(saved)
+        return both.groupBy("kind", "item").agg(F.expr("sum(n) AS n"))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        last = table.read(before=batch_id)
+        ranked = update_ranking(last, changed, ["kind"], "item", rules.longest)
+        table.publish(as_boards(ranked, rules), batch_id)
+        printer.show_new(batch_id)
+
+    def count(posts: DataFrame, number: int) -> None:
+        step.add(count_by(with_items(posts, rules), "kind", "item"), number)
+
+    with StatefulStep(spark, folder, "kind string, item string, n bigint", totals, publish) as step:
+        return RunningJob([start_posts(count)], table.read, [step.query], printer.show_if_idle)
+
+
 def start_boards(
     lines: DataFrame,
     folder: str,
@@ -50,23 +110,11 @@ def start_boards(
 
     ``saved`` is a stream of earlier counts to go on from, such as those of the archive.
     """
-    pin_settings(lines.sparkSession, folder, **vars(rules))
-    table = board_table(lines.sparkSession, folder)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        last = table.read(before=batch_id)
-        ranked = update_ranking(last, changed, ["kind"], "item", rules.longest)
-        table.publish(as_boards(ranked, rules), batch_id)
-        if console.isEnabledFor(logging.INFO):
-            for row in table.read().collect():
-                console.info("batch %d %-7s %2d. %r %d", batch_id, *row)
+    def start_posts(write: BatchWriter) -> StreamingQuery:
+        return start_on_posts(lines, write, folder, live, rules.without_uncounted)
 
-    decoded = decode_lines(lines)
-    uses = with_items(accepted(decoded), rules).selectExpr("kind", "item", "1L AS n")
-    if saved is not None:
-        uses = uses.unionByName(saved)
-    counts = uses.groupBy("kind", "item").agg(F.expr("sum(n) AS n"))
-    return RunningJob([start_on_changes(decoded, counts, publish, folder, live)], table.read)
+    return start_boards_on(lines.sparkSession, start_posts, folder, rules, saved)
 
 
 def _run(
@@ -157,15 +205,23 @@ def start_sliding_boards(
     table = UpsertTable(lines.sparkSession, f"{folder}/boards", schema, ["window_start", "place"])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        touched = changed.select("window_start").distinct()
-        last = table.read(before=batch_id).join(touched, "window_start", "left_semi")
-        table.upsert(update_ranking(last, changed, ["window_start"], "sticker", size), batch_id)
-
-    decoded = decode_lines(lines)
-    counts = count_by(
-        with_stickers(accepted(decoded), prefix), F.window("received_at", window, slide), "sticker"
-    ).selectExpr("window.start AS window_start", "sticker", "n")
-    return RunningJob([start_on_changes(decoded, counts, publish, folder, live)], table.read)
+        with cached(changed) as counts:
+            last = table.read_for(counts, before=batch_id)
+            table.upsert(update_ranking(last, counts, ["window_start"], "sticker", size), batch_id)
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("window_start", "sticker").agg(F.expr("sum(n) AS n"))
+
+    def count(posts: DataFrame, number: int) -> None:
+        uses = with_stickers(posts, prefix)
+        counts = count_by(uses, F.window("received_at", window, slide), "sticker")
+        step.add(counts.selectExpr("window.start AS window_start", "sticker", "n"), number)
+
+    counted = "window_start timestamp_ntz, sticker string, n bigint"
+    refine = BoardRules({"sticker": size}).without_uncounted
+    with StatefulStep(lines.sparkSession, folder, counted, totals, publish) as step:
+        query = start_on_posts(lines, count, folder, live, refine)
+        return RunningJob([query], table.read, [step.query])
 
 
 def stream_sliding_top_stickers(

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from postfeed.functions import with_column_once
 from postfeed.functions.clock import HOUR, MINUTE, floor_time, posted_time, seconds
 from postfeed.functions.urls import STICKER_PREFIX
-from postfeed.operators.items import DEFAULT_RULES, BoardRules, with_items, with_words
-from postfeed.sources.feed import REASONS, accepted, decode_lines, stream_feed
+from postfeed.operators.items import DEFAULT_RULES, BoardRules, count_by, with_items, with_words
+from postfeed.sources.feed import REASONS, decode_lines, stream_feed
 from postfeed.sources.sinks import SnapshotTable, UpsertTable
-from postfeed.sources.tables import stream_table
+from postfeed.sources.tables import SCHEMAS, stream_table
 from postfeed.streaming.runner import (
     RunningJob,
+    StatefulStep,
     job_folder,
     pin_settings,
-    start_on_changes,
+    start_on_posts,
     start_query,
 )
 
@@ -34,14 +35,22 @@ def start_resumed_counts(
     pin_settings(lines.sparkSession, folder, **vars(rules))
     schema = "kind string, item string, added bigint, n bigint"
     table = UpsertTable(lines.sparkSession, f"{folder}/counts", schema, ["kind", "item"])
-    decoded = decode_lines(lines)
-    new = with_items(accepted(decoded), rules).selectExpr("kind", "item", "1L AS added", "1L AS n")
-    totals = (
-        new.unionByName(saved.selectExpr("kind", "item", "0L AS added", "n"))
-        .groupBy("kind", "item")
-        .agg(F.expr("sum(added) AS added"), F.expr("sum(n) AS n"))
-    )
-    return RunningJob([start_on_changes(decoded, totals, table.upsert, folder, live)], table.read)
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return (
+            counts.withColumn("added", F.col("n"))
+            .unionByName(saved.selectExpr("kind", "item", "0L AS added", "n"))
+            .groupBy("kind", "item")
+            .agg(F.expr("sum(added) AS added"), F.expr("sum(n) AS n"))
+        )
+
+    def count(posts: DataFrame, number: int) -> None:
+        step.add(count_by(with_items(posts, rules), "kind", "item"), number)
+
+    counted = SCHEMAS["saved_counts"]
+    with StatefulStep(lines.sparkSession, folder, counted, totals, table.upsert) as step:
+        query = start_on_posts(lines, count, folder, live, rules.without_uncounted)
+        return RunningJob([query], table.read, [step.query])
 
 
 def stream_resume_counts(
@@ -95,17 +104,24 @@ def start_posted_hours(
     pin_settings(lines.sparkSession, folder, grace_seconds=grace_seconds)
     schema = "hour_start timestamp_ntz, topic string, on_time bigint, late bigint"
     table = UpsertTable(lines.sparkSession, f"{folder}/counts", schema, ["hour_start", "topic"])
-    hour_start = floor_time(posted_time("hour"), HOUR)
-    decoded = with_column_once(decode_lines(lines), "hour_start", hour_start).withColumn(
-        "reason", F.expr("coalesce(reason, if(hour_start IS NULL, 'unreadable_time', NULL))")
-    )
-    is_late = F.col("received_at") >= F.col("hour_start") + seconds(HOUR + grace_seconds)
-    counts = (
-        accepted(decoded)
-        .groupBy("hour_start", "topic")
-        .agg(F.count_if(~is_late).alias("on_time"), F.count_if(is_late).alias("late"))
-    )
-    return RunningJob([start_on_changes(decoded, counts, table.upsert, folder, live)], table.read)
+
+    def with_hour(decoded: DataFrame) -> DataFrame:
+        timed = with_column_once(decoded, "hour_start", floor_time(posted_time("hour"), HOUR))
+        reason = F.expr("coalesce(reason, if(hour_start IS NULL, 'unreadable_time', NULL))")
+        return timed.withColumn("reason", reason).drop("id", "hour", "auteur", "message", "stickers")
+
+    def totals(counts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("on_time", "late")]
+        return counts.groupBy("hour_start", "topic").agg(*sums)
+
+    def count(posts: DataFrame, number: int) -> None:
+        is_late = F.col("received_at") >= F.col("hour_start") + seconds(HOUR + grace_seconds)
+        marks = {"on_time": (~is_late).cast("long"), "late": is_late.cast("long")}
+        step.add(totals(posts.withColumns(marks)), number)
+
+    with StatefulStep(lines.sparkSession, folder, schema, totals, table.upsert) as step:
+        query = start_on_posts(lines, count, folder, live, with_hour)
+        return RunningJob([query], table.read, [step.query])
 
 
 def stream_topics_by_posted_hour(
@@ -133,30 +149,27 @@ def start_heavy_words(
     pin_settings(lines.sparkSession, folder, one_in=one_in, shards=shards)
     schema = "word string, estimate bigint, total bigint"
     table = SnapshotTable(lines.sparkSession, f"{folder}/words", schema)
-    last_seen = UpsertTable(
-        lines.sparkSession,
-        f"{folder}/shards",
-        "shard int, n bigint, top array<struct<item string, count bigint>>",
-        ["shard"],
-    )
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        last_seen.upsert(changed, batch_id)
-        current = last_seen.read()
-        words = current.select(F.inline("top"), current.agg(F.sum("n")).scalar().alias("total"))
+    def sketched(posts: DataFrame) -> DataFrame:
+        by_shard = with_words(posts).groupBy(F.expr(f"pmod(hash(word), {shards}) AS shard"))
+        sketch = F.expr(f"approx_top_k_accumulate(word, {8 * one_in}) AS sketch")
+        return by_shard.agg(F.expr("count(*) AS n"), sketch)
+
+    state = sketched(decode_lines(lines)).schema.toNullable().toDDL()
+    sketches = SnapshotTable(lines.sparkSession, f"{folder}/sketches", state)
+
+    def publish(posts: DataFrame, number: int) -> None:
+        both = sketched(posts).unionByName(sketches.read(before=number)).groupBy("shard")
+        merged = F.expr(f"approx_top_k_combine(sketch, {8 * one_in}) AS sketch")
+        sketches.publish(both.agg(F.expr("sum(n) AS n"), merged), number)
+        current = sketches.read()
+        top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})"))
+        words = current.select(top, current.agg(F.sum("n")).scalar().alias("total"))
         heavy = words.where(f"count >= total / {one_in}").toDF("word", "estimate", "total")
-        table.publish(heavy, batch_id)
+        table.publish(heavy, number)
 
-    decoded = decode_lines(lines)
-    sketches = (
-        with_words(accepted(decoded))
-        .groupBy(F.expr(f"pmod(hash(word), {shards}) AS shard"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"approx_top_k(word, {2 * one_in}, {8 * one_in}) AS top"),
-        )
-    )
-    return RunningJob([start_on_changes(decoded, sketches, publish, folder, live)], table.read)
+    refine = BoardRules({"word": 1}).without_uncounted
+    return RunningJob([start_on_posts(lines, publish, folder, live, refine)], table.read)
 
 
 def stream_approx_heavy_words(

@@ -12,7 +12,7 @@ from postfeed.functions.clock import MINUTE, micros_between, seconds
 from postfeed.functions.urls import FORUM_URL
 from postfeed.operators.ordered import min_after, scan
 from postfeed.plans.scraper.listings import fetch_queue
-from postfeed.sources.sinks import AppendTable, SnapshotTable
+from postfeed.sources.sinks import AppendTable, FoldedTable
 from postfeed.sources.tables import stream_table
 from postfeed.streaming.runner import RunningJob, cached, job_folder, pin_settings, start_query
 
@@ -25,6 +25,7 @@ def start_fetch_queue(
     listings: DataFrame, folder: str, base_url: str = FORUM_URL, live: bool = False
 ) -> RunningJob:
     """Append the links of each arriving listing to ``queue``, for a fetcher to work off."""
+    pin_settings(listings.sparkSession, folder, base_url=base_url)
     links = fetch_queue(listings, base_url)
     queue = AppendTable(listings.sparkSession, f"{folder}/queue", links.schema.toDDL())
     return RunningJob([start_query(links, queue.append, folder, live)], queue.read)
@@ -75,34 +76,44 @@ def start_link_match(
 ) -> RunningJob:
     """Find for each queued link the first successful fetch of its url within the patience.
 
-    A link is appended to ``outcomes`` once the page stream has passed the moment that decides it.
-    ``waiting`` holds the other links, and the fetches that a listing still to come could use. The
-    job's result includes the waiting links as they stand.
+    Links and fetches gather in ``waiting``. Whenever that table is folded as a whole, the links
+    whose deciding moment the page stream has passed move to ``outcomes``, and the fetches that no
+    listing still to come could use are dropped. The job's result includes the waiting links as
+    they stand.
     """
     spark = listings.sparkSession
     pin_settings(spark, folder, patience_seconds=patience_seconds)
     outcomes = AppendTable(spark, f"{folder}/outcomes", _OUTCOME_SCHEMA)
-    waiting = SnapshotTable(
+    waiting = FoldedTable(
         spark, f"{folder}/waiting", f"{_EVENT_SCHEMA}, page_fetch_id bigint, wait_us bigint"
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        kept = waiting.read(before=batch_id).select(batch.columns)
-        with cached(batch.unionByName(kept)) as events:
+    def write(batch: DataFrame, number: int) -> None:
+        intake = waiting.intake_of(number)
+        links = fetch_queue(batch.where("NOT is_fetch").drop("is_fetch"))
+        fetches = batch.where("is_fetch").drop("html").withColumn("pos", F.lit(0))
+        new = links.withColumn("is_fetch", F.lit(False)).unionByName(fetches)
+        both = new.unionByName(intake.rows.select(new.columns))
+        if not intake.is_all:
+            waiting.write(both.hint("rebalance"), intake)
+            return
+        with cached(both) as events:
             matched = _matched(events, patience_seconds).withColumn("done", _is_done(events))
             with cached(matched.drop("decided_at")) as rows:
-                outcomes.append(rows.where("done AND NOT is_fetch").selectExpr(*_OUTCOME), batch_id)
-                waiting.publish(rows.where("done IS NOT TRUE").drop("done"), batch_id)
+                decided = rows.where("done AND NOT is_fetch").selectExpr(*_OUTCOME)
+                outcomes.append_any(decided, number)
+                waiting.write(rows.where("done IS NOT TRUE").drop("done"), intake)
 
-    links = fetch_queue(listings).withColumn("is_fetch", F.lit(False))
-    fetches = pages.where("html IS NOT NULL").selectExpr(
-        "fetch_id", "0 AS pos", "fetched_at", "url", "true AS is_fetch"
-    )
+    def rematched(rows: DataFrame) -> DataFrame:
+        return _matched(rows.drop("page_fetch_id", "wait_us"), patience_seconds)
 
     def result() -> DataFrame:
-        return outcomes.read().union(waiting.read().where("NOT is_fetch").selectExpr(*_OUTCOME))
+        undecided = waiting.read(rematched).where("NOT is_fetch").selectExpr(*_OUTCOME)
+        return outcomes.read().union(undecided)
 
-    return RunningJob([start_query(links.unionByName(fetches), write, folder, live)], result)
+    served = pages.where("html IS NOT NULL").drop("html").withColumn("is_fetch", F.lit(True))
+    saved = listings.withColumn("is_fetch", F.lit(False)).unionByName(served, True)
+    return RunningJob([start_query(saved, write, folder, live, "fetched_at")], result)
 
 
 def stream_link_fetch_match(

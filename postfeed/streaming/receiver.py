@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.render import plain_text
+from postfeed.operators.ranking import first_per_key
 from postfeed.plans.archive.search import DEFAULT_NICKNAME
-from postfeed.sources.feed import accepted, decode_lines, stream_feed
+from postfeed.sources.feed import decode_lines, stream_feed
 from postfeed.sources.sinks import AppendTable
 from postfeed.sources.tables import POST_FIELDS, POST_SCHEMA, read_table
-from postfeed.streaming.runner import RunningJob, console, job_folder, start_on_posts
+from postfeed.streaming.runner import (
+    RunningJob,
+    StatefulStep,
+    Transform,
+    cached,
+    console,
+    job_folder,
+    pin_settings,
+    start_on_posts,
+)
 
 MATCHES_SHOWN = 10
 
@@ -22,7 +32,7 @@ def start_ingest(lines: DataFrame, folder: str, live: bool = False) -> RunningJo
     """Store every line once: as a typed post in ``posts``, or with a reason in ``quarantine``."""
     schema = f"line_id bigint, received_at timestamp_ntz, {POST_SCHEMA}"
     table = AppendTable(lines.sparkSession, f"{folder}/posts", schema)
-    return RunningJob([start_on_posts(decode_lines(lines), table.append, folder, live)], table.read)
+    return RunningJob([start_on_posts(lines, table.append, folder, live)], table.read)
 
 
 def feed_ingest(
@@ -36,17 +46,20 @@ def start_author_search(
     lines: DataFrame, folder: str, nickname: str, live: bool = False
 ) -> RunningJob:
     """Store each delivery of one nickname in printed form, and show a few of every batch."""
+    pin_settings(lines.sparkSession, folder, nickname=nickname)
     schema = "line_id bigint, id bigint, rendered string"
     table = AppendTable(lines.sparkSession, f"{folder}/matches", schema)
 
     def write(matches: DataFrame, batch_id: int) -> None:
-        table.append(matches.select("line_id", "id", plain_text().alias("rendered")), batch_id)
+        table.append_any(matches.select("line_id", "id", plain_text().alias("rendered")), batch_id)
         if console.isEnabledFor(logging.INFO):
             for match in table.read(batch_id).orderBy("line_id").take(MATCHES_SHOWN):
                 console.info("%s\n", match.rendered)
 
-    wanted = decode_lines(lines).where(F.col("reason").isNotNull() | (F.col("auteur") == nickname))
-    return RunningJob([start_on_posts(wanted, write, folder, live)], table.read)
+    def wanted(decoded: DataFrame) -> DataFrame:
+        return decoded.where(F.col("reason").isNotNull() | (F.col("auteur") == nickname))
+
+    return RunningJob([start_on_posts(lines, write, folder, live, wanted)], table.read)
 
 
 def stream_author_search(
@@ -62,34 +75,35 @@ def stream_author_search(
 
 
 def _start_first_deliveries(
-    decoded: DataFrame, columns: Sequence[str], folder: str, name: str, live: bool
+    lines: DataFrame, refine: Transform, columns: Sequence[str], folder: str, name: str, live: bool
 ) -> RunningJob:
     """Append ``columns`` of the first valid line with each id to the table ``name``.
 
-    ``dropDuplicates`` would keep an arbitrary row of a batch and send all copies of an id to one
-    task. Here the state is only a count per id, combined before the shuffle. An id is new if its
-    count in all equals its count in the batch, and then the batch's earliest row is taken.
+    ``dropDuplicates`` alone would keep an arbitrary row of a batch and send all copies of an id to
+    one task. So it gets only the earliest row of each id in a batch.
     """
-    schema = decoded.select(*columns).schema.toDDL()
-    table = AppendTable(decoded.sparkSession, f"{folder}/{name}", schema)
-    counts = accepted(decoded).groupBy("id").agg(F.expr("count(*) AS in_all"))
+    schema = refine(decode_lines(lines)).select(*columns).schema.toNullable().toDDL()
+    table = AppendTable(lines.sparkSession, f"{folder}/{name}", schema)
+
+    def unseen(firsts: DataFrame) -> DataFrame:
+        return firsts.dropDuplicates(["id"])
+
+    def publish(new: DataFrame, batch_id: int) -> None:
+        with cached(new) as rows:
+            table.append_any(rows, batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        arrival = F.when(F.col("in_all").isNull(), F.struct(*_LINE_ORDER))
-        per_id = batch.groupBy("id").agg(
-            F.min_by(F.struct(*columns), arrival).alias("first"),
-            (F.count(arrival) == F.max("in_all")).alias("is_new"),
-        )
-        table.append(per_id.where("is_new").select("first.*"), batch_id)
+    def reduce(posts: DataFrame, number: int) -> None:
+        step.add(first_per_key(posts, ["id"], _LINE_ORDER).select(*columns), number)
 
-    both = decoded.unionByName(counts, allowMissingColumns=True)
-    return RunningJob([start_on_posts(both, write, folder, live)], table.read)
+    with StatefulStep(lines.sparkSession, folder, schema, unseen, publish) as step:
+        query = start_on_posts(lines, reduce, folder, live, refine, in_order=True)
+        return RunningJob([query], table.read, [step.query])
 
 
 def start_dedup(lines: DataFrame, folder: str, live: bool = False) -> RunningJob:
     """Store each post's first delivery. Ids are never forgotten, however late a resend comes."""
     columns = [*POST_FIELDS, "line_id", "received_at"]
-    return _start_first_deliveries(decode_lines(lines), columns, folder, "posts", live)
+    return _start_first_deliveries(lines, lambda decoded: decoded, columns, folder, "posts", live)
 
 
 def stream_dedup_posts(
@@ -108,10 +122,13 @@ def start_alerts(
     A change to the list takes effect when the job is next started.
     """
     names = watched.groupBy("auteur").agg(F.expr("min(added_at) AS watched_since"))
-    decoded = decode_lines(lines).join(names, "auteur", "left")
-    wanted = decoded.where("reason IS NOT NULL OR received_at >= watched_since")
+
+    def wanted(decoded: DataFrame) -> DataFrame:
+        marked = decoded.join(names, "auteur", "left")
+        return marked.where("reason IS NOT NULL OR received_at >= watched_since")
+
     columns = ["id", "line_id", "received_at", "auteur", "topic", "message", "watched_since"]
-    return _start_first_deliveries(wanted, columns, folder, "alerts", live)
+    return _start_first_deliveries(lines, wanted, columns, folder, "alerts", live)
 
 
 def stream_watchlist_alerts(

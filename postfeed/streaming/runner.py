@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,44 +11,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postfeed.session import is_local
 from postfeed.sources import files
-from postfeed.sources.feed import QUARANTINE_SCHEMA, accepted, rejected, without_valid_text
+from postfeed.sources.feed import (
+    QUARANTINE_SCHEMA,
+    accepted,
+    decode_lines,
+    rejected,
+    without_valid_text,
+)
 from postfeed.sources.scratch import scratch_path
-from postfeed.sources.sinks import AppendTable
+from postfeed.sources.sinks import AppendTable, Handover, UpsertTable
+from postfeed.streaming.backlog import BatchWriter, range_by_range
 
 LIVE_INTERVAL = "3 seconds"
 
-# State that never expires outgrows the heap, so it goes to disk unless the session says otherwise.
-_STATE_DEFAULTS = {
+# These apply to a stream unless the session says otherwise.
+_STREAM_DEFAULTS = {
+    # State that never expires outgrows the heap, so it goes to disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
+    # Beyond this, Parquet would skip only what lies outside the range of the listed keys.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(UpsertTable.LISTED_KEYS),
 }
 
 console = logging.getLogger("postfeed.console")
 
-BatchWriter = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class RunningJob:
-    """Started queries, and a function that reads their result as it stands."""
+    """Started queries, and a function that reads their result as it stands.
 
-    queries: list[StreamingQuery]
+    ``followers`` are queries that the others feed, and end with them. ``tick`` is called about
+    every second while the job is awaited.
+    """
+
+    queries: Sequence[StreamingQuery]
     result: Callable[[], DataFrame]
+    followers: Sequence[StreamingQuery] = ()
+    tick: Callable[[], None] = lambda: None
 
     def wait(self) -> DataFrame:
         """Block until the queries end and return the result. If one fails, all are stopped."""
         try:
             while sum(query.awaitTermination(1) for query in self.queries) < len(self.queries):
-                pass
+                if not all(follower.isActive for follower in self.followers):
+                    break
+                self.tick()
+            for follower in self.followers:
+                follower.processAllAvailable()
         finally:
             self.stop()
         return self.result()
 
     def stop(self) -> None:
         """Stop the queries. A batch cut short is run again at the next start."""
-        for query in self.queries:
+        for query in (*self.queries, *self.followers):
             query.stop()
 
 
@@ -59,9 +80,8 @@ def job_folder(spark: SparkSession, output: str | None) -> str:
 
 def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
     """Record the settings that a job's state is built with, and refuse to resume with others."""
-    path, text = f"{folder}/settings.json", json.dumps(settings, sort_keys=True)
-    files.write_once(spark, path, lambda hidden: files.write_text(spark, hidden, text))
-    if (pinned := files.read_text(spark, path)) != text:
+    text = json.dumps(settings, sort_keys=True)
+    if (pinned := files.first_text(spark, f"{folder}/settings.json", text)) != text:
         raise ValueError(f"{folder} holds a job with the settings {pinned}; use a new folder")
 
 
@@ -87,16 +107,28 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
-def start_query(stream: DataFrame, write: BatchWriter, folder: str, live: bool) -> StreamingQuery:
-    """Call ``write`` with the new or changed rows of each batch and the batch's id."""
-    trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
+def _start(stream: DataFrame, write: BatchWriter, checkpoint: str, **trigger) -> StreamingQuery:
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write)
-    spark, settings = stream.sparkSession, dict(_STATE_DEFAULTS)
+    spark, settings = stream.sparkSession, dict(_STREAM_DEFAULTS)
     if is_local(spark):
         # State is never coalesced, and 200 stores on one machine would take longer than a batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _defaults(spark, settings):
-        return writer.start(checkpointLocation=f"{folder}/checkpoint")
+        return writer.start(checkpointLocation=checkpoint)
+
+
+def start_query(
+    stream: DataFrame, write: BatchWriter, folder: str, live: bool, time: str | None = None
+) -> StreamingQuery:
+    """Call ``write`` with the rows of each batch and a number that rises from batch to batch.
+
+    A job that needs its rows in order names their ``time``, and passes them as they were read. It
+    then gets a large backlog range by range.
+    """
+    trigger = {"processingTime": LIVE_INTERVAL} if live else {"availableNow": True}
+    if time:
+        write = range_by_range(stream.sparkSession, write, folder, time)
+    return _start(stream, write, f"{folder}/checkpoint", **trigger)
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
@@ -105,31 +137,60 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def start_on_posts(
-    decoded: DataFrame, write: BatchWriter, folder: str, live: bool
+    lines: DataFrame,
+    write: BatchWriter,
+    folder: str,
+    live: bool,
+    refine: Transform = lambda decoded: decoded,
+    in_order: bool = False,
 ) -> StreamingQuery:
-    """Set each batch's invalid lines aside and call ``write`` with its other rows."""
-    quarantine = quarantine_table(decoded.sparkSession, folder)
+    """Decode each line once, set the invalid ones aside and call ``write`` with the posts.
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            quarantine.append(rejected(rows), batch_id)
-            write(accepted(rows), batch_id)
+    The decoded lines of a batch are kept meanwhile, so ``refine`` should drop what is not needed.
+    """
+    quarantine = quarantine_table(lines.sparkSession, folder)
 
-    return start_query(without_valid_text(decoded), split, folder, live)
+    def split(batch: DataFrame, number: int) -> None:
+        with cached(without_valid_text(refine(decode_lines(batch)))) as rows:
+            quarantine.append_any(rejected(rows), number)
+            write(accepted(rows), number)
 
+    return start_query(lines, split, folder, live, "received_at" if in_order else None)
 
-def start_on_changes(
-    decoded: DataFrame, totals: DataFrame, write: BatchWriter, folder: str, live: bool
-) -> StreamingQuery:
-    """Set the invalid lines aside and call ``write`` with the ``totals`` that each batch changed.
 
-    ``totals`` aggregates the posts of ``decoded``. Both run as one query, so the quarantine and
-    the totals always reflect the same lines. Each branch decodes the lines for itself, which keeps
-    the invalid ones out of the state.
+class StatefulStep:
+    """A second query that keeps a job's state in Spark's state store.
+
+    A query has one output, so one that also kept the quarantine would have to read its source
+    twice. Here the job reduces each batch to a row per key, which splits hot keys, and hands that
+    over. ``combine`` turns the stream of these rows into a stateful one, and ``publish`` gets the
+    rows that each batch changed. As a context, the step is stopped if the job fails to start.
     """
-    both = rejected(decoded).unionByName(totals, allowMissingColumns=True)
 
-    def write_totals(changed: DataFrame, batch_id: int) -> None:
-        write(changed.select(totals.columns), batch_id)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, combine: Transform, publish: BatchWriter
+    ):
+        self._handover = Handover(spark, f"{folder}/handover", schema)
+
+        def write(changed: DataFrame, number: int) -> None:
+            publish(changed, number)
+            self._handover.tidy()
+
+        stream = combine(self._handover.stream)
+        self.query = _start(stream, write, f"{folder}/state", processingTime="0 seconds")
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Take in a batch's rows exactly once, and return when their effect is published."""
+        self._handover.put(rows, number, self._catch_up)
+
+    def _catch_up(self) -> None:
+        self.query.processAllAvailable()
+        if not self.query.isActive:
+            raise RuntimeError("the query that keeps the state was stopped")
+
+    def __enter__(self) -> "StatefulStep":
+        return self
 
-    return start_on_posts(both, write_totals, folder, live)
+    def __exit__(self, failure: type | None, *_) -> None:
+        if failure:
+            self.query.stop()

@@ -6,6 +6,7 @@ sends none twice. Batches must come in order of time; the order within a batch i
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.operators.bookmarks import (
@@ -16,11 +17,12 @@ from postfeed.operators.bookmarks import (
     sent_posts,
 )
 from postfeed.operators.items import DEFAULT_RULES, BoardRules
-from postfeed.sources.feed import encoded_line, stream_feed
+from postfeed.sources.feed import accepted, decode_lines, encoded_line
 from postfeed.sources.pages import FAILURE_SCHEMA, failures, read_blocks
 from postfeed.sources.sinks import AppendTable
 from postfeed.sources.tables import POST_SCHEMA, read_table, stream_table
-from postfeed.streaming.boards import start_boards
+from postfeed.streaming.backlog import BatchWriter
+from postfeed.streaming.boards import start_boards_on
 from postfeed.streaming.runner import RunningJob, cached, job_folder, start_query
 
 
@@ -41,7 +43,7 @@ def start_poll_filter(
             sent.append(sent_entries(arrived, bookmarks).drop("bookmark"), batch_id)
             store.advance(poll_visits(arrived), bookmarks)
 
-    return RunningJob([start_query(polls.drop("url"), write, folder, live)], sent.read)
+    return RunningJob([start_query(polls.drop("url"), write, folder, live, "polled_at")], sent.read)
 
 
 def stream_posts_since_bookmark(
@@ -58,12 +60,17 @@ def stream_posts_since_bookmark(
 
 
 def start_scraper(
-    pages: DataFrame, store: BookmarkStore, folder: str, live: bool = False
+    pages: DataFrame,
+    store: BookmarkStore,
+    folder: str,
+    live: bool = False,
+    receive: BatchWriter | None = None,
 ) -> RunningJob:
     """Parse arriving pages, write the posts above the bookmarks as a feed, and move the bookmarks.
 
     ``feed`` holds the JSON lines, ``sent`` the same posts with the page that each came from, and
-    ``failures`` the pages and blocks that could not be read.
+    ``failures`` the pages and blocks that could not be read. ``receive`` gets the posts of each
+    batch as they are read back from the feed.
     """
     spark = pages.sparkSession
     sent = AppendTable(spark, f"{folder}/sent", f"fetch_id bigint, pos int, {POST_SCHEMA}")
@@ -71,15 +78,17 @@ def start_scraper(
     unreadable = AppendTable(spark, f"{folder}/failures", FAILURE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as blocks:
-            unreadable.append(failures(blocks), batch_id)
+        with cached(read_blocks(batch)) as blocks:
+            unreadable.append_any(failures(blocks), batch_id)
             visits = page_visits(blocks)
             with cached(store.read_for(visits)) as bookmarks:
                 sent.append(sent_posts(blocks, bookmarks), batch_id)
                 feed.append(sent.read(batch_id).select(encoded_line()), batch_id)
                 store.advance(visits, bookmarks)
+        if receive:
+            receive(accepted(decode_lines(feed.read(batch_id))), batch_id)
 
-    return RunningJob([start_query(read_blocks(pages), write, folder, live)], sent.read)
+    return RunningJob([start_query(pages, write, folder, live, "fetched_at")], sent.read)
 
 
 def scrape_to_feed(
@@ -106,12 +115,11 @@ def start_pages_to_boards(
 
     The boards count exactly the lines in the feed, so the two agree after any stop.
     """
-    scraper = start_scraper(pages, store, f"{folder}/scraper", live)
-    if not live:
-        scraper.wait()
-    lines = stream_feed(pages.sparkSession, f"lines:{folder}/scraper/feed/batch=*")
-    boards = start_boards(lines, f"{folder}/receiver", rules, live)
-    return RunningJob(scraper.queries + boards.queries, boards.result)
+
+    def start_posts(receive: BatchWriter) -> StreamingQuery:
+        return start_scraper(pages, store, f"{folder}/scraper", live, receive).queries[0]
+
+    return start_boards_on(pages.sparkSession, start_posts, f"{folder}/receiver", rules)
 
 
 def stream_pages_to_boards(

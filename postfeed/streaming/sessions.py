@@ -1,26 +1,27 @@
 """State that ends after a pause: authors' sessions, and word counts that expire.
 
 Spark's ``session_window`` gathers each key's rows in one task and holds back what is still open.
-These jobs keep their open sessions in a table instead and merge it with each batch. Time is the
-lines' arrival time, never the wall clock, and batches must come in that order.
+These jobs keep spans of activity in a ``FoldedTable`` instead. Spans can be merged at any time, so a
+batch adds its own without looking up earlier ones, and the result merges what is still apart. Time
+is the lines' arrival time, never the wall clock, and batches must come in that order.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.clock import DAY, MINUTE, seconds
-from postfeed.operators.items import with_words
+from postfeed.operators.items import BoardRules, with_words
 from postfeed.operators.sessions import as_spans, sessions, with_session
-from postfeed.sources.feed import decode_lines, stream_feed
-from postfeed.sources.sinks import AppendTable, SnapshotTable
+from postfeed.sources.feed import stream_feed
+from postfeed.sources.sinks import AppendTable, FoldedTable
 from postfeed.streaming.runner import RunningJob, cached, job_folder, pin_settings, start_on_posts
 
 _SPAN = "started_at timestamp_ntz, ended_at timestamp_ntz"
 
 
-def _is_over(posts: DataFrame, gap_seconds: int) -> Column:
-    """Whether a span ended more than the gap before the latest of ``posts``."""
-    now = posts.agg(F.max("received_at")).scalar()
+def _is_over(times: DataFrame, gap_seconds: int) -> Column:
+    """Whether a span ended more than the gap before the latest of a column of ``times``."""
+    now = times.agg(F.max(*times.columns)).scalar()
     return (F.col("ended_at") + seconds(gap_seconds) < now).eqNullSafe(True)
 
 
@@ -35,34 +36,41 @@ def start_author_sessions(
 ) -> RunningJob:
     """Keep each author's sessions, which a pause of more than ``gap_seconds`` ends.
 
-    A finished session is appended to ``closed``. An ``open`` one has a row per topic, so that its
-    distinct topics can still be counted. The job's result holds both.
+    A session in ``open`` has a row per topic, so that its distinct topics can still be counted.
+    Whenever that table is folded as a whole, its finished sessions move to ``closed``. The job's
+    result holds both.
     """
     spark = lines.sparkSession
     pin_settings(spark, folder, gap_seconds=gap_seconds)
     closed = AppendTable(
         spark, f"{folder}/closed", f"auteur string, {_SPAN}, posts bigint, topics bigint"
     )
-    still_open = SnapshotTable(
+    still_open = FoldedTable(
         spark, f"{folder}/open", f"auteur string, topic string, {_SPAN}, n bigint"
     )
 
-    def write(posts: DataFrame, batch_id: int) -> None:
-        new = as_spans(posts.where("auteur IS NOT NULL"), "auteur", "topic")
-        spans = new.unionByName(still_open.read(before=batch_id))
-        merged = (
+    def merged(spans: DataFrame) -> DataFrame:
+        return (
             with_session(spans, ["auteur"], gap_seconds)
             .groupBy("auteur", "topic", "started_at", "ended_at")
             .agg(F.expr("sum(n) AS n"))
-            .withColumn("is_over", _is_over(posts, gap_seconds))
         )
-        with cached(merged) as by_topic:
-            closed.append(_summarize(by_topic.where("is_over")), batch_id)
-            still_open.publish(by_topic.where("NOT is_over").drop("is_over"), batch_id)
 
-    decoded = decode_lines(lines).drop("id", "hour", "message", "stickers")
-    query = start_on_posts(decoded, write, folder, live)
-    return RunningJob([query], lambda: closed.read().unionByName(_summarize(still_open.read())))
+    def write(posts: DataFrame, number: int) -> None:
+        intake = still_open.intake_of(number)
+        new = as_spans(posts.where("auteur IS NOT NULL"), "auteur", "topic")
+        # Unless all spans are at hand, a session may have a beginning that is not.
+        is_over = _is_over(posts.select("received_at"), gap_seconds) & F.lit(intake.is_all)
+        spans = merged(new.unionByName(intake.rows.drop("batch")))
+        with cached(spans.withColumn("is_over", is_over)) as by_topic:
+            closed.append_any(_summarize(by_topic.where("is_over")), number)
+            still_open.write(by_topic.where("NOT is_over").drop("is_over"), intake)
+
+    def result() -> DataFrame:
+        return closed.read().unionByName(_summarize(still_open.read(merged)))
+
+    refine = BoardRules({"author": 1, "topic": 1}).without_uncounted
+    return RunningJob([start_on_posts(lines, write, folder, live, refine, in_order=True)], result)
 
 
 def stream_author_sessions(
@@ -82,21 +90,29 @@ def start_expiring_counts(
 ) -> RunningJob:
     """Keep word counts that start afresh after more than ``idle_seconds`` without the word.
 
-    An idle word leaves the table, so the state holds only the recent vocabulary.
+    An idle word leaves the table when its run is next folded, so the state stays within a small
+    multiple of the recent vocabulary.
     """
     pin_settings(lines.sparkSession, folder, idle_seconds=idle_seconds)
-    table = SnapshotTable(lines.sparkSession, f"{folder}/counts", f"word string, {_SPAN}, n bigint")
+    table = FoldedTable(lines.sparkSession, f"{folder}/counts", f"word string, {_SPAN}, n bigint")
 
-    def write(posts: DataFrame, batch_id: int) -> None:
-        spans = as_spans(with_words(posts), "word").unionByName(table.read(before=batch_id))
+    def current(spans: DataFrame) -> DataFrame:
         merged = sessions(spans, ["word"], idle_seconds)
-        table.publish(merged.where(~_is_over(posts, idle_seconds)), batch_id)
+        return merged.where(~_is_over(spans.where("word IS NULL").select("ended_at"), idle_seconds))
+
+    def write(posts: DataFrame, number: int) -> None:
+        intake = table.intake_of(number)
+        # Every post counts as a use of the null word, whose span thus tells the present time.
+        clock = as_spans(posts, "string(NULL) AS word")
+        new = as_spans(with_words(posts), "word").unionByName(clock)
+        table.write(current(new.unionByName(intake.rows.drop("batch"))), intake)
 
     def result() -> DataFrame:
-        return table.read().selectExpr("word", "n", "started_at AS first_at", "ended_at AS last_at")
+        words = table.read(current).where("word IS NOT NULL")
+        return words.selectExpr("word", "n", "started_at AS first_at", "ended_at AS last_at")
 
-    decoded = decode_lines(lines).drop("id", "hour", "topic", "auteur", "stickers")
-    return RunningJob([start_on_posts(decoded, write, folder, live)], result)
+    refine = BoardRules({"word": 1}).without_uncounted
+    return RunningJob([start_on_posts(lines, write, folder, live, refine, in_order=True)], result)
 
 
 def stream_counts_with_expiry(

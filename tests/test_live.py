@@ -1,11 +1,14 @@
 """What the streams publish batch by batch, from all kinds of source. The posts are made up."""
 
+import json
 import logging
 import time
 from datetime import timedelta
+from threading import Timer
 
 import pytest
 
+from postfeed.jobs import all_jobs
 from postfeed.operators.bookmarks import BookmarkStore
 from postfeed.plans.archive.feed import feed_quarantine, read_lines
 from postfeed.plans.boards.standings import archive_counts
@@ -14,7 +17,8 @@ from postfeed.sources.feed import stream_feed
 from postfeed.sources.tables import POST_FIELDS, read_table, stream_table
 from postfeed.streaming.boards import start_boards, stream_all_boards, stream_top_authors
 from postfeed.streaming.counts import stream_resume_counts
-from postfeed.streaming.receiver import stream_author_search
+from postfeed.streaming.fetches import stream_fetch_queue
+from postfeed.streaming.receiver import feed_ingest, stream_author_search, stream_dedup_posts
 from postfeed.streaming.runner import RunningJob, console, quarantine_table
 from postfeed.streaming.scraper import scrape_to_feed, start_pages_to_boards, stream_pages_to_boards
 from postfeed.streaming.sessions import stream_counts_with_expiry
@@ -42,6 +46,31 @@ def test_a_board_does_not_resume_with_other_rules(spark, empty_dir, tmp_path):
         stream_top_authors(spark, empty_dir, str(tmp_path), size=3)
 
 
+@pytest.mark.parametrize("job", [stream_author_search, stream_fetch_queue])
+def test_a_search_or_a_queue_does_not_resume_for_something_else(spark, empty_dir, tmp_path, job):
+    job(spark, empty_dir, str(tmp_path), "ann")
+    with pytest.raises(ValueError, match="use a new folder"):
+        job(spark, empty_dir, str(tmp_path), "bob")
+
+
+@pytest.mark.parametrize(
+    "name",
+    """all_boards top_stickers top_authors top_words top_topics sliding_top_stickers resume_counts
+    topics_by_posted_hour approx_heavy_words pages_to_boards dedup_posts watchlist_alerts""".split(),
+)
+def test_the_raw_rows_are_read_once(spark, odd_dir, monkeypatch, name):
+    read, stop = [], RunningJob.stop
+
+    def note_and_stop(job: RunningJob) -> None:
+        read.extend(batch.numInputRows for query in job.queries for batch in query.recentProgress)
+        stop(job)
+
+    monkeypatch.setattr(RunningJob, "stop", note_and_stop)
+    all_jobs()[f"stream_{name}"](spark, odd_dir)
+    assert sum(read) == len(read_rows(odd_dir, "topic_pages" if "pages" in name else "feed_lines"))
+    assert not spark.streams.active
+
+
 def wait_for(job: RunningJob, rows: set[tuple]) -> None:
     deadline = time.monotonic() + 120
     while not rows <= set(job.result().collect()):
@@ -60,6 +89,17 @@ def test_a_live_job_picks_up_new_files(spark, tmp_path):
         job.stop()
 
 
+def test_an_idle_board_is_printed_again(spark, tmp_path, caplog):
+    source = write_tables(tmp_path / "source", feed_lines=[feed_line(1, auteur="ann")])
+    with caplog.at_level(logging.INFO, console.name):
+        job = start_boards(stream_feed(spark, source), str(tmp_path / "job"), live=True)
+        wait_for(job, {("author", 1, "ann", 1)})
+        Timer(5, job.stop).start()
+        job.wait()
+    shown = [message for message in caplog.messages if "ann" in message]
+    assert (shown[0], shown[-1]) == ("batch 0 author   1. 'ann' 1", "idle author   1. 'ann' 1")
+
+
 def test_the_live_system_starts_before_the_first_page(spark, odd_dir, tmp_path):
     (tmp_path / "topic_pages.parquet").mkdir()
     pages = stream_table(spark, str(tmp_path), "topic_pages", ordered=True)
@@ -85,6 +125,21 @@ def test_text_files_give_the_same_boards_and_quarantine(spark, odd_dir, tmp_path
     assert_rows(set_aside, [{"line": row["line"], "reason": row["reason"]} for row in invalid])
 
 
+def test_text_lines_keep_their_order_and_identity_across_splits_and_restarts(spark, tmp_path):
+    session, source = spark.newSession(), f"lines:{tmp_path}/feed"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    (tmp_path / "feed").mkdir()
+    for name, messages in {"z": ["first", "edited", "edited"], "a": ["first", "later"]}.items():
+        lines = [json.dumps({"id": n, "message": text}) for text in messages for n in range(40)]
+        (tmp_path / "feed" / name).write_text("\n".join(lines) + "\n" * 1500)
+        stored = feed_ingest(session, source, str(tmp_path / "ingest"))
+        firsts = stream_dedup_posts(session, source, str(tmp_path / "dedup"))
+        assert sorted(firsts.select("id", "message").collect()) == [(n, "first") for n in range(40)]
+    blank = quarantine_table(session, str(tmp_path / "ingest")).read()
+    assert stored.select("line_id").union(blank.select("line_id")).distinct().count() == 200 + 2998
+
+
 def test_the_search_stores_all_matches_and_shows_ten(spark, tmp_path, caplog):
     authors = ["ann"] * 12 + ["Ann", "ann ", None]
     lines = [feed_line(n, auteur=name, message=f"post {n}") for n, name in enumerate(authors)]

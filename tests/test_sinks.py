@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from postfeed.sources.files import NewFolder
 from postfeed.sources.scratch import Generations, materialize, write_table
-from postfeed.sources.sinks import AppendTable, SnapshotTable, UpsertTable
+from postfeed.sources.sinks import AppendTable, FoldedTable, SnapshotTable, UpsertTable
 from tests.support.compare import assert_rows
 
 SCHEMA = "key string, n bigint"
@@ -49,8 +49,9 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, monkeypatch)
     assert table.read(before=4).collect() == [("a", 3)]
 
 
-def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "COMPACT_EVERY", 2)
+@pytest.mark.parametrize("small_bytes", [0, FoldedTable.SMALL_BYTES])
+def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(FoldedTable, "SMALL_BYTES", small_bytes)
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.seed(counts(spark, ("kept", 0), (None, 0)))
     table.seed(counts(spark, ("seeded twice", 0)))
@@ -64,6 +65,40 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch):
         assert_rows(table.read(), [{"key": key, "n": n} for key, n in expected.items()])
 
 
+def test_no_rows_need_leave_no_folder(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table.append_any(counts(spark, ("a", 1)).where("n > 1"), 0)
+    assert not list(tmp_path.iterdir()) and table.read(0).collect() == []
+
+
+def test_rows_read_and_written_follow_the_keys_touched(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(spark.range(400_000).selectExpr("md5(string(id)) AS key", "id AS n"))
+    touched = spark.range(5).selectExpr("md5(string(id)) AS key", "-id AS n")
+    for number in range(1, 4):
+        table.upsert(touched.limit(3), number)
+        assert spark.read.parquet(f"{tmp_path}/batch={number}").count() == 3
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    found = UpsertTable(session, str(tmp_path), SCHEMA, ["key"]).read_for(touched)
+    assert sorted(row.n for row in found.collect()) == [-2, -1, 0, 3, 4]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 10_000
+
+
+def test_runs_stay_few_and_replaced_ones_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldedTable, "SMALL_BYTES", 0)
+    monkeypatch.setattr(SnapshotTable, "VERSIONS_KEPT", 1)
+    table = FoldedTable(spark, str(tmp_path), SCHEMA)
+    for number in range(12):
+        intake = table.intake_of(number)
+        new = spark.range(1000, numPartitions=1).selectExpr("uuid() AS key", "id AS n")
+        table.write(new.union(intake.rows.drop("batch")), intake)
+        assert len(table.runs()) <= 4 and len(list(tmp_path.iterdir())) <= 5
+    assert table.read(lambda rows: rows).count() == 12_000
+
+
 def test_nothing_is_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(AnalysisException, match="already exists"):

@@ -1,5 +1,6 @@
 """The streaming jobs give the same result for any batch boundaries, stops and replays."""
 
+from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postfeed.jobs import all_jobs, options_of
 from postfeed.sources import files
+from postfeed.sources.sinks import AppendTable, FoldedTable
 from postfeed.sources.tables import BATCH_BYTES_SETTING, FILES_IN_ORDER_SETTING
 from tests.support.compare import assert_rows, expected_rows, is_exact
 from tests.support.tables import read_rows, write_tables
@@ -16,16 +18,16 @@ from tests.support.tables import read_rows, write_tables
 JOBS = all_jobs()
 STREAMS = [name for name, job in JOBS.items() if "live" in options_of(job) and is_exact(job)]
 
-# The other jobs get their input in no order at all.
+# These jobs, each with its main log. The others get their input in no order at all.
 NEED_TIME_ORDER = {
-    "scrape_to_feed",
-    "stream_author_sessions",
-    "stream_counts_with_expiry",
-    "stream_dedup_posts",
-    "stream_link_fetch_match",
-    "stream_pages_to_boards",
-    "stream_posts_since_bookmark",
-    "stream_watchlist_alerts",
+    "scrape_to_feed": "topic_pages",
+    "stream_author_sessions": "feed_lines",
+    "stream_counts_with_expiry": "feed_lines",
+    "stream_dedup_posts": "feed_lines",
+    "stream_link_fetch_match": "topic_pages",
+    "stream_pages_to_boards": "topic_pages",
+    "stream_posts_since_bookmark": "topic_polls",
+    "stream_watchlist_alerts": "feed_lines",
 }
 LOG_ORDER = {
     "feed_lines": ("received_at", "line_id"),
@@ -109,18 +111,67 @@ def test_a_stop_between_two_tables_of_a_batch(spark, odd_dir, tmp_path, monkeypa
     assert_rows(job(spark, str(source), output), expected_rows(job, odd_dir))
 
 
-@pytest.mark.parametrize(("promised", "batches"), [("true", 3), ("false", 1)])
-def test_an_ordered_backlog_is_split_only_if_its_files_are_in_order(
-    spark, odd_dir, tmp_path, promised, batches
-):
+def test_files_that_are_promised_in_order_are_taken_one_by_one(spark, odd_dir, tmp_path):
     session, job = spark.newSession(), JOBS["stream_dedup_posts"]
     session.conf.set(BATCH_BYTES_SETTING, "1")
-    session.conf.set(FILES_IN_ORDER_SETTING, promised)
-    shares = [(0, 0.3), (0.3, 0.6), (0.6, 1)]
-    for start, end in shares if promised == "true" else reversed(shares):
+    session.conf.set(FILES_IN_ORDER_SETTING, "true")
+    for start, end in [(0, 0.3), (0.3, 0.6), (0.6, 1)]:
         source = deliver(odd_dir, tmp_path / "source", True, start, end)
     assert_rows(job(session, source, str(tmp_path / "job")), expected_rows(job, odd_dir))
-    assert len(list((tmp_path / "job" / "posts").glob("batch=*"))) == batches
+    assert len(list((tmp_path / "job" / "posts").glob("batch=*"))) == 3
+
+
+def shuffled_backlog(spark, whole: str, folder: Path, log: str):
+    """Files in no order of time, and a session to which the one ``log`` is about three batches."""
+    for start, end in [(0.6, 1), (0, 0.3), (0.3, 0.6)]:
+        source = deliver(whole, folder, False, start, end)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, files.size(spark, f"{source}/{log}.parquet") // 3)
+    return session, source
+
+
+@pytest.mark.parametrize(("name", "log"), NEED_TIME_ORDER.items())
+def test_a_shuffled_backlog_is_committed_range_by_range(spark, odd_dir, tmp_path, name, log):
+    session, source = shuffled_backlog(spark, odd_dir, tmp_path / "source", log)
+    result = JOBS[name](session, source, str(tmp_path / "job"))
+    assert_rows(result, expected_rows(JOBS[name], odd_dir))
+    assert len(list(tmp_path.glob("job/**/backlog/batch=0/done-*"))) >= 2
+    assert not list(tmp_path.glob("job/**/backlog/batch=0/rows"))
+
+
+def test_a_stop_within_a_backlog_resumes_at_the_last_range(spark, odd_dir, tmp_path, monkeypatch):
+    session, source = shuffled_backlog(spark, odd_dir, tmp_path / "source", "topic_polls")
+    job, append, numbers = JOBS["stream_posts_since_bookmark"], AppendTable.append, []
+
+    def append_and_fail_once(table, rows, number):
+        numbers.append(number)
+        append(table, rows, number)
+        if numbers == [0, 1]:
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(AppendTable, "append", append_and_fail_once)
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        job(session, source, str(tmp_path / "job"))
+    assert_rows(job(spark, source, str(tmp_path / "job")), expected_rows(job, odd_dir))
+    assert numbers[:4] == [0, 1, 1, 2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_author_sessions",
+        "stream_counts_with_expiry",
+        "stream_link_fetch_match",
+        "stream_posts_since_bookmark",
+        "stream_sliding_top_stickers",
+    ],
+)
+def test_state_that_lies_in_several_runs(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(FoldedTable, "SMALL_BYTES", 0)
+    for start, end in pairwise([0, 0.3, 0.6, 0.8, 1]):
+        source = deliver(odd_dir, tmp_path / "source", True, start, end)
+        result = JOBS[name](spark, source, str(tmp_path / "job"))
+    assert_rows(result, expected_rows(JOBS[name], odd_dir))
 
 
 def test_links_and_fetches_may_overtake_each_other(large_scale_spark, odd_dir, tmp_path):
