@@ -119,7 +119,10 @@ def _points_in_balls(rows: DataFrame, family: LatticeHash, limit: float, tile: i
 
 def _balls(points: DataFrame) -> DataFrame:
     extents = points.groupBy("ball").agg(
-        F.max("angle").alias("radius"), F.sum("weight").alias("weight"), F.min("node").alias("head")
+        F.max("angle").alias("radius"),
+        F.sum("weight").alias("weight"),
+        F.min("node").alias("head"),
+        F.max("slice").alias("last_slice"),
     )
     centres = points.select("node", "label", "vector", "norm")
     return materialize(extents.join(centres, F.expr("node = ball DIV 2")).drop("node"))
@@ -142,7 +145,7 @@ def _judge_balls(candidates: DataFrame, balls: DataFrame, limit: float) -> DataF
     measured = comparable.select(
         "a",
         "b",
-        *[F.struct(f"{side}.head", f"{side}.weight").alias(side) for side in ("one", "other")],
+        *[F.col(side).dropFields("label", "vector").alias(side) for side in ("one", "other")],
         F.expr(f"one.radius + other.radius + {_ANGLE_MARGIN} AS slack"),
         F.explode(F.array(_angle("one", "other"))).alias("gap"),
     )
@@ -163,16 +166,17 @@ def _linked_in_bulk(points: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _tiles(points: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each slice of one ball beside each of the other, so that two points meet in one tile only."""
-    involved = points.join(pairs.selectExpr("explode(array(a, b)) AS ball"), "ball", "left_semi")
-    members = F.collect_list(F.struct("node", "weight", "vector")).alias("members")
-    sliced = materialize(involved.groupBy("ball", "slice").agg(members))
-    sides = [sliced.toDF(ball, f"{ball}_slice", f"{ball}_members") for ball in "ab"]
     # Tiles are listed by number first, so that those of two large balls spread over many tasks.
-    listed = pairs.select("a", "b")
-    for ball, side in zip("ab", sides):
-        listed = listed.join(side.drop(f"{ball}_members"), ball)
-    listed = listed.where("a < b OR a_slice <= b_slice")
-    for ball, side in zip("ab", sides):
+    listed = (
+        pairs.withColumn("a_slice", F.expr("explode(sequence(0L, one.last_slice))"))
+        .selectExpr("a", "a_slice", "b", "explode(sequence(0L, other.last_slice)) AS b_slice")
+        .where("a < b OR a_slice <= b_slice")
+    )
+    wanted = listed.selectExpr("stack(2, a, a_slice, b, b_slice) AS (ball, slice)").distinct()
+    involved = points.join(wanted, ["ball", "slice"], "left_semi").groupBy("ball", "slice")
+    sliced = materialize(involved.agg(F.expr("collect_list(struct(node, weight, vector)) members")))
+    for ball in "ab":
+        side = sliced.toDF(ball, f"{ball}_slice", f"{ball}_members")
         listed = listed.join(side, [ball, f"{ball}_slice"])
     return listed.selectExpr("a_members", "b_members", "a = b AND a_slice = b_slice AS is_own")
 
