@@ -1,8 +1,13 @@
 """Hours in which a topic or an author looks like a raid or like a bot gaming the boards.
 
 Three signals are counted per hour: ``surge`` (posts), ``repetition`` (posts that repeat a message
-of that hour) and ``sticker_spam`` (hosted stickers). What to expect is learned from the same
-topic's or author's other hours, pulled towards the rate of all of them where these are few.
+of that hour) and ``sticker_spam`` (hosted stickers).
+
+Hours are first held against the whole population, in which every topic or author has one vote. An
+hour whose posts are far more repetitive or laden than anybody's is suspect, however long that goes
+on. What to expect is then learned from the same topic's or author's other hours that are not
+suspect, pulled towards the common rate where these are few. So a steady bot never becomes its own
+norm, while a topic that is merely busy does.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +21,11 @@ from postfeed.sources.tables import read_archive
 
 # The common rate weighs as much as this many of the item's own hours or posts.
 _PRIOR_EXPOSURE = 5
+# People differ, so this multiple of the population's rate per post raises no suspicion. Nor does
+# the least rate: in any crowd, some short answers coincide.
+_PERSONAL_LEEWAY, _LEAST_RATE = 4, 0.1
+
+_DEVIANCE = "2 * (zeroifnull(observed * ln(observed / expected)) - observed + expected) AS deviance"
 
 
 def hourly_signals(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
@@ -47,29 +57,44 @@ def hourly_signals(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFram
     )
 
 
-def _with_common(rows: DataFrame, measure: str) -> DataFrame:
+def _with_common(rows: DataFrame, measure: str, of: DataFrame | None = None) -> DataFrame:
     # One row per kind and signal: six in all.
-    common = rows.groupBy("kind", "signal").agg(F.expr(measure))
+    common = (rows if of is None else of).groupBy("kind", "signal").agg(F.expr(measure))
     return rows.join(F.broadcast(common), ["kind", "signal"])
 
 
+def _with_suspicion(hourly: DataFrame, threshold: float) -> DataFrame:
+    """Add ``trust``: 0 for all signals of an hour that is suspect by one of them, and else 1."""
+    items = hourly.groupBy("kind", "signal", "item").agg(F.expr("sum(observed) / sum(exposure) own"))
+    allowed = _with_common(hourly, "(sum(own) + 1) / count(*) AS typical", items).selectExpr(
+        "*", f"exposure * greatest(typical * {_PERSONAL_LEEWAY}, {_LEAST_RATE}) expected", _DEVIANCE
+    )
+    is_odd = F.expr("signal != 'surge' AND observed > expected") & (F.sqrt("deviance") >= threshold)
+    is_suspect = F.bool_or(is_odd).over(Window.partitionBy("kind", "item", "hour_start"))
+    return materialize(allowed.select(*hourly.columns, (~is_suspect).cast("int").alias("trust")))
+
+
 def anomalies(hourly: DataFrame, threshold: float = 6.0) -> DataFrame:
     """The hourly signals that exceed what is ``expected`` by a ``score`` of ``threshold`` or more.
 
     The score is the Poisson deviance residual, divided by the residuals' usual spread where people
     are burstier than Poisson, so it reads like a number of standard deviations.
     """
-    signals = _with_common(hourly, "(sum(observed) + 1) / sum(exposure) AS rate")
+    marked = _with_suspicion(hourly, threshold)
+    signals = _with_common(marked, "(sum(trust * observed) + 1) / (sum(trust * exposure) + 1) rate")
     # One row per hour, so even the busiest item's window is bounded by the calendar.
     own = Window.partitionBy("kind", "item", "signal")
-    others = {f"other_{c}": F.sum(c).over(own) - F.col(c) for c in ("observed", "exposure")}
+    trusted = {name: F.col(name) * F.col("trust") for name in ("observed", "exposure")}
+    others = {f"other_{name}": F.sum(value).over(own) - value for name, value in trusted.items()}
     residuals = signals.withColumns(others).selectExpr(
         "*",
         f"exposure * (other_observed + {_PRIOR_EXPOSURE} * rate)"
         f" / (other_exposure + {_PRIOR_EXPOSURE}) AS expected",
-        "2 * (zeroifnull(observed * ln(observed / expected)) - observed + expected) AS deviance",
+        _DEVIANCE,
     )
-    scaled = _with_common(residuals, "greatest(avg(deviance), 1) AS spread")
+    # No hour adds more to the spread than one that is just flagged.
+    usual = f"avg(least(deviance, {float(threshold) ** 2})) FILTER (WHERE trust = 1)"
+    scaled = _with_common(residuals, f"greatest({usual}, 1) AS spread")
     scored = scaled.where("observed > expected").selectExpr("*", "sqrt(deviance / spread) AS score")
     columns = ["kind", "item", "hour_start", "signal", "posts", "observed", "expected", "score"]
     return scored.where(F.col("score").between(threshold, float("inf"))).select(columns)

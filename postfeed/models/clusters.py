@@ -1,6 +1,6 @@
 """Spherical k-means on TF-IDF vectors, for grouping topics or authors by what they post.
 
-Features are hashed into a fixed number of slots, which bounds each vector and the model. Spark's
+Features are hashed into a chosen number of slots, which bounds each vector and the model. Spark's
 own KMeans seeds from single rows, which share almost nothing when rows are this sparse, and its
 result depends on the partitioning. Here the first centres average a split by hash, and sums are
 taken in whole numbers, so the same input always gives the same clusters.
@@ -8,7 +8,7 @@ taken in whole numbers, so the same input always gives the same clusters.
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +21,16 @@ from postfeed.operators.items import count_by
 # The task-side helpers travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLOTS = 1 << 18
+# The default width. A model takes up to 8 bytes per slot and cluster in every task.
+SLOTS = 1 << 20
 
-_MODEL_SCHEMA = "slot bigint, idf double, centres array<double>"
+_MODEL_SCHEMA = "width bigint, slot bigint, idf double, centres array<double>"
 _FIXED_POINT = 1 << 20
-_MAX_PASSES = 20
-_SETTLED_COSINE = 0.995
-# Rarer features say little about similarity and tie each row to whatever centre it is part of.
-_MIN_HOLDERS = 5
 
 
-def as_vectors(occurrences: DataFrame, key: str, feature: str) -> DataFrame:
+def as_vectors(occurrences: DataFrame, key: str, feature: str, width: int = SLOTS) -> DataFrame:
     """One row per ``key`` with its sorted ``slots``, their ``counts`` and the ``total`` count."""
-    slotted = count_by(occurrences, key, F.expr(f"pmod(hash({feature}), {SLOTS}) AS slot"))
+    slotted = count_by(occurrences, key, F.expr(f"pmod(hash({feature}), {int(width)}) AS slot"))
     gathered = slotted.groupBy(key).agg(
         F.expr("sort_array(collect_list(struct(slot, n))) AS held"), F.expr("sum(n) AS total")
     )
@@ -42,8 +39,9 @@ def as_vectors(occurrences: DataFrame, key: str, feature: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Clusters:
-    """The slots in use, their inverse frequencies, and one unit-length centre per cluster."""
+    """Of ``width`` slots those in use, their inverse frequencies, and a unit centre per cluster."""
 
+    width: int
     slots: np.ndarray
     idf: np.ndarray
     centres: np.ndarray
@@ -54,7 +52,7 @@ class Clusters:
         A row that shares nothing with any centre goes to a cluster chosen by its ``lot``.
         """
         rows, clusters = batch.num_rows, len(self.centres)
-        column_of = np.full(SLOTS, -1)
+        column_of = np.full(self.width, -1, np.int32)
         column_of[self.slots] = np.arange(len(self.slots))
         column = column_of[batch["slots"].flatten().to_numpy()]
         known = column >= 0
@@ -71,22 +69,35 @@ def _with_lot(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("lot", F.xxhash64("slots", "counts"))
 
 
-def fit(vectors: DataFrame, clusters: int) -> Clusters:
-    """Cluster stored vectors. A pass reads them once and shuffles only each task's sums."""
-    rows = vectors.count()
+def fit(
+    vectors: DataFrame,
+    clusters: int,
+    width: int = SLOTS,
+    min_holders: int = 2,
+    tolerance: float = 0.002,
+    max_passes: int = 200,
+) -> Clusters:
+    """Cluster stored vectors until no centre turns by more than ``tolerance`` in cosine.
+
+    A pass reads the vectors once and shuffles only each task's sums. Not settling within
+    ``max_passes`` is an error. A feature needs ``min_holders`` rows: one that a single row has makes
+    no two rows alike, and only ties that row to whatever centre it is part of.
+    """
     holders = count_by(vectors.selectExpr("explode(slots) AS slot"), "slot")
-    common = holders.where(f"n >= {min(_MIN_HOLDERS, rows // 20)}").toArrow().sort_by("slot")
-    slots, idf = common["slot"].to_numpy(), np.log((rows + 1) / common["n"].to_numpy())
-    model = Clusters(slots, idf, np.zeros((clusters, len(slots))))
-    for _ in range(_MAX_PASSES if len(slots) else 0):
-        before, model = model, Clusters(slots, idf, _centres(_cluster_sums(vectors, model)))
-        if (before.centres * model.centres).sum(axis=1).min() >= _SETTLED_COSINE:
-            break
-    return model
+    common = holders.where(F.col("n") >= min_holders).toArrow().sort_by("slot")
+    slots, idf = common["slot"].to_numpy(), np.log((vectors.count() + 1) / common["n"].to_numpy())
+    model = Clusters(width, slots, idf, np.zeros((clusters, len(slots))))
+    if not len(slots):
+        return model
+    for _ in range(max_passes):
+        before, model = model, replace(model, centres=_centres(_cluster_sums(vectors, model)))
+        if (before.centres * model.centres).sum(axis=1).min() >= 1 - tolerance:
+            return model
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
 def _share(spark: SparkSession, model: Clusters) -> Broadcast:
-    """Broadcast the model's arrays, which hold at most ``SLOTS`` numbers per cluster."""
+    """Broadcast the model's arrays, which hold at most ``width`` numbers per cluster."""
     return spark.sparkContext.broadcast(vars(model))
 
 
@@ -135,13 +146,16 @@ def save(spark: SparkSession, model: Clusters, path: str) -> None:
     """Write the model as a table with one row per slot in use."""
     centres = pa.FixedSizeListArray.from_arrays(model.centres.T.ravel(), len(model.centres))
     columns = [model.slots.astype(np.int64), model.idf, centres.cast(pa.list_(pa.float64()))]
-    table = pa.table(columns, names=["slot", "idf", "centres"])
+    widths = np.full(len(model.slots), model.width)
+    table = pa.table([widths, *columns], names=["width", "slot", "idf", "centres"])
     spark.createDataFrame(table, _MODEL_SCHEMA).coalesce(1).write.parquet(path)
 
 
-def load(spark: SparkSession, path: str) -> Clusters:
-    """Read a model that ``save`` wrote."""
+def load(spark: SparkSession, path: str, width: int = SLOTS) -> Clusters:
+    """Read a model that ``save`` wrote, for use with vectors of that same ``width``."""
     table = spark.read.schema(_MODEL_SCHEMA).parquet(path).toArrow().sort_by("slot")
+    if (table["width"].to_numpy() != width).any():
+        raise ValueError(f"the model in {path} has {table['width'][0]} slots, not {width}")
     flat = table["centres"].combine_chunks().flatten().to_numpy()
     centres = flat.reshape(table.num_rows, -1).T if table.num_rows else np.zeros((1, 0))
-    return Clusters(table["slot"].to_numpy(), table["idf"].to_numpy(), centres.copy())
+    return Clusters(width, table["slot"].to_numpy(), table["idf"].to_numpy(), centres.copy())

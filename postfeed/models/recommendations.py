@@ -23,11 +23,17 @@ def _used(posts: DataFrame, prefix: str) -> DataFrame:
     return with_stickers(posts, prefix).select("auteur", "sticker").distinct()
 
 
-def train(posts: DataFrame, path: str, prefix: str = STICKER_PREFIX, tastes: int = 12) -> None:
+def train(
+    posts: DataFrame,
+    path: str,
+    prefix: str = STICKER_PREFIX,
+    tastes: int = 12,
+    slots: int = clusters.SLOTS,
+) -> None:
     """Write each author's taste, and each taste's ranking of all stickers."""
     items = with_items(posts, BoardRules({"sticker": 1, "word": 1}, prefix))
-    vectors = materialize(clusters.as_vectors(items, "auteur", "item"))
-    members = clusters.assign(vectors, clusters.fit(vectors, tastes))
+    vectors = materialize(clusters.as_vectors(items, "auteur", "item", slots))
+    members = clusters.assign(vectors, clusters.fit(vectors, tastes, slots))
     members.selectExpr("key AS auteur", "cluster AS taste").write.parquet(f"{path}/tastes")
 
     per_taste = F.array(*[F.expr(f"count_if(taste = {taste})") for taste in range(tastes)])
@@ -70,12 +76,13 @@ def sticker_recommendations(
     model: str | None = None,
     size: int = 5,
     prefix: str = STICKER_PREFIX,
+    slots: int = clusters.SLOTS,
 ) -> DataFrame:
     """Recommend unused stickers to each author, and mark those posted in the test week as hits."""
     posts = materialize(distinct_posts(read_archive(spark, source)).drop("id", "hour", "topic"))
     is_test = F.col("received_at") >= holdout_start(posts, "received_at")
     training = posts.where(~is_test).where("auteur IS NOT NULL")
-    path = saved_model(spark, model, lambda to: train(training, to, prefix))
+    path = saved_model(spark, model, lambda to: train(training, to, prefix, slots=slots))
     offers = recommend(_used(training, prefix), path, size)
     later = _used(posts.where(is_test), prefix).withColumn("hit", F.lit(True))
     checked = offers.join(later, ["auteur", "sticker"], "left")

@@ -1,7 +1,8 @@
 """Stickers that go with a message.
 
 A sticker's score is its share of all posts, plus for each term of the message how much more often
-posts with that term hold it. Only associations that chance would hardly produce are kept.
+posts with that term hold it. An association is part of the model if it passes a significance
+test, whose strictness ``min_z`` is in standard deviations above chance.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +11,17 @@ from pyspark.sql import functions as F
 from postfeed.functions.text import raw_terms
 from postfeed.functions.urls import STICKER_PREFIX, hosted
 from postfeed.models.holdout import holdout_start, saved_model
+from postfeed.operators.baskets import SLICE_WIDTH, in_tiles
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by
-from postfeed.operators.joins import lookup
+from postfeed.operators.joins import lookup, with_group_totals
 from postfeed.operators.ranking import top_per_group
 from postfeed.session import shuffle_partitions
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_archive
 
-_MIN_TOGETHER = 3
-_MIN_Z_SCORE = 2
-_MIN_EVIDENCE = 0.001
+MIN_Z = 2.0
+
 # Evidence is diluted as if this many more posts had held the term, which discounts rare terms.
 _SMOOTHING_POSTS = 50
 
@@ -29,7 +30,7 @@ def _distinct_terms() -> Column:
     return F.array_distinct(raw_terms(F.expr("lower(coalesce(message, ''))")))
 
 
-def train(posts: DataFrame, path: str) -> None:
+def train(posts: DataFrame, path: str, min_z: float = MIN_Z) -> None:
     """Write the model for ``posts``, each with a message and its distinct hosted ``stickers``."""
     sticker = F.explode("stickers").alias("sticker")
     prior = (F.col("n") / posts.agg(F.count("*")).scalar()).alias("prior")
@@ -37,23 +38,25 @@ def train(posts: DataFrame, path: str) -> None:
     priors = write_table(priors, f"{path}/priors")
 
     # A pasted post is split up once, however often it is repeated.
-    terms = count_by(posts, "message", "stickers").withColumn("term", F.explode(_distinct_terms()))
-    pairs = terms.select("term", sticker, "n")
+    unique = count_by(posts, "message", "stickers")
+    split = materialize(unique.select(_distinct_terms().alias("terms"), "stickers", "n"))
+    term = F.explode("terms").alias("term")
+    pairs = in_tiles(split, "terms", "stickers").select("*", term).select("term", sticker, "n")
     together = pairs.groupBy("term", "sticker").agg(F.sum("n").alias("n"))
-    term_posts = terms.groupBy("term").agg(F.sum("n").alias("term_posts"))
-    measured = lookup(together.where(f"n >= {_MIN_TOGETHER}"), term_posts, ["term"])
-    (
-        lookup(measured, priors, ["sticker"])
-        .selectExpr(
-            "*",
-            "term_posts * prior AS expected",
-            f"(n - expected) / (term_posts + {_SMOOTHING_POSTS}) AS evidence",
-        )
-        .where(f"n - expected >= {_MIN_Z_SCORE} * sqrt(expected + 1)")
-        .where(f"evidence >= {_MIN_EVIDENCE}")
-        .select("term", "sticker", "evidence", "prior")
-        .write.parquet(f"{path}/associations")
+    term_posts = split.select(term, "n").groupBy("term").agg(F.sum("n").alias("term_posts"))
+    # The test below implies this, and so spares the joins most pairs.
+    possible = together.where(F.col("n") > min_z)
+    significant = (
+        lookup(lookup(possible, term_posts, ["term"]), priors, ["sticker"])
+        .withColumn("expected", F.expr("term_posts * prior"))
+        .where(F.expr("(n - expected) / sqrt(expected + 1)") >= min_z)
+        .withColumn("evidence", F.expr(f"(n - expected) / (term_posts + {_SMOOTHING_POSTS})"))
     )
+    # A term's stickers are stored in slices, so that no row of a join fans out widely.
+    slices = F.expr(f"ceil(count(*) / {SLICE_WIDTH})")
+    sized = with_group_totals(materialize(significant), ["term"], slices=slices)
+    columns = ["term", "slices", "pmod(xxhash64(sticker), slices) AS slice", "sticker"]
+    sized.selectExpr(*columns, "evidence", "prior").write.parquet(f"{path}/associations")
 
 
 def suggest(messages: DataFrame, path: str, size: int = 5) -> DataFrame:
@@ -63,17 +66,19 @@ def suggest(messages: DataFrame, path: str, size: int = 5) -> DataFrame:
     """
     read = messages.sparkSession.read
     priors = read.schema("sticker string, prior double").parquet(f"{path}/priors")
-    associations = read.schema("term string, sticker string, evidence double, prior double")
-    associations = associations.parquet(f"{path}/associations")
+    schema = "term string, slices long, slice long, sticker string, evidence double, prior double"
+    associations = read.schema(schema).parquet(f"{path}/associations")
 
-    # The most common stickers come in through the empty term, which every message gets.
-    common = priors.orderBy(F.desc("prior"), "sticker").limit(size)
-    model = associations.unionByName(common.selectExpr("*", "'' AS term", "0D AS evidence"))
-    terms = F.explode(F.array_append(_distinct_terms(), "")).alias("term")
-    # If the model is small enough to broadcast, a message's candidates never leave their task.
-    # They far outweigh the messages, so the number of tasks is not left to adaptive execution.
+    # Candidates far outweigh messages, so the number of tasks is not left to adaptive execution.
     spread = messages.repartition(shuffle_partitions(messages.sparkSession), "id")
-    candidates = spread.select("id", terms).join(model, "term")
+    terms = spread.select("id", F.explode(_distinct_terms()).alias("term"))
+    known = lookup(terms, associations.select("term", "slices").distinct(), ["term"])
+    wanted = known.selectExpr("id", "term", "explode(sequence(0L, slices - 1)) AS slice")
+    evident = wanted.join(associations, ["term", "slice"])
+    common = priors.orderBy(F.desc("prior"), "sticker").limit(size)
+    listed = common.agg(F.expr("collect_list(struct(sticker, prior, 0D AS evidence))")).scalar()
+    usual = messages.withColumn("usual", listed).select("id", F.inline("usual"))
+    candidates = evident.select(usual.columns).union(usual)
     # Rounding keeps the order of additions from deciding ties.
     score = F.expr("rint((max(prior) + sum(evidence)) * 1e12) AS score")
     scored = candidates.groupBy("id", "sticker").agg(score)
@@ -88,6 +93,7 @@ def sticker_from_text(
     model: str | None = None,
     size: int = 5,
     prefix: str = STICKER_PREFIX,
+    min_z: float = MIN_Z,
 ) -> DataFrame:
     """Suggest stickers for the test week's messages, and mark the posts that hold one as hits."""
     posts = distinct_posts(read_archive(spark, source))
@@ -95,7 +101,7 @@ def sticker_from_text(
     stickers = F.array_distinct(hosted("stickers", prefix)).alias("stickers")
     posts = posts.select("id", "received_at", "message", stickers)
     posts = materialize(posts.where("size(stickers) > 0"))
-    path = saved_model(spark, model, lambda to: train(posts.where(~is_test), to))
+    path = saved_model(spark, model, lambda to: train(posts.where(~is_test), to, min_z))
     test = posts.where(is_test)
     checked = test.join(suggest(test, path, size), "id", "left")
     return checked.withColumn("suggested", F.coalesce("suggested", F.array())).selectExpr(

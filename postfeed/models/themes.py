@@ -12,27 +12,36 @@ from postfeed.sources.tables import read_archive
 
 
 def themed_topics(
-    archive: DataFrame, model: str | None = None, themes: int = 8, min_words: int = 50
+    archive: DataFrame,
+    model: str | None = None,
+    themes: int = 8,
+    min_words: int = 50,
+    slots: int = clusters.SLOTS,
 ) -> DataFrame:
     """The ``theme`` of each topic with at least ``min_words`` word occurrences.
 
     The themes are learned from these topics unless the ``model`` folder already holds some, so new
-    topics can be assigned to the themes of an earlier run.
+    topics can be assigned to the themes of an earlier run. Words are hashed into ``slots``, which
+    should be several times the vocabulary.
     """
     spark = archive.sparkSession
     words = with_words(distinct_posts(archive).where("topic IS NOT NULL"))
-    vectors = clusters.as_vectors(words, "topic", "word")
+    vectors = clusters.as_vectors(words, "topic", "word", slots)
     vectors = materialize(vectors.where(F.col("total") >= min_words))
 
     def train(path: str) -> None:
-        clusters.save(spark, clusters.fit(vectors, themes), path)
+        clusters.save(spark, clusters.fit(vectors, themes, slots), path)
 
-    learned = clusters.load(spark, saved_model(spark, model, train))
+    learned = clusters.load(spark, saved_model(spark, model, train), slots)
     return clusters.assign(vectors, learned).toDF("topic", "words", "theme")
 
 
 def topic_themes(
-    spark: SparkSession, source: str, model: str | None = None, themes: int = 8
+    spark: SparkSession,
+    source: str,
+    model: str | None = None,
+    themes: int = 8,
+    slots: int = clusters.SLOTS,
 ) -> DataFrame:
     """Cluster topics into themes by their vocabulary."""
-    return themed_topics(read_archive(spark, source), model, themes)
+    return themed_topics(read_archive(spark, source), model, themes, slots=slots)

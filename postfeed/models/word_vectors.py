@@ -1,10 +1,12 @@
 """Word vectors and each word's nearest words, to explain the slang on the word board.
 
-A word is described by the words around it: their positive pointwise mutual information, hashed into
-a fixed number of slots and reduced to the principal components. Unlike Word2Vec, whose whole
-vocabulary must fit one machine, this keeps the vocabulary distributed throughout.
+A word is described by its positive pointwise mutual information with every term around it. These
+exact weights are projected at random into a fixed number of slots, which keeps the angles between
+words to the same precision for a vocabulary of any size, and reduced to their principal components.
+Unlike Word2Vec, whose whole vocabulary must fit one machine, all of this stays distributed.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 from postfeed.functions.text import is_word, raw_terms
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by
+from postfeed.operators.joins import lookup, with_group_totals
 from postfeed.operators.ordered import running_sum, scan
 from postfeed.operators.ranking import top_per_group
-from postfeed.sources.scratch import materialize
+from postfeed.session import shuffle_partitions
+from postfeed.sources.scratch import Generations, materialize
 from postfeed.sources.tables import read_archive
 
 # The task-side helpers travel with the tasks, so executors need not have the package installed.
@@ -30,23 +34,34 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CONTEXT_SLOTS = 1024
 
 _SIGNATURE_BITS = 48
+# Recall is measured on so many words, whose true neighbours are found by reading all vectors.
+_PROBE_WORDS = 500
+_FIRST_ORDERINGS, _MOST_ORDERINGS_AT_ONCE = 4, 64
 
+_PAIRS = "word string, neighbour string, similarity double"
 
-def _contexts(posts: DataFrame, reach: int, min_contexts: int) -> DataFrame:
-    """Per long lower-cased word, the ``slots`` of the words within ``reach``, and their counts."""
-    words = F.filter(raw_terms(F.lower("message")), lambda term: is_word(term)).alias("words")
+
+def _contexts(posts: DataFrame, reach: int, slots: int) -> DataFrame:
+    """Per long lower-cased word, the ``slots`` of the terms within ``reach``, and their weights."""
     offsets = F.lit([offset for offset in range(-reach, reach + 1) if offset])
     near = (
-        posts.select(words)
-        .selectExpr("words", "posexplode(words) AS (at, word)")
+        posts.select(raw_terms(F.lower("message")).alias("terms"))
+        .selectExpr("terms", "posexplode(terms) AS (at, word)")
+        .where(is_word("word"))
         .withColumn("offset", F.explode(offsets))
-        .where("at + offset BETWEEN 0 AND size(words) - 1")
-        .selectExpr("word", f"pmod(hash(words[at + offset]), {CONTEXT_SLOTS}) AS slot")
+        .where("at + offset BETWEEN 0 AND size(terms) - 1")
+        .selectExpr("word", "xxhash64(terms[at + offset]) AS context")
     )
-    gathered = count_by(near, "word", "slot").groupBy("word")
-    gathered = gathered.agg(F.expr("collect_list(struct(slot, n)) AS held"), F.expr("sum(n) AS n"))
-    known = gathered.where(f"n >= {min_contexts}")
-    return known.selectExpr("word", "held.slot AS slots", "held.n AS counts")
+    pairs = materialize(count_by(near, "word", "context"))
+    of_word = with_group_totals(pairs, ["word"], of_word=F.sum("n"))
+    of_context = pairs.groupBy("context").agg(F.sum("n").alias("of_context"))
+    lift = F.expr("n / of_word / of_context") * pairs.agg(F.sum("n")).scalar()
+    # Each context has a random sign, so those that share a slot cancel out and do not pile up.
+    weight = F.greatest(F.log(lift), F.lit(0)) * F.signum("context")
+    slotted = lookup(of_word, of_context, ["context"]).withColumn("slot", F.pmod("context", slots))
+    cells = slotted.groupBy("word", "slot").agg(F.round(F.sum(weight), 6).alias("weight"))
+    gathered = cells.groupBy("word").agg(F.expr("collect_list(struct(slot, weight)) AS held"))
+    return gathered.selectExpr("word", "held.slot AS slots", "held.weight AS weights")
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -61,93 +76,132 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _associations(batch: pa.RecordBatch, slot_share: np.ndarray) -> np.ndarray:
-    """The rows' positive pointwise mutual information with each slot, centred and of length 1."""
-    counts = np.zeros((batch.num_rows, CONTEXT_SLOTS), np.float32)
+def _associations(batch: pa.RecordBatch, slots: int) -> np.ndarray:
+    """The rows' weights in each slot, of length 1."""
+    weights = np.zeros((batch.num_rows, slots), np.float32)
     cells = batch["slots"].value_parent_indices().to_numpy(), batch["slots"].flatten().to_numpy()
-    counts[cells] = batch["counts"].flatten().to_numpy()
-    information = np.log(np.maximum(counts / counts.sum(axis=1, keepdims=True) / slot_share, 1))
-    return _unit(information - information.mean(axis=1, keepdims=True))
+    weights[cells] = batch["weights"].flatten().to_numpy()
+    return _unit(weights)
 
 
 def word_vectors(
-    posts: DataFrame, dimensions: int = 32, reach: int = 3, min_contexts: int = 30
+    posts: DataFrame, dimensions: int = 32, reach: int = 3, slots: int = CONTEXT_SLOTS
 ) -> DataFrame:
-    """A unit ``vector`` for each ``word`` seen next to others at least ``min_contexts`` times."""
-    contexts = materialize(_contexts(posts, reach, min_contexts))
-    cells = contexts.selectExpr("inline(arrays_zip(slots, counts))")
-    per_slot = cells.groupBy("slots").agg(F.expr("sum(counts) AS n")).toArrow()
-    totals = np.ones(CONTEXT_SLOTS, np.float32)
-    totals[per_slot["slots"].to_numpy()] += per_slot["n"].to_numpy()
-    slot_share = totals / totals.sum()
+    """A unit ``vector`` for every long ``word`` that was ever seen next to another term."""
+    contexts = materialize(_contexts(posts, reach, slots))
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((CONTEXT_SLOTS, CONTEXT_SLOTS))
+        gram = np.zeros((slots, slots))
         for batch in batches:
-            rows = _associations(batch, slot_share)
+            rows = _associations(batch, slots)
             gram += rows.T @ rows
-        yield pa.record_batch({"slot": np.arange(CONTEXT_SLOTS), "part": _lists(gram)})
+        yield pa.record_batch({"slot": np.arange(slots), "part": _lists(gram)})
 
     whole = vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("whole")
     summed = contexts.mapInArrow(products, "slot bigint, part array<double>").groupBy("slot")
     summed = summed.agg(whole).toArrow()
-    gram = np.zeros((CONTEXT_SLOTS, CONTEXT_SLOTS))
+    gram = np.zeros((slots, slots))
     if summed.num_rows:
         gram[summed["slot"].to_numpy()] = _matrix(summed["whole"].combine_chunks())
     components = np.linalg.eigh(gram).eigenvectors[:, -dimensions:].astype(np.float32)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _unit(_associations(batch, slot_share) @ components)
+            vectors = _unit(_associations(batch, slots) @ components)
             yield pa.record_batch({"word": batch["word"], "vector": _lists(vectors)})
 
     return contexts.mapInArrow(project, "word string, vector array<float>")
 
 
 def nearest_words(
-    vectors: DataFrame, size: int = 5, orderings: int = 8, block_rows: int = 2048
+    vectors: DataFrame, size: int = 5, recall: float = 0.95, block_rows: int = 2048
 ) -> DataFrame:
-    """Approximately each word's ``size`` nearest by cosine, in time linear in the vocabulary.
+    """Each word's ``size`` nearest by cosine, of which the share ``recall`` are the true ones.
 
     Words are sorted by which side of random hyperplanes they lie on, which brings similar ones
-    together, and compared within blocks of equal size. Several such orderings make up for the
-    neighbours that one of them separates.
+    together, and compared within blocks of equal size. Further such orderings make up for the
+    neighbours that one of them separates. They are added until the measured recall is reached, so a
+    larger vocabulary takes more of them and is answered as well as a small one.
     """
+    if block_rows <= 2 * size or not 0 < recall < 1:
+        raise ValueError("blocks must hold over twice the size, and recall lie between 0 and 1")
+    vectors = materialize(vectors)
+    words, bars = vectors.count(), materialize(_bars(vectors, size))
+    generations, best, orderings = Generations(), None, range(_FIRST_ORDERINGS)
+    while True:
+        found = _within_blocks(vectors, size, orderings, words, math.ceil(words / block_rows))
+        both = found if best is None else found.unionByName(best.drop("place"))
+        pairs = both.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
+        best = generations.save(_closest(pairs, size))
+        good = best.join(bars, "word").where("similarity >= bar - 2e-5").count()
+        reached = good / (bars.count() * min(size, words - 1)) if words > 1 else 1
+        if reached >= recall:
+            return best.select("word", "place", "neighbour", "similarity")
+        # What the orderings so far have missed is harder to find than what they have not.
+        needed = 2 * orderings.stop * math.log1p(-recall) / math.log1p(-max(reached, 0.01))
+        more = min(math.ceil(needed) - orderings.stop, _MOST_ORDERINGS_AT_ONCE)
+        orderings = range(orderings.stop, orderings.stop + more)
+
+
+def _bars(vectors: DataFrame, size: int) -> DataFrame:
+    """For some words, the similarity of the last of their true ``size`` nearest."""
+    probes = vectors.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toArrow().combine_chunks()
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest(probes, pa.table(batch), size).to_batches()
+
+    found = vectors.mapInArrow(nearest, _PAIRS).where("word != neighbour")
+    return _closest(found, size).groupBy("word").agg(F.min("similarity").alias("bar"))
+
+
+def _closest(pairs: DataFrame, size: int) -> DataFrame:
+    return top_per_group(pairs, ["word"], [F.desc("similarity"), "neighbour"], size)
+
 
+def _nearest(words: pa.Table, others: pa.Table, size: int) -> pa.Table:
+    """For each word its nearest among the others, with room for the word itself."""
+    own, other = (_matrix(side["vector"].combine_chunks()) for side in (words, others))
+    cosines, kept = own @ other.T, min(size + 1, len(other))
+    word = np.repeat(np.arange(len(own)), kept)
+    near = np.argpartition(-cosines, kept - 1)[:, :kept].ravel()
+    similarity = cosines[word, near].astype(np.float64).round(5)
+    columns = [words["word"].take(word), others["word"].take(near), similarity]
+    return pa.table(columns, names=["word", "neighbour", "similarity"])
+
+
+def _within_blocks(
+    vectors: DataFrame, size: int, orderings: range, words: int, blocks: int
+) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _matrix(batch["vector"])
-            shape = orderings, rows.shape[1], _SIGNATURE_BITS
-            sides = rows @ np.random.default_rng(0).standard_normal(shape) > 0
+            shape = len(orderings), rows.shape[1], _SIGNATURE_BITS
+            sides = rows @ np.random.default_rng(orderings.start).standard_normal(shape) > 0
             signatures = sides @ (1 << np.arange(_SIGNATURE_BITS))
             yield batch.append_column("signatures", _lists(signatures.T))
 
-    def compare(block: pa.Table) -> pa.Table:
-        rows = _matrix(block["vector"].combine_chunks())
-        cosines = rows @ rows.T
-        kept = min(size + 1, len(rows))
-        word = np.repeat(np.arange(len(rows)), kept)
-        near = np.argpartition(-cosines, kept - 1)[:, :kept].ravel()
-        columns = block["word"].take(word), block["word"].take(near), cosines[word, near]
-        return pa.table(list(columns), names=["word", "neighbour", "similarity"])
-
     signed = vectors.mapInArrow(sign, "word string, vector array<float>, signatures array<bigint>")
     entries = materialize(signed).selectExpr(
         "word", "vector", "posexplode(signatures) AS (ordering, signature)"
     )
     ranked = scan(entries, ["ordering"], ["signature", "word"], {"rank": running_sum(F.lit(1))})
-    found = (
-        ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block_rows}"))
+    return (
+        ranked.withColumn("block", F.expr(f"(rank - 1) * {blocks} DIV {max(words, 1)}"))
+        .repartition(shuffle_partitions(vectors.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInArrow(compare, "word string, neighbour string, similarity float")
+        .applyInArrow(lambda block: _nearest(block, block, size), _PAIRS)
         .where("word != neighbour")
-        .groupBy("word", "neighbour")
-        .agg(F.expr("round(double(max(similarity)), 5) AS similarity"))
     )
-    best = top_per_group(found, ["word"], [F.desc("similarity"), "neighbour"], size)
-    return best.select("word", "place", "neighbour", "similarity")
 
 
-def word_neighbours(spark: SparkSession, source: str, size: int = 5) -> DataFrame:
+def word_neighbours(
+    spark: SparkSession,
+    source: str,
+    size: int = 5,
+    recall: float = 0.95,
+    slots: int = CONTEXT_SLOTS,
+) -> DataFrame:
     """Learn word vectors from all messages and list each word's closest words."""
-    return nearest_words(word_vectors(distinct_posts(read_archive(spark, source))), size)
+    vectors = word_vectors(distinct_posts(read_archive(spark, source)), slots=slots)
+    return nearest_words(vectors, size, recall)

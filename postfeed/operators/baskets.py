@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postfeed.operators.joins import lookup
 from postfeed.operators.ranking import last_per_key, top_per_group
+from postfeed.session import shuffle_partitions
 from postfeed.sources.scratch import Generations, materialize
 
 # No row is ever expanded to more partners than this. Wider baskets are handled in slices.
@@ -23,6 +24,24 @@ def as_baskets(rows: DataFrame, items: Column) -> DataFrame:
     return materialize(counted.withColumn("basket", F.monotonically_increasing_id()))
 
 
+def in_tiles(rows: DataFrame, left: str, right: str, width: int = SLICE_WIDTH) -> DataFrame:
+    """Rows whose lists ``left`` and ``right`` hold the same pairs, but at most ``width`` items each.
+
+    A wider row becomes one for each two slices of its lists, and these are spread over all tasks.
+    The rows are read twice.
+    """
+    is_wide = F.greatest(F.size(left), F.size(right)) > width
+    tiles = rows.where(is_wide).withColumn("_tile", F.xxhash64(*rows.columns))
+    for side in (left, right):
+        starts = tiles.withColumn("_start", F.expr(f"explode(sequence(0, size({side}), {width}))"))
+        tiles = (
+            starts.withColumn(side, F.slice(side, F.col("_start") + 1, width))
+            .withColumn("_tile", F.xxhash64("_tile", "_start"))
+            .repartition(shuffle_partitions(rows.sparkSession), "_tile")
+        )
+    return rows.where(~is_wide).unionByName(tiles.drop("_tile", "_start"))
+
+
 def top_companions(baskets: DataFrame, size: int, width: int = SLICE_WIDTH) -> DataFrame:
     """For each ``item``, exactly the ``size`` others with which it shares the most weight.
 
@@ -94,9 +113,8 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFra
             .agg(F.expr("sort_array(collect_list(last)) AS lasts"))
             .where("size(lasts) > 1")
         )
-        held = siblings.selectExpr("*", "posexplode(lasts) AS (at, added)").selectExpr(
-            "basket",
-            "weight",
-            "array_append(prefix, added) AS prefix",
-            "explode(slice(lasts, at + 2, size(lasts))) AS last",
+        tiles = in_tiles(siblings.withColumn("firsts", F.col("lasts")), "firsts", "lasts")
+        pairs = tiles.withColumn("added", F.explode("firsts")).withColumn("last", F.explode("lasts"))
+        held = pairs.where("added < last").selectExpr(
+            "basket", "weight", "array_append(prefix, added) AS prefix", "last"
         )

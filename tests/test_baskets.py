@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from postfeed.operators.baskets import as_baskets, frequent_sets, top_companions
+from postfeed.operators.baskets import as_baskets, frequent_sets, in_tiles, top_companions
 from tests.support.by_hand import ranked
 
 
@@ -49,3 +49,12 @@ def test_frequent_sets_are_all_found(spark, lists):
     assert sorted((tuple(items), weight) for items, weight in found.collect()) == sorted(
         entry for entry in subsets.items() if entry[1] >= 3
     )
+
+
+def test_a_wide_row_is_spread_over_tasks_with_all_its_pairs(spark):
+    rows = spark.sql("VALUES (sequence(1, 20), sequence(1, 12)), (array(0), array(0)) AS t(a, b)")
+    tiles = in_tiles(rows, "a", "b", width=4).selectExpr("a", "b", "spark_partition_id()").collect()
+    pairs = sorted((x, y) for a, b, _ in tiles for x in a for y in b)
+    assert pairs == [(0, 0), *((x, y) for x in range(1, 21) for y in range(1, 13))]
+    assert max(len(a) * len(b) for a, b, _ in tiles) == 16
+    assert len({task for a, _, task in tiles if a != [0]}) == 4

@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+import regex
 
 from postfeed.functions.urls import STICKER_PREFIX
 from postfeed.models.anomalies import activity_anomalies
@@ -205,7 +206,16 @@ def test_words_used_alike_are_neighbours(spark, tmp_path):
     assert all(row.word[:6] == row.neighbour[:6] and row.word != row.neighbour for row in rows)
 
 
-@pytest.mark.parametrize(("block_rows", "least_recall"), [(2048, 1), (100, 0.9)])
+def test_every_word_with_a_context_gets_neighbours(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    messages = [(post["message"] or "").lower() for post in by_hand.posts(folder)]
+    terms = [regex.findall(r"[\p{L}\p{M}\p{Nd}]+", message) for message in messages]
+    words = {word for own in terms if len(own) > 1 for word in own if len(word) >= 5}
+    listed = Counter(row.word for row in word_neighbours(spark, folder).collect())
+    assert listed == dict.fromkeys(words, 5)
+
+
+@pytest.mark.parametrize(("block_rows", "least_recall"), [(2048, 1), (100, 0.9), (11, 0.9)])
 def test_the_search_in_blocks_finds_the_truly_nearest(spark, block_rows, least_recall):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(40, 16)).repeat(25, axis=0) + random.normal(size=(1000, 16)) / 2
@@ -236,3 +246,25 @@ def test_a_planted_raid_is_the_strongest_anomaly(spark, data_dir, tmp_path):
     assert {(item, s) for item in ("bot", "raid") for s in ("surge", "repetition")} <= flagged
     assert max(rows, key=lambda row: row.score).item in ("bot", "raid")
     assert len(rows) < len(archive) / 100
+
+
+@pytest.mark.parametrize("hours", [1, 24, 72])
+def test_a_steady_bot_is_flagged_and_a_busy_topic_is_not(spark, data_dir, tmp_path, hours):
+    # Made up: a bot that pastes one message 50 times an hour, and as busy a topic of many voices.
+    def steady(first_id: int, count: int) -> list[dict]:
+        times = (NOON + timedelta(seconds=72 * n) for n in range(count))
+        return [{"id": n, "received_at": at} for n, at in enumerate(times, first_id)]
+
+    bot = [post | {"auteur": "bot", "message": "spam"} for post in steady(0, 50 * hours)]
+    busy = [
+        post | {"topic": "busy", "auteur": f"fan{post['id'] % 400}", "message": f"{post['id']}"}
+        for post in steady(10_000, 50 * 72)
+    ]
+    archive = read_rows(str(data_dir / "sf0.01"), "forum_posts") + bot + busy
+    rows = activity_anomalies(spark, write_tables(tmp_path, forum_posts=archive)).collect()
+    assert Counter(row.signal for row in rows if row.item == "bot") == {
+        "surge": hours,
+        "repetition": hours,
+    }
+    others = [row for row in rows if row.item != "bot"]
+    assert not any(row.item == "busy" for row in others) and len(others) < 60
