@@ -4,6 +4,8 @@ Weights are whole numbers and every choice is made by value or hash, so the resu
 on how the data is partitioned.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,10 @@ from postfeed.operators.joins import lookup, with_group_totals
 from postfeed.operators.links import Links
 from postfeed.sources.scratch import Generations, materialize
 
-_SWEEPS = 4
-
 # Each node finds the neighbouring community that it would add most modularity to. If all moved at
 # once, neighbours would swap places for ever, so a third of them sit each sweep out. A node's link
-# to itself brings in its present community.
+# to itself brings in its present community. ``held`` is the node's part of the modularity before the
+# sweep, times the total weight and up to a constant.
 _SWEEP = """
     WITH offers AS (
         SELECT target AS node, community, sum(if(source = target, 0, weight)) AS pull,
@@ -26,6 +27,7 @@ _SWEEP = """
         SELECT community AS sized, sum(strength) AS size FROM {state} GROUP BY community
     )
     SELECT node, max(strength) AS strength,
+           max(if(is_own, pull - strength * (size / :total), NULL)) AS held,
            max(struct(
                is_own AND pmod(xxhash64(node, :sweep), 3) = 0,
                pull - strength * ((size - if(is_own, strength, 0)) / :total),
@@ -36,13 +38,16 @@ _SWEEP = """
     GROUP BY node"""
 
 
-def louvain(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The ``community`` and ``strength`` of each ``node`` of stored undirected (a, b, weight).
 
-    Communities are merged into single nodes level by level, until a level adds less than
-    ``min_gain`` to the modularity. The original nodes then get a last chance to move. A community
-    is named after its lowest node; strength is the weight of a node's edges.
+    Nodes move until the modularity has converged, so that two sweeps together add less than
+    ``tolerance``. Communities are then merged into single nodes, level by level, until that
+    converges too. The original nodes get a last chance to move. A community is named after its
+    lowest node; strength is the weight of a node's edges.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be above 0")
     finest = links = _links(edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight"))
     total = finest.rows.agg(F.sum("weight")).first()[0] or 1
     members, modularity = None, 0.0
@@ -50,16 +55,16 @@ def louvain(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
         alone = links.self_links.selectExpr(
             "source AS node", "target_strength AS strength", "source AS community"
         )
-        moved = _sweep(links, alone, total)
+        moved = _sweep(links, alone, total, tolerance)
         members = moved if members is None else _renamed(members, moved, "community")
         between = _renamed(_renamed(links.rows, moved, "source"), moved, "target")
         weight = F.sum("weight").alias("weight")
         merged = materialize(between.groupBy("source", "target").agg(weight))
         before, modularity = modularity, _modularity(merged, total)
-        if modularity - before < min_gain:
+        if modularity - before < tolerance:
             break
         links = _links(merged)
-    final = _sweep(finest, materialize(members), total)
+    final = _sweep(finest, materialize(members), total, tolerance)
     named = with_group_totals(final, ["community"], name=F.min("node"))
     return named.selectExpr("node", "name AS community", "strength")
 
@@ -74,11 +79,14 @@ def _links(directed: DataFrame) -> Links:
     return Links(between.unionByName(nodes.withColumn("source", F.col("target"))))
 
 
-def _sweep(links: Links, state: DataFrame, total: int) -> DataFrame:
-    generations = Generations()
-    for sweep in range(_SWEEPS):
+def _sweep(links: Links, state: DataFrame, total: int, tolerance: float) -> DataFrame:
+    generations, history = Generations(), []
+    for sweep in count():
         state = generations.save(links.run(_SWEEP, state, sweep=sweep, total=total))
-    return state
+        # Decimals add up to the same in any order.
+        history.append(state.agg(F.expr("sum(CAST(held AS decimal(28, 6)))")).first()[0] or 0)
+        if sweep >= 2 and history[-1] - max(history[:-2]) < tolerance * total:
+            return state
 
 
 def _renamed(rows: DataFrame, state: DataFrame, column: str) -> DataFrame:

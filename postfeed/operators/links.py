@@ -6,6 +6,7 @@ once, and several steps can run as one query between two checkpoints.
 
 from pyspark.sql import DataFrame
 
+from postfeed.operators.joins import lookup
 from postfeed.sources.scratch import materialize
 
 # The state of a graph whose nodes are measured at up to this many bytes is broadcast.
@@ -34,6 +35,14 @@ class Links:
         """One row per node."""
         return self.rows.where("source = target")
 
+    def leading_to(self, nodes: DataFrame, also_keep: DataFrame | None = None) -> "Links":
+        """Only the links to some nodes, and self links for their senders and for ``also_keep``."""
+        kept = lookup(self.rows, nodes.selectExpr("node AS target"), ["target"], "left_semi")
+        rows = kept.selectExpr("source", "explode(array(source, target)) AS target")
+        if also_keep is not None:
+            rows = rows.union(also_keep.select("node", "node"))
+        return Links(rows.distinct())
+
     def run(self, step: str, state: DataFrame, times: int = 1, **values: float) -> DataFrame:
         """Apply ``step``, a query of ``{links}``, ``{state}`` and named ``values``, repeatedly.
 

@@ -7,6 +7,7 @@ import pytest
 
 from postfeed.operators.communities import louvain
 from postfeed.operators.components import connected_components, forest_roots
+from postfeed.operators.links import Links
 from postfeed.operators.propagation import core_numbers, nearest_start, pagerank
 from postfeed.plans.community.network import author_communities
 from tests.support import by_hand
@@ -47,6 +48,27 @@ def test_a_long_tail_is_peeled_off_a_clique(spark):
     assert cores == {node: 4 if node < 5 else 1 for node in range(20)}
 
 
+def test_a_long_tail_is_walked_without_the_links_of_the_centre(spark, monkeypatch):
+    sizes, run = [], Links.run
+
+    def note_and_run(links: Links, *step, **values):
+        sizes.append(links.rows.count())
+        return run(links, *step, **values)
+
+    monkeypatch.setattr(Links, "run", note_and_run)
+    edges = [*combinations(range(40), 2), *pairwise(range(39, 64)), (0, 70), (70, 1)]
+    table = spark.createDataFrame(edges, "a int, b int")
+    degrees = {node: len(others) for node, others in by_hand.neighbours_of(edges).items()}
+    cores = [(node, n, 39 if node < 40 else 1 + (node == 70)) for node, n in degrees.items()]
+    assert sorted(core_numbers(table).collect()) == sorted(cores)
+    assert sizes[0] > 1600 and max(sizes[1:]) < 100
+
+    sizes.clear()
+    hops = nearest_start(table, spark.createDataFrame([(39,)], "node int")).drop("nearest")
+    assert dict(hops.collect()) == by_hand.hops_from(39, by_hand.neighbours_of(edges))
+    assert sizes[0] > 1600 and max(sizes[1:]) < 100
+
+
 def test_pagerank_with_a_dead_end_and_a_closed_pair(spark):
     rows = [("a", "b", 1), ("c", "d", 1), ("d", "c", 5), ("a", "c", 3)]
     edges = spark.createDataFrame(rows, "source string, target string, weight bigint")
