@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postfeed.functions import ColumnOrName
+from postfeed.session import shuffle_partitions
 
 
 def top_per_group(
@@ -13,11 +14,19 @@ def top_per_group(
 ) -> DataFrame:
     """Keep each group's first ``size`` rows in ``order``, numbered from 1 in ``place``.
 
-    Spark applies the limit in every task before it shuffles (for sizes up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group never meets in one place.
+    A huge group never meets in one place. Up to a threshold of its own, Spark applies the limit in
+    every task before it shuffles. For a larger size, the groups are first ranked in shards.
     """
-    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {int(size)}")
+
+    def leading(candidates: DataFrame, *parts: ColumnOrName) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        return candidates.withColumn("place", place).where(f"place <= {int(size)}")
+
+    spark = rows.sparkSession
+    if size > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        rows = leading(rows, *groups, shard)
+    return leading(rows, *groups)
 
 
 def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], size: int) -> DataFrame:

@@ -16,14 +16,15 @@ from postfeed.operators.items import (
     single_board,
     with_items,
 )
-from postfeed.operators.ranking import top_per_group
-from postfeed.sources.scratch import write_table
+from postfeed.operators.ranking import top_overall, top_per_group
+from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_archive
 
 
-def boards(posts: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
-    """The boards as (kind, place, item, n), from one pass over the posts."""
-    return rank_boards(count_by(with_items(posts, rules), "kind", "item"), rules)
+def one_board(posts: DataFrame, rules: BoardRules, item_name: str) -> DataFrame:
+    """The only board of ``rules`` as (place, ``item_name``, n). Each task sends on just its best."""
+    counts = count_by(with_items(posts, rules), "item")
+    return single_board(top_overall(counts, [F.desc("n"), "item"], rules.longest), item_name)
 
 
 def boards_without_resends(archive: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame:
@@ -32,7 +33,7 @@ def boards_without_resends(archive: DataFrame, rules: BoardRules = DEFAULT_RULES
     Only the repeated posts are split into items again: all their deliveries are taken off
     ``n_once``, and their first ones put back.
     """
-    repeated = repeated_deliveries(archive.drop("hour"))
+    repeated = materialize(repeated_deliveries(archive.drop("hour")))
     weighted = (
         archive.drop("hour")
         .selectExpr("*", "1 AS n", "1 AS n_once")
@@ -68,12 +69,12 @@ def top_stickers(
 ) -> DataFrame:
     """The most posted hosted stickers of the archive."""
     rules = BoardRules({"sticker": size}, prefix=prefix)
-    return single_board(boards(read_archive(spark, source), rules), "sticker")
+    return one_board(read_archive(spark, source), rules, "sticker")
 
 
 def top_authors(spark: SparkSession, source: str, size: int = BOARD_SIZES["author"]) -> DataFrame:
     """The authors with the most posts in the archive."""
-    return single_board(boards(read_archive(spark, source), BoardRules({"author": size})), "auteur")
+    return one_board(read_archive(spark, source), BoardRules({"author": size}), "auteur")
 
 
 def top_words(
@@ -84,12 +85,12 @@ def top_words(
 ) -> DataFrame:
     """The most frequent long words of the archive."""
     rules = BoardRules({"word": size}, min_length=min_length)
-    return single_board(boards(read_archive(spark, source), rules), "word")
+    return one_board(read_archive(spark, source), rules, "word")
 
 
 def top_topics(spark: SparkSession, source: str, size: int = BOARD_SIZES["topic"]) -> DataFrame:
     """The topics with the most posts in the archive."""
-    return single_board(boards(read_archive(spark, source), BoardRules({"topic": size})), "topic")
+    return one_board(read_archive(spark, source), BoardRules({"topic": size}), "topic")
 
 
 def reach_boards(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:

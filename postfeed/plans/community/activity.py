@@ -16,7 +16,8 @@ from postfeed.sources.tables import read_archive
 
 def profiles(archive: DataFrame, prefix: str = STICKER_PREFIX) -> DataFrame:
     """Each author's activity, mean message length and ``favourite`` hosted sticker."""
-    posts = distinct_posts(archive.withColumn("length", F.length("message")))
+    measured = archive.withColumn("length", F.length("message")).drop("hour", "message")
+    posts = materialize(distinct_posts(measured).drop("id"))
     activity = posts.groupBy("auteur").agg(
         F.expr("count(*) AS posts"),
         F.expr("count(DISTINCT topic) AS topics"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.joins import with_group_totals
+from postfeed.operators.ranking import top_per_group
 from postfeed.plans.archive.feed import posts_parse
 from postfeed.plans.archive.search import author_search
 from postfeed.plans.boards import standings
@@ -37,6 +38,25 @@ def test_only_the_needed_columns_are_read(spark, odd_dir, job, columns):
     assert columns_read(job(spark, odd_dir)) == columns
 
 
+@pytest.mark.parametrize("size", [15, 2000])
+def test_a_board_of_any_size_is_cut_in_every_task(spark, odd_dir, size):
+    plan = plan_of(standings.top_words(spark, odd_dir, size=size))
+    assert f"TakeOrderedAndProject(limit={size}" in plan and plan.count("Generate") == 1
+
+
+def test_a_long_ranking_of_groups_is_first_made_in_shards(spark):
+    ranked = top_per_group(spark.range(9000).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 2000)
+    assert plan_of(ranked).count("Window [") == 2
+    assert sorted(ranked.collect()) == sorted((n % 2, n, n // 2 + 1) for n in range(4000))
+
+
+def test_the_archive_boards_read_all_messages_in_one_more_pass(spark, odd_dir):
+    plan = standings.boards_without_resends(read_archive(spark, odd_dir))._jdf.queryExecution()
+    scans = plan.sparkPlan().collectLeaves()
+    paths = [scans.apply(n).relation().location().rootPaths() for n in range(scans.size())]
+    assert sum("forum_posts" in path.toString() for path in paths) == 1
+
+
 def test_the_nickname_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(auteur,ann)" in plan_of(author_search(spark, odd_dir, "ann"))
 
