@@ -1,6 +1,13 @@
 """A second chance for malformed feed lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import re
+import sys
+from contextlib import suppress
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.operators.joins import lookup
@@ -8,28 +15,42 @@ from postfeed.sources.feed import accepted, decode_lines, without_valid_text
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_table
 
-_POST_START = '{"id"'
+# The task-side helper travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_OBJECT_START = re.compile(r'\{\s*"')
 _LONE_STICKER = r'("stickers"\s*:\s*)("(?:[^"\\]++|\\.)*+")'
 
 
-def _mended_line() -> Column:
-    """The last post that begins on the line, with a lone sticker made into a list."""
-    is_spliced = F.locate(_POST_START, "line", 2) > 0
-    last_post = F.concat(F.lit(_POST_START), F.substring_index("line", _POST_START, -1))
-    tail = F.when(is_spliced, last_post).otherwise(F.col("line"))
-    return F.regexp_replace(tail, _LONE_STICKER, "$1[$2]").alias("line")
+def _whole_objects(line: str) -> list[str]:
+    """Every complete JSON object in a text that is not part of another one."""
+    found, end, decoder = [], 0, json.JSONDecoder()
+    for start in (opening.start() for opening in _OBJECT_START.finditer(line)):
+        if start >= end:
+            with suppress(ValueError, RecursionError):
+                end = decoder.raw_decode(line, start)[1]
+                found.append(line[start:end])
+    return found
+
+
+def _objects_of_lines(lines: pa.Array) -> pa.Array:
+    return pa.array([_whole_objects(line or "") for line in lines.to_pylist()], pa.list_(pa.string()))
 
 
 def repaired_posts(lines: DataFrame) -> DataFrame:
     """The posts that malformed lines still hold in full. Nothing is guessed.
 
-    When a connection breaks within a post, the next one lands on the same line, and some senders
-    write a single sticker without its list. ``is_missing`` tells that no valid line has the post.
+    When a connection breaks, several posts or parts of them land on one line, and some senders write
+    a single sticker without its list. Every complete object of a line is tried, so a line may give
+    several rows. ``is_missing`` tells that no valid line has the post.
     """
     decoded = without_valid_text(decode_lines(lines))
     checked = materialize(decoded.select("line_id", "received_at", "line", "id", "reason"))
     malformed = checked.where("reason = 'malformed'")
-    repaired = accepted(decode_lines(malformed.select("line_id", "received_at", _mended_line())))
+    objects = F.explode(F.arrow_udf(_objects_of_lines, "array<string>")("line")).alias("line")
+    pieces = malformed.select("line_id", "received_at", objects)
+    mended = pieces.withColumn("line", F.regexp_replace("line", _LONE_STICKER, "$1[$2]"))
+    repaired = accepted(decode_lines(mended))
     received = checked.where("reason IS NULL").selectExpr("id", "false AS is_missing").distinct()
     return lookup(repaired, received, ["id"], "left").fillna({"is_missing": True})
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from postfeed.functions.render import labelled_text, plain_text, sticker_text
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import with_terms
-from postfeed.operators.ranking import top_overall
+from postfeed.operators.ranking import first_per_key, top_overall
 from postfeed.sources import files
 from postfeed.sources.scratch import scratch_path, write_table
-from postfeed.sources.tables import SCHEMAS, read_archive
+from postfeed.sources.tables import SCHEMAS, read_archive, table_path
 
 DEFAULT_NICKNAME = "zorbu_lacet9"
 DEFAULT_TERMS = ("plumzard", "quand")
@@ -45,35 +45,61 @@ class TermIndex:
 
     Each file indexes its own share of the posts, so the terms need no shuffle and a common term
     burdens no single task. A file is sorted by the hash of the term, which lets a search skip all
-    but a few of its pages.
+    but a few of its pages. The index grows by segments, which record the archive files they cover.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._posts, self._postings = f"{folder}/posts", f"{folder}/terms"
-
-    def build(self, archive: DataFrame) -> None:
-        """Index each post of ``archive`` once. The folder must not hold an index yet."""
-        posts = write_table(distinct_posts(archive).drop("hour", "stickers"), self._posts)
-        postings = with_terms(posts).selectExpr("hash(term) AS term_hash", "term", "id")
-        postings.sortWithinPartitions("term_hash").write.parquet(self._postings)
+        self._spark, self._folder = spark, folder
+
+    def segments(self) -> int:
+        """How often the index has been extended; 0 for one never written."""
+        return sum(name.startswith("segment-") for name in files.names(self._spark, self._folder))
+
+    def update(self, archive_path: str) -> None:
+        """Index the archive's new files. It is an error if an indexed one has changed or gone."""
+        number, listed = self.segments(), self._spark.read.format("binaryFile").load(archive_path)
+        new = present = listed.select("path", "length", "modificationTime")
+        if number:
+            known = self._read("files", present.schema.toDDL())
+            if not known.subtract(present).isEmpty():
+                raise ValueError(f"{self._folder} indexes files that have changed; use a new folder")
+            new = present.subtract(known)
+        paths = [path for (path,) in new.select("path").collect()]
+
+        def write_segment(folder: str) -> None:
+            archive = self._spark.read.schema(SCHEMAS["forum_posts"]).parquet(*paths)
+            posts = distinct_posts(archive).withColumn("segment", F.lit(number))
+            terms = with_terms(write_table(posts.drop("hour", "stickers"), f"{folder}/posts"))
+            postings = terms.selectExpr("hash(term) AS term_hash", "term", "id", "segment")
+            postings.sortWithinPartitions("term_hash").write.parquet(f"{folder}/terms")
+            new.write.parquet(f"{folder}/files")
+
+        if paths or not number:
+            files.write_once(self._spark, f"{self._folder}/segment-{number}", write_segment)
 
     def search(self, terms: Sequence[str]) -> DataFrame:
         """The posts that hold all ``terms`` in any case, with the number of ``hits`` on them."""
         wanted = sorted({term.lower() for term in terms})
         if not wanted:
             raise ValueError("give at least one term to search for")
-        postings = self._spark.read.schema("term_hash int, term string, id bigint")
         found = (
-            postings.parquet(self._postings)
+            self._read("terms", "term_hash int, term string, id bigint, segment int")
             .where(F.col("term_hash").isin([F.hash(F.lit(term)) for term in wanted]))
             .where(F.col("term").isin(wanted))
-            .groupBy("id")
+            .groupBy("id", "segment")
             .agg(F.expr("count(DISTINCT term) AS terms"), F.expr("count(*) AS hits"))
             .where(f"terms = {len(wanted)}")
         )
-        posts = self._spark.read.schema(SCHEMAS["forum_posts"]).parquet(self._posts)
-        return posts.join(found, "id").select("id", "topic", "auteur", "received_at", "hits")
+        posts = self._read("posts", f"{SCHEMAS['forum_posts']}, segment int")
+        if self.segments() > 1:
+            # A match does not count if another segment has an earlier delivery of the post.
+            deliveries = posts.join(found, "id", "left_semi")
+            posts = first_per_key(deliveries, ["id"], ["received_at", "segment"])
+        matches = posts.join(found, ["id", "segment"])
+        return matches.select("id", "topic", "auteur", "received_at", "hits")
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/segment-*/{table}")
 
 
 def message_search(
@@ -84,15 +110,14 @@ def message_search(
 ) -> DataFrame:
     """Index all messages by term and find the posts that hold every searched term.
 
-    If ``output`` holds the index of an earlier run, that one is searched as it is.
+    If ``output`` holds the index of an earlier run, only the archive's new files are added to it.
+    The index outlives its archive: if that is gone, it is searched as it is.
     """
-
-    def build(path: str) -> None:
-        TermIndex(spark, path).build(read_archive(spark, source))
-
-    folder = f"{output or scratch_path(spark, 'search')}/index"
-    files.write_once(spark, folder, build)
-    return TermIndex(spark, folder).search(terms)
+    index = TermIndex(spark, f"{output or scratch_path(spark, 'search')}/index")
+    archive_path = table_path(source, "forum_posts")
+    if files.exists(spark, archive_path) or not index.segments():
+        index.update(archive_path)
+    return index.search(terms)
 
 
 def rendered(archive: DataFrame) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.urls import STICKER_PREFIX, is_hosted, page_number, thread_number
-from postfeed.operators.ordered import previous, scan
+from postfeed.operators.ordered import following, max_before, scan
 from postfeed.operators.ranking import first_per_key
-from postfeed.sources.pages import failures, read_blocks
+from postfeed.sources.pages import failures, read_blocks, read_titles
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import POST_FIELDS, read_table
 
@@ -51,22 +51,26 @@ def quoted_sticker_share(
 
 
 def page_gaps(pages: DataFrame) -> DataFrame:
-    """Each range of a thread's pages, both ends included, that is missing before a saved page.
+    """Each range of a thread's pages, both ends included, of which no readable copy is saved.
 
-    ``left_at`` is the last fetch of the page before the range, null if it begins the thread, and
-    ``resumed_at`` the first fetch of the page after it. A fetch that timed out saved nothing.
+    Ranges reach up to the highest page attempted. A fetch that timed out or got a page without a
+    title saved nothing. ``left_at`` is the last fetch of the page before the range, and
+    ``resumed_at`` the first fetch of the page after it; either is null if there is no such page.
     """
-    saved = (
-        pages.where("html IS NOT NULL")
+    saved_at = "if(topic IS NULL, NULL, fetched_at)"
+    attempted = (
+        read_titles(pages)
         .groupBy(thread_number("url").alias("thread"), page_number("url").alias("page"))
-        .agg(F.expr("min(fetched_at) AS first_at"), F.expr("max(fetched_at) AS last_at"))
+        .agg(F.expr(f"min({saved_at}) AS first_at"), F.expr(f"max({saved_at}) AS last_at"))
         .where("page IS NOT NULL")
     )
-    before = {"before": previous(F.struct("page", "last_at"))}
-    ranges = scan(materialize(saved), ["thread"], ["page"], before).selectExpr(
+    saved = F.expr("if(last_at IS NULL, NULL, struct(page, last_at))")
+    around = {"before": max_before(saved), "next_page": following("page")}
+    ends = scan(materialize(attempted), ["thread"], ["page"], around)
+    ranges = ends.where("first_at IS NOT NULL OR next_page IS NULL").selectExpr(
         "thread",
         "coalesce(before.page, 0) + 1 AS from_page",
-        "page - 1 AS to_page",
+        "page - int(first_at IS NOT NULL) AS to_page",
         "before.last_at AS left_at",
         "first_at AS resumed_at",
     )
@@ -75,4 +79,4 @@ def page_gaps(pages: DataFrame) -> DataFrame:
 
 def skipped_pages(spark: SparkSession, source: str) -> DataFrame:
     """Find the pages still to fetch, since a listing links only to a thread's last page."""
-    return page_gaps(read_table(spark, source, "topic_pages", parsed=False))
+    return page_gaps(read_table(spark, source, "topic_pages"))

@@ -8,6 +8,7 @@ is ignored, and what is still open ends with the page.
 import re
 from collections import defaultdict
 from html import unescape
+from html.entities import html5
 from xml.etree.ElementTree import Element, TreeBuilder
 
 # The HTML elements that have no content and no end tag.
@@ -22,11 +23,17 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile("&(#?)([A-Za-z0-9]+[;=]?)")
+
+
+def _decode_in_attribute(reference: re.Match) -> str:
+    """Only a whole name counts here, so the ``&reg`` of ``?x=1&region=fr`` stays as it is."""
+    return unescape(reference[0]) if reference[1] or reference[2] in html5 else reference[0]
 
 
 def _attributes(text: str) -> dict[str, str]:
     return {
-        name.lower(): unescape(double or single or bare)
+        name.lower(): _REFERENCE.sub(_decode_in_attribute, double or single or bare)
         for name, double, single, bare in _ATTRIBUTE.findall(text)
     }
 

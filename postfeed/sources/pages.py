@@ -50,6 +50,11 @@ def failures(blocks: DataFrame) -> DataFrame:
     return blocks.where("reason IS NOT NULL").select("fetch_id", "pos", "url", "reason", "is_last")
 
 
+def read_titles(pages: DataFrame) -> DataFrame:
+    """One row per topic page, with its ``topic``. That is null for a timeout or an error page."""
+    return _parse_each(pages, _titles, "topic string")
+
+
 def read_links(listings: DataFrame) -> DataFrame:
     """One row per topic link of each listing: its fetch_id and fetched_at, pos from 0 and href."""
     return _parse_each(listings.drop("url"), _links, "pos int, href string")
@@ -77,12 +82,20 @@ def _first(within: Element, tag: str, attribute: str, value: str) -> Element | N
     return next((found for found in within.iter(tag) if found.get(attribute) == value), None)
 
 
+def _title(page: Element) -> str | None:
+    title = _first(page, "span", "id", TITLE_ID)
+    return None if title is None else markup.text_of(title)
+
+
+def _titles(html: str | None) -> list[dict]:
+    return [{"topic": _title(markup.parse(html or ""))}]
+
+
 def _blocks(html: str | None) -> list[dict]:
     page = markup.parse(html or "")
-    title = _first(page, "span", "id", TITLE_ID)
-    if title is None:
+    topic = _title(page)
+    if topic is None:
         return [{"pos": -1, "is_last": False, "reason": "no_html" if html is None else "no_title"}]
-    topic = markup.text_of(title)
     blocks = [div for div in page.iter("div") if div.get("class") == BLOCK_CLASS]
     return [
         {"pos": pos, "is_last": block is blocks[-1], "topic": topic, **_post(block)}

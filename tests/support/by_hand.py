@@ -185,6 +185,26 @@ def page_failures(folder: str) -> list[dict]:
     return [_only(block, "fetch_id", "pos", "url", "reason", "is_last") for block in failed]
 
 
+def skipped_pages(folder: str) -> Iterator[dict]:
+    failed = {block["fetch_id"] for block in _blocks(folder) if block["pos"] == -1}
+    saved_at = defaultdict(lambda: defaultdict(list))
+    for page in read_rows(folder, "topic_pages"):
+        if numbers := re.search("/t-([0-9]{1,18})-([0-9]{1,9})-", page["url"]):
+            times = [] if page["fetch_id"] in failed else [page["fetched_at"]]
+            saved_at[int(numbers[1])][int(numbers[2])] += times
+    for thread, times in saved_at.items():
+        missing = {number for number in range(1, max(times) + 1) if not times.get(number)}
+        firsts, lasts = ([n for n in sorted(missing) if n + step not in missing] for step in (-1, 1))
+        for first, last in zip(firsts, lasts):
+            yield {
+                "thread": thread,
+                "from_page": first,
+                "to_page": last,
+                "left_at": max(times[first - 1], default=None),
+                "resumed_at": min(times[last + 1], default=None),
+            }
+
+
 def quoted_sticker_share(folder: str) -> Iterator[dict]:
     uses, quoted = Counter(), Counter()
     for first, *_ in grouped(_sightings(folder), "id").values():

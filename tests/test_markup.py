@@ -52,3 +52,9 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     markup.text_of(markup.parse(piece * 50_000))
     assert time.process_time() - started < 2
+
+
+def test_a_bare_ampersand_in_a_link_stays():
+    href = "?x=1&region=fr&timestamp=5&copy=2&notit;&amp;y=&#233;&eacute;&lt z"
+    [link] = markup.parse(f'<a href="{href}">')
+    assert link.get("href") == "?x=1&region=fr&timestamp=5&copy=2&notit;&y=éé< z"

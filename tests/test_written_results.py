@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from postfeed.plans.archive.feed import feed_quarantine
 from postfeed.plans.archive.maintenance import (
@@ -10,10 +11,12 @@ from postfeed.plans.archive.maintenance import (
     archive_backfill_from_pages,
     archive_merge,
 )
+from postfeed.plans.archive.repair import quarantine_repair
 from postfeed.plans.archive.search import message_search
 from postfeed.plans.boards.replay import running_counts_daily
 from postfeed.plans.boards.standings import archive_boards
 from postfeed.plans.content.words import word_counts
+from postfeed.plans.scraper.pages import skipped_pages
 from postfeed.plans.scraper.polls import bookmark_upsert, posts_since_bookmark
 from postfeed.sources.tables import read_archive, read_table
 from tests.support.compare import assert_rows, expected_rows
@@ -87,6 +90,48 @@ def test_one_index_answers_many_searches(spark, tmp_path):
     assert hits("no longer needed", "hive") == {}
 
 
+def test_the_index_takes_in_new_files_and_refuses_changed_ones(spark, tmp_path):
+    def post(post_id: int, message: str, hours: int = 0) -> dict:
+        return {"id": post_id, "message": message, "received_at": NOON + timedelta(hours=hours)}
+
+    def found(folder: str, *posts: dict) -> list[int]:
+        source = write_tables(tmp_path / folder, forum_posts=list(posts))
+        matches = message_search(spark, source, str(tmp_path / "search"), ["x"])
+        return sorted(row.id for row in matches.collect())
+
+    assert found("an archive", post(1, "x"), post(2, "x"), post(3, "y")) == [1, 2]
+    assert found("an archive", post(4, "x"), post(2, "y", hours=-1), post(3, "x", hours=1)) == [1, 4]
+    with pytest.raises(ValueError, match="use a new folder"):
+        found("another", post(1, "x"))
+
+
+def test_every_whole_post_of_a_spliced_line_is_recovered(spark, tmp_path):
+    # Made-up lines, broken on purpose.
+    lines = {
+        '{"id":"1","message":"{}"}{"id":"2"}': [1, 2],
+        '{"id":"3"}{"id":"4","message":"cu': [3],
+        '{"id":"5","mess{"topic":"t","id":"6"}': [6],
+        'ge":"x"}{ "id":"7","stickers":"u"}': [7],
+        'x{"id":"8","quoted":{"id":"9"},"message":"{\\"id\\":10}"}': [8],
+        '{"id":"11",': [],
+    }
+    rows = [{"line_id": n, "received_at": NOON, "line": line} for n, line in enumerate(lines)]
+    repaired = quarantine_repair(spark, write_tables(tmp_path, feed_lines=rows))
+    expected = [(n, post_id) for n, ids in enumerate(lines.values()) for post_id in ids]
+    assert sorted(repaired.select("line_id", "id").collect()) == expected
+
+
+def test_error_pages_and_timeouts_are_still_to_fetch(spark, tmp_path):
+    titled = '<span id="bloc-title-forum">t</span>'
+    fetches = [(1, 1, titled), (1, 2, "<p>Error"), (1, 3, titled), (1, 5, None), (2, 2, None)]
+    pages = [
+        {"fetch_id": n, "fetched_at": NOON, "url": f"/t-{thread}-{page}-x.htm", "html": html}
+        for n, (thread, page, html) in enumerate(fetches)
+    ]
+    gaps = sorted(skipped_pages(spark, write_tables(tmp_path, topic_pages=pages)).collect())
+    assert gaps == [(1, 2, 2, NOON, NOON), (1, 4, 5, NOON, None), (2, 1, 2, None, None)]
+
+
 def test_the_boards_follow_their_parameters(spark, tmp_path):
     post = {"id": 1, "message": "b b aa aa c cc", "stickers": ["x1", "y", "y"], "received_at": NOON}
     source, output = write_tables(tmp_path, forum_posts=[post, post]), str(tmp_path / "boards")
