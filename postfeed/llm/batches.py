@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,17 @@ _SLICE_BYTES = 1 << 20
 _SHARED_WORDS_BYTES = 32 << 20
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session has chosen a size of its own.
+
+    A batch is held several times over on its way, which leaves a tokenizer little room on a small
+    executor. The setting stays, since a plan reads it only when it runs.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(4 * _SLICE_BYTES))
+
+
 def slices[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
     """The same rows in parts of at most a megabyte, or of one row that is larger."""
     for batch in batches:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.llm import pii_candidates, secret_scan
+from postfeed.llm.batches import prefer_small_batches
 from postfeed.llm.embeddings import embedding_groups
 from postfeed.llm.extraction import extract_main_text, learn_wrappers
 from postfeed.llm.language import identify_languages, learn_profiles
@@ -47,6 +48,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def piece_ids(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    prefer_small_batches(spark)
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     decoded = decode_pieces(encode_pieces(read_documents(spark, source), model), model)
     return decoded.selectExpr(
@@ -65,6 +67,7 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the packed sequences, with a checksum of its ids."""
+    prefer_small_batches(docs.sparkSession)
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     listed = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")

@@ -1,5 +1,6 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -68,7 +69,11 @@ class _Encoder:
     """A tokenizer that is spared repeated words, if a word's ids depend on nothing around it."""
 
     def __init__(self, serialized: str):
+        # A task has one core, and the library's caches would outlive it, one for each thread.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizers.Tokenizer.from_str(serialized)
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
