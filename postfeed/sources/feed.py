@@ -32,12 +32,14 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 _STICKERS = "try_cast(post.stickers AS array<string>)"
+# The parser turns the number -0 into 0.
+_IS_MINUS_ZERO = r"""post.id = '0' AND line RLIKE r'"id"\s*:\s*-0(?!.*"id"\s*:)'"""
 _REASON = rf"""
     CASE WHEN frame.broken IS NULL AND post IS NOT NULL
               AND array_size(frame.framed) = 2 AND get(frame.framed, 1).id = '{_END_MARK}'
               AND (post.stickers IS NULL OR is_variant_null(post.stickers)
                    OR {_STICKERS} IS NOT NULL)
-             THEN if(post.id RLIKE r'\A[0-9]{{1,18}}\z', NULL, 'bad_id')
+             THEN if(post.id RLIKE r'\A[0-9]{{1,18}}\z' AND NOT ({_IS_MINUS_ZERO}), NULL, 'bad_id')
          WHEN line RLIKE r'\A[ \t]*\z' THEN 'empty'
          ELSE 'malformed' END"""
 

@@ -79,6 +79,7 @@ INVALID = {
         '{"id":"x","stickers":0}',
     ],
     "bad_id": [
+        '{"id":-0}',
         "{}",
         '{"id":null}',
         '{"id":""}',
