@@ -5,12 +5,12 @@ import inspect
 import logging
 import signal
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 
-from postfeed.jobs import all_jobs, options_of
+from postfeed.jobs import Job, all_jobs, options_of
 from postfeed.session import build_session
 from postfeed.sources.scratch import write_table
 from postfeed.streaming.runner import console
@@ -27,11 +27,11 @@ _OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job, by default for all jobs on the forum."""
     parser = argparse.ArgumentParser(prog="postfeed", description="Analyse a feed of forum posts.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -71,9 +71,9 @@ def _printing_batches() -> Iterator[None]:
         console.setLevel(level)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job and print the beginning of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     spark = build_session()
     if options.get("live"):

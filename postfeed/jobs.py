@@ -19,9 +19,13 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by module."""
+    return {name: job for module in _job_modules() for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
     return {
         name: function
-        for module in _job_modules()
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -65,7 +65,8 @@ def _with_common(rows: DataFrame, measure: str, of: DataFrame | None = None) ->
 
 def _with_suspicion(hourly: DataFrame, threshold: float) -> DataFrame:
     """Add ``trust``: 0 for all signals of an hour that is suspect by one of them, and else 1."""
-    items = hourly.groupBy("kind", "signal", "item").agg(F.expr("sum(observed) / sum(exposure) own"))
+    own_rate = F.expr("sum(observed) / sum(exposure) AS own")
+    items = hourly.groupBy("kind", "signal", "item").agg(own_rate)
     allowed = _with_common(hourly, "(sum(own) + 1) / count(*) AS typical", items).selectExpr(
         "*", f"exposure * greatest(typical * {_PERSONAL_LEEWAY}, {_LEAST_RATE}) expected", _DEVIANCE
     )

@@ -80,8 +80,8 @@ def fit(
     """Cluster stored vectors until no centre turns by more than ``tolerance`` in cosine.
 
     A pass reads the vectors once and shuffles only each task's sums. Not settling within
-    ``max_passes`` is an error. A feature needs ``min_holders`` rows: one that a single row has makes
-    no two rows alike, and only ties that row to whatever centre it is part of.
+    ``max_passes`` is an error. A feature needs ``min_holders`` rows: one that a single row has
+    makes no two rows alike, and only ties that row to whatever centre it is part of.
     """
     holders = count_by(vectors.selectExpr("explode(slots) AS slot"), "slot")
     common = holders.where(F.col("n") >= min_holders).toArrow().sort_by("slot")

@@ -25,7 +25,7 @@ def as_baskets(rows: DataFrame, items: Column) -> DataFrame:
 
 
 def in_tiles(rows: DataFrame, left: str, right: str, width: int = SLICE_WIDTH) -> DataFrame:
-    """Rows whose lists ``left`` and ``right`` hold the same pairs, but at most ``width`` items each.
+    """Rows whose lists ``left`` and ``right`` hold the same pairs, in at most ``width`` items.
 
     A wider row becomes one for each two slices of its lists, and these are spread over all tasks.
     The rows are read twice.
@@ -114,7 +114,7 @@ def frequent_sets(baskets: DataFrame, min_weight: int, max_size: int) -> DataFra
             .where("size(lasts) > 1")
         )
         tiles = in_tiles(siblings.withColumn("firsts", F.col("lasts")), "firsts", "lasts")
-        pairs = tiles.withColumn("added", F.explode("firsts")).withColumn("last", F.explode("lasts"))
+        pairs = tiles.selectExpr("*", "explode(firsts) AS added", "explode(lasts) AS last")
         held = pairs.where("added < last").selectExpr(
             "basket", "weight", "array_append(prefix, added) AS prefix", "last"
         )

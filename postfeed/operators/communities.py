@@ -15,8 +15,8 @@ from postfeed.sources.scratch import Generations, materialize
 
 # Each node finds the neighbouring community that it would add most modularity to. If all moved at
 # once, neighbours would swap places for ever, so a third of them sit each sweep out. A node's link
-# to itself brings in its present community. ``held`` is the node's part of the modularity before the
-# sweep, times the total weight and up to a constant.
+# to itself brings in its present community. ``held`` is the node's part of the modularity before
+# the sweep, times the total weight and up to a constant.
 _SWEEP = """
     WITH offers AS (
         SELECT target AS node, community, sum(if(source = target, 0, weight)) AS pull,

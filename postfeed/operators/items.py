@@ -62,7 +62,7 @@ def with_items(posts: DataFrame, rules: BoardRules = DEFAULT_RULES) -> DataFrame
     tests = {"word": is_word("item", rules.min_length), "sticker": is_hosted("item", rules.prefix)}
     if len(rules.sizes) == 1:
         [kind] = rules.sizes
-        items = posts.select("*", F.lit(kind).alias("kind"), F.explode(candidates[kind]).alias("item"))
+        items = posts.withColumns({"kind": F.lit(kind), "item": F.explode(candidates[kind])})
         return items.where(tests.get(kind, F.lit(True)))
     lists = [
         F.struct(F.lit(kind).alias("kind"), candidates[kind].alias("item")) for kind in rules.sizes

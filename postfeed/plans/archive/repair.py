@@ -34,15 +34,16 @@ def _whole_objects(line: str) -> list[str]:
 
 
 def _objects_of_lines(lines: pa.Array) -> pa.Array:
-    return pa.array([_whole_objects(line or "") for line in lines.to_pylist()], pa.list_(pa.string()))
+    objects = [_whole_objects(line or "") for line in lines.to_pylist()]
+    return pa.array(objects, pa.list_(pa.string()))
 
 
 def repaired_posts(lines: DataFrame) -> DataFrame:
     """The posts that malformed lines still hold in full. Nothing is guessed.
 
-    When a connection breaks, several posts or parts of them land on one line, and some senders write
-    a single sticker without its list. Every complete object of a line is tried, so a line may give
-    several rows. ``is_missing`` tells that no valid line has the post.
+    When a connection breaks, several posts or parts of them land on one line, and some senders
+    write a single sticker without its list. Every complete object of a line is tried, so a line may
+    give several rows. ``is_missing`` tells that no valid line has the post.
     """
     decoded = without_valid_text(decode_lines(lines))
     checked = materialize(decoded.select("line_id", "received_at", "line", "id", "reason"))

@@ -62,7 +62,7 @@ class TermIndex:
         if number:
             known = self._read("files", present.schema.toDDL())
             if not known.subtract(present).isEmpty():
-                raise ValueError(f"{self._folder} indexes files that have changed; use a new folder")
+                raise ValueError(f"{self._folder} indexes files that changed; use a new folder")
             new = present.subtract(known)
         paths = [path for (path,) in new.select("path").collect()]
 

@@ -22,7 +22,7 @@ from postfeed.sources.tables import read_archive
 
 
 def one_board(posts: DataFrame, rules: BoardRules, item_name: str) -> DataFrame:
-    """The only board of ``rules`` as (place, ``item_name``, n). Each task sends on just its best."""
+    """The only board of ``rules`` as (place, ``item_name``, n). A task sends on just its best."""
     counts = count_by(with_items(posts, rules), "item")
     return single_board(top_overall(counts, [F.desc("n"), "item"], rules.longest), item_name)
 

@@ -34,7 +34,7 @@ class _NumberedFolders:
         found = sorted(int(number) for label, _, number in entries if label == self._label)
         return [number for number in found if before is None or number < before]
 
-    def write(self, rows: DataFrame, number: int, save: Callable[[str], None] | None = None) -> None:
+    def write(self, rows: DataFrame, number: int, save: Callable | None = None) -> None:
         save = save or rows.write.format(self._format).save
         if written := files.write_once(self._spark, self.folder(number), save):
             self._written_here[number] = written
@@ -118,7 +118,7 @@ class Handover:
         self._taken = number
 
     def tidy(self) -> None:
-        """Remove batches that cannot be replayed. The reader calls this, so as not to trip on it."""
+        """Remove batches that cannot be replayed. Call this while the reader lists none."""
         self._batches.retire(range(self._taken))
 
 
@@ -247,7 +247,8 @@ class UpsertTable:
         runs, key = self._table.runs(before), self._keys[0]
         rows, keys = self._table.read_runs(list(runs)), wanted.select(key).dropna().distinct()
         is_large = sum(runs.values()) > self._table.SMALL_BYTES
-        listed = keys.selectExpr(f"hex(string({key}))").take(self.LISTED_KEYS + 1) if is_large else []
+        as_text = keys.selectExpr(f"hex(string({key}))")
+        listed = as_text.take(self.LISTED_KEYS + 1) if is_large else []
         if is_large and len(listed) <= self.LISTED_KEYS:
             values = [f"CAST(string(X'{text}') AS {keys.dtypes[0][1]})" for (text,) in listed]
             rows = rows.where(f"{key} IN ({', '.join(values) or 'NULL'})")

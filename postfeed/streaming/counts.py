@@ -108,7 +108,7 @@ def start_posted_hours(
     def with_hour(decoded: DataFrame) -> DataFrame:
         timed = with_column_once(decoded, "hour_start", floor_time(posted_time("hour"), HOUR))
         reason = F.expr("coalesce(reason, if(hour_start IS NULL, 'unreadable_time', NULL))")
-        return timed.withColumn("reason", reason).drop("id", "hour", "auteur", "message", "stickers")
+        return BoardRules({"topic": 1}).without_uncounted(timed.withColumn("reason", reason))
 
     def totals(counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("on_time", "late")]

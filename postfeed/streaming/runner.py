@@ -168,7 +168,12 @@ class StatefulStep:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, combine: Transform, publish: BatchWriter
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Transform,
+        publish: BatchWriter,
     ):
         self._handover = Handover(spark, f"{folder}/handover", schema)
 

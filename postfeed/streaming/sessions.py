@@ -1,9 +1,9 @@
 """State that ends after a pause: authors' sessions, and word counts that expire.
 
 Spark's ``session_window`` gathers each key's rows in one task and holds back what is still open.
-These jobs keep spans of activity in a ``FoldedTable`` instead. Spans can be merged at any time, so a
-batch adds its own without looking up earlier ones, and the result merges what is still apart. Time
-is the lines' arrival time, never the wall clock, and batches must come in that order.
+These jobs keep spans of activity in a ``FoldedTable`` instead. Spans can be merged at any time, so
+a batch adds its own without looking up earlier ones, and the result merges what is still apart.
+Time is the lines' arrival time, never the wall clock, and batches must come in that order.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

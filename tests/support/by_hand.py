@@ -194,7 +194,7 @@ def skipped_pages(folder: str) -> Iterator[dict]:
             saved_at[int(numbers[1])][int(numbers[2])] += times
     for thread, times in saved_at.items():
         missing = {number for number in range(1, max(times) + 1) if not times.get(number)}
-        firsts, lasts = ([n for n in sorted(missing) if n + step not in missing] for step in (-1, 1))
+        firsts, lasts = (sorted(n for n in missing if n + step not in missing) for step in (-1, 1))
         for first, last in zip(firsts, lasts):
             yield {
                 "thread": thread,

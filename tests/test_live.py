@@ -56,7 +56,8 @@ def test_a_search_or_a_queue_does_not_resume_for_something_else(spark, empty_dir
 @pytest.mark.parametrize(
     "name",
     """all_boards top_stickers top_authors top_words top_topics sliding_top_stickers resume_counts
-    topics_by_posted_hour approx_heavy_words pages_to_boards dedup_posts watchlist_alerts""".split(),
+    topics_by_posted_hour approx_heavy_words pages_to_boards dedup_posts
+    watchlist_alerts""".split(),
 )
 def test_the_raw_rows_are_read_once(spark, odd_dir, monkeypatch, name):
     read, stop = [], RunningJob.stop

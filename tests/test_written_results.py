@@ -100,7 +100,8 @@ def test_the_index_takes_in_new_files_and_refuses_changed_ones(spark, tmp_path):
         return sorted(row.id for row in matches.collect())
 
     assert found("an archive", post(1, "x"), post(2, "x"), post(3, "y")) == [1, 2]
-    assert found("an archive", post(4, "x"), post(2, "y", hours=-1), post(3, "x", hours=1)) == [1, 4]
+    earlier, later = post(2, "y", hours=-1), post(3, "x", hours=1)
+    assert found("an archive", post(4, "x"), earlier, later) == [1, 4]
     with pytest.raises(ValueError, match="use a new folder"):
         found("another", post(1, "x"))
 
