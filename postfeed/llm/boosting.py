@@ -76,7 +76,7 @@ def _best_splits(
 def calibrated(trees: Trees, rows: np.ndarray, labels: np.ndarray) -> Trees:
     """Scale and shift the log odds so that they fit rows that were held out (Platt, 1999)."""
     inputs, unchanged = np.c_[trees.margins(rows), np.ones(len(rows))], np.array([1.0, 0.0])
-    # The loss curves no more than this, so no step overshoots. The prior keeps a perfect fit finite.
+    # The loss curves no more than this, so no step overshoots. A prior keeps a perfect fit finite.
     step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
     line = unchanged
     for _ in range(1000):

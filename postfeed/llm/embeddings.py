@@ -3,7 +3,7 @@
 1. Equal vectors become one point with a weight.
 2. The points of one cell of the first table form a tight ball around one of them, and a second
    ball of the rest. Most balls are a single point, and a crowd of near copies is a few balls.
-3. Two balls are candidates if, in any table, a point of one probes the cell of a point of the other.
+3. Two balls are candidates if, in any table, a point of one probes a cell of the other.
    Only cell keys and ball numbers are shuffled for this.
 4. The angle between their centres and their radii show whether all pairs link, or none. Links are
    then counted by adding weights. Only the undecided are compared point by point, in small tiles
@@ -52,8 +52,8 @@ def embedding_groups(
     rows = vectors.select(id_column, label, vector).toDF("vec_id", "label", "vector")
     length = _dot("vector", "vector")
     is_usable = F.col("label").isNotNull() & (length > 0) & (length < math.inf)
-    label_sizes = rows.groupBy("label").count()
-    family = design_hash(threshold, recall, label_sizes.agg(F.max("count")).first()[0] or 0, unrelated)
+    largest = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    family = design_hash(threshold, recall, largest, unrelated)
 
     points = _points_in_balls(rows.where(is_usable), family, math.acos(threshold), tile_rows)
     balls = _balls(points)

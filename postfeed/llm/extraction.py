@@ -8,7 +8,7 @@ shared out like any other, and a task holds one expression at a time.
 import json
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,7 +24,7 @@ from postfeed.sources.scratch import materialize
 
 # Into how many parts a host's expressions are merged at each level of the tree.
 _MERGE_LEVELS = (4096, 64, 1)
-_CACHED_WRAPPERS = 256
+_WRAPPERS_HELD = 256
 _USES = "host string, slot int, chars bigint, link_chars bigint, wins bigint, checksum bigint"
 
 
@@ -89,8 +89,12 @@ def _outline(html: str) -> tuple[str, list[tuple[int, int, int]]]:
     return to_text(shape), [measure(block) for block in blocks]
 
 
+def _own_expression(shape: str) -> str:
+    return to_text(expression_of(json.loads(shape)))
+
+
 def _infer(outlines: DataFrame, max_chars: int) -> DataFrame:
-    own = per_value(lambda shape: to_text(expression_of(json.loads(shape))), F.col("shape"), "string")
+    own = per_value(_own_expression, F.col("shape"), "string")
     shapes = outlines.select("host", "shape").distinct()
     merged = shapes.select("host", F.xxhash64("shape").alias("part"), own.alias("wrapper"))
     for parts in _MERGE_LEVELS:
@@ -111,25 +115,27 @@ def _rows(part: pa.RecordBatch) -> Iterator[tuple]:
 def _merge(max_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold each part's expressions into one. Null stands for one that grew too large."""
     schema = pa.schema({"host": pa.string(), "part": pa.int64(), "wrapper": pa.string()})
-    rows, merged = (row for part in slices(batches) for row in _rows(part)), []
-    for (host, part), members in groupby(rows, itemgetter(0, 1)):
-        wrapper = None
-        for text, _ in groupby(members, itemgetter(2)):
-            if text is not None and len(text) <= max_chars:
-                wrapper = generalize(wrapper, from_text(text)) if wrapper else from_text(text)
-                text = to_text(wrapper)
-            if text is None or len(text) > max_chars:
-                text = None
-                break
-        merged.append({"host": host, "part": part, "wrapper": text})
-        if len(merged) == _CACHED_WRAPPERS:
-            yield pa.RecordBatch.from_pylist(merged, schema)
-            merged = []
-    yield pa.RecordBatch.from_pylist(merged, schema)
+    rows = (row for part in slices(batches) for row in _rows(part))
+    merged = (
+        {"host": host, "part": part, "wrapper": _aligned(map(itemgetter(2), members), max_chars)}
+        for (host, part), members in groupby(rows, itemgetter(0, 1))
+    )
+    return (pa.RecordBatch.from_pylist(some, schema) for some in batched(merged, _WRAPPERS_HELD))
+
+
+def _aligned(expressions: Iterator[str | None], max_chars: int) -> str | None:
+    wrapper = None
+    for text, _ in groupby(expressions):
+        if text is None or len(text) > max_chars:
+            return None
+        wrapper = generalize(wrapper, from_text(text)) if wrapper else from_text(text)
+        if len(aligned := to_text(wrapper)) > max_chars:
+            return None
+    return aligned
 
 
 def _slot_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    load = lru_cache(_CACHED_WRAPPERS)(lambda text: Wrapper(from_text(text)))
+    load = lru_cache(_WRAPPERS_HELD)(lambda text: Wrapper(from_text(text)))
     for part in slices(batches):
         found = []
         for host, shape, blocks, wrapper in _rows(part):
@@ -152,7 +158,7 @@ def _regions(host: dict) -> str:
 
 
 def _extract(parts: Iterator[pa.ListArray]) -> Iterator[pa.Array]:
-    load = lru_cache(_CACHED_WRAPPERS)(lambda text: Wrapper(from_text(text)))
+    load = lru_cache(_WRAPPERS_HELD)(lambda text: Wrapper(from_text(text)))
 
     def text_of(html: str, wrapper: str | None, regions: str | None) -> str:
         shape, blocks = read_page(html)

@@ -28,7 +28,7 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _PLAIN = b"".join(bytes([code]).lower() if _WORD.match(chr(code)) else b" " for code in range(256))
 
 _PLACES = "array<struct<label string, word bigint, start int, end int, confidence double>>"
-_RESULT = f"n_words bigint, base {_PLACES}, detections {_PLACES}, labels array<string>, score double"
+_RESULT = f"n_words long, base {_PLACES}, detections {_PLACES}, labels array<string>, score double"
 
 
 class _Match(NamedTuple):

@@ -74,8 +74,8 @@ def train_pii_model(
     trees = calibrated(fitted, rows[held_out], labels[held_out])
     chances = logistic(trees.margins(rows))
     of_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-    limits = {kind: threshold_for(precision, chances[at], labels[at]) for kind, at in of_kind.items()}
-    return PiiModel(trees, limits)
+    cuts = {kind: threshold_for(precision, chances[at], labels[at]) for kind, at in of_kind.items()}
+    return PiiModel(trees, cuts)
 
 
 def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:

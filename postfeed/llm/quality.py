@@ -208,8 +208,8 @@ def _usual_words(rows: DataFrame, rules: QualityRules) -> DataFrame:
     uses = labelled.select("lang", F.explode(_bare_words(F.col("text"))).alias("word"))
     counts = uses.groupBy("lang", "word").agg(F.count("*").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    # Only letters make a common word. A plain filter would be moved below the count, and Spark would
-    # then count a second time for the totals.
+    # Only letters make a common word. A plain filter would be moved below the count, and Spark
+    # would then count a second time for the totals.
     eligible = counts.where(F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("n")) > 0)
     bins = F.array_append(F.col("top.n").cast("array<double>"), F.expr("total") - _total("top.n"))
     return (

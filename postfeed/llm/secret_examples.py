@@ -38,6 +38,7 @@ _CODE_WORDS = """abstract access account action adapter add address api applicat
     text thread time token type update user utils valid value version view window with work write
     zone""".split()
 
+_PLAIN_WORD = r"(?<![A-Za-z0-9])[A-Z]?[a-z]{2,20}+(?!\w)"
 _WORDS_PER_TEXT = 200
 _TOKENS_PER_ROW = 40
 
@@ -50,7 +51,7 @@ def labelled_tokens(docs: DataFrame, sample_docs: int = 500, text: str = "text")
     ordinary too. Random tokens are generated. An empty corpus still gives both kinds.
     """
     sample = bounded_sample(docs.select(text_or_empty(text).alias("text")), sample_docs)
-    plain_words = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Z]?[a-z]{2,20}+(?!\w)"), 0)
+    plain_words = F.regexp_extract_all("text", F.lit(_PLAIN_WORD), 0)
     words = F.slice(F.array_distinct(plain_words), 1, _WORDS_PER_TEXT)
     of_corpus = sample.select(F.xxhash64("text").alias("id"), words.alias("words"))
     of_code = docs.sparkSession.range(0, sample_docs, 1, 1).withColumn("words", F.lit(None))

@@ -44,7 +44,7 @@ class SecretModel(NamedTuple):
     log_ratios: np.ndarray
 
     def evidence(self, token: str) -> float:
-        """The log-likelihood ratio of a token, in bits. It is positive if the token seems random."""
+        """The log-likelihood ratio of a token, in bits; positive if the token seems random."""
         codes = _encode(token)
         return float(self.log_ratios[codes[:-2], codes[1:-1], codes[2:]].sum())
 

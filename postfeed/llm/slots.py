@@ -62,7 +62,7 @@ class Wrapper:
         self._places: list[_Place] = []
         self._locate(self.matcher, _Place(self.matcher, self.matcher))
 
-    def uses_on(self, slots: Sequence[int], blocks: Sequence[tuple[int, int]]) -> dict[int, SlotUse]:
+    def uses_on(self, slots: list[int], blocks: list[tuple[int, int]]) -> dict[int, SlotUse]:
         """The use of each slot on one page, given each block's slot and (chars, link chars)."""
         totals: dict[int, tuple[int, int]] = {}
         for slot, (chars, link_chars) in zip(slots, blocks):
@@ -138,7 +138,7 @@ class Wrapper:
     def _entered(self, node: Matcher, outer: _Place) -> _Place:
         tag = tag_of(node.label)
         place = outer._replace(block_tag=tag)
-        if node.label.startswith(FURNITURE):
+        if node.label.startswith(FURNITURE) and not _wraps_the_page(node):
             return place._replace(furniture=(*outer.furniture, node.label))
         if tag in HEADINGS and outer.article and all("header" in own for own in outer.furniture):
             return place._replace(furniture=())
@@ -149,17 +149,29 @@ class Wrapper:
         place = place._replace(container=node, region=outer.article or node)
         if tag == "main":
             return place._replace(furniture=(), factor=outer.factor * _IN_MAIN)
-        has_headline = any(tag_of(child.label) == "h1" for child in node.children)
-        if node.repeated and not has_headline:
-            if tag not in _PARTS_OF_TEXT:
+        if not _has_headline(node):
+            if node.repeated and tag not in _PARTS_OF_TEXT:
                 return place._replace(record=outer.record or node, factor=outer.factor * _IN_RECORD)
-            is_top = outer.region is self.matcher
-            return place if is_top else place._replace(region=outer.region)
+            continues = tag in _PARTS_OF_TEXT and (node.repeated or _has_headline(outer.region))
+            if continues and outer.region is not self.matcher:
+                return place._replace(region=outer.region)
         if tag == "article" and not outer.article:
             return place._replace(article=node, factor=outer.factor * _IN_ARTICLE)
         return place
 
 
+def _has_headline(node: Matcher) -> bool:
+    return any(tag_of(child.label) == "h1" for child in node.children)
+
+
+def _wraps_the_page(node: Matcher) -> bool:
+    """Whether a form or a layout that is named after its sidebar has a headed article inside."""
+    if tag_of(node.label) not in ("form", "div") or "head" in node.label:
+        return False
+    headed = (_has_headline(child) and len(child.slots) > 1 for child in node.children)
+    return any(headed) or any(map(_wraps_the_page, node.children))
+
+
 def measure(block: Block) -> tuple[int, int, int]:
     """A block's characters, those in links, and a checksum of its text."""
     return len(block.text), block.link_chars, crc32(block.text.encode())
