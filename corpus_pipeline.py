@@ -73,8 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
-    Each result is written as Parquet to the shared scratch folder and read again, so a lost executor
-    repeats one stage at most. Only the latest is kept.
+    Each result is written as Parquet to the shared scratch folder and read again, so a lost
+    executor repeats one stage at most. Only the latest is kept.
     """
     docs, results = read_documents(spark, sf_dir), Generations()
     for _, stage in STAGES:
