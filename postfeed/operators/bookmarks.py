@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.operators.ordered import Fold, max_before, scan
-from postfeed.sources.sinks import UpsertTable
+from postfeed.sources.sinks import SortedTable
 from postfeed.sources.tables import POST_FIELDS, SCHEMAS
 
 POLL_ORDER = ("polled_at", "poll_id")
@@ -67,7 +67,7 @@ class BookmarkStore:
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
         """Open the store at ``path``; a new one starts as a copy of ``initial``."""
-        self._table = UpsertTable(spark, path, SCHEMAS["bookmarks"], ["topic"])
+        self._table = SortedTable(spark, path, SCHEMAS["bookmarks"], ["topic"])
         self._table.seed(initial)
 
     def read(self) -> DataFrame:

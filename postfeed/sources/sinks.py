@@ -203,14 +203,7 @@ class FoldedTable:
 
 
 class UpsertTable:
-    """A table with one row per key, for which a write costs only the rows that changed.
-
-    Its runs are sorted by key and have small pages, so a few keys are read without the rest.
-    """
-
-    # Up to so many keys are sent to the scan as a filter. With more, few pages could be skipped.
-    LISTED_KEYS = 1000
-    _PAGES = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False}
+    """A table with one row per key, for which a write costs only the rows that changed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._keys = list(keys)
@@ -242,6 +235,22 @@ class UpsertTable:
         newer = self._latest(self._table.read_runs(runs[:-1]))
         return newer.unionByName(lookup(oldest, newer.select(self._keys), self._keys, "left_anti"))
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != "batch"]
+        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self._keys]
+        return rows.groupBy(self._keys).agg(*values).select(columns)
+
+    def _write(self, rows: DataFrame, intake: Intake, size: int) -> None:
+        self._table.write(rows, intake)
+
+
+class SortedTable(UpsertTable):
+    """Its runs are sorted by key and have small pages, so a few keys are read without the rest."""
+
+    # Up to so many keys are sent to the scan as a filter. With more, few pages could be skipped.
+    LISTED_KEYS = 1000
+    _PAGES = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False}
+
     def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Of the rows of ``read``, those whose first key is a non-null one of ``wanted``."""
         runs, key = self._table.runs(before), self._keys[0]
@@ -256,11 +265,6 @@ class UpsertTable:
             rows = rows.join(keys, key, "left_semi")
         return self._latest(rows) if len(runs) > 1 else rows.drop("batch")
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "batch"]
-        values = [F.max_by(name, "batch").alias(name) for name in columns if name not in self._keys]
-        return rows.groupBy(self._keys).agg(*values).select(columns)
-
     def _write(self, rows: DataFrame, intake: Intake, size: int) -> None:
         if size > self._table.SMALL_BYTES:
             rows = rows.repartitionByRange(*self._keys)

@@ -26,7 +26,7 @@ from postfeed.operators.items import (
 )
 from postfeed.operators.ranking import update_ranking
 from postfeed.sources.feed import stream_feed
-from postfeed.sources.sinks import SnapshotTable, UpsertTable
+from postfeed.sources.sinks import SnapshotTable, SortedTable
 from postfeed.sources.tables import stream_table
 from postfeed.streaming.backlog import BatchWriter
 from postfeed.streaming.runner import (
@@ -202,7 +202,7 @@ def start_sliding_boards(
     """
     pin_settings(lines.sparkSession, folder, window=window, slide=slide, prefix=prefix, size=size)
     schema = "window_start timestamp_ntz, place int, sticker string, n bigint"
-    table = UpsertTable(lines.sparkSession, f"{folder}/boards", schema, ["window_start", "place"])
+    table = SortedTable(lines.sparkSession, f"{folder}/boards", schema, ["window_start", "place"])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         with cached(changed) as counts:

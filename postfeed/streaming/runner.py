@@ -19,7 +19,7 @@ from postfeed.sources.feed import (
     without_valid_text,
 )
 from postfeed.sources.scratch import scratch_path
-from postfeed.sources.sinks import AppendTable, Handover, UpsertTable
+from postfeed.sources.sinks import AppendTable, Handover, SortedTable
 from postfeed.streaming.backlog import BatchWriter, range_by_range
 
 LIVE_INTERVAL = "3 seconds"
@@ -33,7 +33,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.pollingDelay": "50ms",
     # Beyond this, Parquet would skip only what lies outside the range of the listed keys.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(UpsertTable.LISTED_KEYS),
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(SortedTable.LISTED_KEYS),
 }
 
 console = logging.getLogger("postfeed.console")

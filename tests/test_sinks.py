@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from postfeed.sources.files import NewFolder
 from postfeed.sources.scratch import Generations, materialize, write_table
-from postfeed.sources.sinks import AppendTable, FoldedTable, SnapshotTable, UpsertTable
+from postfeed.sources.sinks import AppendTable, FoldedTable, SnapshotTable, SortedTable, UpsertTable
 from tests.support.compare import assert_rows
 
 SCHEMA = "key string, n bigint"
@@ -72,7 +72,7 @@ def test_no_rows_need_leave_no_folder(spark, tmp_path):
 
 
 def test_rows_read_and_written_follow_the_keys_touched(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table = SortedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.seed(spark.range(400_000).selectExpr("md5(string(id)) AS key", "id AS n"))
     touched = spark.range(5).selectExpr("md5(string(id)) AS key", "-id AS n")
     for number in range(1, 4):
@@ -81,7 +81,7 @@ def test_rows_read_and_written_follow_the_keys_touched(spark, tmp_path):
 
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    found = UpsertTable(session, str(tmp_path), SCHEMA, ["key"]).read_for(touched)
+    found = SortedTable(session, str(tmp_path), SCHEMA, ["key"]).read_for(touched)
     assert sorted(row.n for row in found.collect()) == [-2, -1, 0, 3, 4]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 10_000
