@@ -140,9 +140,8 @@ def _slot_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for host, shape, blocks, wrapper in _rows(part):
             slots = load(wrapper).matcher.slots_of(json.loads(shape))
-            checksums = dict.fromkeys(slots, 0)
-            for slot, (_, _, checksum) in zip(slots, blocks):
-                checksums[slot] += checksum
+            # A slot that repeats is known by its last text.
+            checksums = {slot: checksum for slot, (_, _, checksum) in zip(slots, blocks)}
             uses = load(wrapper).uses_on(slots, [block[:2] for block in blocks])
             for slot, use in uses.items():
                 found.append((host, slot, use.chars, use.link_chars, use.wins, checksums[slot]))

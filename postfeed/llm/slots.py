@@ -1,8 +1,8 @@
 """Which slots of a wrapper hold the article.
 
-An article is the container whose paragraphs have much text that differs from page to page and is
-not links. What a slot's ancestors call themselves is further evidence, and on a host with a single
-page nearly all there is.
+An article is the container whose paragraphs have much text that differs from page to page, is not
+links, and comes first after a headline. What a slot's ancestors call themselves is further
+evidence, and on a host with a single page most of what there is.
 """
 
 from collections import defaultdict
@@ -14,10 +14,12 @@ from postfeed.llm.page_tokens import FURNITURE, HEADINGS, PROSE, TEXT, Block, ta
 from postfeed.llm.wrappers import Element, Matcher
 
 # How much more or less a container's text counts for what surrounds it.
-_IN_ARTICLE, _IN_MAIN, _HAS_HEADLINE, _IN_RECORD = 20.0, 10.0, 4.0, 0.1
+_IN_ARTICLE, _IN_MAIN, _UNDER_HEADLINE, _IN_RECORD = 20.0, 10.0, 10.0, 0.1
+# Less text than this under a headline is a byline or a caption.
+_LEAST_BODY_CHARS = 80
 _LEAST_VARIETY = 0.1
 _MAX_LINK_SHARE = 0.6
-# Text counts as part of the template if it stays the same while the article changes so often.
+# Text belongs to the template if the article changes so many times as often as it does.
 _TEMPLATE_EVIDENCE = 3
 # Containers that repeat within running text. Any other that repeats is a record, such as a comment.
 _PARTS_OF_TEXT = frozenset("section table thead tbody tr td th details".split())
@@ -47,6 +49,7 @@ class _Place(NamedTuple):
 
     container: Matcher
     region: Matcher
+    parent: Matcher | None = None
     block_tag: str = ""
     article: Matcher | None = None
     record: Matcher | None = None
@@ -92,41 +95,37 @@ class Wrapper:
         for slot in sorted(uses):
             if not self._places[slot].furniture:
                 members[self._places[slot].container].append(slot)
-        weighed = [(-self._weight(slots, uses), slots) for slots in members.values()]
+        weighed, awaits_body = [], False
+        for container, slots in members.items():
+            pages = max(uses[slot].pages for slot in slots)
+            chars = sum(_fresh_chars(uses[slot]) for slot in slots) / pages
+            has_headline = any(self._is_headline(slot, uses[slot]) for slot in slots)
+            runs_on = len(slots) > 1 or any(child.repeated for child in container.children)
+            is_body = runs_on and (has_headline or (awaits_body and chars >= _LEAST_BODY_CHARS))
+            awaits_body = (awaits_body or has_headline) and not is_body
+            factor = self._places[slots[0]].factor * (_UNDER_HEADLINE if is_body else 1)
+            weighed.append((-factor * chars, slots))
         return [slots for weight, slots in sorted(weighed) if weight < 0]
 
-    def _weight(self, slots: list[int], uses: Mapping[int, SlotUse]) -> float:
-        own = [uses[slot] for slot in slots]
-        fresh = sum(
-            (use.chars - use.link_chars) * min(max(use.distinct / use.pages, _LEAST_VARIETY), 1)
-            for use in own
-        )
-        has_headline = any(self._places[slot].block_tag == "h1" for slot in slots)
-        bonus = _HAS_HEADLINE if has_headline and len(slots) > 1 else 1
-        return self._places[slots[0]].factor * bonus * fresh / max(use.pages for use in own)
+    def _is_headline(self, slot: int, use: SlotUse) -> bool:
+        return self._places[slot].block_tag == "h1" and use.distinct >= min(use.pages, 2)
 
     def _kept(self, leading: list[int], uses: Mapping[int, SlotUse]) -> list[int]:
         lead, body = self._places[leading[0]], max(uses[slot] for slot in leading)
-
-        def is_content(slot: int) -> bool:
-            place, use = self._places[slot], uses[slot]
-            is_own = place.container is lead.container
-            is_usual = not is_own or 2 * use.pages >= body.pages
-            changes = min(use.pages, body.distinct)
-            is_template = use.distinct == 1 and is_usual and changes >= _TEMPLATE_EVIDENCE
-            is_sentence = is_own and place.block_tag in HEADINGS | {"p"}
-            is_links = use.link_chars > _MAX_LINK_SHARE * use.chars and not is_sentence
-            is_record = place.record not in (None, lead.record)
-            return not (place.furniture or is_template or is_links or is_record)
-
-        kept = [slot for slot in lead.region.slots if slot in uses and is_content(slot)]
-        headlines = [
-            slot
-            for slot in range(lead.region.slots.stop)
-            if self._places[slot].block_tag == "h1" and slot in uses and is_content(slot)
-        ]
+        content = [at for at, use in uses.items() if _is_content(self._places[at], use, lead, body)]
+        kept = {at for at in content if at in lead.region.slots or self._continues(at, lead)}
         # The nearest headline belongs to the article also if it stands before its container.
-        return sorted({*kept, *headlines[-1:]})
+        before = {slot: self._places[slot].block_tag for slot in content if slot <= leading[-1]}
+        headlines = [slot for slot, tag in before.items() if tag == "h1"]
+        if not headlines and before.get(leading[0] - 1) in HEADINGS:
+            headlines = [leading[0] - 1]
+        return sorted(kept.union(sorted(headlines)[-1:]))
+
+    def _continues(self, slot: int, lead: _Place) -> bool:
+        """Whether a slot is in a twin of the leading container, under the same headline."""
+        place = self._places[slot]
+        is_twin = place.parent is lead.parent and place.container.label == lead.container.label
+        return is_twin and lead.parent not in (None, self.matcher) and _has(lead.parent, "h1")
 
     def _locate(self, node: Matcher, place: _Place) -> None:
         for child in node.children:
@@ -146,13 +145,14 @@ class Wrapper:
         if tag in PROSE or (node.repeated and holds_only_text):
             return place
 
-        place = place._replace(container=node, region=outer.article or node)
+        place = place._replace(container=node, region=outer.article or node, parent=outer.container)
         if tag == "main":
             return place._replace(furniture=(), factor=outer.factor * _IN_MAIN)
-        if not _has_headline(node):
-            if node.repeated and tag not in _PARTS_OF_TEXT:
+        if not _has(node, "h1"):
+            is_part = tag in _PARTS_OF_TEXT or _wraps_paragraphs(node, outer.container)
+            if node.repeated and not is_part:
                 return place._replace(record=outer.record or node, factor=outer.factor * _IN_RECORD)
-            continues = tag in _PARTS_OF_TEXT and (node.repeated or _has_headline(outer.region))
+            continues = is_part and (node.repeated or _has(outer.region, "h1"))
             if continues and outer.region is not self.matcher:
                 return place._replace(region=outer.region)
         if tag == "article" and not outer.article:
@@ -160,15 +160,39 @@ class Wrapper:
         return place
 
 
-def _has_headline(node: Matcher) -> bool:
-    return any(tag_of(child.label) == "h1" for child in node.children)
+def _fresh_chars(use: SlotUse) -> float:
+    """A slot's text outside links, discounted as far as it comes again on other pages."""
+    return (use.chars - use.link_chars) * min(max(use.distinct / use.pages, _LEAST_VARIETY), 1)
+
+
+def _is_content(place: _Place, use: SlotUse, lead: _Place, body: SlotUse) -> bool:
+    """Whether a slot can be part of the article whose commonest slot is ``lead`` with ``body``."""
+    is_own = place.container is lead.container and place.block_tag in PROSE
+    articles = body.distinct * min(use.pages / body.pages, 1)
+    is_template = articles >= _TEMPLATE_EVIDENCE * use.distinct
+    # Subheadings may well repeat. Among the article's own blocks, only a fixed line is template.
+    is_fixed = use.distinct == 1 and 2 * use.pages >= body.pages
+    is_sentence = is_own and place.block_tag in HEADINGS | {"p"}
+    is_links = use.link_chars > _MAX_LINK_SHARE * use.chars and not is_sentence
+    is_aside = place.furniture or is_links or place.record not in (None, lead.record)
+    return not (is_aside or (is_template and (is_fixed or not is_own)))
+
+
+def _has(node: Matcher, tag: str) -> bool:
+    return any(tag_of(child.label) == tag for child in node.children)
+
+
+def _wraps_paragraphs(node: Matcher, parent: Matcher) -> bool:
+    """Whether a container holds just prose, under a headline that has no paragraphs of its own."""
+    only_prose = all(tag_of(child.label) in PROSE for child in node.children)
+    return node.repeated and only_prose and _has(parent, "h1") and not _has(parent, "p")
 
 
 def _wraps_the_page(node: Matcher) -> bool:
     """Whether a form or a layout that is named after its sidebar has a headed article inside."""
     if tag_of(node.label) not in ("form", "div") or "head" in node.label:
         return False
-    headed = (_has_headline(child) and len(child.slots) > 1 for child in node.children)
+    headed = (_has(child, "h1") and len(child.slots) > 1 for child in node.children)
     return any(headed) or any(map(_wraps_the_page, node.children))
 
 

@@ -123,6 +123,12 @@ def _merge(groups: Iterable[Group], optional: bool, repeated: bool) -> Group:
     return Group(tuple(one for known in by_label.values() for one in known), optional, repeated)
 
 
+def _are_twins(first: Group, second: Group) -> bool:
+    """Whether two fixed parts are too alike for chance, by name or by inner structure."""
+    element = first.members[0]
+    return first == second and ("." in element.label or len(element.body) > 1)
+
+
 def _fold_repeats(groups: Iterable[Group], all_loose: bool = False) -> tuple[Group, ...]:
     """Fold each stretch that ends as it began, and has no fixed part inside, into one repeat."""
 
@@ -135,7 +141,8 @@ def _fold_repeats(groups: Iterable[Group], all_loose: bool = False) -> tuple[Gro
         at = len(folded) - 1
         while at >= max(len(folded) - _MAX_FIXED_SIBLINGS, 0):
             earlier = folded[at]
-            if (is_loose(group) or is_loose(earlier)) and _group_likeness(earlier, group):
+            may_repeat = is_loose(group) or is_loose(earlier) or _are_twins(earlier, group)
+            if may_repeat and _group_likeness(earlier, group):
                 stretch = [*folded[at:], group]
                 del folded[at:]
                 group = _merge(stretch, all(part.optional for part in stretch), repeated=True)

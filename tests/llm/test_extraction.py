@@ -16,7 +16,7 @@ from postfeed.llm.queries import page_articles
 from postfeed.llm.wrappers import Matcher, expression_of, from_text, generalize, to_text
 from tests.llm.support import assert_same_rows, odd_pages
 
-# {title} and {body} are the article. The other parts vary in number, and some are often absent.
+# The article is {title} and {body}, which is {lead} and {rest}. Other parts vary or are absent.
 TEMPLATES = {
     "semantic": """<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header>
         <h1>{title}</h1></header>{body}<aside>{blurb}</aside></article>
@@ -32,6 +32,13 @@ TEMPLATES = {
         <div><h1>{title}</h1>{body}</div><div class="sidebar">{blurb}</div></div></form>""",
     "bare": """<div>{menu}</div>{notice}<div><h1>{title}</h1>{body}</div><div><p>{blurb}</p></div>
         <div>{comments}</div><div>{legal}</div>""",
+    "replies": """<div>{menu}</div><h1>{title}</h1><div class="b">{body}</div>
+        <div class="c"><h3>Replies</h3>{replies}</div>""",
+    "parts": """<div class="w"><h1>{title}</h1><div class="p">{lead}</div>
+        <div class="ad">{blurb}</div><div class="p">{rest}</div></div><footer>{legal}</footer>""",
+    "teasers": """<div class="b"><h1>{title}</h1>{lead}<div class="z">{teaser}</div>{rest}</div>""",
+    "subtitle": """<div class="t"><h1>Site</h1></div><div class="u">{menu}</div><div class="v">
+        <h2>{title}</h2><div class="w">{body}</div></div><div class="y">{comments}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{blurb}</table><p>{legal}""",
 }
 
@@ -45,9 +52,14 @@ def made_up_page(template: str, random: Random) -> tuple[str, str]:
 
     forms = ["<p>%s</p>"] * 5 + ["<h2>%s</h2>", "<ul><li>%s</ul>", "<blockquote><p>%s</blockquote>"]
     title, blocks = words(5), [words(random.randint(15, 60)) for _ in range(random.randint(1, 8))]
+    marked_up = [random.choice(forms) % html.escape(block) for block in blocks]
     page = template.format(
         title=html.escape(title),
-        body="\n".join(random.choice(forms) % html.escape(block) for block in blocks),
+        body="\n".join(marked_up),
+        lead=marked_up[0],
+        rest="".join(marked_up[1:]),
+        teaser=f"Buy thing number {random.randrange(4)}",
+        replies=many("<p>%s</p>", 12, 40),
         menu="<ul><li><a href=/>Home</a>" + many("<li><a href=/x>%s</a>", 6, 2) + "</ul>",
         notice=many("<div>%s</div>", 1, 12),
         comments=many("<div><div>reader</div><p>%s</p></div>", 12, 40),
