@@ -83,7 +83,9 @@ def _chance_to_meet(random: np.random.RandomState, blocks: int) -> float:
     pairs = _pairs(random, _TRIALS, blocks, 1 / _WIDTH)
     first, second = (_cell_keys(points, weights, _PROBES) for points in pairs)
     met = ((first == second[:, :1]) | (second == first[:, :1])).any(1).sum()
-    return max(met - math.sqrt(met), 1) / _TRIALS
+    if met < 10:
+        raise ValueError("unrelated vectors are too near the threshold to hash so many rows")
+    return (met - math.sqrt(met)) / _TRIALS
 
 
 def _pairs(random: np.random.RandomState, trials: int, blocks: int, distance: float) -> list:
