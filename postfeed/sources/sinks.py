@@ -8,6 +8,7 @@ must rename atomically, as for Spark's own streaming checkpoints.
 
 from collections import deque
 from collections.abc import Callable, Container, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -249,6 +250,8 @@ class SortedTable(UpsertTable):
 
     # Up to so many keys are sent to the scan as a filter. With more, few pages could be skipped.
     LISTED_KEYS = 1000
+    # Parquet nests one level for each key of a list, so they go in several short ones.
+    KEYS_PER_LIST = 100
     _PAGES = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False}
 
     def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -260,7 +263,8 @@ class SortedTable(UpsertTable):
         listed = as_text.take(self.LISTED_KEYS + 1) if is_large else []
         if is_large and len(listed) <= self.LISTED_KEYS:
             values = [f"CAST(string(X'{text}') AS {keys.dtypes[0][1]})" for (text,) in listed]
-            rows = rows.where(f"{key} IN ({', '.join(values) or 'NULL'})")
+            lists = map(", ".join, batched(values, self.KEYS_PER_LIST))
+            rows = rows.where(" OR ".join(f"{key} IN ({some})" for some in lists) or "false")
         else:
             rows = rows.join(keys, key, "left_semi")
         return self._latest(rows) if len(runs) > 1 else rows.drop("batch")

@@ -33,7 +33,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.pollingDelay": "50ms",
     # Beyond this, Parquet would skip only what lies outside the range of the listed keys.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(SortedTable.LISTED_KEYS),
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(SortedTable.KEYS_PER_LIST),
 }
 
 console = logging.getLogger("postfeed.console")

@@ -85,6 +85,8 @@ def test_rows_read_and_written_follow_the_keys_touched(spark, tmp_path):
     assert sorted(row.n for row in found.collect()) == [-2, -1, 0, 3, 4]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 10_000
+    for count in (0, SortedTable.LISTED_KEYS, SortedTable.LISTED_KEYS + 1):
+        assert table.read_for(spark.range(count).selectExpr("md5(string(id)) key")).count() == count
 
 
 def test_runs_stay_few_and_replaced_ones_are_removed(spark, tmp_path, monkeypatch):
