@@ -112,11 +112,10 @@ class Handover:
         self.stream = spark.readStream.schema(schema).parquet(f"{path}/batch=*")
         self._taken = 0
 
-    def put(self, rows: DataFrame, number: int, wait_until_taken: Callable[[], None]) -> None:
-        """Hand over ``rows`` as batch ``number``, unless that batch is there already."""
-        self._batches.write(rows, number)
-        wait_until_taken()
+    def put(self, rows: DataFrame, number: int) -> None:
+        """Add batch ``number``, unless it is there. The reader must have taken all earlier ones."""
         self._taken = number
+        self._batches.write(rows, number)
 
     def tidy(self) -> None:
         """Remove batches that cannot be replayed. Call this while the reader lists none."""

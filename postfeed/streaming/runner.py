@@ -152,8 +152,8 @@ def start_on_posts(
 
     def split(batch: DataFrame, number: int) -> None:
         with cached(without_valid_text(refine(decode_lines(batch)))) as rows:
-            quarantine.append_any(rejected(rows), number)
             write(accepted(rows), number)
+            quarantine.append_any(rejected(rows), number)
 
     return start_query(lines, split, folder, live, "received_at" if in_order else None)
 
@@ -185,13 +185,14 @@ class StatefulStep:
         self.query = _start(stream, write, f"{folder}/state", processingTime="0 seconds")
 
     def add(self, rows: DataFrame, number: int) -> None:
-        """Take in a batch's rows exactly once, and return when their effect is published."""
-        self._handover.put(rows, number, self._catch_up)
+        """Store a batch's rows, which take effect exactly once while the job goes on.
 
-    def _catch_up(self) -> None:
+        The batch before is awaited first, so the step takes them one at a time and in order.
+        """
         self.query.processAllAvailable()
         if not self.query.isActive:
             raise RuntimeError("the query that keeps the state was stopped")
+        self._handover.put(rows, number)
 
     def __enter__(self) -> "StatefulStep":
         return self

@@ -113,7 +113,7 @@ def start_pages_to_boards(
 ) -> RunningJob:
     """Run the scraper in ``scraper`` and the boards in ``receiver``, joined by the written feed.
 
-    The boards count exactly the lines in the feed, so the two agree after any stop.
+    The boards count exactly the lines in the feed, so the two agree once a stopped job resumes.
     """
 
     def start_posts(receive: BatchWriter) -> StreamingQuery:
