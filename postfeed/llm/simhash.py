@@ -65,12 +65,13 @@ def drop_near_duplicates(
     It is the one with the least id. Null ids come last, and of repeated rows one stays.
     """
     key, own_id = spare_name(), F.col(id_column)
-    order = own_id.isNull().alias("unnamed"), own_id.alias("id"), F.xxhash64(text).alias("text")
-    keyed = docs.withColumn(key, F.struct(*order))
-    rows = keyed.select(key, simhash(text, shingle_words).alias("fingerprint"))
-    classes = rows.groupBy("fingerprint").agg(F.min(key).alias("first_id"))
+    # Dropping repeated rows and finding the kept ones go by one key, so texts are shuffled once.
+    keyed = docs.withColumn(key, F.concat_ws(":", F.xxhash64(text), own_id))
+    order = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), key)
+    rows = keyed.select(order.alias("order"), simhash(text, shingle_words).alias("fingerprint"))
+    classes = rows.groupBy("fingerprint").agg(F.min("order").alias("first_id"))
     firsts = _components(classes, max_distance).where("first_id = component_id")
-    kept = firsts.select(F.col("first_id").alias(key))
+    kept = firsts.select(f"first_id.{key}")
     return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
