@@ -21,7 +21,7 @@ _SHARED_WORDS_BYTES = 32 << 20
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have Spark send Python 4 MB at a time, unless the session has chosen a size of its own.
 
-    A batch is held several times over on its way, which leaves a tokenizer little room on a small
+    A batch is held several times over on its way, which leaves little room on a small
     executor. The setting stays, since a plan reads it only when it runs.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"

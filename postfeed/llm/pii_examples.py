@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postfeed.llm.batches import per_value
 from postfeed.llm.pii_candidates import iban_remainder, is_card_number
+from postfeed.sources.scratch import materialize
 
 # In a form, # is a digit, % one from 2 to 9, & a hex digit, ~ a word, ^ a name and ¤ a month.
 # Per kind: the forms that speak for themselves, those that need a lead, and the leads.
@@ -84,7 +85,9 @@ def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``. The same count gives the same rows."""
     returns = "text string, spans array<struct<kind string, start int, end int>>"
     examples = per_value(made_up_example, F.col("id"), returns)
-    return spark.range(0, count, 1, 1 + count // 2000).select(F.inline(F.array(examples)))
+    numbers = spark.range(0, count, 1, 1 + count // 2000)
+    # Stored, or a task that also read them would start a second Python process, which stays.
+    return materialize(numbers.select(F.inline(F.array(examples))))
 
 
 def made_up_example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
