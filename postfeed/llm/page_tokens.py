@@ -12,6 +12,8 @@ from typing import NamedTuple
 TEXT = "#text"
 # Begins the label of an element that calls itself a menu, advert, footer or the like.
 FURNITURE = "!"
+# The label around a text that only announces comments, adverts or the like.
+CAPTION = f"{FURNITURE}#caption"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements of which running text is made. All other blocks are containers.
@@ -24,6 +26,7 @@ _FURNITURE_TAGS = frozenset(
 _CONTAINER_TAGS = """div section article main center address details summary fieldset hgroup table
     caption thead tbody tfoot tr td th"""
 _BLOCK_TAGS = PROSE | _FURNITURE_TAGS | set(_CONTAINER_TAGS.split())
+_CAPTION_TAGS = HEADINGS - {"h1"} | {"div", "section"}
 # Tags that hold nothing, and those that every page implies.
 _SKIPPED_TAGS = frozenset(
     "area base br col embed hr img input link meta source track wbr html head body".split()
@@ -36,7 +39,19 @@ _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
     navigation menu breadcrumb breadcrumbs pagination masthead header footer contentinfo sidebar
     complementary widget related share social comment comments replies cookie cookies consent notice
-    alert popup modal newsletter subscribe signup login search copyright""".split()
+    alert popup modal newsletter subscribe signup login search copyright adsbygoogle""".split()
+)
+# What stands above comments, adverts and teasers in English, German, French and Spanish.
+_CAPTIONS = re.compile(
+    r"""(?:\d+\ )?
+        (?: (?:readers?\ |user\ )?comments? | replies | leave\ a\ (?:comment|reply)
+          | advert(?:isement)?s? | sponsored(?:\ content|\ links)?
+          | related(?:\ articles|\ posts|\ stories)?
+          | (?:leser)?kommentare | anzeige | werbung
+          | commentaires | publicité
+          | comentarios | publicidad
+        ) (?:\ ?\(\d+\))? :?""",
+    re.IGNORECASE | re.VERBOSE,
 )
 # Names such as "has-sidebar" or "tag-cookies" describe an element's content, not its role.
 _DESCRIPTIONS = ("has-", "with-", "no-", "tag-", "category-")
@@ -51,6 +66,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LETTERS = re.compile("[a-z]+")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z])")
 # No character has a number of this many digits, and Python refuses to read thousands of them.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 # As in browsers, elements nested deeper than this add no level. Their text is kept.
@@ -105,7 +121,9 @@ class _Page:
     def end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
-                self.path[-1][1].append((TEXT, []))
+                label, children = self.path[-1]
+                is_caption = _CAPTIONS.fullmatch(text) and tag_of(label) in _CAPTION_TAGS
+                children.append((CAPTION, [(TEXT, [])]) if is_caption else (TEXT, []))
                 self.blocks.append(Block(text, min(self._link_chars, len(text))))
             self._texts, self._link_chars = [], 0
 
@@ -146,15 +164,25 @@ class _Page:
 def _label(tag: str, attributes: str) -> str:
     if not attributes:
         return FURNITURE + tag if tag in _FURNITURE_TAGS else tag
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {
+        name.lower(): _CAMEL_HUMP.sub("-", "".join(value)).lower()
+        for name, *value in _ATTRIBUTE.findall(attributes)
+    }
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     roles = [name for name in names if not name.startswith(_DESCRIPTIONS)]
     # The id of a heading repeats its words, and an inline name is too weak unless it is exact.
     roles = [role for role in roles if tag not in HEADINGS or role != values.get("id")]
     words = _LETTERS.findall(" ".join(roles)) if tag in _BLOCK_TAGS else roles
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    is_furniture = tag in _FURNITURE_TAGS or is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    says_so = not _FURNITURE_WORDS.isdisjoint([*words, values.get("aria-label")])
+    is_furniture = tag in _FURNITURE_TAGS or says_so or _is_hidden(tag, values)
     # Numbers of several digits tell pages apart, not the parts of a template.
     name = re.sub("[0-9]{2,}$|(?<=[-_])[0-9]$", "", names[0][:40]) if names else ""
     is_named = name and (tag not in PROSE or "class" in values)
     return FURNITURE * is_furniture + tag + f".{name}" * bool(is_named)
+
+
+def _is_hidden(tag: str, values: dict[str, str]) -> bool:
+    # Inline text that is hidden from screen readers, such as a drop capital, is still in view.
+    is_decoration = tag in _BLOCK_TAGS and values.get("aria-hidden") == "true"
+    style = values.get("style", "").replace(" ", "")
+    return is_decoration or "hidden" in values or "display:none" in style

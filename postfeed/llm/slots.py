@@ -2,19 +2,21 @@
 
 An article is the container whose paragraphs have much text that differs from page to page, is not
 links, and comes first after a headline. What a slot's ancestors call themselves is further
-evidence, and on a host with a single page most of what there is.
+evidence, and on a host with a single page most of what there is. A container that opens with the
+same few words on every page is a box, such as the comments, and no part of an article around it.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 from zlib import crc32
 
-from postfeed.llm.page_tokens import FURNITURE, HEADINGS, PROSE, TEXT, Block, tag_of
+from postfeed.llm.page_tokens import CAPTION, FURNITURE, HEADINGS, PROSE, TEXT, Block, tag_of
 from postfeed.llm.wrappers import Element, Matcher
 
 # How much more or less a container's text counts for what surrounds it.
-_IN_ARTICLE, _IN_MAIN, _UNDER_HEADLINE, _IN_RECORD = 20.0, 10.0, 10.0, 0.1
+_IN_ARTICLE, _IN_MAIN, _UNDER_HEADLINE, _IN_RECORD, _IN_BOX = 20.0, 10.0, 10.0, 0.1, 0.1
+_MAX_CAPTION_CHARS = 40
 # Less text than this under a headline is a byline or a caption.
 _LEAST_BODY_CHARS = 80
 _LEAST_VARIETY = 0.1
@@ -63,6 +65,8 @@ class Wrapper:
     def __init__(self, expression: Element):
         self.matcher = Matcher(expression)
         self._places: list[_Place] = []
+        # Containers that call themselves furniture, but have a headline and may be the article.
+        self._doubted: list[Matcher] = []
         self._locate(self.matcher, _Place(self.matcher, self.matcher))
 
     def uses_on(self, slots: list[int], blocks: list[tuple[int, int]]) -> dict[int, SlotUse]:
@@ -96,30 +100,71 @@ class Wrapper:
             if not self._places[slot].furniture:
                 members[self._places[slot].container].append(slot)
         weighed, awaits_body = [], False
+        headlines, boxes = self._headlines(members.values(), uses), self._captioned(uses)
         for container, slots in members.items():
             pages = max(uses[slot].pages for slot in slots)
             chars = sum(_fresh_chars(uses[slot]) for slot in slots) / pages
-            has_headline = any(self._is_headline(slot, uses[slot]) for slot in slots)
+            has_headline = not headlines.isdisjoint(slots)
             runs_on = len(slots) > 1 or any(child.repeated for child in container.children)
             is_body = runs_on and (has_headline or (awaits_body and chars >= _LEAST_BODY_CHARS))
             awaits_body = (awaits_body or has_headline) and not is_body
-            factor = self._places[slots[0]].factor * (_UNDER_HEADLINE if is_body else 1)
-            weighed.append((-factor * chars, slots))
+            standing = _UNDER_HEADLINE if is_body else _IN_BOX if container in boxes else 1
+            weighed.append((-self._places[slots[0]].factor * standing * chars, slots))
         return [slots for weight, slots in sorted(weighed) if weight < 0]
 
-    def _is_headline(self, slot: int, use: SlotUse) -> bool:
-        return self._places[slot].block_tag == "h1" and use.distinct >= min(use.pages, 2)
+    def _headlines(self, containers: Iterable[list[int]], uses: Mapping[int, SlotUse]) -> set[int]:
+        """The slots of an h1 that changes, or else of a changing h2 that no page goes without."""
+        first_rank, second_rank = set(), set()
+        for slots in containers:
+            pages = max(uses[slot].pages for slot in slots)
+            for slot in slots:
+                tag, use = self._places[slot].block_tag, uses[slot]
+                if tag == "h1" and use.distinct >= min(use.pages, 2):
+                    first_rank.add(slot)
+                elif tag == "h2" and use.pages == pages and _changes(use):
+                    second_rank.add(slot)
+        return first_rank or second_rank
+
+    def _captioned(self, uses: Mapping[int, SlotUse]) -> list[Matcher]:
+        """The containers that open with a known caption, or with a short text that never changes."""
+
+        def is_caption(place: _Place, use: SlotUse) -> bool:
+            is_fixed = use.distinct == 1 and use.pages >= _TEMPLATE_EVIDENCE
+            is_label = use.chars <= _MAX_CAPTION_CHARS * use.pages and not place.furniture
+            return place.furniture == (CAPTION,) or (is_fixed and is_label)
+
+        firsts = (slot for slot in uses if slot == self._places[slot].container.slots.start)
+        return [self._places[at].container for at in firsts if is_caption(self._places[at], uses[at])]
 
     def _kept(self, leading: list[int], uses: Mapping[int, SlotUse]) -> list[int]:
         lead, body = self._places[leading[0]], max(uses[slot] for slot in leading)
         content = [at for at, use in uses.items() if _is_content(self._places[at], use, lead, body)]
         kept = {at for at in content if at in lead.region.slots or self._continues(at, lead)}
-        # The nearest headline belongs to the article also if it stands before its container.
+        # An article whose own text has a caption is a form of fixed parts, such as a recipe.
+        captioned = self._captioned(uses)
+        for box in self._doubted + ([] if lead.container in captioned else captioned):
+            if leading[0] not in box.slots:
+                kept.difference_update(box.slots)
+        return sorted(kept.union(self._title(leading, content, uses)))
+
+    def _title(
+        self, leading: list[int], content: list[int], uses: Mapping[int, SlotUse]
+    ) -> list[int]:
+        """The nearest headline, if any. It may stand before the container, or in its header."""
         before = {slot: self._places[slot].block_tag for slot in content if slot <= leading[-1]}
         headlines = [slot for slot, tag in before.items() if tag == "h1"]
         if not headlines and before.get(leading[0] - 1) in HEADINGS:
-            headlines = [leading[0] - 1]
-        return sorted(kept.union(sorted(headlines)[-1:]))
+            return [leading[0] - 1]
+        in_headers = (slot for slot in uses if self._heads(slot, uses[slot], leading[0]))
+        return sorted(headlines or in_headers)[-1:]
+
+    def _heads(self, slot: int, use: SlotUse, body: int) -> bool:
+        """Whether a slot is an h1 in the header of the text at ``body``, not in the site's."""
+        place = self._places[slot]
+        is_above = slot < body and body in place.container.slots
+        is_own = tag_of(place.container.label) == "main" if use.pages == 1 else _changes(use)
+        is_inner = place.container is not self.matcher and _in_header_at_most(place)
+        return place.block_tag == "h1" and is_above and is_own and is_inner
 
     def _continues(self, slot: int, lead: _Place) -> bool:
         """Whether a slot is in a twin of the leading container, under the same headline."""
@@ -138,25 +183,28 @@ class Wrapper:
         tag = tag_of(node.label)
         place = outer._replace(block_tag=tag)
         if node.label.startswith(FURNITURE) and not _wraps_the_page(node):
-            return place._replace(furniture=(*outer.furniture, node.label))
-        if tag in HEADINGS and outer.article and all("header" in own for own in outer.furniture):
+            if not (_may_hold_article(node) and len(node.slots) > 1 and _has_below(node, "h1")):
+                return place._replace(furniture=(*outer.furniture, node.label))
+            self._doubted.append(node)
+            place = place._replace(factor=place.factor * _IN_BOX)
+        if tag in HEADINGS and outer.article and _in_header_at_most(outer):
             return place._replace(furniture=())
-        holds_only_text = all(child.label == TEXT for child in node.children)
+        holds_only_text = all(child.label in (TEXT, CAPTION) for child in node.children)
         if tag in PROSE or (node.repeated and holds_only_text):
             return place
 
         place = place._replace(container=node, region=outer.article or node, parent=outer.container)
         if tag == "main":
-            return place._replace(furniture=(), factor=outer.factor * _IN_MAIN)
+            return place._replace(furniture=(), factor=place.factor * _IN_MAIN)
         if not _has(node, "h1"):
             is_part = tag in _PARTS_OF_TEXT or _wraps_paragraphs(node, outer.container)
             if node.repeated and not is_part:
-                return place._replace(record=outer.record or node, factor=outer.factor * _IN_RECORD)
+                return place._replace(record=outer.record or node, factor=place.factor * _IN_RECORD)
             continues = is_part and (node.repeated or _has(outer.region, "h1"))
             if continues and outer.region is not self.matcher:
                 return place._replace(region=outer.region)
         if tag == "article" and not outer.article:
-            return place._replace(article=node, factor=outer.factor * _IN_ARTICLE)
+            return place._replace(article=node, factor=place.factor * _IN_ARTICLE)
         return place
 
 
@@ -165,6 +213,15 @@ def _fresh_chars(use: SlotUse) -> float:
     return (use.chars - use.link_chars) * min(max(use.distinct / use.pages, _LEAST_VARIETY), 1)
 
 
+def _changes(use: SlotUse) -> bool:
+    """Whether a slot was seen to have a new text on most pages."""
+    return use.distinct >= 2 and 2 * use.distinct > use.pages
+
+
+def _in_header_at_most(place: _Place) -> bool:
+    return all("header" in label for label in place.furniture)
+
+
 def _is_content(place: _Place, use: SlotUse, lead: _Place, body: SlotUse) -> bool:
     """Whether a slot can be part of the article whose commonest slot is ``lead`` with ``body``."""
     is_own = place.container is lead.container and place.block_tag in PROSE
@@ -182,6 +239,15 @@ def _has(node: Matcher, tag: str) -> bool:
     return any(tag_of(child.label) == tag for child in node.children)
 
 
+def _has_below(node: Matcher, tag: str) -> bool:
+    return _has(node, tag) or any(_has_below(child, tag) for child in node.children)
+
+
+def _may_hold_article(node: Matcher) -> bool:
+    is_layout = tag_of(node.label) in ("form", "div", "section", "article", "main")
+    return is_layout and "head" not in node.label
+
+
 def _wraps_paragraphs(node: Matcher, parent: Matcher) -> bool:
     """Whether a container holds just prose, under a headline that has no paragraphs of its own."""
     only_prose = all(tag_of(child.label) in PROSE for child in node.children)
@@ -190,7 +256,7 @@ def _wraps_paragraphs(node: Matcher, parent: Matcher) -> bool:
 
 def _wraps_the_page(node: Matcher) -> bool:
     """Whether a form or a layout that is named after its sidebar has a headed article inside."""
-    if tag_of(node.label) not in ("form", "div") or "head" in node.label:
+    if tag_of(node.label) not in ("form", "div") or not _may_hold_article(node):
         return False
     headed = (_has(child, "h1") and len(child.slots) > 1 for child in node.children)
     return any(headed) or any(map(_wraps_the_page, node.children))
