@@ -6,6 +6,7 @@ evidence, and on a host with a single page most of what there is. A container th
 same few words on every page is a box, such as the comments, and no part of an article around it.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from postfeed.llm.wrappers import Element, Matcher
 
 # How much more or less a container's text counts for what surrounds it.
 _IN_ARTICLE, _IN_MAIN, _UNDER_HEADLINE, _IN_RECORD, _IN_BOX = 20.0, 10.0, 10.0, 0.1, 0.1
+# What text counts that stands in its container without a paragraph, as notices mostly do.
+_UNMARKED = 0.3
 _MAX_CAPTION_CHARS = 40
 # Less text than this under a headline is a byline or a caption.
 _LEAST_BODY_CHARS = 80
@@ -23,6 +26,7 @@ _LEAST_VARIETY = 0.1
 _MAX_LINK_SHARE = 0.6
 # Text belongs to the template if the article changes so many times as often as it does.
 _TEMPLATE_EVIDENCE = 3
+_ARTICLE_NAME = re.compile(r"\b(?:main|article|post|entry|story)\b")
 # Containers that repeat within running text. Any other that repeats is a record, such as a comment.
 _PARTS_OF_TEXT = frozenset("section table thead tbody tr td th details".split())
 
@@ -109,32 +113,36 @@ class Wrapper:
             is_body = runs_on and (has_headline or (awaits_body and chars >= _LEAST_BODY_CHARS))
             awaits_body = (awaits_body or has_headline) and not is_body
             standing = _UNDER_HEADLINE if is_body else _IN_BOX if container in boxes else 1
+            if not any(self._places[slot].block_tag in PROSE for slot in slots) and not runs_on:
+                standing *= 1 if awaits_body else _UNMARKED
             weighed.append((-self._places[slots[0]].factor * standing * chars, slots))
         return [slots for weight, slots in sorted(weighed) if weight < 0]
 
     def _headlines(self, containers: Iterable[list[int]], uses: Mapping[int, SlotUse]) -> set[int]:
         """The slots of an h1 that changes, or else of a changing h2 that no page goes without."""
-        first_rank, second_rank = set(), set()
+        first_rank, second_rank, different = set(), set(), _different_pages(uses)
         for slots in containers:
             pages = max(uses[slot].pages for slot in slots)
             for slot in slots:
                 tag, use = self._places[slot].block_tag, uses[slot]
-                if tag == "h1" and use.distinct >= min(use.pages, 2):
+                if tag == "h1" and use.distinct >= min(use.pages, different, 2):
                     first_rank.add(slot)
                 elif tag == "h2" and use.pages == pages and _changes(use):
                     second_rank.add(slot)
         return first_rank or second_rank
 
     def _captioned(self, uses: Mapping[int, SlotUse]) -> list[Matcher]:
-        """The containers that open with a known caption, or with a short text that never changes."""
+        """The containers that open with a known caption, or a short text that never changes."""
+        different = _different_pages(uses)
 
-        def is_caption(place: _Place, use: SlotUse) -> bool:
-            is_fixed = use.distinct == 1 and use.pages >= _TEMPLATE_EVIDENCE
+        def is_caption(slot: int) -> bool:
+            place, use = self._places[slot], uses[slot]
+            is_fixed = use.distinct == 1 and min(use.pages, different) >= _TEMPLATE_EVIDENCE
             is_label = use.chars <= _MAX_CAPTION_CHARS * use.pages and not place.furniture
             return place.furniture == (CAPTION,) or (is_fixed and is_label)
 
         firsts = (slot for slot in uses if slot == self._places[slot].container.slots.start)
-        return [self._places[at].container for at in firsts if is_caption(self._places[at], uses[at])]
+        return [self._places[slot].container for slot in filter(is_caption, firsts)]
 
     def _kept(self, leading: list[int], uses: Mapping[int, SlotUse]) -> list[int]:
         lead, body = self._places[leading[0]], max(uses[slot] for slot in leading)
@@ -145,7 +153,10 @@ class Wrapper:
         for box in self._doubted + ([] if lead.container in captioned else captioned):
             if leading[0] not in box.slots:
                 kept.difference_update(box.slots)
-        return sorted(kept.union(self._title(leading, content, uses)))
+        title = self._title(leading, content, uses)
+        # What a container of its own holds above both the headline and the text is a notice.
+        start = min(*title, leading[0]) if title else 0
+        return sorted({at for at in kept if at >= start}.union(title))
 
     def _title(
         self, leading: list[int], content: list[int], uses: Mapping[int, SlotUse]
@@ -162,7 +173,8 @@ class Wrapper:
         """Whether a slot is an h1 in the header of the text at ``body``, not in the site's."""
         place = self._places[slot]
         is_above = slot < body and body in place.container.slots
-        is_own = tag_of(place.container.label) == "main" if use.pages == 1 else _changes(use)
+        is_named = _ARTICLE_NAME.search(place.container.label)
+        is_own = _changes(use) or (use.pages == 1 and bool(is_named))
         is_inner = place.container is not self.matcher and _in_header_at_most(place)
         return place.block_tag == "h1" and is_above and is_own and is_inner
 
@@ -213,6 +225,11 @@ def _fresh_chars(use: SlotUse) -> float:
     return (use.chars - use.link_chars) * min(max(use.distinct / use.pages, _LEAST_VARIETY), 1)
 
 
+def _different_pages(uses: Mapping[int, SlotUse]) -> int:
+    """How many of the pages were not copies. Copies show nothing of what is template."""
+    return max((use.distinct for use in uses.values()), default=0)
+
+
 def _changes(use: SlotUse) -> bool:
     """Whether a slot was seen to have a new text on most pages."""
     return use.distinct >= 2 and 2 * use.distinct > use.pages

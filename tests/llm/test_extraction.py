@@ -40,6 +40,22 @@ TEMPLATES = {
     "subtitle": """<div class="t"><h1>Site</h1></div><div class="u">{menu}</div><div class="v">
         <h2>{title}</h2><div class="w">{body}</div></div><div class="y">{comments}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><p>{blurb}</table><p>{legal}""",
+    "header": """<div class="post"><div class="entry-header"><h1>{title}</h1></div>
+        <div class="entry-content">{body}</div></div><aside>{blurb}</aside>""",
+    "main": """<header><h1>Site</h1></header><main><header><h1>{title}</h1></header>{body}""",
+    "state": """<div class="post comments-open"><h1>{title}</h1>{body}</div>
+        <div class="comments">{comments}</div>""",
+    "layout": """<section class="layout-sidebar"><div><h1>{title}</h1>{body}</div>
+        <aside>{blurb}</aside></section>""",
+    "camel": """<div><h1>{title}</h1>{lead}<div class="inlineAd"><p>{blurb}</div>{rest}
+        <div aria-label="Comments">{replies}</div></div>""",
+    "captions": """<article><h1>{title}</h1>{lead}<div><span>Advertisement</span><p>{blurb}</div>
+        {rest}<section><h3>3 Comments</h3>{replies}</section></article>""",
+    "box": """<div class="a"><h1>{title}</h1>{body}<div class="b"><h3>Your say</h3>{replies}""",
+    "second-rank": """<div class="h"><h1>Site</h1></div><div class="a"><h2>{title}</h2>{body}</div>
+        <div class="c">{replies}{replies}</div>""",
+    "notice": """<div class="a">{notice}<h1>{title}</h1>{body}</div><div class="f">{legal}</div>""",
+    "untitled": """<div class="a"><p>{title}</p>{body}</div><div class="f">{legal}</div>""",
 }
 
 
@@ -105,6 +121,23 @@ def test_articles_are_found_with_and_without_telling_markup(large_scale_spark):
     assert mistakes(large_scale_spark, rows) == []
 
 
+def test_a_host_of_one_page_or_of_its_copies_is_read_by_its_markup(spark):
+    names = "header", "main", "state", "layout", "camel", "captions", "notice", "untitled"
+    rows = [page for name in names for page in site(name, TEMPLATES[name], 1, seed=3)]
+    rows += site("copies", TEMPLATES["replies"], 1) * 5
+    assert mistakes(spark, rows) == []
+
+
+def test_an_article_of_fixed_parts_keeps_them_all(spark):
+    def recipe(n: int) -> dict:
+        title, needs, steps = f"Cake {n}", f"Take {n} eggs.", f"Stir {n} times. " * 9 + "Bake."
+        page = f"""<article><h1>{title}</h1><div class=a><h2>Needs</h2><p>{needs}</div>
+            <div class=b><h2>Steps</h2><p>{steps}</div></article>"""
+        return {"url": "https://a/", "html": page, "wanted": f"{title} {needs} {steps}"}
+
+    assert mistakes(spark, [recipe(n) for n in range(10)]) == []
+
+
 def test_wrappers_serve_new_pages_and_a_new_template_is_still_read(spark):
     new = site("a", TEMPLATES["obscure"], 20, seed=1) + site("a", TEMPLATES["semantic"], 3)
     assert mistakes(spark, new, learn_from=site("a", TEMPLATES["obscure"], 60)) == []
