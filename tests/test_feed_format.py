@@ -42,6 +42,23 @@ VALID = {
     },
     '{"id":"5","ID":"6","Topic":"t","broken":1,"meta":{"id":"0","stickers":1}}': {"id": 5},
     '{"id":"6","message":"","topic":"null"}': {"id": 6, "message": "", "topic": "null"},
+    '{"id":"1","stickers":[{"a":1,"a":2}]}': {"id": 1, "stickers": ['{"a":1,"a":2}']},
+    '{"id":10,"hour":1e2,"topic":-0,"auteur":[ 2.50 ],"message":0.12345678901234567890123}': {
+        "id": 10,
+        "hour": "1e2",
+        "topic": "-0",
+        "auteur": "[2.50]",
+        "message": "0.12345678901234567890123",
+    },
+    '{"id":0,"meta":{"id":-0},"stickers":[1.0,[1E+2],{"k":"[v]"},"[u]"]}': {
+        "id": 0,
+        "stickers": ["1.0", "[1E+2]", '{"k":"[v]"}', "[u]"],
+    },
+    '{"id":"11","topic":"[a] \\": 1.50, 2]","message":"\\u005bb:"}': {
+        "id": 11,
+        "topic": '[a] ": 1.50, 2]',
+        "message": "[b:",
+    },
 }
 INVALID = {
     "empty": ["", " ", "\t \t"],
@@ -75,6 +92,13 @@ INVALID = {
         '{"id":"1","stickers":"u"}',
         '{"id":"1","stickers":""}',
         '{"id":"1","stickers":"[]"}',
+        '{"id":"1","stickers": "\\u005B]"}',
+        '{"id":"1","stickers":1.5}',
+        '{"id":"1","page":1.5,2:3}',
+        '{"id":"1","page":01.5}',
+        '{"id":"1","page":1.}',
+        '{"id":"1","page":1.5.5}',
+        '{"id":"1","page":[1.5 2]}',
         '{"id":"1","stickers":{}}',
         '{"id":"x","stickers":0}',
     ],
