@@ -24,6 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` belongs to the machine's own file system."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored at or below ``path``."""
     system, location = _resolve(spark, path)

@@ -35,6 +35,17 @@ _STREAM_DEFAULTS = {
     # Beyond this, Parquet would skip only what lies outside the range of the listed keys.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(SortedTable.KEYS_PER_LIST),
 }
+# On a local disk, Spark's default way to rename a checkpoint file starts several processes that
+# look for symbolic links. The file system is named because Hive's, which Spark may load in its
+# place, would not let a replayed batch replace its state files.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 console = logging.getLogger("postfeed.console")
 
@@ -113,6 +124,8 @@ def _start(stream: DataFrame, write: BatchWriter, checkpoint: str, **trigger) ->
     if is_local(spark):
         # State is never coalesced, and 200 stores on one machine would take longer than a batch.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if files.is_on_local_disk(spark, checkpoint):
+            settings |= _LOCAL_DISK_DEFAULTS
     with _defaults(spark, settings):
         return writer.start(checkpointLocation=checkpoint)
 
