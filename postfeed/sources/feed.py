@@ -31,28 +31,31 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_STICKERS = "try_cast(post.stickers AS array<string>)"
 
-# The parser respells numbers such as 1e2 or -0, and a variant cannot hold a repeated key. The few
-# lines whose values may have suffered from either are read again, with their numbers in quotes.
-_MAY_BE_RESPELLED = r"""
-    (octet_length(TEXT) < 25 AND TEXT < 'A' OR endswith(TEXT, ']') OR endswith(TEXT, '}'))
-    AND TEXT RLIKE r'(?:\A|[\[,:])(?:0(?:[,\]}]|\z)|-?[0-9]++\.[0-9]|"-?Infinity)'"""
-_NEEDS_SECOND_READING = " OR ".join(
-    [
-        r"post IS NULL AND line RLIKE r'[\[,]\s*+\{'",
-        "post.id = '0' OR array_min(listed) < 'a' OR array_max(listed) >= '{'",
-        *[_MAY_BE_RESPELLED.replace("TEXT", f"post.{name}") for name in POST_FIELDS[1:-1]],
-    ]
-)
+# The parser would respell numbers such as 1e2 or -0. In the few lines that may hold one, numbers
+# pass it as marked strings. Only valid values are quoted, so no invalid line becomes valid.
+_NUMBER_MARK = secrets.token_hex(8)
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
-# Only a valid number in the place of a value is quoted, so no invalid line becomes valid.
 _NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
-_NUMBER_MARK = secrets.token_hex(8)
+_MARKED_LINE = f"""
+    if(line RLIKE r'{_MAY_BE_RESPELLED}',
+       regexp_replace(line, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"{_NUMBER_MARK}<$2>{_NUMBER_MARK}"'),
+       line)"""
+
+
+def _unmarked(text: str) -> str:
+    marks = f'"?{_NUMBER_MARK}<|>{_NUMBER_MARK}"?'
+    return f"if(contains({text}, '{_NUMBER_MARK}'), regexp_replace({text}, '{marks}', ''), {text})"
 
-_REASON = r"""
-    CASE WHEN exact IS NOT NULL OR post IS NOT NULL
-              AND (post.stickers IS NULL OR is_variant_null(post.stickers) OR listed IS NOT NULL)
-             THEN if(if(exact IS NULL, post.id, exact.id) RLIKE r'\A[0-9]{1,18}\z', NULL, 'bad_id')
+
+_REASON = rf"""
+    CASE WHEN frame.broken IS NULL AND post IS NOT NULL
+              AND array_size(frame.framed) = 2 AND get(frame.framed, 1).id = '{_END_MARK}'
+              AND (post.stickers IS NULL OR is_variant_null(post.stickers)
+                   OR {_STICKERS} IS NOT NULL)
+             THEN if({_unmarked("post.id")} RLIKE r'\A[0-9]{{1,18}}\z', NULL, 'bad_id')
          WHEN line RLIKE r'\A[ \t]*\z' THEN 'empty'
          ELSE 'malformed' END"""
 
@@ -64,41 +67,18 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     whose stickers are an array, null or absent. Absent fields are null; unknown ones are ignored.
     Any other value where text belongs gives its compact JSON, with numbers spelled as in the line.
     """
-    first = with_column_once(lines, "frame", _parsed(F.col("line"), _FRAME_SCHEMA)).selectExpr(
-        *lines.columns,
-        f"{_only_object('frame')} AS post",
-        "try_cast(get(frame.framed, 0).stickers AS array<string>) AS listed",
-    )
-    # The test has a column of its own because Spark compiles nothing inside this generator.
-    tested = first.selectExpr("*", f"{_NEEDS_SECOND_READING} AS suspect")
-    both = with_column_once(tested, "again", F.when(F.col("suspect"), _parsed_as_spelled("line")))
-    return both.selectExpr("*", f"{_only_object('again')} AS exact").selectExpr(
+    framed = F.concat(F.lit(_FRAME_OPEN), F.expr(_MARKED_LINE), F.lit(_FRAME_CLOSE))
+    frame = F.from_json(framed, _FRAME_SCHEMA, _STRICT_JSON)
+    parsed = with_column_once(lines, "frame", frame).selectExpr("*", "get(frame.framed, 0) AS post")
+    return parsed.selectExpr(
         *lines.columns,
-        "try_cast(if(exact IS NULL, post.id, exact.id) AS bigint) AS id",
-        *[f"if(exact IS NULL, post.{name}, exact.{name}) AS {name}" for name in POST_FIELDS[1:-1]],
-        "if(exact IS NULL, listed, exact.stickers) AS stickers",
+        f"try_cast({_unmarked('post.id')} AS bigint) AS id",
+        *[f"{_unmarked(f'post.{name}')} AS {name}" for name in POST_FIELDS[1:-1]],
+        f"transform({_STICKERS}, sticker -> {_unmarked('sticker')}) AS stickers",
         f"{_REASON} AS reason",
     )
 
 
-def _parsed(line: Column, schema: str) -> Column:
-    framed = F.concat(F.lit(_FRAME_OPEN), line, F.lit(_FRAME_CLOSE))
-    return F.from_json(framed, schema, _STRICT_JSON)
-
-
-def _parsed_as_spelled(line: str) -> Column:
-    """Numbers pass the parser as marked strings, and lose the marks once all values are text."""
-    schema, mark = _FRAME_SCHEMA.replace("variant", "array<string>"), _NUMBER_MARK
-    marked = F.regexp_replace(line, _UP_TO_NUMBER + _NUMBER, f'$1"{mark}<$2>{mark}"')
-    as_text = F.to_json(_parsed(marked, schema))
-    return F.from_json(F.regexp_replace(as_text, rf'(\\")?{mark}<|>{mark}(\\")?', ""), schema)
-
-
-def _only_object(frame: str) -> str:
-    return f"""if({frame}.broken IS NULL AND array_size({frame}.framed) = 2
-                  AND get({frame}.framed, 1).id = '{_END_MARK}', get({frame}.framed, 0), NULL)"""
-
-
 def without_valid_text(decoded: DataFrame) -> DataFrame:
     """Keep ``line`` only where it is invalid, which halves decoded lines that have to be kept."""
     return decoded.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))

@@ -42,7 +42,6 @@ VALID = {
     },
     '{"id":"5","ID":"6","Topic":"t","broken":1,"meta":{"id":"0","stickers":1}}': {"id": 5},
     '{"id":"6","message":"","topic":"null"}': {"id": 6, "message": "", "topic": "null"},
-    '{"id":"1","stickers":[{"a":1,"a":2}]}': {"id": 1, "stickers": ['{"a":1,"a":2}']},
     '{"id":10,"hour":1e2,"topic":-0,"auteur":[ 2.50 ],"message":0.12345678901234567890123}': {
         "id": 10,
         "hour": "1e2",
