@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,28 +26,41 @@ from postfeed.sources.scratch import materialize
 # Into how many parts a host's expressions are merged at each level of the tree.
 _MERGE_LEVELS = (4096, 64, 1)
 _WRAPPERS_HELD = 256
-_USES = "host string, slot int, chars bigint, link_chars bigint, wins bigint, checksum bigint"
+_MERGED = "host string, part bigint, member_id bigint, wrapper_id bigint, wrapper string"
+_USES = "wrapper_id bigint, slot int, chars bigint, link_chars bigint, wins bigint, checksum bigint"
+
+
+class Templates(NamedTuple):
+    """What was learned of each host's pages."""
+
+    wrappers: DataFrame
+    """Per ``wrapper_id``, its ``host``, the ``wrapper``, its article ``regions`` and ``pages``."""
+    shapes: DataFrame
+    """Per ``shape_id`` of a page that was seen, the ``wrapper_id`` that it was aligned into."""
 
 
 def learn_wrappers(
     pages: DataFrame, max_wrapper_chars: int = 100_000, url: str = "url", html: str = "html"
-) -> DataFrame:
-    """Per ``host``, the ``wrapper`` that matches all its pages, and its article ``regions``.
+) -> Templates:
+    """The wrappers that between them match all pages of each host, and their article regions.
 
     Both are JSON; ``str(wrappers.from_text(wrapper))`` shows the expression. Pages whose url is
-    null or has no host teach nothing. A host whose wrapper would exceed ``max_wrapper_chars`` has
-    no common template, and gets no row.
+    null or has no host teach nothing. When a wrapper would grow beyond ``max_wrapper_chars``, the
+    host gets another. A page whose own expression is longer shares it only with its equals.
     """
     returns = "shape string, blocks array<array<bigint>>"
     outline = F.inline(F.array(per_value(_outline, text_or_empty(html), returns)))
     with_host = pages.where(_host(url).isNotNull())
     outlines = materialize(with_host.select(_host(url).alias("host"), outline))
-    wrappers = materialize(_infer(outlines, max_wrapper_chars))
+    outlines = outlines.withColumn("shape_id", F.xxhash64("host", "shape"))
+    wrappers, shapes = _infer(outlines, max_wrapper_chars)
 
     uses = (
-        outlines.join(wrappers, "host")
+        outlines.join(shapes, "shape_id")
+        .join(wrappers, ["host", "wrapper_id"])
+        .select("wrapper_id", "shape", "blocks", "wrapper")
         .mapInArrow(_slot_uses, _USES)
-        .groupBy("host", "slot")
+        .groupBy("wrapper_id", "slot")
         .agg(
             F.array(
                 F.count("*"),
@@ -57,28 +71,45 @@ def learn_wrappers(
             ).alias("use")
         )
     )
-    # A host has no more of these than its wrapper has slots.
-    by_host = uses.groupBy("host").agg(F.collect_list(F.struct("slot", "use")).alias("uses"))
-    regions = per_value(_regions, F.struct("wrapper", "uses"), "string").alias("regions")
-    return materialize(wrappers.join(by_host, "host").select("host", "wrapper", regions))
+    # A wrapper has no more of these than it has slots.
+    by_wrapper = uses.groupBy("wrapper_id").agg(
+        F.collect_list(F.struct("slot", "use")).alias("uses"), F.max(F.col("use")[0]).alias("pages")
+    )
+    regions = per_value(_regions, F.struct("wrapper", "uses"), "string")
+    judged = wrappers.join(by_wrapper, "wrapper_id").withColumn("regions", regions).drop("uses")
+    return Templates(materialize(judged), shapes)
 
 
 def extract_main_text(
-    pages: DataFrame, wrappers: DataFrame, url: str = "url", html: str = "html"
+    pages: DataFrame, wrappers: Templates, url: str = "url", html: str = "html"
 ) -> DataFrame:
     """Add ``text``: the blocks of each page's article, in page order and joined by one space.
 
     Character references are decoded, and white space within a block becomes one space. A page that
-    is null, empty or has no article gives the empty text. A page that has no wrapper, or that its
-    host's does not match, is read through the wrapper of that page alone. If two containers seem
-    equally likely, the earlier is taken.
+    is null, empty or has no article gives the empty text. A page of a shape that was not seen gets
+    its host's most used wrapper. If there is none, or it does not match, the page is read through
+    the wrapper of that page alone. If two containers seem equally likely, the earlier is taken.
     """
     work = Workings(pages)
-    learned = work.look_up(_host(url), wrappers, "host")
+    learned = work.look_up(_wrapper_id(work, wrappers, url, html), wrappers.wrappers, "wrapper_id")
     inputs = F.array(text_or_empty(html), learned["wrapper"], learned["regions"])
     return work.result(text=over_slices(_extract, inputs, "string"))
 
 
+def _wrapper_id(work: Workings, templates: Templates, url: str, html: str) -> Column:
+    """Each page's wrapper. Its shape is worked out only if its host has several."""
+    hosts = templates.wrappers.groupBy("host").agg(
+        F.max(F.struct("pages", "wrapper_id"))["wrapper_id"].alias("usual"),
+        (F.count("*") > 1).alias("has_several"),
+    )
+    host = work.look_up(_host(url), hosts, "host")
+    if hosts.where("has_several").isEmpty():
+        return host["usual"]
+    shape = per_value(_shape, F.when(host["has_several"], text_or_empty(html)), "string")
+    seen = work.look_up(work.let(F.xxhash64(_host(url), shape)), templates.shapes, "shape_id")
+    return F.coalesce(seen["wrapper_id"], host["usual"])
+
+
 def _host(url: str) -> Column:
     host = F.regexp_extract(F.lower(url), r"^(?:[a-z]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
     return F.nullif(host, F.lit(""))
@@ -89,23 +120,35 @@ def _outline(html: str) -> tuple[str, list[tuple[int, int, int]]]:
     return to_text(shape), [measure(block) for block in blocks]
 
 
+def _shape(html: str | None) -> str | None:
+    return None if html is None else to_text(read_page(html)[0])
+
+
 def _own_expression(shape: str) -> str:
     return to_text(expression_of(json.loads(shape)))
 
 
-def _infer(outlines: DataFrame, max_chars: int) -> DataFrame:
-    own = per_value(_own_expression, F.col("shape"), "string")
-    shapes = outlines.select("host", "shape").distinct()
-    merged = shapes.select("host", F.xxhash64("shape").alias("part"), own.alias("wrapper"))
+def _infer(outlines: DataFrame, max_chars: int) -> tuple[DataFrame, DataFrame]:
+    """Each host's wrappers, and which of them each shape went into."""
+    own = per_value(_own_expression, F.col("shape"), "string").alias("wrapper")
+    distinct = outlines.select("host", "shape_id", "shape").distinct()
+    ids = [F.col("shape_id").alias(name) for name in ("part", "wrapper_id")]
+    merged, moves = distinct.select("host", *ids, own), []
     for parts in _MERGE_LEVELS:
-        merged = (
+        level = materialize(
             merged.withColumn("part", F.pmod("part", F.lit(parts)))
             .repartition("host", "part")
             # A fixed order gives the same wrapper on any cluster, and again after a lost task.
-            .sortWithinPartitions("host", "part", "wrapper")
-            .mapInArrow(partial(_merge, max_chars), "host string, part bigint, wrapper string")
+            .sortWithinPartitions("host", "part", "wrapper", "wrapper_id")
+            .mapInArrow(partial(_merge, max_chars), _MERGED)
         )
-    return merged.where("wrapper IS NOT NULL").drop("part")
+        merged = level.where("wrapper IS NOT NULL").drop("member_id")
+        moves.append(level.where("wrapper IS NULL").select("member_id", "wrapper_id"))
+    shapes = moves.pop()
+    for earlier in reversed(moves):
+        steps = earlier.toDF("member_id", "via").join(shapes.toDF("via", "wrapper_id"), "via")
+        shapes = steps.drop("via")
+    return merged.drop("part"), materialize(shapes.toDF("shape_id", "wrapper_id"))
 
 
 def _rows(part: pa.RecordBatch) -> Iterator[tuple]:
@@ -113,47 +156,61 @@ def _rows(part: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _merge(max_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each part's expressions into one. Null stands for one that grew too large."""
-    schema = pa.schema({"host": pa.string(), "part": pa.int64(), "wrapper": pa.string()})
+    """Fold each part's expressions into wrappers. A row is a wrapper, or names a member of one."""
+    ids = dict.fromkeys(("part", "member_id", "wrapper_id"), pa.int64())
+    schema = pa.schema({"host": pa.string(), **ids, "wrapper": pa.string()})
     rows = (row for part in slices(batches) for row in _rows(part))
     merged = (
-        {"host": host, "part": part, "wrapper": _aligned(map(itemgetter(2), members), max_chars)}
-        for (host, part), members in groupby(rows, itemgetter(0, 1))
+        dict(zip(schema.names, key + found))
+        for key, members in groupby(rows, itemgetter(0, 1))
+        for found in _aligned(map(itemgetter(2, 3), members), max_chars)
     )
     return (pa.RecordBatch.from_pylist(some, schema) for some in batched(merged, _WRAPPERS_HELD))
 
 
-def _aligned(expressions: Iterator[str | None], max_chars: int) -> str | None:
-    wrapper = None
-    for text, _ in groupby(expressions):
-        if text is None or len(text) > max_chars:
-            return None
-        wrapper = generalize(wrapper, from_text(text)) if wrapper else from_text(text)
-        if len(aligned := to_text(wrapper)) > max_chars:
-            return None
-    return aligned
+def _aligned(members: Iterator[tuple[int, str]], max_chars: int) -> Iterator[tuple]:
+    """Rows of (member id, wrapper id, wrapper). A wrapper has the id of its first member."""
+    wrapper = wrapper_id = aligned = None
+    for text, equals in groupby(members, itemgetter(1)):
+        first = into = next(equals)[0]
+        if len(text) > max_chars:
+            yield None, first, text
+        else:
+            own = from_text(text)
+            wider = generalize(wrapper, own) if wrapper else None
+            if wider and len(longer := to_text(wider)) <= max_chars:
+                wrapper, aligned, into = wider, longer, wrapper_id
+            else:
+                if wrapper:
+                    yield None, wrapper_id, aligned
+                wrapper, wrapper_id, aligned = own, first, text
+        yield first, into, None
+        yield from ((member, into, None) for member, _ in equals)
+    if wrapper:
+        yield None, wrapper_id, aligned
 
 
 def _slot_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     load = lru_cache(_WRAPPERS_HELD)(lambda text: Wrapper(from_text(text)))
     for part in slices(batches):
         found = []
-        for host, shape, blocks, wrapper in _rows(part):
+        for wrapper_id, shape, blocks, wrapper in _rows(part):
             slots = load(wrapper).matcher.slots_of(json.loads(shape))
             # A slot that repeats is known by its last text.
             checksums = {slot: checksum for slot, (_, _, checksum) in zip(slots, blocks)}
             uses = load(wrapper).uses_on(slots, [block[:2] for block in blocks])
             for slot, use in uses.items():
-                found.append((host, slot, use.chars, use.link_chars, use.wins, checksums[slot]))
+                counts = use.chars, use.link_chars, use.wins
+                found.append((wrapper_id, slot, *counts, checksums[slot]))
         if found:
-            hosts, slots, *numbers = zip(*found)
-            columns = [pa.array(hosts), pa.array(slots, pa.int32()), *map(pa.array, numbers)]
+            ids, slots, *numbers = zip(*found)
+            columns = [pa.array(ids), pa.array(slots, pa.int32()), *map(pa.array, numbers)]
             yield pa.record_batch(columns, _USES.split()[::2])
 
 
-def _regions(host: dict) -> str:
-    uses = {entry["slot"]: SlotUse(*entry["use"]) for entry in host["uses"]}
-    return json.dumps(Wrapper(from_text(host["wrapper"])).regions(uses))
+def _regions(row: dict) -> str:
+    uses = {entry["slot"]: SlotUse(*entry["use"]) for entry in row["uses"]}
+    return json.dumps(Wrapper(from_text(row["wrapper"])).regions(uses))
 
 
 def _extract(parts: Iterator[pa.ListArray]) -> Iterator[pa.Array]:

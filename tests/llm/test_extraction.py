@@ -91,6 +91,18 @@ def site(host: str, template: str, pages: int, seed: int = 0) -> list[dict]:
     return [{"url": f"https://{host}/", "html": page, "wanted": text} for page, text in made]
 
 
+def story(n: int, inside: str = "", wanted: str = "", after: str = "") -> dict:
+    """A made-up page with small print that only other pages show to be no part of its article."""
+    blocks = f"Story {n}", f"It began on day {n}. " * 6 + "So it goes.", f"It ended on day {n + 1}."
+    page = """<article><h1>{}</h1><p>{}</p><p>{}</p>{}
+        <div class=z>The same small print.</div></article>{}""".format(*blocks, inside, after)
+    return {"url": f"https://a/{n}", "html": page, "wanted": " ".join([*blocks, wanted]).strip()}
+
+
+def menu_of(names) -> str:
+    return "<nav>" + "".join(f"<div class=m{name}x>Go</div>" for name in names) + "</nav>"
+
+
 def mistakes(spark, rows: list[dict], learn_from: list[dict] | None = None, **options) -> list:
     tables = map(pa.Table.from_pylist, (rows, learn_from or rows))
     pages, known = map(spark.createDataFrame, tables)
@@ -147,6 +159,22 @@ def test_a_host_whose_wrapper_is_too_large_loses_no_page(spark):
     assert mistakes(spark, site("a", TEMPLATES["semantic"], 10), max_wrapper_chars=100) == []
 
 
+def test_an_oversized_page_leaves_its_host_aligned(spark):
+    rows = [story(n) for n in range(10)]
+    oversized = story(10, after=menu_of(range(2500)))
+    assert len(to_text(wrapper_of(oversized["html"]))) > 100_000
+    assert mistakes(spark, rows, learn_from=[*rows, oversized]) == []
+
+
+def test_a_host_that_outgrows_a_wrapper_gets_more(large_scale_spark):
+    rows = [story(n, after=menu_of([n])) for n in range(100)]
+    pages = large_scale_spark.createDataFrame(pa.Table.from_pylist(rows))
+    learned = learn_wrappers(pages, max_wrapper_chars=2500)
+    sizes = [len(row.wrapper) for row in learned.wrappers.collect()]
+    assert len(sizes) > 1 and max(sizes) <= 2500 and learned.shapes.count() == len(rows)
+    assert extract_main_text(pages, learned).where("text != wanted").collect() == []
+
+
 def test_odd_pages(spark, odd_corpus_dir):
     expected = [(p["page_id"], p["url"], p["wanted"], len(p["wanted"])) for p in odd_pages()]
     assert_same_rows(page_articles(spark, odd_corpus_dir), expected)
