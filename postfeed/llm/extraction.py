@@ -6,11 +6,14 @@ shared out like any other, and a task holds one expression at a time.
 """
 
 import json
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from postfeed.llm.batches import over_slices, per_value, slices
 from postfeed.llm.columns import Workings, text_or_empty
 from postfeed.llm.page_tokens import read_page
-from postfeed.llm.slots import SlotUse, Wrapper, main_text, measure
+from postfeed.llm.slots import TEMPLATE_EVIDENCE, SlotUse, Wrapper, main_text, measure
 from postfeed.llm.wrappers import expression_of, from_text, generalize, to_text
 from postfeed.sources.scratch import materialize
 
@@ -27,14 +30,15 @@ from postfeed.sources.scratch import materialize
 _MERGE_LEVELS = (4096, 64, 1)
 _WRAPPERS_HELD = 256
 _MERGED = "host string, part bigint, member_id bigint, wrapper_id bigint, wrapper string"
-_USES = "wrapper_id bigint, slot int, chars bigint, link_chars bigint, wins bigint, checksum bigint"
+_READINGS = """host string, wrapper_id bigint, opening bigint, rest bigint,
+    uses array<struct<slot int, chars bigint, link_chars bigint, wins int, texts array<bigint>>>"""
 
 
 class Templates(NamedTuple):
     """What was learned of each host's pages."""
 
     wrappers: DataFrame
-    """Per ``wrapper_id``, its ``host``, the ``wrapper``, its article ``regions`` and ``pages``."""
+    """Per ``wrapper_id``: ``host``, ``wrapper``, ``regions``, ``pages`` and ``fixed`` texts."""
     shapes: DataFrame
     """Per ``shape_id`` of a page that was seen, the ``wrapper_id`` that it was aligned into."""
 
@@ -55,29 +59,24 @@ def learn_wrappers(
     outlines = outlines.withColumn("shape_id", F.xxhash64("host", "shape"))
     wrappers, shapes = _infer(outlines, max_wrapper_chars)
 
-    uses = (
+    readings = materialize(
         outlines.join(shapes, "shape_id")
         .join(wrappers, ["host", "wrapper_id"])
-        .select("wrapper_id", "shape", "blocks", "wrapper")
-        .mapInArrow(_slot_uses, _USES)
-        .groupBy("wrapper_id", "slot")
-        .agg(
-            F.array(
-                F.count("*"),
-                F.sum("chars"),
-                F.sum("link_chars"),
-                F.approx_count_distinct("checksum", 0.1),
-                F.sum("wins"),
-            ).alias("use")
-        )
+        .select("host", "wrapper_id", "shape", "blocks", "wrapper")
+        .mapInArrow(_readings, _READINGS)
     )
+    fixed = materialize(_fixed_texts(readings))
     # A wrapper has no more of these than it has slots.
-    by_wrapper = uses.groupBy("wrapper_id").agg(
-        F.collect_list(F.struct("slot", "use")).alias("uses"), F.max(F.col("use")[0]).alias("pages")
+    by_wrapper = (
+        _slot_uses(readings, fixed)
+        .groupBy("wrapper_id")
+        .agg(F.expr("collect_list(struct(slot, use)) AS uses"), F.max("use.pages").alias("pages"))
     )
+    # Each is on most articles, so a host has at most twice as many as a page has blocks.
+    by_host = fixed.groupBy("host").agg(F.expr("to_json(sort_array(collect_list(text))) AS fixed"))
     regions = per_value(_regions, F.struct("wrapper", "uses"), "string")
     judged = wrappers.join(by_wrapper, "wrapper_id").withColumn("regions", regions).drop("uses")
-    return Templates(materialize(judged), shapes)
+    return Templates(materialize(judged.join(by_host, "host", "left")), shapes)
 
 
 def extract_main_text(
@@ -89,10 +88,11 @@ def extract_main_text(
     is null, empty or has no article gives the empty text. A page of a shape that was not seen gets
     its host's most used wrapper. If there is none, or it does not match, the page is read through
     the wrapper of that page alone. If two containers seem equally likely, the earlier is taken.
+    Blocks that most articles of the host have are left out, except in a table of changing data.
     """
     work = Workings(pages)
     learned = work.look_up(_wrapper_id(work, wrappers, url, html), wrappers.wrappers, "wrapper_id")
-    inputs = F.array(text_or_empty(html), learned["wrapper"], learned["regions"])
+    inputs = F.array(text_or_empty(html), learned["wrapper"], learned["regions"], learned["fixed"])
     return work.result(text=over_slices(_extract, inputs, "string"))
 
 
@@ -190,41 +190,92 @@ def _aligned(members: Iterator[tuple[int, str]], max_chars: int) -> Iterator[tup
         yield None, wrapper_id, aligned
 
 
-def _slot_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page, its slots, and its likely article's first block and rest. Texts are checksums."""
+    number, small = pa.int64(), pa.int32()
+    counts = {"slot": small, "chars": number, "link_chars": number, "wins": small}
+    of_slots = pa.list_(pa.struct(counts | {"texts": pa.list_(number)}))
+    ids = dict.fromkeys(("wrapper_id", "opening", "rest"), number)
+    schema = pa.schema({"host": pa.string(), **ids, "uses": of_slots})
     load = lru_cache(_WRAPPERS_HELD)(lambda text: Wrapper(from_text(text)))
+
+    def reading(host: str, wrapper_id: int, shape: str, blocks: list, wrapper: str) -> dict:
+        slots, texts = load(wrapper).matcher.slots_of(json.loads(shape)), defaultdict(list)
+        uses, article = load(wrapper).uses_on(slots, [block[:2] for block in blocks]), array("q")
+        for slot, (_, _, checksum) in zip(slots, blocks):
+            texts[slot].append(checksum)
+            if uses[slot].wins:
+                article.append(checksum)
+        held = [(at, use.chars, use.link_chars, use.wins, texts[at]) for at, use in uses.items()]
+        found = host, wrapper_id, crc32(article[:1]), crc32(article[1:] or article), held
+        return dict(zip(schema.names, found))
+
     for part in slices(batches):
-        found = []
-        for wrapper_id, shape, blocks, wrapper in _rows(part):
-            slots = load(wrapper).matcher.slots_of(json.loads(shape))
-            # A slot that repeats is known by its last text.
-            checksums = {slot: checksum for slot, (_, _, checksum) in zip(slots, blocks)}
-            uses = load(wrapper).uses_on(slots, [block[:2] for block in blocks])
-            for slot, use in uses.items():
-                counts = use.chars, use.link_chars, use.wins
-                found.append((wrapper_id, slot, *counts, checksums[slot]))
-        if found:
-            ids, slots, *numbers = zip(*found)
-            columns = [pa.array(ids), pa.array(slots, pa.int32()), *map(pa.array, numbers)]
-            yield pa.record_batch(columns, _USES.split()[::2])
+        yield pa.RecordBatch.from_pylist([reading(*page) for page in _rows(part)], schema)
+
+
+def _fixed_texts(readings: DataFrame) -> DataFrame:
+    """Each ``text`` that more than half of a ``host``'s articles have, and not just by chance.
+
+    Copies under another headline and revisions under the same one count as one article.
+    """
+    articles = (
+        readings.where("size(uses) > 0")
+        .groupBy("host", "rest")
+        .agg(F.expr("max(struct(opening, array_distinct(flatten(uses.texts)) AS texts)) AS page"))
+        .groupBy("host", "page.opening")
+        .agg(F.max("page.texts").alias("texts"))
+    )
+    # Every article also counts for the null text, which so gives their number.
+    texts = articles.selectExpr("host", "explode(array_append(texts, bigint(NULL))) AS text")
+    recurs = F.col("count") >= TEMPLATE_EVIDENCE
+    counts = materialize(texts.groupBy("host", "text").count().where(recurs))
+    totals = counts.where("text IS NULL").selectExpr("host", "count AS total")
+    is_fixed = "text IS NOT NULL AND count >= least(total, total / 2 + sqrt(total))"
+    return counts.join(totals, "host").where(is_fixed).select("host", "text")
+
+
+def _slot_uses(readings: DataFrame, fixed: DataFrame) -> DataFrame:
+    """Per ``wrapper_id`` and ``slot``, its ``use`` by all blocks of all pages."""
+
+    def per_page(value: Column) -> Column:
+        return F.sum(F.when(F.col("place") == 0, value))
+
+    slots = readings.select("host", "wrapper_id", F.inline("uses"))
+    blocks = slots.withColumn("whole", F.xxhash64("texts")).select(
+        "*", F.posexplode(F.array_distinct("texts")).alias("place", "text")
+    )
+    marked = blocks.join(fixed.withColumn("is_fixed", F.lit(True)), ["host", "text"], "left")
+    fresh = F.approx_count_distinct(F.when(F.isnull("is_fixed"), F.col("text")), 0.1)
+    use = F.struct(
+        per_page(F.lit(1)).alias("pages"),
+        *[per_page(F.col(name)).alias(name) for name in ("chars", "link_chars", "wins")],
+        F.approx_count_distinct("whole", 0.1).alias("distinct"),
+        F.approx_count_distinct("text", 0.1).alias("distinct_blocks"),
+        (fresh / F.count("*")).alias("variety"),
+    )
+    return marked.groupBy("wrapper_id", "slot").agg(use.alias("use"))
 
 
 def _regions(row: dict) -> str:
-    uses = {entry["slot"]: SlotUse(*entry["use"]) for entry in row["uses"]}
+    uses = {entry["slot"]: SlotUse(**entry["use"]) for entry in row["uses"]}
     return json.dumps(Wrapper(from_text(row["wrapper"])).regions(uses))
 
 
 def _extract(parts: Iterator[pa.ListArray]) -> Iterator[pa.Array]:
     load = lru_cache(_WRAPPERS_HELD)(lambda text: Wrapper(from_text(text)))
 
-    def text_of(html: str, wrapper: str | None, regions: str | None) -> str:
-        shape, blocks = read_page(html)
+    def text_of(html: str, wrapper: str | None, regions: str | None, listed: str | None) -> str:
+        (shape, blocks), fixed = read_page(html), set(json.loads(listed or "[]"))
         slots = load(wrapper).matcher.slots_of(shape) if wrapper else None
         if slots is not None:
-            return main_text(json.loads(regions), slots, blocks)
+            return main_text(json.loads(regions), slots, blocks, fixed)
         own = Wrapper(expression_of(shape))
-        slots = own.matcher.slots_of(shape)
-        uses = own.uses_on(slots, [measure(block)[:2] for block in blocks])
-        return main_text(own.regions(uses), slots, blocks)
+        slots, measures = own.matcher.slots_of(shape), [measure(block) for block in blocks]
+        uses = own.uses_on(slots, [block[:2] for block in measures])
+        fresh = {slot for slot, (_, _, checksum) in zip(slots, measures) if checksum not in fixed}
+        uses = {slot: use._replace(variety=float(slot in fresh)) for slot, use in uses.items()}
+        return main_text(own.regions(uses), slots, blocks, fixed)
 
     for part in parts:
         yield pa.array([text_of(*page) for page in part.to_pylist()])

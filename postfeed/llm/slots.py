@@ -8,7 +8,7 @@ same few words on every page is a box, such as the comments, and no part of an a
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence, Set
 from typing import NamedTuple
 from zlib import crc32
 
@@ -25,10 +25,12 @@ _LEAST_BODY_CHARS = 80
 _LEAST_VARIETY = 0.1
 _MAX_LINK_SHARE = 0.6
 # Text belongs to the template if the article changes so many times as often as it does.
-_TEMPLATE_EVIDENCE = 3
+TEMPLATE_EVIDENCE = 3
 _ARTICLE_NAME = re.compile(r"\b(?:main|article|post|entry|story)\b")
 # Containers that repeat within running text. Any other that repeats is a record, such as a comment.
 _PARTS_OF_TEXT = frozenset("section table thead tbody tr td th details".split())
+# Lists make new content of entries that other pages have too.
+_ENTRIES = frozenset("li dt dd".split())
 
 
 class SlotUse(NamedTuple):
@@ -38,9 +40,12 @@ class SlotUse(NamedTuple):
     chars: int
     link_chars: int
     distinct: int
-    """On how many pages its text was new."""
+    """On how many pages its text, all blocks taken together, was new."""
     wins: int
     """On how many pages its container seemed to be the article."""
+    distinct_blocks: int = 1
+    variety: float = 1.0
+    """The share of its blocks that were new, and no fixed text of the host."""
 
 
 class Region(NamedTuple):
@@ -48,6 +53,8 @@ class Region(NamedTuple):
 
     leading: list[int]
     kept: list[int]
+    cells: list[int]
+    """The slots of tables of data, where a text stays even if every page has it."""
 
 
 class _Place(NamedTuple):
@@ -59,6 +66,7 @@ class _Place(NamedTuple):
     block_tag: str = ""
     article: Matcher | None = None
     record: Matcher | None = None
+    table: Matcher | None = None
     furniture: tuple[str, ...] = ()
     factor: float = 1.0
 
@@ -95,7 +103,7 @@ class Wrapper:
             commonest = max(uses[slot] for slot in slots)
             return slots is ranked[0] or 2 * commonest.wins >= commonest.pages
 
-        return [Region(slots, self._kept(slots, uses)) for slots in filter(is_possible, ranked)]
+        return [self._region(slots, uses) for slots in filter(is_possible, ranked)]
 
     def _ranked(self, uses: Mapping[int, SlotUse]) -> list[list[int]]:
         """The slots of each container with any text of its own, the weightiest first."""
@@ -137,26 +145,43 @@ class Wrapper:
 
         def is_caption(slot: int) -> bool:
             place, use = self._places[slot], uses[slot]
-            is_fixed = use.distinct == 1 and min(use.pages, different) >= _TEMPLATE_EVIDENCE
+            is_fixed = use.distinct == 1 and min(use.pages, different) >= TEMPLATE_EVIDENCE
             is_label = use.chars <= _MAX_CAPTION_CHARS * use.pages and not place.furniture
             return place.furniture == (CAPTION,) or (is_fixed and is_label)
 
         firsts = (slot for slot in uses if slot == self._places[slot].container.slots.start)
         return [self._places[slot].container for slot in filter(is_caption, firsts)]
 
-    def _kept(self, leading: list[int], uses: Mapping[int, SlotUse]) -> list[int]:
+    def _cells(self, leading: list[int], uses: Mapping[int, SlotUse]) -> set[int]:
+        """The slots of tables that have several cells, change, and do not lay out the article."""
+        tables = defaultdict(list)
+        for slot in uses:
+            if (table := self._places[slot].table) and leading[0] not in table.slots:
+                tables[table].append(slot)
+        changing = [table for table, at in tables.items() if any(uses[s].distinct > 1 for s in at)]
+        return {slot for table in filter(_has_several_blocks, changing) for slot in tables[table]}
+
+    def _region(self, leading: list[int], uses: Mapping[int, SlotUse]) -> Region:
         lead, body = self._places[leading[0]], max(uses[slot] for slot in leading)
-        content = [at for at, use in uses.items() if _is_content(self._places[at], use, lead, body)]
+        cells = self._cells(leading, uses)
+        content = [
+            at
+            for at, use in uses.items()
+            if not _is_aside(self._places[at], use, lead)
+            and (at in cells or not _is_template(self._places[at], use, lead, body))
+        ]
         kept = {at for at in content if at in lead.region.slots or self._continues(at, lead)}
         # An article whose own text has a caption is a form of fixed parts, such as a recipe.
         captioned = self._captioned(uses)
         for box in self._doubted + ([] if lead.container in captioned else captioned):
-            if leading[0] not in box.slots:
+            is_data = box not in self._doubted and cells.issuperset(box.slots)
+            if leading[0] not in box.slots and not is_data:
                 kept.difference_update(box.slots)
         title = self._title(leading, content, uses)
         # What a container of its own holds above both the headline and the text is a notice.
         start = min(*title, leading[0]) if title else 0
-        return sorted({at for at in kept if at >= start}.union(title))
+        kept = {at for at in kept if at >= start}.union(title)
+        return Region(leading, sorted(kept), sorted(kept & cells))
 
     def _title(
         self, leading: list[int], content: list[int], uses: Mapping[int, SlotUse]
@@ -193,7 +218,7 @@ class Wrapper:
 
     def _entered(self, node: Matcher, outer: _Place) -> _Place:
         tag = tag_of(node.label)
-        place = outer._replace(block_tag=tag)
+        place = outer._replace(block_tag=tag, table=node if tag == "table" else outer.table)
         if node.label.startswith(FURNITURE) and not _wraps_the_page(node):
             if not (_may_hold_article(node) and len(node.slots) > 1 and _has_below(node, "h1")):
                 return place._replace(furniture=(*outer.furniture, node.label))
@@ -222,7 +247,7 @@ class Wrapper:
 
 def _fresh_chars(use: SlotUse) -> float:
     """A slot's text outside links, discounted as far as it comes again on other pages."""
-    return (use.chars - use.link_chars) * min(max(use.distinct / use.pages, _LEAST_VARIETY), 1)
+    return (use.chars - use.link_chars) * min(max(use.variety, _LEAST_VARIETY), 1)
 
 
 def _different_pages(uses: Mapping[int, SlotUse]) -> int:
@@ -239,17 +264,30 @@ def _in_header_at_most(place: _Place) -> bool:
     return all("header" in label for label in place.furniture)
 
 
-def _is_content(place: _Place, use: SlotUse, lead: _Place, body: SlotUse) -> bool:
-    """Whether a slot can be part of the article whose commonest slot is ``lead`` with ``body``."""
-    is_own = place.container is lead.container and place.block_tag in PROSE
+def _is_own(place: _Place, lead: _Place) -> bool:
+    return place.container is lead.container and place.block_tag in PROSE
+
+
+def _is_aside(place: _Place, use: SlotUse, lead: _Place) -> bool:
+    """Whether a slot is furniture, links or a record beside the article that ``lead`` begins."""
+    is_sentence = _is_own(place, lead) and place.block_tag in HEADINGS | {"p"}
+    is_links = use.link_chars > _MAX_LINK_SHARE * use.chars and not is_sentence
+    return bool(place.furniture) or is_links or place.record not in (None, lead.record)
+
+
+def _is_template(place: _Place, use: SlotUse, lead: _Place, body: SlotUse) -> bool:
+    """Whether a slot changes too seldom for an article whose commonest slot is ``body``."""
     articles = body.distinct * min(use.pages / body.pages, 1)
-    is_template = articles >= _TEMPLATE_EVIDENCE * use.distinct
+    texts = use.distinct if place.block_tag in _ENTRIES else min(use.distinct, use.distinct_blocks)
     # Subheadings may well repeat. Among the article's own blocks, only a fixed line is template.
     is_fixed = use.distinct == 1 and 2 * use.pages >= body.pages
-    is_sentence = is_own and place.block_tag in HEADINGS | {"p"}
-    is_links = use.link_chars > _MAX_LINK_SHARE * use.chars and not is_sentence
-    is_aside = place.furniture or is_links or place.record not in (None, lead.record)
-    return not (is_aside or (is_template and (is_fixed or not is_own)))
+    return articles >= TEMPLATE_EVIDENCE * texts and (is_fixed or not _is_own(place, lead))
+
+
+def _has_several_blocks(node: Matcher) -> bool:
+    return len(node.slots) > 1 or any(
+        child.repeated or _has_several_blocks(child) for child in node.children
+    )
 
 
 def _has(node: Matcher, tag: str) -> bool:
@@ -284,8 +322,15 @@ def measure(block: Block) -> tuple[int, int, int]:
     return len(block.text), block.link_chars, crc32(block.text.encode())
 
 
-def main_text(regions: Sequence[Region], slots: Sequence[int], blocks: Sequence[Block]) -> str:
-    """The blocks of the first region that a page fills, in page order."""
+def main_text(
+    regions: Sequence[Region], slots: Sequence[int], blocks: Sequence[Block], fixed: Set[int]
+) -> str:
+    """The blocks of the first region that a page fills, in order, less the ``fixed`` checksums."""
     filled = set(slots)
-    kept = next((set(kept) for leading, kept in regions if not filled.isdisjoint(leading)), ())
-    return " ".join(block.text for slot, block in zip(slots, blocks) if slot in kept)
+    found = (region[1:] for region in regions if not filled.isdisjoint(region[0]))
+    kept, cells = map(set, next(found, ((), ())))
+    return " ".join(
+        block.text
+        for slot, block in zip(slots, blocks)
+        if slot in kept and (slot in cells or measure(block)[2] not in fixed)
+    )

@@ -163,7 +163,7 @@ def test_an_oversized_page_leaves_its_host_aligned(spark):
     rows = [story(n) for n in range(10)]
     oversized = story(10, after=menu_of(range(2500)))
     assert len(to_text(wrapper_of(oversized["html"]))) > 100_000
-    assert mistakes(spark, rows, learn_from=[*rows, oversized]) == []
+    assert mistakes(spark, [*rows, oversized]) == []
 
 
 def test_a_host_that_outgrows_a_wrapper_gets_more(large_scale_spark):
@@ -175,6 +175,27 @@ def test_a_host_that_outgrows_a_wrapper_gets_more(large_scale_spark):
     assert extract_main_text(pages, learned).where("text != wanted").collect() == []
 
 
+def test_a_sign_off_goes_and_the_paragraphs_before_it_stay(spark):
+    rows = [story(n, "<p>Thanks for reading.</p>") for n in range(12)]
+    rows.append({"url": "https://a/", "html": "<article><h1>Soon</h1></article>", "wanted": "Soon"})
+    assert mistakes(spark, rows) == []
+
+
+def test_recurring_cells_and_revised_articles_stay_but_rotating_teasers_go(spark):
+    rows, random = [], Random(0)
+    for n in range(30):
+        lines = [(f"Item {n}-{k}", random.choice(("yes", "no"))) for k in range(2 + n % 3)]
+        lines.append(("Total", str(n % 2)))
+        table = "".join("<tr><td class=a>%s<td class=b>%s</tr>" % line for line in lines)
+        teasers = "".join(f"<div class=t>Buy {random.randrange(6)}</div>" for _ in range(3))
+        rows += [
+            story(n, f"<table>{table}</table>", " ".join(map(" ".join, lines))),
+            story(max(n, 25), f"<p>Update {n}.</p>", f"Update {n}.") | {"url": "https://revised/"},
+            story(n, teasers) | {"url": "https://teasers/"},
+        ]
+    assert mistakes(spark, rows) == []
+
+
 def test_odd_pages(spark, odd_corpus_dir):
     expected = [(p["page_id"], p["url"], p["wanted"], len(p["wanted"])) for p in odd_pages()]
     assert_same_rows(page_articles(spark, odd_corpus_dir), expected)
