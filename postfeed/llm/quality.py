@@ -16,8 +16,8 @@ from postfeed.sources.scratch import materialize
 
 # The classes of characters besides white space. Each is removed from the text in turn, the most
 # common first, so that later patterns have little left to read. What remains at the end is one more
-# class. Digits count as plain, so that a few numbers do not condemn a short text; a text of numbers
-# alone lacks the common words.
+# class. Digits count as plain, so that a few numbers do not condemn a short text; they are also
+# counted apart, and have a wider limit of their own.
 CHARACTER_CLASSES = {
     "plain": r"[a-z\p{Ll}\p{Lo}\p{M}\p{N}]",
     "capital": r"\p{L}",
@@ -41,6 +41,10 @@ class QualityRules:
     """A histogram of fewer characters or words is not compared."""
     min_reference_docs: int = 10
     """A language with fewer documents has no reference."""
+    min_common_ratio: float = 0.2
+    """A text needs this part of the common words that its language has in as many words."""
+    max_extra_digits: float = 0.3
+    """By how much the share of digits among a text's characters may exceed its language's."""
 
 
 def learn_references(
@@ -49,8 +53,8 @@ def learn_references(
     """Per ``lang``, its usual ``class_shares``, its ``common_words`` and their ``word_shares``.
 
     All documents are read. A class has its median share among them, which a minority of junk does
-    not move. Ties between words go by spelling. Documents with a null language form one group that
-    has class shares but no common words, as it may mix languages.
+    not move, and ``digit_share`` is that of digits. Ties between words go by spelling. Documents
+    with a null language form one group that has no common words, as it may mix languages.
     """
     rows = docs.select(F.col(lang).alias("lang"), text_or_empty(text).alias("text"))
     classes = _usual_classes(rows, rules)
@@ -70,7 +74,8 @@ def judge_quality(
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     a three-word window that occurs twice). ``base_failed`` marks too few or too many repeated
     words. A text is kept unless that holds, or ``class_distance`` or ``word_distance`` is over its
-    limit by more than chance explains at its length.
+    limit by more than chance explains at its length, or it has far fewer common words or far more
+    digits than its language.
 
     A distance is null, and rejects nothing, if the text is too short for it or its language has no
     reference. A null text counts as empty: all counts are 0, and it is not kept.
@@ -79,7 +84,7 @@ def judge_quality(
     usual = work.look_up(F.col(lang), references, "lang")
     whole = work.let(text_or_empty(text))
     spaced = work.let(_spaced(whole))
-    words, classes = work.let(_words(spaced)), _class_counts(work, spaced)
+    words, (classes, digits) = work.let(_words(spaced)), _class_counts(work, spaced)
     n_words, n_repeat_words = F.size(words).cast("long"), _repeated_words(work, words)
     repeats_too_much = 100 * n_repeat_words > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repeats_too_much
@@ -87,10 +92,13 @@ def judge_quality(
     class_distance, odd_classes = _compare(
         work, F.array(*classes.values()), usual["class_shares"], rules.max_class_distance, rules
     )
-    word_counts = _common_word_counts(work, whole, usual["common_words"])
+    word_counts = work.let(_common_word_counts(work, whole, usual["common_words"]))
     word_distance, odd_words = _compare(
         work, word_counts, usual["word_shares"], rules.max_word_distance, rules
     )
+    lacks_words = _lacks_common_words(work, word_counts, usual["word_shares"], rules)
+    extra_digits = F.try_divide(digits, sum(classes.values())) - usual["digit_share"]
+    odd_digits = F.coalesce(extra_digits > rules.max_extra_digits, F.lit(False))
     return work.result(
         n_words=n_words,
         word_chars=F.length(whole) - classes["space"],
@@ -98,7 +106,7 @@ def judge_quality(
         n_dup_lines=_repeated_lines(work, whole),
         n_repeat_words=n_repeat_words,
         base_failed=base_failed,
-        kept=~(base_failed | odd_classes | odd_words),
+        kept=~(base_failed | odd_classes | odd_digits | odd_words | lacks_words),
         class_distance=class_distance,
         word_distance=word_distance,
     )
@@ -128,6 +136,21 @@ def _compare(
     return distance, F.coalesce(distance * distance > limit**2 + by_chance, F.lit(False))
 
 
+def _lacks_common_words(
+    work: Workings, counts: Column, usual: Column, rules: QualityRules
+) -> Column:
+    """Whether the common words, taken together, are too rare.
+
+    Spread over a bin each, their absence from a short text would be lost in the noise of the bins.
+    """
+    total = work.let(_total(counts))
+    expected = work.let(total * (1 - F.element_at(usual, -1)))
+    # Where only a handful are expected, a sound text can have none by chance.
+    needed = F.least(rules.min_common_ratio * expected, expected - 2 * F.sqrt(expected))
+    too_few = total - F.element_at(counts, -1) < needed
+    return F.coalesce((total >= rules.min_observations) & too_few, F.lit(False))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -145,15 +168,17 @@ def _bare_words(text: Column) -> Column:
     return _words(_spaced(F.lower(text), also=".,;:!?"))
 
 
-def _class_counts(work: Workings, spaced: Column) -> dict[str, Column]:
+def _class_counts(work: Workings, spaced: Column) -> tuple[dict[str, Column], Column]:
+    """The number of characters of each class, and how many of the plain ones are digits."""
     rests = [spaced, work.let(F.replace(spaced, F.lit(" ")))]
     # Listed letters are looked up in a table, several times faster than Unicode classes are.
-    rest = F.regexp_replace(rests[-1], f"[{ascii_lowercase}]+", "")
+    rest = work.let(F.regexp_replace(rests[-1], f"[{ascii_lowercase}]+", ""))
+    digits = work.let(F.length(F.regexp_replace(rest, r"\P{N}+", "")))
     for pattern in CHARACTER_CLASSES.values():
         rests.append(rest := work.let(F.regexp_replace(rest, f"{pattern}+", "")))
     lengths = work.let(F.array(*[F.length(rest).cast("long") for rest in rests], F.lit(0)))
     names = ["space", *CHARACTER_CLASSES, "other"]
-    return {name: lengths[at] - lengths[at + 1] for at, name in enumerate(names)}
+    return {name: lengths[at] - lengths[at + 1] for at, name in enumerate(names)}, digits
 
 
 def _common_word_counts(work: Workings, text: Column, common: Column) -> Column:
@@ -193,14 +218,18 @@ def _repeated_words(work: Workings, words: Column) -> Column:
 
 def _usual_classes(rows: DataFrame, rules: QualityRules) -> DataFrame:
     work = Workings(rows.where(F.length("text") >= max(rules.min_observations, 1)))
-    counts = _class_counts(work, work.let(_spaced(F.col("text")))).values()
+    counts, digits = _class_counts(work, work.let(_spaced(F.col("text"))))
     length = work.let(F.length("text"))
     # An exact median keeps one counter per distinct value, so shares are rounded to 1,001 values.
-    medians = F.array(*[F.median(F.rint(1000 * count / length)) for count in counts])
-    groups = work.rows.groupBy("lang").agg(medians.alias("medians"), F.count("*").alias("docs"))
+    *medians, of_digits = (F.median(F.rint(1000 * n / length)) for n in (*counts.values(), digits))
+    groups = work.rows.groupBy("lang").agg(
+        F.array(*medians).alias("medians"),
+        (of_digits / 1000).alias("digit_share"),
+        F.count("*").alias("docs"),
+    )
     shares = F.transform("medians", lambda median: F.try_divide(median, _total(F.col("medians"))))
     large = groups.where(F.col("docs") >= rules.min_reference_docs)
-    return large.select("lang", shares.alias("class_shares"))
+    return large.select("lang", shares.alias("class_shares"), "digit_share")
 
 
 def _usual_words(rows: DataFrame, rules: QualityRules) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from string import ascii_lowercase, digits
 
 import pyarrow.parquet as pq
 import pytest
@@ -56,6 +57,37 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark, corpus_dir, corpus):
     assert {(row.class_distance, row.word_distance) for row in rows[3:]} == {(None, None)}
 
 
+def test_short_junk_goes_and_clean_texts_of_its_length_stay(spark, corpus_dir, corpus):
+    references = learn_references(read_documents(spark, corpus_dir))
+    clean, random, cases = corpus[0]["text"].split(), Random(1), []
+    assert len(clean) >= 150
+    # The junk and the phone number are made up for the test.
+    for length in (50, 60, 150):
+        for alphabet in (ascii_lowercase, f"{digits}abcdef", digits):
+            junk = ["".join(random.choices(alphabet, k=5)) for _ in range(length)]
+            cases.append((" ".join(junk), False))
+        junk[::4] = random.choices("the of and to in is a that".split(), k=len(junk[::4]))
+        sound = " ".join(clean[:length])
+        cases += [(" ".join(junk), False), (sound, True), (f"{sound} 0044 20 7946 0123", True)]
+    docs = documents(spark, [text for text, _ in cases], corpus[0]["lang"])
+    assert_same_rows(judge_quality(docs, references).select("text", "kept"), cases)
+
+
+def test_the_need_for_common_words_follows_the_language(spark):
+    random = Random(1)
+
+    # A made-up language whose 24 common words are only a sixth of its text.
+    def text(is_sound: bool) -> str:
+        words = ["".join(random.choices(ascii_lowercase, k=5)) for _ in range(60)]
+        if is_sound:
+            words[::6] = [letter * 5 for letter in random.sample(ascii_lowercase[:24], 10)]
+        return " ".join(words)
+
+    docs = documents(spark, [text(n > 0) for n in range(40)])
+    rejected = judge_quality(docs, learn_references(docs)).where("NOT kept")
+    assert [row.doc_id for row in rejected.collect()] == [0]
+
+
 def test_the_distance_runs_from_equal_to_disjoint(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     found = spark.range(1).select(*[jensen_shannon_distance(*map(F.lit, pair)) for pair in pairs])
