@@ -1,11 +1,13 @@
 """Finding secrets by the likelihood ratio of two character Markov models.
 
 Fixed rules report assignments to a telling name, access key ids and long hexadecimal strings. Any
-other long token is a secret if a model of random strings explains it much better than a model of
-ordinary identifiers does.
+other long token, or long stretch of one, is a secret if a model of random strings explains it much
+better than a model of ordinary identifiers does.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import groupby
 from string import ascii_letters, digits
 from typing import NamedTuple
 
@@ -31,6 +33,8 @@ KINDS = (*BASE_RULES, "random")
 
 _ALPHABET = f"{ascii_letters}{digits}+/_-"
 _SYMBOL = f"[{_ALPHABET}]"
+_PART = re.compile("[^/_-]+")
+_WORD = re.compile("[A-Za-z][a-z]{3,}")
 _CODES = bytes.maketrans(_ALPHABET.encode(), bytes(range(len(_ALPHABET))))
 # The shorter context counts as so many observations, and so decides where the longer is rare.
 _PRIOR_WEIGHT = 40.0
@@ -45,8 +49,60 @@ class SecretModel(NamedTuple):
 
     def evidence(self, token: str) -> float:
         """The log-likelihood ratio of a token, in bits; positive if the token seems random."""
+        return float(self._steps(token).sum())
+
+    def stretches(self, token: str, min_length: int, min_bits: float) -> Iterator[tuple[int, int]]:
+        """The (start, end) of what has ``min_bits`` a character over ``min_length`` or more.
+
+        That is the whole token if it qualifies. Otherwise stretches that overlap are joined, and
+        cut at a slash, dash or underscore so as to leave out the ordinary words among them.
+        """
+        if not any(map(str.isalpha, token)):
+            return
+        if self.evidence(token) >= min_bits * len(token):
+            yield 0, len(token)
+            return
+        covered = self._covered(token, min_length, min_bits)
+        if not covered.any():
+            return
+
+        def is_random(part: str) -> bool:
+            return self.evidence(part) > 0 or self._covered(part, min_length, min_bits).any()
+
+        def may_be_key(part: re.Match) -> bool:
+            is_word = _WORD.fullmatch(part[0]) and not is_random(part[0])
+            return not is_word and covered[part.start() : part.end()].any()
+
+        groups = groupby(_PART.finditer(token), may_be_key)
+        for parts in (list(group) for is_inside, group in groups if is_inside):
+            random = [at for at, part in enumerate(parts) if is_random(part[0])]
+            if not any(symbol.isalpha() for at in random for symbol in parts[at][0]):
+                continue
+            # One or two characters give no evidence, and may be the ends of a key with dashes.
+            first, last = random[0], random[-1]
+            while first > 0 and len(parts[first - 1][0]) < 3:
+                first -= 1
+            while last + 1 < len(parts) and len(parts[last + 1][0]) < 3:
+                last += 1
+            if parts[last].end() - parts[first].start() >= min_length:
+                yield parts[first].start(), parts[last].end()
+
+    def _steps(self, token: str) -> np.ndarray:
         codes = _encode(token)
-        return float(self.log_ratios[codes[:-2], codes[1:-1], codes[2:]].sum())
+        return self.log_ratios[codes[:-2], codes[1:-1], codes[2:]]
+
+    def _covered(self, token: str, min_length: int, min_bits: float) -> np.ndarray:
+        """Which characters lie in a stretch that would qualify alone. This takes linear time."""
+        covered, length = np.zeros(len(token), bool), max(min_length, 3)
+        if len(token) < length:
+            return covered
+        # The stretch from i to j qualifies if surplus[j - 2] - surplus[i] >= 2 * min_bits.
+        surplus = np.append(0.0, np.cumsum(self._steps(token) - min_bits, dtype=float))
+        lowest = np.minimum.accumulate(surplus)[: len(token) - length + 1]
+        highest = np.maximum.accumulate(surplus[::-1])[::-1][length - 2 :]
+        # For each window of the least length, whether the best stretch around it qualifies.
+        inside = highest - lowest >= 2 * min_bits
+        return np.convolve(inside, np.ones(length, bool)) if inside.any() else covered
 
 
 def train_secret_model(labelled: DataFrame) -> SecretModel:
@@ -76,10 +132,10 @@ def find_secrets(
     """Add the ``spans`` of secrets in each whole text, and the text ``redacted``.
 
     A span is (kind, start, end, score, is_base), and they are ordered by start and then by kind.
-    Base spans always stay, also where they overlap. A token of ``min_length`` or more that they do
-    not cover, and that is no mere number, is of the kind ``random`` if its evidence reaches
-    ``min_bits_per_char``. A null or empty text has no spans and is left as it is. Nothing is
-    shuffled.
+    Base spans always stay, also where they overlap. A token of ``min_length`` or more, or such a
+    stretch of one as a key in the path of a url, is of the kind ``random`` if they do not cover it,
+    it is no mere number and its evidence reaches ``min_bits_per_char``. A null or empty text has no
+    spans and is left as it is. Nothing is shuffled.
     """
     tokens = re.compile(f"({_SYMBOL}{{{min_length},}})={{0,2}}")
 
@@ -87,10 +143,13 @@ def find_secrets(
         spans = base_spans(value)
         known = Coverage(value, spans)
         for token in tokens.finditer(value):
-            if known.holds(*token.span(1)) or not any(map(str.isalpha, token[1])):
-                continue
-            if (bits := model.evidence(token[1])) >= min_bits_per_char * len(token[1]):
-                spans.append(Span("random", *token.span(), 1 / (1 + 2**-bits), is_base=False))
+            for first, last in model.stretches(token[1], min_length, min_bits_per_char):
+                start, end = token.start() + first, token.start() + last
+                if not known.holds(start, end):
+                    # Words that are joined to a key take nothing from the evidence that it had.
+                    bits = max(model.evidence(value[start:end]), min_bits_per_char * min_length)
+                    padded = token.end() if end == token.end(1) else end
+                    spans.append(Span("random", start, padded, 1 / (1 + 2**-bits), is_base=False))
         return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
     return with_spans(docs, scan, text)

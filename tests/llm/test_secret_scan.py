@@ -67,6 +67,28 @@ def test_unseen_random_strings_are_found(spark, model, letters):
     assert share_flagged(spark, model, keys) >= 0.97
 
 
+@pytest.mark.parametrize("length", [20, 24, 32])
+def test_keys_in_the_paths_of_urls_are_redacted_whole(spark, model, length):
+    forms = [
+        "https://example.com/account/password-reset/%s",
+        "https://example.com/api/v2/notifications/webhooks/incoming/%s/status",
+    ] * 150
+    random = Random(length)
+    texts = [form % "".join(random.choices(ascii_letters + digits, k=length)) for form in forms]
+    found = find_secrets(documents(spark, texts), model).collect()
+    right = sum(row.redacted == form % "[RANDOM]" for row, form in zip(found, forms))
+    assert right >= 0.97 * len(forms)
+
+
+def test_every_key_of_a_long_path_is_found_and_nothing_else(spark, model):
+    key, words = "Zk8x2QpL9vR4tY7wB1nM6cJ3", "/account/service/download/document/version/"
+    plain = [f"com{words}1234567890123456789012", f"com{words}2024/05/17/update-the-user-policy"]
+    texts = [(words + key) * 5000, f"{words}accountServiceDownloadDocument{key}", *plain]
+    found = [row.redacted for row in find_secrets(documents(spark, texts), model).collect()]
+    assert found[0].split("[RANDOM]") == [words] * 5000 + [""]
+    assert found[1:] == [f"{words}[RANDOM]", *plain]
+
+
 def test_real_identifiers_are_left_alone(spark, model):
     owners = pyspark.sql.functions, pyspark.sql.DataFrame, pyspark.RDD, pyspark.errors, pyspark
     names = [name for owner in owners for name in dir(owner) if len(name) >= 16]
