@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from postfeed.llm.batches import over_slices, slices
 from postfeed.llm.columns import text_or_empty, with_fields
 from postfeed.llm.grouping import most_frequent
+from postfeed.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -33,13 +34,20 @@ def learn_profiles(
     """Per ``lang``, its ``ngrams``: the ``size`` most frequent of all its texts, in that order.
 
     Ties go to the shorter n-gram, then by code point. Rows with a null label or without a letter
-    teach nothing, and a repeated row counts each time.
+    teach nothing, and a repeated row counts each time. ``usual_score`` is the median score of the
+    language's texts that are identified as it, and null if none is.
     """
     labelled = docs.where(F.col(lang).isNotNull())
     pairs = labelled.select(F.col(lang).cast("string"), text_or_empty(text)).toDF("lang", "text")
     partial = pairs.mapInArrow(_count_by_language, "lang string, ngram bigint, n bigint")
     counts = partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
-    return most_frequent(counts, "lang", "ngram", size).selectExpr("lang", "top.ngram AS ngrams")
+    top = most_frequent(counts, "lang", "ngram", size)
+    profiles = materialize(top.selectExpr("lang", "top.ngram AS ngrams"))
+    scored = identify_languages(pairs, profiles.withColumn("usual_score", F.lit(0.0)))
+    # An exact median keeps one counter per distinct value, so scores are rounded to 1,001 values.
+    median = (F.median(F.rint(1000 * F.col("score"))) / 1000).alias("usual_score")
+    usual = scored.where("lang_pred = lang").groupBy("lang").agg(median)
+    return materialize(profiles.join(usual, "lang", "left"))
 
 
 def identify_languages(
@@ -48,19 +56,22 @@ def identify_languages(
     compared: int = 300,
     min_score: float = 0.25,
     text: str = "text",
+    min_share_of_usual: float = 0.55,
 ) -> DataFrame:
     """Add ``lang_pred``, the language whose profile is nearest, its ``score`` and ``accepted``.
 
     Each of the whole text's ``compared`` most frequent n-grams costs the difference between its two
     ranks, or the length of the longest profile if it is missing. The score is 1 less the share of
-    the worst possible cost, and ties go to the first language by name. A text is accepted from
-    ``min_score`` on. One that is null or has no letter is ``und``, scores 0 and is rejected.
-    Without any profile all texts are ``und``, but those with a letter are accepted.
+    the worst possible cost, and ties go to the first language by name. A text is accepted if it
+    reaches both ``min_score`` and ``min_share_of_usual`` of that language's usual score. One that
+    is null or has no letter is ``und``, scores 0 and is rejected. Without any profile all texts are
+    ``und``, but those with a letter are accepted.
     """
-    learned = profiles.select("lang", "ngrams").limit(_MAX_LANGUAGES + 1).collect()
+    learned = profiles.select("lang", "ngrams", "usual_score").limit(_MAX_LANGUAGES + 1).collect()
     if len(learned) > _MAX_LANGUAGES:
         raise ValueError(f"there are profiles of more than {_MAX_LANGUAGES} languages")
-    identifier = _Identifier(dict(sorted(learned)), compared, min_score)
+    least = {lang: max(min_score, min_share_of_usual * (usual or 0)) for lang, _, usual in learned}
+    identifier = _Identifier(dict(sorted(row[:2] for row in learned)), compared, least)
     returns = "lang_pred string, score double, accepted boolean"
     return with_fields(docs, over_slices(identifier.identify, text_or_empty(text), returns))
 
@@ -68,7 +79,9 @@ def identify_languages(
 class _Identifier:
     """All profiles as one list of (n-gram, language, rank), sorted by n-gram."""
 
-    def __init__(self, profiles: Mapping[str, Sequence[int]], compared: int, min_score: float):
+    def __init__(
+        self, profiles: Mapping[str, Sequence[int]], compared: int, min_scores: Mapping[str, float]
+    ):
         entries = sorted(
             (ngram, language, rank)
             for language, ngrams in enumerate(profiles.values())
@@ -78,7 +91,7 @@ class _Identifier:
         self._ngrams, self._languages, self._ranks = columns
         self._names = list(profiles)
         self._penalty = max([compared, *map(len, profiles.values())])
-        self._compared, self._min_score = compared, min_score
+        self._compared, self._min_scores = compared, min_scores
 
     def identify(self, parts: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
         """The verdict on each text, part by part."""
@@ -98,7 +111,8 @@ class _Identifier:
         saved = self._penalty - np.abs(self._ranks[entries] - own_ranks)
         nearness = np.bincount(self._languages[entries], saved, len(self._names))
         score = float(nearness.max() / (self._penalty * len(top)))
-        return self._names[nearness.argmax()], score, score >= self._min_score
+        name = self._names[nearness.argmax()]
+        return name, score, score >= self._min_scores[name]
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,8 @@
 
 import zlib
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import regex
 from pyspark.sql import functions as F
@@ -64,6 +66,22 @@ def test_an_unknown_script_is_rejected(spark, corpus_dir, corpus):
     assert [row.lang_pred for row in rows] == [corpus[0]["lang"], "de", "und", "und"]
 
 
+def test_unknown_languages_in_a_known_script_and_gibberish_are_rejected(spark, corpus_dir, corpus):
+    # The Finnish and Italian passages and the random letters are made up for the test.
+    random = Random(1)
+    foreign = [
+        "Aamulla lähdimme kävelemään järven rantaan, jossa vanha kalastaja korjasi verkkojaan. Hän "
+        "kertoi meille, että talvi oli ollut pitkä ja kylmä, mutta kevät toisi taas paljon kalaa.",
+        "Questa mattina siamo andati a passeggiare lungo il lago, dove un vecchio pescatore "
+        "riparava le sue reti. Ci ha raccontato che l'inverno era stato lungo e molto freddo.",
+        *("".join(random.choices(ascii_lowercase + " " * 5, k=size)) for size in (400, 2000)),
+    ]
+    texts = foreign + [doc["text"] for doc in corpus[:200]]
+    profiles = learn_profiles(read_documents(spark, corpus_dir))
+    rows = identify_languages(documents(spark, texts), profiles).collect()
+    assert [row.text for row in rows if not row.accepted] == foreign
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same"], "zz").union(documents(spark, ["same"], "aa"))
     rows = identify_languages(docs, learn_profiles(docs)).collect()
