@@ -97,11 +97,15 @@ _GENERATORS = [
     for shape in shapes
 ]
 # Every candidate holds one of these, and is shorter than the reach.
-_ANCHOR = re.compile(r"[0-9@]+|[\[({](?:at|AT|dot|DOT|\.)[\])}]| (?:dot|DOT) ")
+_ANCHOR = re.compile(
+    r"[0-9@]+|[\[({](?:at|AT|dot|DOT|\.)[\])}]| (?:dot |DOT |(?:at|AT) [\w-]{1,30}+\.[\w-])"
+)
 _REACH = 200
 
 _IS_WELL_FORMED: dict[str, Callable[[str], object]] = {
-    "email": re.compile(r"(?:@|[\[({]|(?i: dot ).*(?:com|org|net|edu|de|fr|es)$)").search,
+    "email": re.compile(
+        r"@|[\[({]|(?i: dot ).*(?:com|org|net|edu|de|fr|es)$|(?:[._]\w+ at| AT) .*\.[A-Za-z]{2,}$"
+    ).search,
     "ip": _is_address,
     "card": is_card_number,
     "phone": _has_phone_length,
@@ -127,6 +131,8 @@ _HARMLESS_CUES = """order invoice tracking serial isbn ean sku part model versio
     reference ticket timestamp total price sum pages population published updated commit error
     commande facture bestellung rechnung pedido factura"""
 _UNITS = frozenset("usd eur dollars euros km kg ms bytes units points views people".split())
+# Words after which "at" leads to a website, as in "contact us at example.com".
+_BEFORE_A_SITE = re.compile(r"(?i:us|me|them|him|her|it|online|available|form|page|details) at ")
 _KIND_OF_CUE = {word: kind for kind, words in _CUES.items() for word in words.split()}
 _KIND_OF_CUE |= dict.fromkeys(_HARMLESS_CUES.split(), "harmless")
 
@@ -181,6 +187,7 @@ def _format(kind: str, value: str) -> list[int]:
     digits = "".join(groups)
     return [
         bool(_IS_WELL_FORMED[kind](value)),
+        bool(_BEFORE_A_SITE.match(value)),
         len(value),
         len(digits),
         len(set(digits)),

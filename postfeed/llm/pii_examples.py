@@ -21,8 +21,9 @@ from postfeed.sources.scratch import materialize
 _PERSONAL = {
     "email": (
         "~ [at] ~ [dot] com|~.~(at)~.org|~ at ~ dot net|é~.##@~.com|~ @ ~.fr|~{at}~{dot}de"
-        "|~ AT ~ DOT com|~ü~@~.de|~_~ (at) ~ (dot) es|~ñ.##@~#.~.com|~@~[.]org",
-        "",
+        "|~ AT ~ DOT com|~ü~@~.de|~_~ (at) ~ (dot) es|~ñ.##@~#.~.com|~@~[.]org"
+        "|~.~ at ~.com|~ AT ~.org|~_~ at ~.de|~.~ AT ~.~.edu",
+        "~ at ~.com|~ at ~.fr|~## at ~.net",
         "email:|mail me:|write to|contact|courriel :|correo",
     ),
     "ip": (
@@ -72,7 +73,8 @@ _HARMLESS = (
     "|1#/0%/20##|20##-0%-1#|19##-0%-2%|2% ¤ 20##|¤ %, 19##|% ¤ 19##|%.%.19##|1#:%#:0#|0#:##:##"
     "|%##.%##.###.###|19## 19## 20## 20##|%### #### #### #### ####|%## ### #### ## ###|0.#########"
     "|%.################|AB## CDEF ####|XK##############|&&:&&:&&:&&:&&:&#|%## ## #### ###"
-    "|~ at ~.~#|~ at ~ dot ~|~ at %.#|~ at %#.##|0%#######|%# ### ### ###|000000000",
+    "|~ at ~.~#|~ at ~ dot ~|~ at %.#|~ at %#.##|0%#######|%# ### ### ###|000000000"
+    "|~ at ~.com|contact us at ~.org",
     "%##-###-####|%##-##-####|%###-####-####-####|0% ## ## ## ##|%##.###.####",
     "order|invoice no.|tracking number|serial|ISBN|part|version|ref:|ticket #|total $|timestamp"
     "|published|updated on|commande|Rechnung|pedido|id =",

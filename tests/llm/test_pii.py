@@ -71,6 +71,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     ("text", "redacted"),
     [
         ("Reach me at jo.bloggs [at] example [dot] org today", "Reach me at [EMAIL] today"),
+        ("Ask jane.doe at example.com today", "Ask [EMAIL] today"),
+        ("Ask jane AT example.org today", "Ask [EMAIL] today"),
+        ("email: jane at example.com", "email: [EMAIL]"),
         ("écrire à élodie.92@example.com", "écrire à [EMAIL]"),
         ("The office is on (415) 555-0132.", "The office is on [PHONE]."),
         ("Please call 4155550132 after six", "Please call [PHONE] after six"),
@@ -93,6 +96,8 @@ def test_what_the_fixed_rules_miss_is_redacted(model, text, redacted):
     [
         "Your order 4155550132 has left",
         "The treaty was signed on 14/07/1985 in a village",
+        "The maps are hosted at example.com now",
+        "Please contact us at example.com today",
         "We meet at 12:30:45 sharp",
         "It ran in 1984 1999 2004 2012 and sold 120000000 units",
         "The constant is 3.14159265358979 or so",
