@@ -5,26 +5,44 @@ posts with that term hold it. An association is part of the model if it passes a
 test, whose strictness ``min_z`` is in standard deviations above chance.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.functions.text import raw_terms
 from postfeed.functions.urls import STICKER_PREFIX, hosted
 from postfeed.models.holdout import holdout_start, saved_model
-from postfeed.operators.baskets import SLICE_WIDTH, in_tiles
+from postfeed.operators.baskets import in_tiles
 from postfeed.operators.deliveries import distinct_posts
 from postfeed.operators.items import count_by
-from postfeed.operators.joins import lookup, with_group_totals
+from postfeed.operators.joins import lookup
 from postfeed.operators.ranking import top_per_group
-from postfeed.session import shuffle_partitions
 from postfeed.sources.scratch import materialize, write_table
 from postfeed.sources.tables import read_archive
 
+# The task-side helpers travel with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MIN_Z = 2.0
 
 # Evidence is diluted as if this many more posts had held the term, which discounts rare terms.
 _SMOOTHING_POSTS = 50
 
+# A task scores about so many terms of messages against about so many associations.
+TILE_ENTRIES = 2_000_000
+_MIN_TERMS_PER_TASK = 20_000
+_CANDIDATES_AT_ONCE = 250_000
+
+_SCORES = pa.schema({"row": pa.int64(), "column": pa.int64(), "score": pa.float64()})
+
 
 def _distinct_terms() -> Column:
     return F.array_distinct(raw_terms(F.expr("lower(coalesce(message, ''))")))
@@ -52,36 +70,92 @@ def train(posts: DataFrame, path: str, min_z: float = MIN_Z) -> None:
         .where(F.expr("(n - expected) / sqrt(expected + 1)") >= min_z)
         .withColumn("evidence", F.expr(f"(n - expected) / (term_posts + {_SMOOTHING_POSTS})"))
     )
-    # A term's stickers are stored in slices, so that no row of a join fans out widely.
-    slices = F.expr(f"ceil(count(*) / {SLICE_WIDTH})")
-    sized = with_group_totals(materialize(significant), ["term"], slices=slices)
-    columns = ["term", "slices", "pmod(xxhash64(sticker), slices) AS slice", "sticker"]
-    sized.selectExpr(*columns, "evidence", "prior").write.parquet(f"{path}/associations")
-
-
-def suggest(messages: DataFrame, path: str, size: int = 5) -> DataFrame:
+    significant.select("term", "sticker", "evidence", "prior").write.parquet(f"{path}/associations")
+
+
+def _best_per_row(row: np.ndarray, score: np.ndarray, size: int) -> np.ndarray:
+    """Where the ``size`` highest scores of each sorted ``row`` lie. Ties go to the earliest."""
+    starts = np.flatnonzero(np.diff(row, prepend=-1))
+    lengths, left, best = np.diff(starts, append=len(row)), score.copy(), [starts[:0]]
+    for place in range(min(size, lengths.max(initial=0))):
+        highest = np.flatnonzero(left == np.maximum.reduceat(left, starts).repeat(lengths))
+        best.append(highest[np.searchsorted(highest, starts)][lengths > place])
+        left[best[-1]] = -np.inf
+    return np.concatenate(best)
+
+
+def _best_scores(terms: pa.Array, stickers: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+    """For each ``row`` of ``terms``, the ``column`` and ``score`` of its best ``stickers``."""
+    links, prior = stickers["links"].combine_chunks(), stickers["prior"].to_numpy()
+    linked = links.flatten().field("term").dictionary_encode()
+    by_term = np.argsort(linked.indices.to_numpy(), kind="stable")
+    columns = links.value_parent_indices().to_numpy()[by_term]
+    evidence = links.flatten().field("evidence").to_numpy()[by_term]
+    # The last place stands for all unknown terms, and has no stickers.
+    widths = np.append(np.bincount(linked.indices.to_numpy()), 0)
+    starts = widths.cumsum() - widths
+
+    term = pc.index_in(terms.flatten(), linked.dictionary).fill_null(-1).to_numpy()
+    rows = terms.value_parent_indices().to_numpy()
+    part = (np.bincount(rows, widths[term]).cumsum() // _CANDIDATES_AT_ONCE)[rows]
+    for first, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(rows)]):
+        width = widths[term[first:end]]
+        at = (starts[term[first:end]] - width.cumsum() + width).repeat(width)
+        at += np.arange(len(at))
+        cells = (rows[first:end] * len(prior)).repeat(width) + columns[at]
+        order = np.argsort(cells, kind="stable")
+        distinct = np.flatnonzero(np.diff(cells[order], prepend=-1))
+        row, column = np.divmod(cells[order[distinct]], len(prior))
+        # Rounding keeps the order of additions from deciding ties.
+        score = np.rint((prior[column] + np.add.reduceat(evidence[at[order]], distinct)) * 1e12)
+        best = _best_per_row(row, score, size)
+        yield pa.record_batch([row[best], column[best], score[best]], _SCORES)
+
+
+def suggest(
+    messages: DataFrame, path: str, size: int = 5, tile_entries: int = TILE_ENTRIES
+) -> DataFrame:
     """The ``size`` best stickers for each row of (id, message), as the list ``suggested``.
 
     A sticker without evidence scores its prior, so of those only the most common can be among them.
+
+    A common term speaks for ever more stickers as the archive grows, so the candidates are never
+    shuffled. Messages are dealt into blocks and stickers into shards, each of about
+    ``tile_entries`` terms at most. Every block meets every shard, and only the best leave a task.
     """
-    read = messages.sparkSession.read
-    priors = read.schema("sticker string, prior double").parquet(f"{path}/priors")
-    schema = "term string, slices long, slice long, sticker string, evidence double, prior double"
-    associations = read.schema(schema).parquet(f"{path}/associations")
-
-    # Candidates far outweigh messages, so the number of tasks is not left to adaptive execution.
-    spread = messages.repartition(shuffle_partitions(messages.sparkSession), "id")
-    terms = spread.select("id", F.explode(_distinct_terms()).alias("term"))
-    known = lookup(terms, associations.select("term", "slices").distinct(), ["term"])
-    wanted = known.selectExpr("id", "term", "explode(sequence(0L, slices - 1)) AS slice")
-    evident = wanted.join(associations, ["term", "slice"])
+    spark = messages.sparkSession
+    priors = spark.read.schema("sticker string, prior double").parquet(f"{path}/priors")
+    schema = "term string, sticker string, evidence double, prior double"
+    associations = spark.read.schema(schema).parquet(f"{path}/associations")
+    # Every message is given the empty term, which makes the most common stickers candidates.
     common = priors.orderBy(F.desc("prior"), "sticker").limit(size)
-    listed = common.agg(F.expr("collect_list(struct(sticker, prior, 0D AS evidence))")).scalar()
-    usual = messages.withColumn("usual", listed).select("id", F.inline("usual"))
-    candidates = evident.select(usual.columns).union(usual)
-    # Rounding keeps the order of additions from deciding ties.
-    score = F.expr("rint((max(prior) + sum(evidence)) * 1e12) AS score")
-    scored = candidates.groupBy("id", "sticker").agg(score)
+    links = associations.union(common.selectExpr("''", "sticker", "0D", "prior"))
+    split = materialize(messages.select("id", F.array_append(_distinct_terms(), "").alias("terms")))
+
+    terms = split.agg(F.sum(F.size("terms"))).first()[0] or 1
+    cores = min(spark.sparkContext.defaultParallelism, terms // _MIN_TERMS_PER_TASK)
+    blocks = max(math.ceil(terms / tile_entries), cores)
+    shards = associations.count() // tile_entries + 1
+    stickers = links.groupBy("sticker").agg(
+        F.expr("max(prior) AS prior"), F.expr("collect_list(struct(term, evidence)) AS links")
+    )
+
+    def tiled(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
+        tiles = F.expr(f"explode(sequence({first}, {first} + {(count - 1) * step}, {step}))")
+        spread = rows.withColumn("tile", tiles).repartition(2 * blocks * shards, "tile")
+        return spread.groupBy("tile")
+
+    def score(block: pa.Table, shard: pa.Table) -> pa.Table:
+        shard, terms = shard.sort_by("sticker"), block["terms"].combine_chunks()
+        parts = _best_scores(terms, shard, size) if block.num_rows and shard.num_rows else []
+        found = pa.Table.from_batches(parts, _SCORES)
+        ids, names = block["id"].take(found["row"]), shard["sticker"].take(found["column"])
+        return pa.table({"id": ids, "sticker": names, "score": found["score"]})
+
+    by_block = tiled(split, f"pmod(xxhash64(id), {blocks}) * {shards}", shards, 1)
+    by_shard = tiled(stickers, f"pmod(xxhash64(sticker), {shards})", blocks, shards)
+    columns = f"id {split.schema['id'].dataType.simpleString()}, sticker string, score double"
+    scored = by_block.cogroup(by_shard).applyInArrow(score, columns)
     best = top_per_group(scored, ["id"], [F.desc("score"), "sticker"], size)
     in_order = F.expr("sort_array(collect_list(struct(place, sticker))).sticker AS suggested")
     return best.groupBy("id").agg(in_order)
