@@ -34,6 +34,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 4 MB at a time, unless the session has chosen a size of its own.
+
+    The setting stays, since a plan reads it only when it runs.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(4 << 20))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner expects. For rows straight from files, it is that of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -5,7 +5,7 @@ Pages are independent, so each is parsed in the task that reads it and no HTML g
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from postfeed.session import prefer_small_batches
 from postfeed.sources import markup
 
 # The parsers travel with the tasks, so executors need not have the package installed.
@@ -34,6 +35,9 @@ _BLOCK_SCHEMA = """
     message string, stickers array<string>, quoted array<boolean>"""
 _POST_ID = re.compile("[0-9]{1,18}")
 
+# As Python objects, pages and their rows take many times the room that they take in Arrow.
+_PARSE_BYTES = 1 << 20
+
 
 def read_blocks(pages: DataFrame) -> DataFrame:
     """One row per post block of each topic page, with the page's fetch_id, fetched_at and url.
@@ -60,14 +64,25 @@ def read_links(listings: DataFrame) -> DataFrame:
     return _parse_each(listings.drop("url"), _links, "pos int, href string")
 
 
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pages in parts of at most ``_PARSE_BYTES``, or of one page that is larger."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > _PARSE_BYTES:
+            half = batch.num_rows // 2
+            yield from _in_parts([batch.slice(0, half), batch.slice(half)])
+        else:
+            yield batch
+
+
 def _parse_each(pages: DataFrame, parse: Callable[[str | None], list[dict]], ddl: str) -> DataFrame:
     """Replace each page's ``html`` by the rows that ``parse`` finds in it."""
+    prefer_small_batches(pages.sparkSession)
     kept = [field for field in pages.schema if field.name != "html"]
     added = StructType.fromDDL(ddl)
     row_type = to_arrow_type(added)
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             found = [parse(html) for html in batch["html"].to_pylist()]
             owners = pa.array([at for at, rows in enumerate(found) for _ in rows], pa.int32())
             values = pa.array([row for rows in found for row in rows], row_type)
