@@ -10,31 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postfeed.operators.joins import lookup, with_group_totals
-from postfeed.operators.links import Links
+from postfeed.operators.links import Links, by_number, numbered
 from postfeed.sources.scratch import Generations, materialize
 
 # Each node finds the neighbouring community that it would add most modularity to. If all moved at
 # once, neighbours would swap places for ever, so a third of them sit each sweep out. A node's link
 # to itself brings in its present community. ``held`` is the node's part of the modularity before
-# the sweep, times the total weight and up to a constant.
+# the sweep, times the total weight and up to a constant. A community's size travels with the offer,
+# so the offers are shuffled once, and are added up as they stream in.
 _SWEEP = """
-    WITH offers AS (
-        SELECT target AS node, community, sum(if(source = target, 0, weight)) AS pull,
-               any(source = target) AS is_own, max(target_strength) AS strength
+    WITH sent AS (
+        SELECT /*+ REPARTITION(node) */ target AS node, community, size,
+               if(source = target, 0, weight) AS weight,
+               if(source = target, strength, NULL) AS own_strength,
+               source = target AND pmod(xxhash64(name, :sweep), 3) = 0 AS sits_out
         FROM {links} JOIN {state} ON source <=> node
-        GROUP BY target, community
-    ), sizes AS (
-        SELECT community AS sized, sum(strength) AS size FROM {state} GROUP BY community
+    ), offers AS (
+        SELECT node, community, max(size) AS size, sum(weight) AS pull,
+               count(own_strength) > 0 AS is_own, any(sits_out) AS sits_out,
+               max(max(own_strength)) OVER (PARTITION BY node) AS strength
+        FROM sent
+        GROUP BY node, community
     )
     SELECT node, max(strength) AS strength,
            max(if(is_own, pull - strength * (size / :total), NULL)) AS held,
            max(struct(
-               is_own AND pmod(xxhash64(node, :sweep), 3) = 0,
+               sits_out,
                pull - strength * ((size - if(is_own, strength, 0)) / :total),
                is_own,
-               xxhash64(community),
                community)).community AS community
-    FROM offers JOIN sizes ON community <=> sized
+    FROM offers
     GROUP BY node"""
 
 
@@ -48,13 +53,17 @@ def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be above 0")
-    finest = links = _links(edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight"))
+    names = edges.selectExpr("explode(array(a, b)) AS name").distinct()
+    # Ties go to the highest number, so the numbers follow a hash and not the partitioning.
+    nodes = numbered(names.orderBy(F.xxhash64("name"), "name"))
+    both_ways = "stack(2, a, b, b, a) AS (source, target)"
+    directed = by_number(edges, nodes, "a", "b").selectExpr(both_ways, "weight")
+    finest = links = _links(materialize(directed.repartition("source")), nodes)
     total = finest.rows.agg(F.sum("weight")).first()[0] or 1
     members, modularity = None, 0.0
     while True:
-        alone = links.self_links.selectExpr(
-            "source AS node", "target_strength AS strength", "source AS community"
-        )
+        strengths = links.rows.groupBy("source").agg(F.expr("sum(weight) AS strength"))
+        alone = strengths.selectExpr("source AS node", "strength", "source AS community")
         moved = _sweep(links, alone, total, tolerance)
         members = moved if members is None else _renamed(members, moved, "community")
         between = _renamed(_renamed(links.rows, moved, "source"), moved, "target")
@@ -63,26 +72,25 @@ def louvain(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
         before, modularity = modularity, _modularity(merged, total)
         if modularity - before < tolerance:
             break
-        links = _links(merged)
+        links = _links(merged, nodes)
     final = _sweep(finest, materialize(members), total, tolerance)
-    named = with_group_totals(final, ["community"], name=F.min("node"))
-    return named.selectExpr("node", "name AS community", "strength")
+    named = with_group_totals(final.join(nodes, "node"), ["community"], lowest=F.min("name"))
+    return named.selectExpr("name AS node", "lowest AS community", "strength")
 
 
-def _links(directed: DataFrame) -> Links:
-    """Store symmetric links with their target's strength, and one self link for every node."""
-    nodes = directed.groupBy("target").agg(
-        F.expr("sum(if(source = target, weight, 0)) AS weight"),
-        F.expr("sum(weight) AS target_strength"),
-    )
-    between = lookup(directed.where("source != target"), nodes.drop("weight"), ["target"])
-    return Links(between.unionByName(nodes.withColumn("source", F.col("target"))))
+def _links(directed: DataFrame, nodes: DataFrame) -> Links:
+    """Store symmetric links, and for every node one self link, which alone holds its ``name``."""
+    own = directed.groupBy("source").agg(F.expr("sum(if(source = target, weight, 0)) AS weight"))
+    named = own.join(nodes.selectExpr("node AS source", "node AS target", "name"), "source")
+    rows = directed.where("source != target").unionByName(named, allowMissingColumns=True)
+    return Links(rows, may_broadcast=False)
 
 
 def _sweep(links: Links, state: DataFrame, total: int, tolerance: float) -> DataFrame:
     generations, history = Generations(), []
     for sweep in count():
-        state = generations.save(links.run(_SWEEP, state, sweep=sweep, total=total))
+        sized = with_group_totals(state, ["community"], size=F.sum("strength"))
+        state = generations.save(links.run(_SWEEP, sized, sweep=sweep, total=total))
         # Decimals add up to the same in any order.
         history.append(state.agg(F.expr("sum(CAST(held AS decimal(28, 6)))")).first()[0] or 0)
         if sweep >= 2 and history[-1] - max(history[:-2]) < tolerance * total:
