@@ -7,6 +7,7 @@ taken in whole numbers, so the same input always gives the same clusters.
 """
 
 import sys
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -26,6 +27,7 @@ SLOTS = 1 << 20
 
 _MODEL_SCHEMA = "width bigint, slot bigint, idf double, centres array<double>"
 _FIXED_POINT = 1 << 20
+_CELLS_PER_STRIP = 1 << 16
 
 
 def as_vectors(occurrences: DataFrame, key: str, feature: str, width: int = SLOTS) -> DataFrame:
@@ -79,9 +81,10 @@ def fit(
 ) -> Clusters:
     """Cluster stored vectors until no centre turns by more than ``tolerance`` in cosine.
 
-    A pass reads the vectors once and shuffles only each task's sums. Not settling within
-    ``max_passes`` is an error. A feature needs ``min_holders`` rows: one that a single row has
-    makes no two rows alike, and only ties that row to whatever centre it is part of.
+    A pass reads the vectors once, shuffles only each task's sums, and collects only what changed in
+    them. Not settling within ``max_passes`` is an error. A feature needs ``min_holders`` rows: one
+    that a single row has makes no two rows alike, and only ties that row to whatever centre it is
+    part of.
     """
     holders = count_by(vectors.selectExpr("explode(slots) AS slot"), "slot")
     common = holders.where(F.col("n") >= min_holders).toArrow().sort_by("slot")
@@ -89,8 +92,10 @@ def fit(
     model = Clusters(width, slots, idf, np.zeros((clusters, len(slots))))
     if not len(slots):
         return model
+    sums = np.zeros(model.centres.shape, np.int64)
     for _ in range(max_passes):
-        before, model = model, replace(model, centres=_centres(_cluster_sums(vectors, model)))
+        sums = _cluster_sums(vectors, model, sums)
+        before, model = model, replace(model, centres=_centres(sums.astype(np.float64)))
         if (before.centres * model.centres).sum(axis=1).min() >= 1 - tolerance:
             return model
     raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
@@ -101,8 +106,29 @@ def _share(spark: SparkSession, model: Clusters) -> Broadcast:
     return spark.sparkContext.broadcast(vars(model))
 
 
-def _cluster_sums(vectors: DataFrame, model: Clusters) -> np.ndarray:
+def _strips(cells: np.ndarray) -> list[np.ndarray]:
+    return np.split(cells, range(_CELLS_PER_STRIP, len(cells), _CELLS_PER_STRIP))
+
+
+def _pack(strip: np.ndarray) -> bytes:
+    """The gaps between the cells that are not zero, and their values, in a few bytes each."""
+    filled = np.flatnonzero(strip)
+    numbers = np.array([np.diff(filled, prepend=0), abs(strip[filled]), strip[filled] < 0], "<i8")
+    # Bytes of equal rank lie together, so the high ones, which are nearly all zero, take no room.
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of the cells in a packed strip."""
+    ranks = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    gaps, sizes, is_negative = np.frombuffer(ranks.T.tobytes(), "<i8").reshape(3, -1)
+    return gaps.cumsum(), np.where(is_negative, -sizes, sizes)
+
+
+def _cluster_sums(vectors: DataFrame, model: Clusters, before: np.ndarray) -> np.ndarray:
+    """Each cluster's sum of vectors. Only its packed difference from ``before`` is collected."""
     shared = _share(vectors.sparkSession, model)
+    known = vectors.sparkSession.sparkContext.broadcast([*map(_pack, _strips(before.ravel()))])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = Clusters(**shared.value)
@@ -113,11 +139,23 @@ def _cluster_sums(vectors: DataFrame, model: Clusters) -> np.ndarray:
         filled = np.flatnonzero(sums)
         yield pa.record_batch({"cell": filled, "part": sums[filled]})
 
+    def changes(cells: pa.Table) -> pa.Table:
+        number, strip = cells["strip"][0].as_py(), np.zeros(_CELLS_PER_STRIP, np.int64)
+        strip[cells["cell"].to_numpy() % _CELLS_PER_STRIP] = cells["whole"].to_numpy()
+        np.subtract.at(strip, *_unpack(known.value[number]))
+        return pa.table({"strip": [number], "change": [_pack(strip)]})
+
     parts = _with_lot(vectors.drop("key", "total")).mapInArrow(add_up, "cell bigint, part bigint")
-    cells = parts.groupBy("cell").agg(F.expr("sum(part) AS whole")).toArrow()
+    parts = parts.selectExpr("*", f"cell DIV {_CELLS_PER_STRIP} AS strip").repartition("strip")
+    cells = parts.groupBy("strip", "cell").agg(F.expr("sum(part) AS whole"))
+    changed = cells.groupBy("strip").applyInArrow(changes, "strip bigint, change binary").collect()
     shared.destroy()
-    sums = np.zeros(model.centres.shape)
-    sums.flat[cells["cell"].to_numpy()] = cells["whole"].to_numpy()
+    known.destroy()
+    sums = np.zeros_like(before)
+    old, new = _strips(before.ravel()), _strips(sums.ravel())
+    for number, change in changed:
+        new[number][:] = old[number]
+        np.add.at(new[number], *_unpack(change))
     return sums
 
 
