@@ -3,12 +3,17 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
+from postfeed.jobs import all_jobs
 from postfeed.sources import pages
 from postfeed.sources.tables import SCHEMAS
-from tests.support.tables import NOON
+from tests.support.tables import NOON, write_tables
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+JOBS = [
+    "stream_pages_to_boards",
+]
 
 
 def test_a_large_batch_is_parsed_in_little_memory(spark, monkeypatch):
@@ -31,3 +36,19 @@ def test_a_chosen_batch_size_is_kept(spark):
     session.conf.set(BATCH_BYTES, "12345")
     pages.read_blocks(session.createDataFrame([], SCHEMAS["topic_pages"]))
     assert session.conf.get(BATCH_BYTES) == "12345"
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_gets_its_pages_in_small_batches(spark, tmp_path, monkeypatch, name):
+    frame = type(spark.range(0))
+    sizes, map_in_arrow = set(), frame.mapInArrow
+
+    def note_and_map(table, *arguments):
+        sizes.add(table.sparkSession.conf.get(BATCH_BYTES))
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", note_and_map)
+    saved = [{"fetch_id": 1, "fetched_at": NOON, "url": "u", "html": "<p>made up"}]
+    source = write_tables(tmp_path, topic_pages=saved, listing_pages=saved)
+    assert all_jobs()[name](spark.newSession(), source).count() == 0
+    assert sizes == {str(4 << 20)}
