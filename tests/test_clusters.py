@@ -3,6 +3,7 @@
 import numpy as np
 
 from postfeed.models import clusters
+from postfeed.models.themes import topic_themes
 from postfeed.sources.scratch import materialize
 
 
@@ -23,3 +24,16 @@ def test_a_pass_collects_only_the_change_in_the_sums(spark, monkeypatch):
     assert (clusters._cluster_sums(vectors, model, sums) == sums).all()
     assert (clusters._cluster_sums(vectors, model, unrelated) == sums).all()
     assert collected[0] < 4 * np.count_nonzero(sums) and collected[1] < 100
+
+
+def test_themes_collect_whole_tables_only_before_and_after_the_passes(spark, odd_dir, monkeypatch):
+    frame = type(spark.range(0))
+    collected, to_arrow = [], frame.toArrow
+
+    def note_and_collect(table):
+        collected.append(table.columns)
+        return to_arrow(table)
+
+    monkeypatch.setattr(frame, "toArrow", note_and_collect)
+    assert topic_themes(spark, odd_dir).count() > 0
+    assert collected == [["slot", "n"], ["width", "slot", "idf", "centres"]]
