@@ -13,6 +13,7 @@ from tests.support.tables import NOON, write_tables
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
     "stream_pages_to_boards",
+    "scrape_to_feed",
 ]
 
 
