@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -20,11 +21,10 @@ from pyspark.sql import functions as F
 
 from postfeed.functions.text import is_word, raw_terms
 from postfeed.operators.deliveries import distinct_posts
-from postfeed.operators.items import count_by
 from postfeed.operators.joins import lookup, with_group_totals
 from postfeed.operators.ordered import running_sum, scan
 from postfeed.operators.ranking import top_per_group
-from postfeed.session import shuffle_partitions
+from postfeed.session import prefer_small_batches, shuffle_partitions
 from postfeed.sources.scratch import Generations, materialize
 from postfeed.sources.tables import read_archive
 
@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CONTEXT_SLOTS = 1024
 
+# About so many counts of a word with a context are weighed together.
+_PAIRS_PER_BUCKET = 2_000_000
+
 _SIGNATURE_BITS = 48
 # Recall is measured on so many words, whose true neighbours are found by reading all vectors.
 _PROBE_WORDS = 500
@@ -42,26 +45,95 @@ _PAIRS = "word string, neighbour string, similarity double"
 
 
 def _contexts(posts: DataFrame, reach: int, slots: int) -> DataFrame:
-    """Per long lower-cased word, the ``slots`` of the terms within ``reach``, and their weights."""
-    offsets = F.lit([offset for offset in range(-reach, reach + 1) if offset])
-    near = (
-        posts.select(raw_terms(F.lower("message")).alias("terms"))
-        .selectExpr("terms", "posexplode(terms) AS (at, word)")
-        .where(is_word("word"))
-        .withColumn("offset", F.explode(offsets))
-        .where("at + offset BETWEEN 0 AND size(terms) - 1")
-        .selectExpr("word", "xxhash64(terms[at + offset]) AS context")
+    """Per long lower-cased word, the ``slots`` of the terms within ``reach``, and their weights.
+
+    There are many times more pairs than terms, so they travel as lists, a row per word. A bucket of
+    words is weighed at once, with the totals of only those contexts that it holds.
+    """
+    prefer_small_batches(posts.sparkSession)
+    split = posts.select(raw_terms(F.lower("message")).alias("terms")).select(
+        F.transform("terms", lambda term: F.when(is_word(term), term)).alias("words"),
+        F.transform("terms", lambda term: F.xxhash64(term)).alias("hashes"),
+    )
+    schema = "word string, pairs bigint, contexts array<bigint>, counts array<bigint>"
+    parts = split.mapInArrow(lambda batches: (_count(batch, reach) for batch in batches), schema)
+    parts = materialize(parts)
+    buckets = (parts.agg(F.sum("pairs")).first()[0] or 0) // _PAIRS_PER_BUCKET + 1
+    bucket = F.pmod(F.xxhash64("word"), buckets).alias("bucket")
+    pair = F.inline(F.arrays_zip("contexts", "counts")).alias("context", "n")
+
+    # The many lists of a very common word would overfill its bucket, so they are merged first.
+    sizes = parts.groupBy("word").agg(F.sum("pairs").alias("pairs"))
+    common = materialize(sizes.where(F.col("pairs") > _PAIRS_PER_BUCKET).select("word"))
+    merged = (
+        lookup(parts, common, ["word"], "left_semi")
+        .select("word", pair)
+        .groupBy("word", "context")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("word", F.pmod("context", slots))
+        .agg(F.expr("collect_list(struct(context, n)) AS held"))
+        .select("word", "held.context", "held.n")
     )
-    pairs = materialize(count_by(near, "word", "context"))
-    of_word = with_group_totals(pairs, ["word"], of_word=F.sum("n"))
-    of_context = pairs.groupBy("context").agg(F.sum("n").alias("of_context"))
-    lift = F.expr("n / of_word / of_context") * pairs.agg(F.sum("n")).scalar()
+    lists = lookup(parts, common, ["word"], "left_anti").drop("pairs").union(merged)
+
+    held = parts.select(bucket, "contexts", "counts").select("bucket", pair)
+    held = materialize(held.groupBy("bucket", "context").agg(F.sum("n").alias("n")))
+    total = held.agg(F.sum("n")).first()[0]
+    totals = with_group_totals(held, ["context"], of_context=F.sum("n")).drop("n")
+    words, contexts = (
+        side.repartition(2 * buckets, "bucket").groupBy("bucket")
+        for side in (lists.select("*", bucket), totals)
+    )
+    return words.cogroup(contexts).applyInArrow(
+        lambda own, known: _weigh(own, known, total, slots),
+        "word string, slots array<bigint>, weights array<float>",
+    )
+
+
+def _runs(owners: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct ones of sorted ``owners``, and each of the ``values`` as a list per owner."""
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    offsets = np.append(starts, len(owners))
+    return owners[starts], [pa.ListArray.from_arrays(offsets, column) for column in values]
+
+
+def _count(posts: pa.RecordBatch, reach: int) -> pa.RecordBatch:
+    """For each word of the posts, the hashes of the terms within ``reach`` and their counts."""
+    words = posts["words"].flatten().dictionary_encode()
+    word = words.indices.fill_null(-1).to_numpy().astype(np.int64)
+    hashes, context = np.unique(posts["hashes"].flatten().to_numpy(), return_inverse=True)
+    post, found = posts["hashes"].value_parent_indices().to_numpy(), [word[:0]]
+    for offset in range(1, reach + 1):
+        left = np.flatnonzero(post[offset:] == post[:-offset])
+        for own, other in ((left, left + offset), (left + offset, left)):
+            found.append((word[own] * len(hashes) + context[other])[word[own] >= 0])
+    pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+    owners, lists = _runs(pairs // len(hashes), hashes[pairs % len(hashes)], counts)
+    columns = [words.dictionary.take(owners), lists[0].value_lengths().cast(pa.int64()), *lists]
+    return pa.record_batch(columns, names=["word", "pairs", "contexts", "counts"])
+
+
+def _weigh(lists: pa.Table, totals: pa.Table, total: int, slots: int) -> pa.Table:
+    """Merge each word's lists of counts, and add up its contexts' weights in each slot."""
+    lists, totals = lists.sort_by("word"), totals.sort_by("context")
+    words, contexts, counts = (lists[at].combine_chunks() for at in ("word", "contexts", "counts"))
+    words, hashes = words.dictionary_encode(), totals["context"].to_numpy()
+    word = words.indices.to_numpy().astype(np.int64)[contexts.value_parent_indices().to_numpy()]
+    context = pc.index_in(contexts.flatten(), totals["context"].combine_chunks()).to_numpy()
+    pairs, n = _sums(word * len(hashes) + context, counts.flatten().to_numpy())
+    word, context = np.divmod(pairs, len(hashes))
+    lift = n / np.bincount(word, n)[word] / totals["of_context"].to_numpy()[context] * total
     # Each context has a random sign, so those that share a slot cancel out and do not pile up.
-    weight = F.greatest(F.log(lift), F.lit(0)) * F.signum("context")
-    slotted = lookup(of_word, of_context, ["context"]).withColumn("slot", F.pmod("context", slots))
-    cells = slotted.groupBy("word", "slot").agg(F.round(F.sum(weight), 6).alias("weight"))
-    gathered = cells.groupBy("word").agg(F.expr("collect_list(struct(slot, weight)) AS held"))
-    return gathered.selectExpr("word", "held.slot AS slots", "held.weight AS weights")
+    weight = np.maximum(np.log(lift), 0) * np.sign(hashes)[context]
+    cells, weight = _sums(word * slots + (hashes % slots)[context], weight)
+    owners, held = _runs(cells // slots, cells % slots, weight.round(6).astype(np.float32))
+    return pa.table([words.dictionary.take(owners), *held], names=["word", "slots", "weights"])
+
+
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -121,7 +193,8 @@ def nearest_words(
     Words are sorted by which side of random hyperplanes they lie on, which brings similar ones
     together, and compared within blocks of equal size. Further such orderings make up for the
     neighbours that one of them separates. They are added until the measured recall is reached, so a
-    larger vocabulary takes more of them and is answered as well as a small one.
+    larger vocabulary takes more of them and is answered as well as a small one. A later ordering
+    reports only what reaches a word's ``floor``, the last of its nearest so far.
     """
     if block_rows <= 2 * size or not 0 < recall < 1:
         raise ValueError("blocks must hold over twice the size, and recall lie between 0 and 1")
@@ -129,7 +202,8 @@ def nearest_words(
     words, bars = vectors.count(), materialize(_bars(vectors, size))
     generations, best, orderings = Generations(), None, range(_FIRST_ORDERINGS)
     while True:
-        found = _within_blocks(vectors, size, orderings, words, math.ceil(words / block_rows))
+        wanted = _with_floors(vectors, best, size)
+        found = _within_blocks(wanted, size, orderings, words, math.ceil(words / block_rows))
         both = found if best is None else found.unionByName(best.drop("place"))
         pairs = both.groupBy("word", "neighbour").agg(F.max("similarity").alias("similarity"))
         best = generations.save(_closest(pairs, size))
@@ -143,6 +217,15 @@ def nearest_words(
         orderings = range(orderings.stop, orderings.stop + more)
 
 
+def _with_floors(vectors: DataFrame, best: DataFrame | None, size: int) -> DataFrame:
+    """Add the ``floor`` below which no cosine, once rounded, is among a word's ``best``."""
+    lowest = F.lit(-2).cast("float")
+    if best is None:
+        return vectors.withColumn("floor", lowest)
+    last = best.where(F.col("place") == size).selectExpr("word", "float(similarity - 1e-5) floor")
+    return vectors.join(last, "word", "left").withColumn("floor", F.coalesce("floor", lowest))
+
+
 def _bars(vectors: DataFrame, size: int) -> DataFrame:
     """For some words, the similarity of the last of their true ``size`` nearest."""
     probes = vectors.orderBy(F.xxhash64("word")).limit(_PROBE_WORDS).toArrow().combine_chunks()
@@ -170,6 +253,21 @@ def _nearest(words: pa.Table, others: pa.Table, size: int) -> pa.Table:
     return pa.table(columns, names=["word", "neighbour", "similarity"])
 
 
+def _above_floors(block: pa.Table, size: int) -> pa.Table:
+    """Each word's nearest in its block, unless they are below its floor. Few words need ranking."""
+    vectors = _matrix(block["vector"].combine_chunks())
+    cosines = vectors @ vectors.T.copy()
+    is_near = cosines >= block["floor"].to_numpy()[:, None]
+    crowded = np.flatnonzero(is_near.sum(axis=1, dtype=np.int32) > size + 1)
+    if len(crowded):
+        is_near[crowded] = False
+        is_near[crowded[:, None], np.argpartition(-cosines[crowded], size)[:, : size + 1]] = True
+    word, near = np.divmod(np.flatnonzero(is_near), len(vectors))
+    similarity = cosines[word, near].astype(np.float64).round(5)
+    columns = [block["word"].take(word), block["word"].take(near), similarity]
+    return pa.table(columns, names=["word", "neighbour", "similarity"])
+
+
 def _within_blocks(
     vectors: DataFrame, size: int, orderings: range, words: int, blocks: int
 ) -> DataFrame:
@@ -181,16 +279,16 @@ def _within_blocks(
             signatures = sides @ (1 << np.arange(_SIGNATURE_BITS))
             yield batch.append_column("signatures", _lists(signatures.T))
 
-    signed = vectors.mapInArrow(sign, "word string, vector array<float>, signatures array<bigint>")
-    entries = materialize(signed).selectExpr(
-        "word", "vector", "posexplode(signatures) AS (ordering, signature)"
+    schema = "word string, vector array<float>, floor float, signatures array<bigint>"
+    entries = materialize(vectors.mapInArrow(sign, schema)).selectExpr(
+        "word", "vector", "floor", "posexplode(signatures) AS (ordering, signature)"
     )
     ranked = scan(entries, ["ordering"], ["signature", "word"], {"rank": running_sum(F.lit(1))})
     return (
         ranked.withColumn("block", F.expr(f"(rank - 1) * {blocks} DIV {max(words, 1)}"))
         .repartition(shuffle_partitions(vectors.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInArrow(lambda block: _nearest(block, block, size), _PAIRS)
+        .applyInArrow(lambda block: _above_floors(block, size), _PAIRS)
         .where("word != neighbour")
     )
 
