@@ -14,6 +14,7 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 JOBS = [
     "stream_pages_to_boards",
     "scrape_to_feed",
+    "page_links",
 ]
 
 
