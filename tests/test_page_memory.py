@@ -15,6 +15,7 @@ JOBS = [
     "stream_pages_to_boards",
     "scrape_to_feed",
     "page_links",
+    "archive_backfill_from_pages",
 ]
 
 
