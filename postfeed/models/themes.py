@@ -28,11 +28,18 @@ def themed_topics(
     words = with_words(distinct_posts(archive).where("topic IS NOT NULL"))
     vectors = clusters.as_vectors(words, "topic", "word", slots)
     vectors = materialize(vectors.where(F.col("total") >= min_words))
+    learned = None
 
     def train(path: str) -> None:
-        clusters.save(spark, clusters.fit(vectors, themes, slots), path)
-
-    learned = clusters.load(spark, saved_model(spark, model, train), slots)
+        nonlocal learned
+        learned = clusters.fit(vectors, themes, slots)
+        clusters.save(spark, learned, path)
+
+    saved = saved_model(spark, model, train)
+    # Reading a new model back would collect more than all its passes did. One without slots costs
+    # nothing to read, and so gives the single theme that later runs get from it.
+    if learned is None or not len(learned.slots):
+        learned = clusters.load(spark, saved, slots)
     return clusters.assign(vectors, learned).toDF("topic", "words", "theme")
 
 

@@ -1,10 +1,12 @@
 """What the passes of k-means collect."""
 
 import numpy as np
+import pytest
 
 from postfeed.models import clusters
 from postfeed.models.themes import topic_themes
 from postfeed.sources.scratch import materialize
+from tests.support.tables import NOON, write_tables
 
 
 def test_a_pass_collects_only_the_change_in_the_sums(spark, monkeypatch):
@@ -36,4 +38,25 @@ def test_themes_collect_whole_tables_only_before_and_after_the_passes(spark, odd
 
     monkeypatch.setattr(frame, "toArrow", note_and_collect)
     assert topic_themes(spark, odd_dir).count() > 0
-    assert collected == [["slot", "n"], ["width", "slot", "idf", "centres"]]
+    assert collected == [["slot", "n"]]
+
+
+@pytest.mark.parametrize("vocabularies", [10, 30], ids=["shared words", "no shared word"])
+def test_only_a_model_of_an_earlier_run_is_collected(spark, tmp_path, monkeypatch, vocabularies):
+    loaded, load = [], clusters.load
+
+    def note_and_load(*arguments):
+        model = load(*arguments)
+        loaded.extend(model.slots)
+        return model
+
+    monkeypatch.setattr(clusters, "load", note_and_load)
+    posts = [
+        {"id": n, "received_at": NOON, "topic": str(n), "message": f"word{n % vocabularies} " * 50}
+        for n in range(30)
+    ]
+    source, model = write_tables(tmp_path, forum_posts=posts), str(tmp_path / "model")
+    learned = sorted(topic_themes(spark, source, model).collect())
+    assert len(learned) == 30 and not loaded
+    assert sorted(topic_themes(spark, source, model).collect()) == learned
+    assert len(loaded) == (10 if vocabularies == 10 else 0)
