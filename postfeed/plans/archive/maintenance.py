archive_merge: reduce the feed's posts only once

Symptom: A merge scanned the decoded feed twice and grouped its posts by id three times: for the semi join, for the outer join, and again when the merged table was read.
Evidence: With 608,169 archived rows and 319,862 feed lines, two stages shuffled the same posts (62 MB each), a third shuffled them anew for the join (52 MB), and the read regrouped the written changes (54 MB).
Fix: The reduced feed keeps its partitioning by id, the semi join runs only when the feed's ids can be broadcast, and a single run of changes, which has one row per key already, is read as written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 611 -> 548 s, shuffle 5.63 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.73 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 2398 -> 2048 s, shuffle 33.77 -> 17.63 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 17.25 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 689 -> 498 s, shuffle 5.58 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.71 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.plans.scraper.pages import first_sightings
+from postfeed.session import fits_broadcast
 from postfeed.sources.feed import (
     QUARANTINE_SCHEMA,
     accepted,
@@ -39,22 +40,20 @@ class MergedArchive:
         decoded = materialize(without_valid_text(decode_lines(lines)))
         self.quarantine.upsert(rejected(decoded), self.quarantine.next_number())
 
-        delivery = f"struct({', '.join(_DELIVERY)})"
-        new = _latest_deliveries(accepted(decoded), "received_at", "line_id").selectExpr(
-            "id", f"{delivery} AS new", "first_received_at AS new_first"
-        )
-        # A semi join can broadcast a small feed, where the outer join would shuffle the archive.
-        touched = self._posts.read().join(new, "id", "left_semi")
-        old = touched.selectExpr(
-            "id", f"{delivery} AS old", "first_received_at AS old_first", "change"
-        )
+        new = _latest_deliveries(accepted(decoded), "received_at", "line_id")
+        old, ids = self._posts.read(), new.select("id")
+        # A semi join keeps the archive out of the outer join's shuffle, but only as a broadcast.
+        if fits_broadcast(ids):
+            old = old.join(ids, "id", "left_semi")
+        paired = new.alias("new").join(old.alias("old"), F.expr("new.id = old.id"), "left")
         is_later = "(new.received_at, new.line_id) > (old.received_at, old.line_id)"
-        compared = new.join(old, "id", "left").selectExpr("*", f"old IS NULL OR {is_later} AS wins")
-        changed = compared.where("wins OR new_first < old_first").selectExpr(
-            "id",
+        is_earlier = "new.first_received_at < old.first_received_at"
+        compared = paired.selectExpr("*", f"old.id IS NULL OR {is_later} AS wins")
+        changed = compared.where(f"wins OR {is_earlier}").selectExpr(
+            "new.id",
             *[f"if(wins, new.{name}, old.{name}) AS {name}" for name in _DELIVERY],
-            "least(new_first, old_first) AS first_received_at",
-            """CASE WHEN old IS NULL THEN 'inserted'
+            "least(new.first_received_at, old.first_received_at) AS first_received_at",
+            """CASE WHEN old.id IS NULL THEN 'inserted'
                     WHEN wins AND change = 'kept' THEN 'updated'
                     ELSE change END AS change""",
         )
@@ -66,11 +65,13 @@ class MergedArchive:
 
 
 def _latest_deliveries(deliveries: DataFrame, *order: str) -> DataFrame:
+    # With the id outside the struct, Spark knows that a join on it needs no new shuffle.
+    fields = deliveries.drop("id").columns
     per_post = deliveries.groupBy("id").agg(
-        F.max_by(F.struct("*"), F.struct(*order)).alias("latest"),
+        F.max_by(F.struct(*fields), F.struct(*order)).alias("latest"),
         F.min("received_at").alias("first_received_at"),
     )
-    return per_post.select("latest.*", "first_received_at")
+    return per_post.select("id", "latest.*", "first_received_at")
 
 
 def archive_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -47,3 +47,9 @@ def prefer_small_batches(spark: SparkSession) -> None:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner expects. For rows straight from files, it is that of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes ``rows`` for small enough to broadcast in a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -232,7 +232,8 @@ class UpsertTable:
         if len(runs) < 2:
             return oldest
         # The oldest run is most of the table, and is not shuffled if the others are small.
-        newer = self._latest(self._table.read_runs(runs[:-1]))
+        newer = self._table.read_runs(runs[:-1])
+        newer = self._latest(newer) if len(runs) > 2 else newer.drop("batch")
         return newer.unionByName(lookup(oldest, newer.select(self._keys), self._keys, "left_anti"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:

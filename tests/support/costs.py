@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the ``shuffled_rows`` and ``shuffled_bytes`` of the block's jobs once it ends."""
+    """Counts ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes`` once the block ends."""
     context, group, costs = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -24,5 +24,6 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         # Skipped stages are soon forgotten.
         if tracker.getStageInfo(number):
             stage = store.lastStageAttempt(number)
+            costs["read_rows"] += stage.inputRecords()
             costs["shuffled_rows"] += stage.shuffleWriteRecords()
             costs["shuffled_bytes"] += stage.shuffleWriteBytes()

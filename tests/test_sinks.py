@@ -10,6 +10,7 @@ from postfeed.sources.files import NewFolder
 from postfeed.sources.scratch import Generations, materialize, write_table
 from postfeed.sources.sinks import AppendTable, FoldedTable, SnapshotTable, SortedTable, UpsertTable
 from tests.support.compare import assert_rows
+from tests.support.costs import measured
 
 SCHEMA = "key string, n bigint"
 
@@ -65,6 +66,17 @@ def test_upserts_survive_compaction_and_replay(spark, tmp_path, monkeypatch, sma
         assert_rows(table.read(), [{"key": key, "n": n} for key, n in expected.items()])
 
 
+def test_one_run_of_changes_is_read_as_it_was_written(large_scale_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldedTable, "SMALL_BYTES", 0)
+    table = UpsertTable(large_scale_spark, str(tmp_path), SCHEMA, ["key"])
+    old, changes = {"a": 0, "b": 0, None: 0}, {"b": None, "c": 1, None: 1}
+    table.seed(counts(large_scale_spark, *old.items()))
+    table.upsert(counts(large_scale_spark, *changes.items()), 1)
+    with measured(large_scale_spark) as costs:
+        assert_rows(table.read(), [{"key": key, "n": n} for key, n in (old | changes).items()])
+    assert costs["shuffled_rows"] == len(old) + len(changes)
+
+
 def test_no_rows_need_leave_no_folder(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append_any(counts(spark, ("a", 1)).where("n > 1"), 0)
