archive_merge: keep older posts' text out of the join

Symptom: To compare a large feed with the archive, a merge shuffled the full text of every stored post, although it mostly needs their arrival times.
Evidence: The 579,060 stored posts made up 100 of the join's 161 MB, while a stored post's text is used only if the feed holds an earlier delivery of it.
Fix: The feed's earliest arrival is noted while it is decoded, and posts first received by then enter the join without their content; a feed older than the whole archive shuffles as much as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 611 -> 548 s, shuffle 5.63 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.73 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 218 -> 201 MB; at 6 GB of input CPU 2398 -> 2048 s, shuffle 33.77 -> 17.63 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 17.25 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 689 -> 498 s, shuffle 5.58 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.71 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 218 -> 201 MB.

@@ -1,6 +1,6 @@
 """Adding to the archive. Each job keeps its own written copy and writes only what it changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.plans.scraper.pages import first_sightings
@@ -16,7 +16,8 @@ from postfeed.sources.scratch import materialize, scratch_path
 from postfeed.sources.sinks import AppendTable, UpsertTable
 from postfeed.sources.tables import POST_FIELDS, SCHEMAS, read_archive, read_table
 
-_DELIVERY = (*POST_FIELDS[1:], "received_at", "line_id")
+_CONTENT = POST_FIELDS[1:]
+_DELIVERY = (*_CONTENT, "received_at", "line_id")
 
 
 class MergedArchive:
@@ -37,7 +38,8 @@ class MergedArchive:
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the posts of feed ``lines`` all at once. Lines merged before change nothing."""
-        decoded = materialize(without_valid_text(decode_lines(lines)))
+        feed, start = Observation(), F.expr("string(min(received_at)) AS start")
+        decoded = materialize(without_valid_text(decode_lines(lines)).observe(feed, start))
         self.quarantine.upsert(rejected(decoded), self.quarantine.next_number())
 
         new = _latest_deliveries(accepted(decoded), "received_at", "line_id")
@@ -45,6 +47,11 @@ class MergedArchive:
         # A semi join keeps the archive out of the outer join's shuffle, but only as a broadcast.
         if fits_broadcast(ids):
             old = old.join(ids, "id", "left_semi")
+        # Stored content is written again only when the feed brings an earlier first delivery.
+        # It has none for posts that were there when it began, so their content is not shuffled.
+        is_recent = F.col("first_received_at") > F.lit(feed.get["start"]).cast("timestamp_ntz")
+        old = old.withColumns({name: F.when(is_recent, F.col(name)) for name in _CONTENT})
+
         paired = new.alias("new").join(old.alias("old"), F.expr("new.id = old.id"), "left")
         is_later = "(new.received_at, new.line_id) > (old.received_at, old.line_id)"
         is_earlier = "new.first_received_at < old.first_received_at"
