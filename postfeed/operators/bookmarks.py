stream_pages_to_boards: stop rescanning the parsed pages

Symptom: Every step of a scraper batch went over all its parsed posts again, although failures and bookmarks need only about one short row per page.
Evidence: With 30,000 pages, eight stages each read the whole 43 MB of cached posts, and two of them shuffled the same distinct titles, once only to learn that they were too many to list.
Fix: The rows that end a page or are unreadable are kept without their content while the pages are parsed; failures, the count of titles and the bookmark rule come from those, in scrape_to_feed too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 666 -> 636 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 0.88 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 602 -> 602 MB; at 6 GB of input CPU 1987 -> 1884 s, shuffle 2.68 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 5.18 GB, longest task 70 -> 72 s, peak JVM execution memory of a task 602 -> 602 MB; with hot keys, at 1 GB of input CPU 673 -> 660 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 0.88 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 602 -> 602 MB.

@@ -55,9 +55,15 @@ def sent_entries(polls: DataFrame, bookmarks: DataFrame) -> DataFrame:
     return entries.select("poll_id", "pos", "topic", "id", "bookmark")
 
 
-def sent_posts(blocks: DataFrame, bookmarks: DataFrame) -> DataFrame:
-    """The posts that each parsed page sends, located by fetch_id and pos."""
-    marked = with_bookmark(page_visits(blocks), bookmarks, FETCH_ORDER)
+def sent_posts(
+    blocks: DataFrame, bookmarks: DataFrame, visits: DataFrame | None = None
+) -> DataFrame:
+    """The posts that each parsed page sends, located by fetch_id and pos.
+
+    ``visits`` are the ``page_visits`` of the blocks, for a caller that has them already.
+    """
+    visits = page_visits(blocks) if visits is None else visits
+    marked = with_bookmark(visits, bookmarks, FETCH_ORDER)
     posts = blocks.where("reason IS NULL").join(marked.select("fetch_id", "bookmark"), "fetch_id")
     return posts.where("id > bookmark").select("fetch_id", "pos", *POST_FIELDS)
 
@@ -74,9 +80,9 @@ class BookmarkStore:
         """All bookmarks as they stand now."""
         return self._table.read()
 
-    def read_for(self, visits: DataFrame) -> DataFrame:
-        """The bookmarks of the visited titles as they stand now."""
-        return self._table.read_for(visits)
+    def read_for(self, visits: DataFrame, expected_titles: int = 0) -> DataFrame:
+        """The bookmarks of the visited titles as they stand now; see ``SortedTable.read_for``."""
+        return self._table.read_for(visits, expected_keys=expected_titles)
 
     def advance(self, visits: DataFrame, current: DataFrame) -> None:
         """Move the bookmarks past ``visits``, all at once. Only those that move are written.

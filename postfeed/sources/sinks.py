@@ -254,14 +254,20 @@ class SortedTable(UpsertTable):
     KEYS_PER_LIST = 100
     _PAGES = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False}
 
-    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Of the rows of ``read``, those whose first key is a non-null one of ``wanted``."""
+    def read_for(
+        self, wanted: DataFrame, before: int | None = None, expected_keys: int = 0
+    ) -> DataFrame:
+        """Of the rows of ``read``, those whose first key is a non-null one of ``wanted``.
+
+        A rough count of ``expected_keys`` saves the attempt to list them if they are too many.
+        """
         runs, key = self._table.runs(before), self._keys[0]
         rows, keys = self._table.read_runs(list(runs)), wanted.select(key).dropna().distinct()
         is_large = sum(runs.values()) > self._table.SMALL_BYTES
+        may_list = is_large and expected_keys <= self.LISTED_KEYS
         as_text = keys.selectExpr(f"hex(string({key}))")
-        listed = as_text.take(self.LISTED_KEYS + 1) if is_large else []
-        if is_large and len(listed) <= self.LISTED_KEYS:
+        listed = as_text.take(self.LISTED_KEYS + 1) if may_list else []
+        if may_list and len(listed) <= self.LISTED_KEYS:
             values = [f"CAST(string(X'{text}') AS {keys.dtypes[0][1]})" for (text,) in listed]
             lists = map(", ".join, batched(values, self.KEYS_PER_LIST))
             rows = rows.where(" OR ".join(f"{key} IN ({some})" for some in lists) or "false")

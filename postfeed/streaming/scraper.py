@@ -5,7 +5,8 @@ is kept as it is, and moving a bookmark twice does no harm. So a stop at any poi
 sends none twice. Batches must come in order of time; the order within a batch is free.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postfeed.functions.urls import STICKER_PREFIX
@@ -59,6 +60,12 @@ def stream_posts_since_bookmark(
     return start_poll_filter(polls, _open_store(spark, source, folder, store), folder, live).wait()
 
 
+def _outline(blocks: DataFrame) -> DataFrame:
+    """What ``failures`` and ``page_visits`` need: about a row per page, and no post's content."""
+    few = blocks.where("is_last OR reason IS NOT NULL")
+    return few.drop("hour", "auteur", "message", "stickers", "quoted")
+
+
 def start_scraper(
     pages: DataFrame,
     store: BookmarkStore,
@@ -78,11 +85,13 @@ def start_scraper(
     unreadable = AppendTable(spark, f"{folder}/failures", FAILURE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(read_blocks(batch)) as blocks:
-            unreadable.append_any(failures(blocks), batch_id)
-            visits = page_visits(blocks)
-            with cached(store.read_for(visits)) as bookmarks:
-                sent.append(sent_posts(blocks, bookmarks), batch_id)
+        # The bookmark rule takes several passes, and a cache on disk is always read in full.
+        with cached(read_blocks(batch)) as blocks, cached(_outline(blocks)) as outline:
+            seen, titles = Observation(), F.approx_count_distinct("topic").alias("titles")
+            unreadable.append_any(failures(outline.observe(seen, titles)), batch_id)
+            visits = page_visits(outline)
+            with cached(store.read_for(visits, seen.get["titles"])) as bookmarks:
+                sent.append(sent_posts(blocks, bookmarks, visits), batch_id)
                 feed.append(sent.read(batch_id).select(encoded_line()), batch_id)
                 store.advance(visits, bookmarks)
         if receive:

@@ -3,27 +3,28 @@
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Counts ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes`` once the block ends."""
-    context, group, costs = spark.sparkContext, uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield costs
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+    """Counts the rows and bytes that the block's jobs and streams read and shuffle, once it ends.
+
+    Bytes that are read from a cache count too.
+    """
+    context, costs = spark.sparkContext, Counter()
+    scheduler = context._jsc.sc().dagScheduler()
+    first = scheduler.numTotalJobs()
+    yield costs
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
-        # Skipped stages are soon forgotten.
+    jobs = map(tracker.getJobInfo, range(first, scheduler.numTotalJobs()))
+    # A job without tasks leaves no record, and skipped stages are soon forgotten.
+    for number in {number for job in jobs if job for number in job.stageIds}:
         if tracker.getStageInfo(number):
             stage = store.lastStageAttempt(number)
             costs["read_rows"] += stage.inputRecords()
+            costs["read_bytes"] += stage.inputBytes()
             costs["shuffled_rows"] += stage.shuffleWriteRecords()
             costs["shuffled_bytes"] += stage.shuffleWriteBytes()

@@ -101,6 +101,17 @@ def test_rows_read_and_written_follow_the_keys_touched(spark, tmp_path):
         assert table.read_for(spark.range(count).selectExpr("md5(string(id)) key")).count() == count
 
 
+def test_keys_known_to_be_many_are_read_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldedTable, "SMALL_BYTES", 0)
+    table = SortedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.seed(counts(spark, ("1", 1), ("2", None), ("other", 3), (None, 4)))
+    wanted = materialize(spark.range(20_000).selectExpr("string(nullif(id % 5000, 0)) AS key"))
+    with measured(spark) as costs:
+        found = table.read_for(wanted, expected_keys=5000).collect()
+    assert sorted(found) == sorted(table.read_for(wanted).collect()) == [("1", 1), ("2", None)]
+    assert costs["read_rows"] == 20_000 + 4
+
+
 def test_runs_stay_few_and_replaced_ones_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(FoldedTable, "SMALL_BYTES", 0)
     monkeypatch.setattr(SnapshotTable, "VERSIONS_KEPT", 1)
