stream_dedup_posts: count a batch's rows while writing them

Symptom: New posts and invalid lines were each gone over twice per batch, first to see if there were any and then to write them, and the new posts were cached only for that.
Evidence: With 319,862 feed lines, 4 of 11 stages belonged to those counts, which added a 72 MB cache of the new posts and a third pass over 75 MB of decoded lines.
Fix: AppendTable.append_any counts while it writes its hidden folder and drops that folder if it holds no rows, so the cache is gone; every stream with a quarantine or a table of failures saves the same pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 483 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.52 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1518 -> 1628 s, shuffle 6.34 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 24.56 -> 15.16 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 461 -> 534 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.52 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -8,10 +8,11 @@ must rename atomically, as for Spark's own streaming checkpoints.
 
 from collections import deque
 from collections.abc import Callable, Container, Sequence
+from contextlib import suppress
 from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postfeed.operators.joins import lookup
@@ -56,11 +57,15 @@ class _NumberedFolders:
             self._written_here.pop(number).remove()
 
 
+class _NoRows(Exception):
+    """Calls off a write before its hidden folder is renamed."""
+
+
 class AppendTable:
     """A table that grows by whole batches. Any Spark reader can read or stream its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self._spark, self.path = spark, path
+        self._spark, self.path, self._format = spark, path, file_format
         self._batches = _NumberedFolders(spark, path, "batch", schema, file_format)
 
     def next_number(self) -> int:
@@ -72,9 +77,17 @@ class AppendTable:
         self._batches.write(rows, number)
 
     def append_any(self, rows: DataFrame, number: int) -> None:
-        """Like ``append``, but no rows leave no folder. The rows are computed twice."""
-        if rows.count():
-            self.append(rows, number)
+        """Like ``append``, but no rows leave no batch folder. They are counted while written."""
+
+        def save(folder: str) -> None:
+            hidden, written = files.NewFolder(self._spark, folder), Observation()
+            rows.observe(written, F.expr("count(*) AS n")).write.save(folder, self._format)
+            if not written.get["n"]:
+                hidden.remove()
+                raise _NoRows
+
+        with suppress(_NoRows):
+            self._batches.write(rows, number, save)
 
     def read(self, number: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""

@@ -16,7 +16,6 @@ from postfeed.streaming.runner import (
     RunningJob,
     StatefulStep,
     Transform,
-    cached,
     console,
     job_folder,
     pin_settings,
@@ -88,14 +87,10 @@ def _start_first_deliveries(
     def unseen(firsts: DataFrame) -> DataFrame:
         return firsts.dropDuplicates(["id"])
 
-    def publish(new: DataFrame, batch_id: int) -> None:
-        with cached(new) as rows:
-            table.append_any(rows, batch_id)
-
     def reduce(posts: DataFrame, number: int) -> None:
         step.add(first_per_key(posts, ["id"], _LINE_ORDER).select(*columns), number)
 
-    with StatefulStep(lines.sparkSession, folder, schema, unseen, publish) as step:
+    with StatefulStep(lines.sparkSession, folder, schema, unseen, table.append_any) as step:
         query = start_on_posts(lines, reduce, folder, live, refine, in_order=True)
         return RunningJob([query], table.read, [step.query])
 

@@ -5,11 +5,12 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from postfeed.sources.files import NewFolder
 from postfeed.sources.scratch import Generations, materialize, write_table
 from postfeed.sources.sinks import AppendTable, FoldedTable, SnapshotTable, SortedTable, UpsertTable
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.costs import measured
 
 SCHEMA = "key string, n bigint"
@@ -83,6 +84,19 @@ def test_no_rows_need_leave_no_folder(spark, tmp_path):
     assert not list(tmp_path.iterdir()) and table.read(0).collect() == []
 
 
+def test_rows_that_may_be_none_are_computed_once(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    rows = materialize(counts(spark, (None, 1), (None, 1), ("a", None)))
+    none = rows.groupBy("key").agg(F.expr("sum(n) AS n")).where("n > 2").orderBy("n")
+    # The last batch is a replay.
+    for number, batch in [(0, none), (1, rows), (2, none), (1, none)]:
+        with measured(spark) as costs:
+            table.append_any(batch, number)
+        assert costs["read_rows"] == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["batch=1"]
+    assert_rows(table.read(), rows_of(rows))
+
+
 def test_rows_read_and_written_follow_the_keys_touched(spark, tmp_path):
     table = SortedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.seed(spark.range(400_000).selectExpr("md5(string(id)) AS key", "id AS n"))

@@ -6,10 +6,12 @@ import pytest
 
 from postfeed.sources.pages import BLOCK_CLASS, DATE_CLASS, TEXT_CLASS, TITLE_ID
 from postfeed.sources.sinks import FoldedTable, SortedTable
+from postfeed.streaming.receiver import stream_dedup_posts
+from postfeed.streaming.runner import quarantine_table
 from postfeed.streaming.scraper import stream_pages_to_boards
 from tests.support.compare import assert_rows, expected_rows
 from tests.support.costs import measured
-from tests.support.tables import NOON, write_tables
+from tests.support.tables import NOON, feed_line, write_tables
 
 MESSAGES = {number: Random(number).randbytes(5000).hex() for number in range(1, 201)}
 TEXT_BYTES = sum(map(len, MESSAGES.values()))
@@ -41,3 +43,23 @@ def test_the_bookmark_rule_reads_no_messages(large_scale_spark, tmp_path, monkey
     assert_rows(boards, expected_rows(stream_pages_to_boards, source))
     assert ("author", 1, None, 3) in boards.collect()
     assert costs["read_bytes"] < 2.5 * TEXT_BYTES
+
+
+def test_first_deliveries_and_invalid_lines_take_one_pass_each(spark, tmp_path):
+    lines = [feed_line(number, message=message) for number, message in MESSAGES.items()]
+    odd = [feed_line(300, id=1, message="resent"), feed_line(301), feed_line(302, id=None)]
+    source, output = write_tables(tmp_path, feed_lines=lines + odd), str(tmp_path / "job")
+    with measured(spark) as costs:
+        firsts = stream_dedup_posts(spark, source, output)
+    assert_rows(firsts, expected_rows(stream_dedup_posts, source))
+    assert [row.line_id for row in quarantine_table(spark, output).read().collect()] == [302]
+    assert costs["read_bytes"] < 2.5 * TEXT_BYTES
+
+
+def test_a_batch_of_resends_adds_no_folder(spark, tmp_path):
+    for line_id, post in enumerate([7, 7, 8]):
+        source = write_tables(tmp_path, feed_lines=[feed_line(line_id, id=post)])
+        firsts = stream_dedup_posts(spark, source, str(tmp_path / "job"))
+    assert sorted(firsts.select("id", "line_id").collect()) == [(7, 0), (8, 2)]
+    assert {path.name for path in tmp_path.glob("job/posts/*")} == {"batch=0", "batch=2"}
+    assert not list(tmp_path.glob("job/quarantine/*"))
